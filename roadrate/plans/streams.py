@@ -1,0 +1,72 @@
+"""Replay a folder's stored history through the streaming jobs, and return what they end up with.
+
+This is how to try a streaming job on past data, and to check it against the batch queries.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadrate.session import scratch_folder
+from roadrate.sources.deliveries import DELIVERIES
+from roadrate.sources.partitioned import PartitionedTable
+from roadrate.sources.tables import read_optional, read_policy_tables, read_table
+from roadrate.streaming import quotes, telemetry
+from roadrate.streaming.runtime import replay
+
+log = logging.getLogger(__name__)
+
+
+def stream_dedupe_enrich(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each timely point exactly once, with its driver's policy facts."""
+    output, profiles = scratch_folder(spark, "points"), read_optional(spark, data_dir, "driver_profile")
+    replay(spark, data_dir, "trips", lambda points: telemetry.ingest_points(points, output, profiles), deliveries)
+    return telemetry.read_ingested_points(spark, output)
+
+
+def stream_driver_hourly(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Speeding and hard-event counts per driver and clock hour, without the points that came too late."""
+    output = scratch_folder(spark, "hours")
+    replay(spark, data_dir, "trips", lambda points: telemetry.hourly_events(points, output), deliveries)
+    return PartitionedTable(spark, output).read()
+
+
+def stream_driver_sliding(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each driver's event rates over a sliding seven-day window, advanced daily."""
+    output = scratch_folder(spark, "weeks")
+    replay(spark, data_dir, "trips", lambda points: telemetry.weekly_event_rates(points, output), deliveries)
+    return PartitionedTable(spark, output).read()
+
+
+def stream_trip_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each driver's points cut into driving sessions at pauses, without trusting device trip ids."""
+    output = scratch_folder(spark, "sessions")
+    replay(spark, data_dir, "trips", lambda points: telemetry.driving_sessions(points, output), deliveries)
+    return telemetry.read_sessions(spark, output)
+
+
+def stream_online_features(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The online table of lifetime driver features, checked against the same features computed in batch."""
+    output = scratch_folder(spark, "features")
+    replay(spark, data_dir, "trips", lambda points: telemetry.online_features(points, output), deliveries)
+    online = PartitionedTable(spark, output).read()
+    differing = telemetry.feature_differences(online, telemetry.batch_features(read_table(spark, data_dir, "trips")))
+    if n_differing := differing.count():
+        log.warning("%d drivers' online features differ from batch, such as %s", n_differing, differing.take(10))
+    else:
+        log.info("All online features equal the batch ones.")
+    return online
+
+
+def stream_quote_requests(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """One quote per request, from its declared facts and the risk score that was valid at that moment."""
+    output, feed = scratch_folder(spark, "quotes"), read_optional(spark, data_dir, "score_feed")
+    replay(spark, data_dir, "quote_requests", lambda asked: quotes.quote_on_request(asked, output, feed), deliveries)
+    return quotes.read_quote_history(spark, output)
+
+
+def stream_reprice_on_scores(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The quotes table after repricing each driver whenever a newer score arrived."""
+    output, known = scratch_folder(spark, "quotes"), read_policy_tables(spark, data_dir)
+    replay(spark, data_dir, "score_feed", lambda feed: quotes.reprice_on_scores(feed, output, *known), deliveries)
+    return PartitionedTable(spark, output).read()
