@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrate.functions.geo import CELL_DEGREES
 from roadrate.operators.areas import traffic_grid
+from roadrate.operators.hexagons import RESOLUTION, touched_hexagons
 from roadrate.sources.runs import publish
 from roadrate.sources.tables import read_optional, read_table
 
@@ -16,3 +17,13 @@ def area_grid_build(
     with publish(spark, output) as run:
         run.write_json("metadata", {"cell_degrees": cell_degrees})
         return run.write("cells", traffic_grid(trips, areas, cell_degrees))
+
+
+def area_hex_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None, resolution: int = RESOLUTION
+) -> DataFrame:
+    """Publish the ids of the H3 hexagons that trips touch."""
+    trips = read_table(spark, data_dir, "trips")
+    with publish(spark, output) as run:
+        run.write_json("metadata", {"resolution": resolution})
+        return run.write("cells", touched_hexagons(trips, resolution))

@@ -1,5 +1,8 @@
 """Households: drivers joined by chains of shared policies and shared vehicles."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,9 +11,11 @@ from pyspark.sql import functions as F
 
 from roadrate.functions.numbers import total
 from roadrate.operators.skew import lookup
-from roadrate.session import materialize
+from roadrate.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
-_LINKS_PER_SHORTCUT = 1_000_000
+_BATCHES_PER_SHORTCUT = 100
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -81,26 +86,18 @@ def _shortcut(links: DataFrame) -> DataFrame:
 
     This keeps all connections and never adds to the number of links, and it saves whole passes.
     """
+    return links.mapInArrow(_shortcut_batches, "child string, parent string")
+
 
-    def flatten(batch: pa.Table) -> list[pa.RecordBatch]:
-        ids = pa.chunked_array(batch["child"].chunks + batch["parent"].chunks).unique().sort()
-        ends = np.stack([pc.index_in(batch[name], ids).to_numpy() for name in ("child", "parent")])
+def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_PER_SHORTCUT)):
+        links = pa.concat_batches(held)
+        ids = pa.concat_arrays(links.columns).unique().sort()
+        ends = np.stack([pc.index_in(end, ids).to_numpy() for end in links.columns])
         head = np.arange(len(ids))
         while ((heads := head[ends])[0] != heads[1]).any():
             np.minimum.at(head, heads.max(axis=0), heads.min(axis=0))
             while ((further := head[head]) != head).any():
                 head = further
         children = np.flatnonzero(head != np.arange(len(ids)))
-        return pa.table({"child": ids.take(children), "parent": ids.take(head[children])}).to_batches()
-
-    def shortcut(batches):
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _LINKS_PER_SHORTCUT:
-                yield from flatten(pa.Table.from_batches(held))
-                held = []
-        if held:
-            yield from flatten(pa.Table.from_batches(held))
-
-    return links.mapInArrow(shortcut, "child string, parent string")
+        yield pa.record_batch({"child": ids.take(children), "parent": ids.take(head[children])})

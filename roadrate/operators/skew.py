@@ -45,15 +45,21 @@ def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | N
     return work(rows.where(~is_hot).repartition(key)).unionByName((hot_work or work)(rows.where(is_hot)))
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a table with one row per key, however unevenly the facts spread over the keys.
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", only_if: Column | None = None
+) -> DataFrame:
+    """Join facts to a table with few rows per key, however unevenly the facts spread over the keys.
 
     Spark broadcasts the table if it measures small, and otherwise splits oversized partitions of
     the facts. It can't split them while the table still sits in the partitions of the aggregation
     that made it, nor by default if an aggregation on the same key follows; this lifts both limits.
     """
     set_defaults(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
-    return facts.join(table.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    twins = {key: f"_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    matches = F.lit(True) if only_if is None else only_if
+    for key, twin in twins.items():
+        matches &= F.col(key) == F.col(twin)
+    return facts.join(table.withColumnsRenamed(twins).hint("rebalance"), matches, how).drop(*twins.values())
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:

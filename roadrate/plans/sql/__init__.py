@@ -1,0 +1,32 @@
+"""What each query returns, stated plainly in DuckDB SQL with no thought for scale.
+
+The tests hold the Spark queries against these statements. A file is named for what it computes,
+and may read the input tables and any other file here by its name.
+"""
+
+import re
+from functools import cache
+from graphlib import TopologicalSorter
+from importlib.resources import files
+
+
+@cache
+def _texts() -> dict[str, str]:
+    found = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}
+
+
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
+def statement(name: str) -> str:
+    """One self-contained statement: the named file, with all that it builds on as common table expressions."""
+    needs, pending = {}, [name]
+    while pending:
+        current = pending.pop()
+        read = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[current]))
+        needs[current] = sorted(read & statement_names())
+        pending += [other for other in needs[current] if other not in needs]
+    steps = [f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in TopologicalSorter(needs).static_order()]
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
