@@ -3,9 +3,11 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadrate.sources import files
 from roadrate.sources.schemas import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -112,11 +115,34 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
                 assert _close(name, ours, theirs), f"{name} is {ours} instead of {theirs} in {got}"
 
 
+def stopping_before_publication() -> AbstractContextManager:
+    """Stop a job when a run's data is written but not yet marked complete."""
+    return _stopping(published=False)
+
+
+def stopping_after_publication() -> AbstractContextManager:
+    """Stop a job right after a run is marked complete, before a stream can note its progress."""
+    return _stopping(published=True)
+
+
 def roc_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     positive, ranks = np.asarray(labels) == 1, pd.Series(list(scores)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def _stopping(published: bool) -> AbstractContextManager:
+    write_json = files.write_json
+
+    def write_and_stop(spark: SparkSession, path: str, content) -> None:
+        is_mark = path.endswith("_COMPLETE")
+        if published or not is_mark:
+            write_json(spark, path, content)
+        if is_mark:
+            raise InterruptedError
+
+    return mock.patch.object(files, "write_json", write_and_stop)
+
+
 def _close(name: str, ours, theirs) -> bool:
     if isinstance(ours, list) and isinstance(theirs, list):
         return len(ours) == len(theirs) and all(_close(name, *pair) for pair in zip(ours, theirs))
