@@ -20,3 +20,7 @@ def period_number(moment: ColumnOrName, seconds: int) -> Column:
 def utc_month(moment: ColumnOrName) -> Column:
     """The first day of the moment's UTC month."""
     return F.trunc(F.date_from_unix_date(period_number(moment, DAY).cast("int")), "month")
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR * 1e6)

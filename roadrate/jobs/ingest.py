@@ -10,10 +10,12 @@ from roadrate.operators.skew import latest
 from roadrate.operators.telemetry import SAMPLE_KEY, SAMPLE_VERSION
 from roadrate.session import scratch_folder
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
-from roadrate.sources.partitioned import PARTITION_DAYS, PartitionedTable
+from roadrate.sources.partitioned import PartitionedTable
 from roadrate.sources.runs import publish, read_appended
 from roadrate.sources.tables import MissingInputError, read_table
 
+PARTITION_DAYS = 7
+
 _LINE_SCHEMA = ", ".join(
     [
         "upload_id bigint, line_no int, status string",

@@ -93,6 +93,11 @@ class Encoder:
         return array_to_vector(self.filled()).alias("features", metadata=length)
 
 
+def vector_length(examples: DataFrame) -> int:
+    """The number of features in a column made by `Encoder.vector`."""
+    return examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
 def narrow_levels(frame: DataFrame, texts: Sequence[str], max_levels: int) -> dict[str, list[str | None]]:
     """The sorted values, null included, of each text column with at most `max_levels` non-null ones.
 

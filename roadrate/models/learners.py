@@ -1,26 +1,32 @@
-"""Spark ML learners behind one calling convention: examples in, a `PipelineModel` out.
+"""The classifiers that compete for the risk score, and their settings."""
 
-Examples are rows with a `features` vector and a `label`.
-"""
-
-import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.models.encoding import Encoder
+from roadrate.models.boosting import BoostingSettings, boost
+from roadrate.models.encoding import Encoder, vector_length
+from roadrate.models.pipelines import CLASS_PROBABILITIES, formula, formula_model
 from roadrate.operators.evaluation import OBJECTIVES, ErrorCosts
-from roadrate.session import scratch_root
+from roadrate.session import checkpoint
+
+_PRIOR_ROW_SCALE = 1e-4
+
 
-_FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 400_000
-_CLASS_PROBABILITIES = "class_probabilities"
+@dataclass(frozen=True)
+class ForestSettings:
+    trees: int = 300
+    depth: int = 12
+    min_leaf_size: int = 10
 
 
 @dataclass(frozen=True)
@@ -34,143 +40,109 @@ class ModelSettings:
     calibration: str | None = "isotonic"
     objective: str = "f1"
     costs: ErrorCosts = ErrorCosts()
-
-    forest_trees: int = 300
-    forest_depth: int = 12
-    min_leaf_size: int = 10
-
-    boosted_trees: int = 400
-    boosted_depth: int = 6
-    learning_rate: float = 0.08
-    subsample: float = 0.9
+    forest: ForestSettings = ForestSettings()
+    boosting: BoostingSettings = BoostingSettings()
 
     def __post_init__(self):
         if self.calibration not in ("isotonic", "sigmoid", None):
             raise ValueError(f"Unknown calibration method {self.calibration!r}.")
         if self.objective not in OBJECTIVES:
             raise ValueError(f"The objective must be one of {OBJECTIVES}.")
-        if not self.candidates or self.folds < 2:
-            raise ValueError("At least one candidate and two folds are needed.")
-
-
-def prepare_examples(rows: DataFrame, encoder: Encoder, key: str, *names: str) -> DataFrame:
-    """Encode labelled rows and checkpoint them for the many passes of a fit.
-
-    Rows are placed and ordered by key, so that seeded sampling draws the same rows in every run,
-    and the number of tasks follows the number of rows.
-    """
-    spark = rows.sparkSession
-    scratch_root(spark)
-    n_rows = rows.count()
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    tasks = max(1, worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    encoded = rows.select(key, "label", *names, encoder.vector())
-    return encoded.repartition(tasks, key).sortWithinPartitions(key).checkpoint()
+        if not self.candidates or not set(self.candidates) <= CLASSIFIERS.keys():
+            raise ValueError(f"The candidates must be one or more of {list(CLASSIFIERS)}.")
+        if self.folds < 2:
+            raise ValueError("At least two folds are needed.")
 
 
-def estimate(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Set column `name` to the model's output: the probability of label 1, or a regressor's prediction."""
-    output = model.transform(rows)
-    is_classifier = _CLASS_PROBABILITIES in output.columns
-    value = vector_to_array(F.col(_CLASS_PROBABILITIES))[1] if is_classifier else F.col("prediction")
-    return output.select(*[kept for kept in rows.columns if kept != name], value.alias(name))
+class _Classes(NamedTuple):
+    """The label counts of a set of examples."""
 
+    n_rows: int
+    n_positive: int
 
-def formula_model(expression: str) -> PipelineModel:
-    """A model whose prediction is a SQL expression, such as a constant."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")])
+    def balancing_weight(self) -> Column:
+        """The example weight that gives both labels the same total."""
+        return self.n_rows / 2 / F.when(F.col("label") == 1, self.n_positive).otherwise(self.n_rows - self.n_positive)
 
 
-def fit_classifier(kind: str, examples: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
+def fit_classifier(kind: str, examples: DataFrame, settings: ModelSettings) -> PipelineModel:
     """Fit one of `CLASSIFIERS`. With only one label to learn from, the model always answers that label."""
-    fit = CLASSIFIERS[kind]
-    n_rows, n_positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_positive in (0, n_rows):
-        return formula_model("1D" if n_positive else "0D")
-    class_size = F.when(F.col("label") == 1, n_positive).otherwise(n_rows - n_positive)
-    return PipelineModel(fit(examples.withColumn("balance", n_rows / 2 / class_size), n_rows, settings))
+    classes = _Classes(*examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+    if classes.n_positive in (0, classes.n_rows):
+        return formula_model("1D" if classes.n_positive else "0D")
+    return PipelineModel(CLASSIFIERS[kind](examples, classes, settings))
 
 
-def fit_regressor(regressor: Estimator, examples: DataFrame, fallback: float) -> PipelineModel:
-    """Fit a regressor. Without examples, the model always answers `fallback`."""
-    return formula_model(f"{float(fallback)!r}D") if examples.isEmpty() else PipelineModel([regressor.fit(examples)])
+def fit_regressor(stages: list[Estimator | Transformer], examples: DataFrame, fallback: float) -> PipelineModel:
+    """Fit a regression pipeline. Without examples, the model always answers `fallback`."""
+    return formula_model(f"{float(fallback)!r}D") if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
 
 
 def feature_importances(model: PipelineModel, encoder: Encoder) -> list[tuple[str, float]]:
-    """Feature names with their share of the split gain, or their absolute weight, greatest first."""
-    fitted = model.stages[-1]
-    if hasattr(type(fitted), "featureImportances"):
-        weights = fitted.featureImportances.toArray()
-    elif hasattr(type(fitted), "coefficients"):
-        weights = abs(fitted.coefficients.toArray())
+    """Feature names with their share of the trees' split gain, or their absolute weight, greatest first."""
+    forests = [stage for stage in model.stages if hasattr(type(stage), "featureImportances")]
+    if forests:
+        shares = [forest.featureImportances.toArray() for forest in forests]
+        weights = np.average(shares, axis=0, weights=[forest.getNumTrees for forest in forests])
+    elif hasattr(type(model.stages[-1]), "coefficients"):
+        weights = np.abs(model.stages[-1].coefficients.toArray())
     else:
-        weights = [0.0] * len(encoder.features)
-    return sorted(zip(encoder.names, map(float, weights)), key=lambda pair: (-pair[1], pair[0]))
+        weights = np.zeros(len(encoder.features))
+    return sorted(zip(encoder.names, weights.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
-def _logistic(examples: DataFrame, n_rows: int, settings: ModelSettings) -> list:
-    """Class-balanced ridge logistic regression whose intercept is penalized like any weight.
+def _logistic(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
+    """Class-balanced ridge logistic regression, by reweighted least squares in under ten passes.
 
-    Spark leaves its own intercept unpenalized and ignores constant features. So the intercept is a
-    feature of ones, and each example also enters mirrored, with all signs and its label flipped:
-    that has the same loss, and leaves no feature constant.
+    The intercept is penalized like any weight, so it enters as a feature of ones.
     """
-    sign, label = F.col("sign"), F.col("label")
-    with_bias = F.array_append(vector_to_array(F.col("features")), 1.0)
-    mirrored = examples.withColumn("sign", F.explode(F.lit([1, -1]))).select(
-        array_to_vector(F.transform(with_bias, lambda value: sign * value)).alias("inputs"),
-        F.when(sign > 0, label).otherwise(1 - label).alias("label"),
-        "balance",
+    assembly = [formula("1D", "bias"), VectorAssembler(inputCols=["features", "bias"], outputCol="inputs")]
+    weighted = PipelineModel(assembly).transform(examples).withColumn("weight", classes.balancing_weight())
+    prior = _ridge_prior(examples, vector_length(examples) + 1)
+    rows = checkpoint(weighted.select(prior.columns).union(prior).coalesce(examples.rdd.getNumPartitions()))
+    learner = GeneralizedLinearRegression(
+        family="binomial", featuresCol="inputs", weightCol="weight", fitIntercept=False, maxIter=100
     )
-    learner = LogisticRegression(
-        featuresCol="inputs",
-        weightCol="balance",
-        probabilityCol=_CLASS_PROBABILITIES,
-        regParam=1 / n_rows,
-        fitIntercept=False,
-        standardization=False,
-        maxIter=1000,
-        tol=1e-14,
+    return [*assembly, learner.fit(rows)]
+
+
+def _ridge_prior(like: DataFrame, width: int) -> DataFrame:
+    """One row per weight whose log loss is, up to a constant, half that weight's square.
+
+    Spark's own `regParam` is rescaled in every pass and so isn't a fixed penalty. The rows follow
+    Greenland, "Bayesian Perspectives for Epidemiological Research II" (2007).
+    """
+    unit = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: (index == F.col("id")).cast("double"))
+    return like.sparkSession.range(width, numPartitions=1).select(
+        array_to_vector(F.transform(unit, lambda value: value * _PRIOR_ROW_SCALE)).alias("inputs"),
+        F.lit(0.5).alias("label"),
+        F.lit(4 / _PRIOR_ROW_SCALE**2).alias("weight"),
     )
-    return [
-        SQLTransformer(statement="SELECT *, 1D AS bias FROM __THIS__"),
-        VectorAssembler(inputCols=["features", "bias"], outputCol="inputs"),
-        learner.fit(mirrored),
-    ]
 
 
-def _forest(examples: DataFrame, n_rows: int, settings: ModelSettings) -> list:
+def _forest(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
     learner = RandomForestClassifier(
-        weightCol="balance",
-        probabilityCol=_CLASS_PROBABILITIES,
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_depth,
-        minInstancesPerNode=settings.min_leaf_size,
+        weightCol="weight",
+        probabilityCol=CLASS_PROBABILITIES,
+        numTrees=settings.forest.trees,
+        maxDepth=settings.forest.depth,
+        minInstancesPerNode=settings.forest.min_leaf_size,
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return [learner.fit(examples)]
+    return [learner.fit(examples.withColumn("weight", classes.balancing_weight()))]
 
 
-def _boosted(examples: DataFrame, n_rows: int, settings: ModelSettings) -> list:
-    learner = GBTClassifier(
-        maxIter=settings.boosted_trees,
-        maxDepth=settings.boosted_depth,
-        minInstancesPerNode=settings.min_leaf_size,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(settings.subsample),
-        seed=settings.seed,
-    )
-    return [learner.setProbabilityCol(_CLASS_PROBABILITIES).fit(examples)]
+def _boosted(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
+    return boost(examples, classes.n_positive / classes.n_rows, settings.boosting, settings.seed)
 
 
-def _monotone(examples: DataFrame, n_rows: int, settings: ModelSettings) -> list:
+def _monotone(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
     """Logistic regression without negative weights, so that no rise in a feature can lower the risk."""
-    width = len(examples.first()["features"])
+    width = vector_length(examples)
     learner = LogisticRegression(
-        probabilityCol=_CLASS_PROBABILITIES,
-        regParam=1 / n_rows,
+        probabilityCol=CLASS_PROBABILITIES,
+        regParam=1 / classes.n_rows,
         lowerBoundsOnCoefficients=Matrices.dense(1, width, [0.0] * width),
     )
     return [learner.fit(examples)]

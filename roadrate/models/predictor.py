@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrate.models.encoding import Encoder
-from roadrate.models.learners import estimate, feature_importances
+from roadrate.models.learners import feature_importances
+from roadrate.models.pipelines import estimate
 from roadrate.sources import files
 
 

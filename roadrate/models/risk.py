@@ -11,7 +11,8 @@ from roadrate.functions.numbers import flag
 from roadrate.models.calibration import fit_calibration
 from roadrate.models.encoding import Encoder, select_features
 from roadrate.models.folds import fit_without, predict_by_fold, with_stratified_folds
-from roadrate.models.learners import ModelSettings, estimate, fit_classifier, prepare_examples
+from roadrate.models.learners import ModelSettings, fit_classifier
+from roadrate.models.pipelines import estimate, prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators.evaluation import DEFAULT_THRESHOLD, binary_metrics, rank_models, tune_thresholds
 from roadrate.operators.features import NUMERIC_FEATURES, TEXT_FEATURES

@@ -1,14 +1,12 @@
 """Learn what a driver's claims cost in total, from the drivers who had some."""
 
-import math
-
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.functions.numbers import cost_from_log
 from roadrate.models.encoding import Encoder
-from roadrate.models.learners import fit_regressor, prepare_examples
+from roadrate.models.learners import fit_regressor
+from roadrate.models.pipelines import formula, prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators.features import NUMERIC_FEATURES, TEXT_FEATURES
 from roadrate.operators.targets import training_rows
@@ -20,16 +18,14 @@ def is_claimant() -> Column:
 
 
 def fit_severity_model(drivers: DataFrame, seed: int, fallback: float = TierRates.fallback_severity) -> Predictor:
-    """A regressor of ln(1 + total_severity) on the training claimants.
+    """A model of total cost, fitted to its logarithm on the training claimants; `fallback` if there are none.
 
     Shallow trees with large leaves suit the noisy costs, and don't extrapolate to fleet-sized counts.
     """
     train = training_rows(drivers).where(is_claimant()).withColumn("label", F.log1p("total_severity"))
     encoder = Encoder.fit(train, ("n_trips", *NUMERIC_FEATURES), TEXT_FEATURES)
-    forest = RandomForestRegressor(numTrees=100, maxDepth=5, minInstancesPerNode=20, seed=seed)
-    return Predictor(encoder, fit_regressor(forest, prepare_examples(train, encoder, "user_id"), math.log1p(fallback)))
-
-
-def with_predicted_severity(drivers: DataFrame, model: Predictor) -> DataFrame:
-    name = "predicted_severity"
-    return model.predict(drivers, name).withColumn(name, cost_from_log(name))
+    stages = [
+        RandomForestRegressor(predictionCol="log_cost", numTrees=100, maxDepth=5, minInstancesPerNode=20, seed=seed),
+        formula("greatest(expm1(log_cost), 0D)"),
+    ]
+    return Predictor(encoder, fit_regressor(stages, prepare_examples(train, encoder, "user_id"), fallback))

@@ -7,8 +7,10 @@ Labels are always rolled up before they meet telemetry, so a claim never counts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.numbers import flag, total
-from roadrate.operators.cleaning import select_finite
+from roadrate.operators.cleaning import keyed_points, select_finite
+from roadrate.operators.skew import lookup
 
 
 def is_claim() -> Column:
@@ -16,7 +18,7 @@ def is_claim() -> Column:
 
 
 def distinct_labels(labels: DataFrame) -> DataFrame:
-    return select_finite(labels, *labels.columns).distinct()
+    return select_finite(labels.distinct(), *labels.columns)
 
 
 def claim_outcomes(labels: DataFrame, key: str) -> DataFrame:
@@ -24,10 +26,10 @@ def claim_outcomes(labels: DataFrame, key: str) -> DataFrame:
     return labels.groupBy(key).agg(F.max(flag(is_claim())).alias("label"))
 
 
-def claim_losses(labels: DataFrame, key: str) -> DataFrame:
+def claim_losses(labels: DataFrame, *keys: str) -> DataFrame:
     """Per trip or driver with claims: their number and their total cost."""
     claims = distinct_labels(labels.where(is_claim()))
-    return claims.groupBy(key).agg(F.count("*").alias("n_claims"), total("severity").alias("claim_loss"))
+    return claims.groupBy(*keys).agg(F.count("*").alias("n_claims"), total("severity").alias("claim_loss"))
 
 
 def mean_claim_severity(labels: DataFrame, fallback: float) -> float:
@@ -54,3 +56,33 @@ def with_claim_history(drivers: DataFrame, labels: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def claim_evidence(labels: DataFrame, trips: DataFrame, events: EventRules = STANDARD_EVENTS) -> DataFrame:
+    """Per claimed trip and claimant: what the trip's telemetry shows, summed up in a `finding`.
+
+    Readings are taken uncapped, since a collision looks like the very spike that cleaning tames.
+    """
+    keys = ["trip_id", "user_id"]
+    stints = (
+        select_finite(keyed_points(trips), *keys, "speed", "accel")
+        .groupBy(keys)
+        .agg(F.max("speed").alias("speed"), F.min("accel").alias("accel"), F.bool_or(events.hard_event()).alias("hard"))
+    )
+    recorded = stints.groupBy("trip_id").agg(
+        F.count("*").alias("n_drivers"),
+        F.max("speed").alias("top_speed"),
+        F.min("accel").alias("lowest_accel"),
+        F.bool_or("hard").alias("hard"),
+    )
+    claims = claim_losses(labels, *keys).join(stints.select(*keys, F.lit(True).alias("drove")), keys, "left")
+    finding = (
+        F.when(F.isnull("n_drivers"), "no_telemetry")
+        .when(F.isnull("drove"), "other_driver")
+        .when(F.isnull("hard"), "no_accelerometer")
+        .when(F.col("hard"), "hard_event")
+        .otherwise("calm_driving")
+    )
+    return lookup(claims, recorded, "trip_id").select(
+        *keys, "n_claims", "claim_loss", "top_speed", "lowest_accel", finding.alias("finding")
+    )

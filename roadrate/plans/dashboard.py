@@ -1,8 +1,12 @@
-"""The queries behind the customer dashboard and the driver list."""
+"""The queries behind the customer dashboard and the driver list.
+
+The chart queries cover every driver, or only those named in `drivers`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrate.operators import dashboard
 from roadrate.operators.dashboard import IndicativeRates
@@ -67,29 +71,36 @@ def driver_risk_view(spark: SparkSession, data_dir: str, score_sources: Sequence
     )
 
 
-def driver_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_event_rates(spark: SparkSession, data_dir: str, drivers: Sequence[str] = ()) -> DataFrame:
     """Six event rates per driver, as percentages, for the event chart."""
-    return dashboard.event_rates(dashboard.driving_metrics(read_table(spark, data_dir, "trips")))
+    return dashboard.event_rates(dashboard.driving_metrics(_points_of(spark, data_dir, drivers)))
 
 
-def recent_points(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def recent_points(spark: SparkSession, data_dir: str, limit: int = 50, drivers: Sequence[str] = ()) -> DataFrame:
     """Each driver's most recent points in order, for the trip list and the speed chart."""
-    return dashboard.recent_points(read_table(spark, data_dir, "trips"), limit)
+    return dashboard.recent_points(_points_of(spark, data_dir, drivers), limit)
 
 
-def driver_map_sample(spark: SparkSession, data_dir: str, limit: int = 2000, seed: int = 42) -> DataFrame:
+def driver_map_sample(
+    spark: SparkSession, data_dir: str, limit: int = 2000, seed: int = 42, drivers: Sequence[str] = ()
+) -> DataFrame:
     """A repeatable random sample of each driver's positions, for the map."""
-    return dashboard.map_sample(read_table(spark, data_dir, "trips"), limit, seed)
+    return dashboard.map_sample(_points_of(spark, data_dir, drivers), limit, seed)
 
 
-def speed_histogram(spark: SparkSession, data_dir: str, bins: int = 35) -> DataFrame:
+def speed_histogram(spark: SparkSession, data_dir: str, bins: int = 35, drivers: Sequence[str] = ()) -> DataFrame:
     """Each driver's speed distribution."""
-    return dashboard.speed_histogram(read_table(spark, data_dir, "trips"), bins)
+    return dashboard.speed_histogram(_points_of(spark, data_dir, drivers), bins)
 
 
-def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_histogram(spark: SparkSession, data_dir: str, drivers: Sequence[str] = ()) -> DataFrame:
     """The local hours at which each driver drives."""
-    return dashboard.hour_histogram(read_table(spark, data_dir, "trips"))
+    return dashboard.hour_histogram(_points_of(spark, data_dir, drivers))
+
+
+def _points_of(spark: SparkSession, data_dir: str, drivers: Sequence[str]) -> DataFrame:
+    trips = read_table(spark, data_dir, "trips")
+    return trips.where(F.trim("user_id").isin(*drivers)) if drivers else trips
 
 
 def _drivers_with_risk(spark: SparkSession, data_dir: str, score_sources: Sequence[str] = ()) -> DataFrame:

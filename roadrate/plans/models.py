@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadrate.models import risk
 from roadrate.models.encoding import Encoder
-from roadrate.models.learners import ModelSettings, feature_importances, fit_classifier, prepare_examples
+from roadrate.models.learners import ModelSettings, feature_importances, fit_classifier
+from roadrate.models.pipelines import prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators import targets
 from roadrate.operators.claims import with_claim_history

@@ -1,13 +1,14 @@
-"""Queries that watch telemetry deliveries and the programme, month by month."""
+"""Queries that watch telemetry deliveries, claims and the programme as a whole."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrate.operators import monitoring
+from roadrate.functions.events import STANDARD_EVENTS, EventRules
+from roadrate.operators import claims, monitoring, service_levels
 from roadrate.session import materialize
-from roadrate.sources.tables import read_nonempty, read_table
+from roadrate.sources.tables import read_nonempty, read_optional, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,3 +39,25 @@ def monthly_telemetry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_program_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active drivers, trips per driver, retention, and whether hard events become rarer."""
     return monitoring.program_kpis(read_table(spark, data_dir, "trips"))
+
+
+def trip_capture_rate(
+    spark: SparkSession, data_dir: str, target: float = service_levels.TARGET_CAPTURE_RATE
+) -> DataFrame:
+    """How many of each month's known trips, and how many of their samples, reached the gateway."""
+    trips, labels = read_table(spark, data_dir, "trips"), read_optional(spark, data_dir, "trip_labels")
+    return service_levels.capture_rates(trips, labels, target)
+
+
+def score_freshness(
+    spark: SparkSession, data_dir: str, target_hours: float = service_levels.TARGET_WAIT_HOURS
+) -> DataFrame:
+    """How many of each month's trips were scored within a day of their last point's arrival."""
+    trips, feed = read_table(spark, data_dir, "trips"), read_optional(spark, data_dir, "trip_score_feed")
+    return service_levels.score_freshness(trips, feed, target_hours)
+
+
+def claim_evidence(spark: SparkSession, data_dir: str, events: EventRules = STANDARD_EVENTS) -> DataFrame:
+    """Every claim beside the telemetry of its trip, to pick those that deserve a closer look."""
+    labels, trips = read_table(spark, data_dir, "trip_labels"), read_table(spark, data_dir, "trips")
+    return claims.claim_evidence(labels, trips, events)

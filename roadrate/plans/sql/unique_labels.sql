@@ -1 +1 @@
-SELECT DISTINCT * REPLACE (if(isfinite(severity), severity, NULL) AS severity) FROM trip_labels
+SELECT * REPLACE (if(isfinite(severity), severity, NULL) AS severity) FROM (SELECT DISTINCT * FROM trip_labels)

@@ -101,6 +101,13 @@ def score_quintile_segments(spark: SparkSession, data_dir: str, tariff: UsageTar
     return usage.quintile_segments(usage_premiums(spark, data_dir, tariff))
 
 
+def score_band_segments(spark: SparkSession, data_dir: str, tariff: UsageTariff = LEGACY_TARIFF) -> DataFrame:
+    """Premiums under the earlier tariff against actual claims, in its five fixed 20-point score bands."""
+    labels = read_table(spark, data_dir, "trip_labels")
+    priced = trip_facts.with_claims(legacy_usage_premiums(spark, data_dir, tariff), labels)
+    return usage.fixed_segments(priced, "rule_premium").drop("pricer")
+
+
 def cumulative_premium_loss(spark: SparkSession, data_dir: str, tariff: UsageTariff = UsageTariff()) -> DataFrame:
     """Cumulative shares of trips, premium and loss, from the riskiest trips to the safest."""
     return usage.cumulative_shares(usage_premiums(spark, data_dir, tariff))

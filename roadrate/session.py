@@ -30,17 +30,21 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Unlike Spark's default encoding, this one lets scans skip row groups by time.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(options or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
-    """Set session options, leaving alone those that the user or the cluster has chosen."""
-    for name, value in options.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Set those session options that neither the user nor the cluster has chosen, and return their names."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    return unset
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -78,6 +82,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and the order of their rows, as seeded fits need it."""
+    scratch_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of parameters or fitted values as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

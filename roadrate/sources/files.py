@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new folder, and remove it again when the block ends. An existing folder is refused."""
+    system, target = _resolve(spark, folder)
+    if system.exists(target):
+        raise FileExistsError(folder)
+    system.mkdirs(target)
+    try:
+        yield folder
+    finally:
+        system.delete(target, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     system, origin = _resolve(spark, source)
     if not system.rename(origin, _resolve(spark, destination)[1]):

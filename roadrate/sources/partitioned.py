@@ -1,6 +1,6 @@
-"""A stored table that takes updates by rewriting only the partitions they touch."""
+"""A large stored table that takes deliveries by rewriting only the partitions they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,6 @@ from roadrate.session import empty_frame
 from roadrate.sources import files
 from roadrate.sources.runs import current_run, find_current_run, list_runs, publish
 
-# The usual layouts: by time for rows that settle as they age, by hash for one row per driver.
-PARTITION_DAYS = 7
-KEY_BUCKETS = 16
-
 _PART = "part"
 
 
@@ -21,61 +17,40 @@ _PART = "part"
 class PartitionedTable:
     """Parquet partitions under `folder`, numbered by the non-null expression `partition` on a row.
 
-    Each update is one published run that holds the rewritten partitions and lists where the others
-    are. An update is therefore all or nothing, and readers are never disturbed by it.
+    Each merge is one published run that holds the rewritten partitions and lists where the others
+    are. A merge is therefore all or nothing, and reading the table is a plain scan.
     """
 
     spark: SparkSession
     folder: str
-    partition: Column | None = None
+    partition: Column
 
     def read(self) -> DataFrame:
-        state = current_run(self.spark, self.folder).read_json("state")
-        return self._read(StructType.fromJson(state["schema"]), list(state["partitions"].values()))
-
-    def has_merged(self, batch: int) -> bool:
-        """Whether a stream's micro-batch is already part of the table."""
-        return batch <= self._state()["last_batch"]
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: int | None = None,
-        from_partition: int | None = None,
-    ) -> None:
-        """Replace the touched partitions by `combine(their rows, changes)`, creating the table if need be.
-
-        Touched are the partitions that the changes fall into, or all from `from_partition` on.
+        table = current_run(self.spark, self.folder).read_json("table")
+        return self._read(StructType.fromJson(table["schema"]), list(table["partitions"].values()))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the changes fall into by `combine(their rows, changes)`.
+
+        The table is created if need be.
         """
-        state = self._state()
-        stored = {int(number): path for number, path in state["partitions"].items()}
-        if from_partition is not None:
-            touched = {number for number in stored if number >= from_partition}
-        elif stored:
-            touched = {number for (number,) in changes.select(self.partition).distinct().collect()} & stored.keys()
-        else:
-            touched = set()
-        merged = combine(self._read(changes.schema, [stored.pop(number) for number in touched]), changes)
+        before = find_current_run(self.spark, self.folder)
+        stored = before.read_json("table")["partitions"] if before else {}
+        touched = changes.select(self.partition.cast("string")).distinct().collect() if stored else []
+        replaced = [stored.pop(number) for (number,) in touched if number in stored]
+        merged = combine(self._read(changes.schema, replaced), changes)
 
         with publish(self.spark, self.folder) as run:
             laid_out = merged.select(*changes.columns, self.partition.alias(_PART)).hint("rebalance", _PART)
             laid_out.write.partitionBy(_PART).parquet(run.path("rows"))
             for name in _partition_folders(self.spark, run.path("rows")):
-                stored[int(name.removeprefix(f"{_PART}="))] = f"{run.name}/rows/{name}"
-            last_batch = state["last_batch"] if batch is None else batch
-            run.write_json(
-                "state", {"schema": changes.schema.jsonValue(), "last_batch": last_batch, "partitions": stored}
-            )
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Insert rows with new keys and replace those with known ones."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), batch)
+                stored[name.removeprefix(f"{_PART}=")] = f"{run.name}/rows/{name}"
+            run.write_json("table", {"schema": changes.schema.jsonValue(), "partitions": stored})
 
     def superseded_paths(self) -> list[str]:
         """The partition folders of earlier runs that the table no longer uses, for a retention job."""
         current = current_run(self.spark, self.folder)
-        in_use = {f"{self.folder}/{path}" for path in current.read_json("state")["partitions"].values()}
+        in_use = {f"{self.folder}/{path}" for path in current.read_json("table")["partitions"].values()}
         written = [
             run.path(f"rows/{name}")
             for run in list_runs(self.spark, self.folder)
@@ -84,10 +59,6 @@ class PartitionedTable:
         ]
         return [path for path in written if path not in in_use]
 
-    def _state(self) -> dict:
-        run = find_current_run(self.spark, self.folder)
-        return run.read_json("state") if run else {"last_batch": -1, "partitions": {}}
-
     def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)

@@ -1,0 +1,58 @@
+"""A stored table of one row per key, for streams that change a few of its rows at a time.
+
+A run writes only its changes, as a new layer, and readers take each key's row from the newest
+layer that has it. Layers that cover equally many runs are merged as soon as there are `FAN_IN` of
+them. So the number of layers, and the number of times that a row is rewritten, both grow with the
+logarithm of the number of runs.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadrate.sources.runs import Run, current_run, find_current_run, list_runs
+
+FAN_IN = 8
+
+
+def upsert(run: Run, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
+    """Insert or replace the changed rows, one per key. A change that meets `deleted` removes its key."""
+    before = find_current_run(run.spark, run.output)
+    layers = before.read_json("table")["layers"] if before else []
+    stamped = changes.withColumns({"_run": F.lit(run.name), "_deleted": F.lit(False) if deleted is None else deleted})
+    table = {"keys": list(keys), "schema": stamped.schema.jsonValue()}
+
+    def write_layer(rows: DataFrame, n_runs: int) -> dict:
+        run.write(f"layer-{n_runs}", rows)
+        return {"run": run.name, "n_runs": n_runs}
+
+    layers.append(write_layer(stamped, 1))
+    while len(layers) >= FAN_IN and layers[-FAN_IN]["n_runs"] == layers[-1]["n_runs"]:
+        older, alike = layers[:-FAN_IN], layers[-FAN_IN:]
+        merged = _newest_rows(run, table | {"layers": alike})
+        # A deletion has to be remembered for as long as an older layer may hold its key.
+        layers = [*older, write_layer(merged if older else merged.where("NOT _deleted"), FAN_IN * alike[0]["n_runs"])]
+    run.write_json("table", table | {"layers": layers})
+
+
+def read_upserted(spark: SparkSession, output: str) -> DataFrame:
+    """The table's current rows. Filters on its keys reach the files."""
+    run = current_run(spark, output)
+    return _newest_rows(run, run.read_json("table")).where("NOT _deleted").drop("_run", "_deleted")
+
+
+def superseded_runs(spark: SparkSession, output: str) -> list[Run]:
+    """The earlier runs that the table no longer reads, for a retention job."""
+    current = current_run(spark, output)
+    in_use = {layer["run"] for layer in current.read_json("table")["layers"]}
+    return [run for run in list_runs(spark, output) if run.name < current.name and run.name not in in_use]
+
+
+def _newest_rows(run: Run, table: dict) -> DataFrame:
+    keys, schema = table["keys"], StructType.fromJson(table["schema"])
+    paths = [f"{run.output}/{layer['run']}/layer-{layer['n_runs']}" for layer in table["layers"]]
+    values = F.struct([name for name in schema.names if name not in keys])
+    newest = run.spark.read.schema(schema).parquet(*paths).groupBy(keys).agg(F.max_by(values, "_run").alias("row"))
+    return newest.select([name if name in keys else f"row.{name}" for name in schema.names])

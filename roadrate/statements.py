@@ -1,7 +1,8 @@
 """What each query returns, stated plainly in DuckDB SQL with no thought for scale.
 
-The tests hold the Spark queries against these statements. A file is named for what it computes,
-and may read the input tables and any other file here by its name.
+The statements lie in the `sql` folders beside the queries and jobs, and the tests hold the Spark code
+against them. A file is named for what it computes, and may read the input tables and any other
+statement by its name.
 """
 
 import re
@@ -12,7 +13,8 @@ from importlib.resources import files
 
 @cache
 def _texts() -> dict[str, str]:
-    found = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    folders = [files(__package__) / package / "sql" for package in ("plans", "jobs")]
+    found = [entry for folder in folders for entry in folder.iterdir() if entry.name.endswith(".sql")]
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}
 
 

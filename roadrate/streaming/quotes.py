@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadrate.functions.identity import hash_bucket
 from roadrate.functions.policy_rates import PolicyRates
 from roadrate.operators.policies import PRICE_COLUMNS, answer_requests, price_policies, with_rating_facts
 from roadrate.operators.scores import SCORE_VERSION, newest_scores
-from roadrate.session import materialize
-from roadrate.sources.partitioned import KEY_BUCKETS, PartitionedTable
-from roadrate.sources.runs import read_appended
-from roadrate.streaming.runtime import append_batches, exactly_once
+from roadrate.sources.runs import Run, read_appended
+from roadrate.sources.upserts import upsert
+from roadrate.streaming.runtime import exactly_once, staged
 
 QUOTE_HISTORY_SCHEMA = """
     request_id bigint, score_id bigint, risk_score double, annual_premium double, monthly_premium double,
@@ -18,14 +16,15 @@ QUOTE_HISTORY_SCHEMA = """
 
 
 def quote_on_request(
-    requests: DataFrame, output: str, feed: DataFrame, rates: PolicyRates = PolicyRates()
+    requests: DataFrame, output: str, scores: DataFrame, rates: PolicyRates = PolicyRates()
 ) -> DataStreamWriter:
     """Append one quote per request to the quote history, however late or often the request comes."""
 
-    def write(batch: DataFrame, path: str) -> None:
-        answer_requests(batch, feed, rates).write.parquet(path)
+    def write(run: Run, batch: DataFrame) -> None:
+        with staged(run.spark, batch) as new_requests:
+            run.write("quotes", answer_requests(new_requests, scores, rates))
 
-    return append_batches(requests.dropDuplicates(["request_id"]), output, "quotes", write)
+    return exactly_once(requests.dropDuplicates(["request_id"]), output, write)
 
 
 def read_quote_history(spark: SparkSession, output: str) -> DataFrame:
@@ -33,7 +32,7 @@ def read_quote_history(spark: SparkSession, output: str) -> DataFrame:
 
 
 def reprice_on_scores(
-    feed: DataFrame,
+    scores: DataFrame,
     output: str,
     profiles: DataFrame,
     assignments: DataFrame,
@@ -41,11 +40,11 @@ def reprice_on_scores(
     rates: PolicyRates = PolicyRates(),
 ) -> DataStreamWriter:
     """Keep a table of each driver's quote at their newest score. Older and repeated scores change nothing."""
-    table = PartitionedTable(feed.sparkSession, output, hash_bucket(KEY_BUCKETS, "driver_id"))
-    newest = newest_scores(feed).select("driver_id", *reversed(SCORE_VERSION), "risk_score")
 
-    def write(scores: DataFrame, number: int) -> None:
-        quotes = price_policies(with_rating_facts(scores, profiles, assignments, vehicles), rates)
-        table.upsert(materialize(quotes.select(*scores.columns, *PRICE_COLUMNS)), ["driver_id"], number)
+    def write(run: Run, batch: DataFrame) -> None:
+        with staged(run.spark, batch) as changed:
+            quotes = price_policies(with_rating_facts(changed, profiles, assignments, vehicles), rates)
+            upsert(run, quotes.select(*changed.columns, *PRICE_COLUMNS), ["driver_id"])
 
-    return exactly_once(newest, output, table.has_merged, write)
+    newest = newest_scores(scores).select("driver_id", *reversed(SCORE_VERSION), "risk_score")
+    return exactly_once(newest, output, write)

@@ -1,19 +1,14 @@
-"""What all streaming jobs share: the source, the sink, and replaying a stored history."""
+"""What all streaming jobs share: writing every micro-batch exactly once, and starting with the right state store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadrate.session import scratch_folder, set_defaults
 from roadrate.sources import files
-from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
-from roadrate.sources.runs import find_current_run, publish
-from roadrate.sources.schemas import SCHEMAS
-from roadrate.sources.tables import read_table
-
-# The column that tells in which order each streamed table's rows arrived.
-ARRIVAL_ORDER = {"trips": "received_at", "score_feed": "score_id", "quote_requests": "request_id"}
+from roadrate.sources.runs import Run, find_current_run, publish
 
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,65 +20,46 @@ _STATE_OPTIONS = {
 }
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream under the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
-
+def exactly_once(stream: DataFrame, output: str, write: Callable[[Run, DataFrame], None]) -> DataStreamWriter:
+    """A writer, yet to be started, that has `write` turn each micro-batch into one published run.
 
-def exactly_once(
-    stream: DataFrame, output: str, is_written: Callable[[int], bool], write: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer, yet to be started, that hands each micro-batch to `write` unless it `is_written` already.
-
-    `write` must publish a batch and its number in one step. Offsets and state are kept beside the
-    output, so that the two can't be restarted out of step.
+    A run notes its batch, so a batch that Spark repeats after a stop isn't written again. Offsets and
+    state are kept beside the runs, so that they can't be restarted out of step.
     """
     spark = stream.sparkSession
-    set_defaults(spark, _STATE_OPTIONS)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Even a repeated batch has to be computed, once, for Spark to commit its state.
-        staged = scratch_folder(spark, "batch")
-        batch.write.parquet(staged)
-        if not is_written(number):
-            write(spark.read.schema(batch.schema).parquet(staged), number)
+        last = find_current_run(spark, output)
+        if last and number <= last.read_json("batch")["number"]:
+            # Spark commits a batch's state only once the batch has been computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with publish(spark, output) as run:
+            write(run, batch)
+            run.write_json("batch", {"number": number})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{output}/_stream")
 
 
-def append_batches(
-    stream: DataFrame, output: str, table: str, write: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """A writer that has `write` add each micro-batch to a growing table, at the path it is given."""
-    spark = stream.sparkSession
+@contextmanager
+def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as an ordinary table, for the length of the block.
 
-    def is_written(number: int) -> bool:
-        last = find_current_run(spark, output)
-        return last is not None and number <= last.read_json("state")["last_batch"]
-
-    def append(batch: DataFrame, number: int) -> None:
-        with publish(spark, output) as run:
-            write(batch, run.path(table))
-            run.write_json("state", {"last_batch": number})
-
-    return exactly_once(stream, output, is_written, append)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Run a stored table through a streaming job in order of arrival, resuming the job for each delivery."""
-    inbox = scratch_folder(spark, "inbox")
-    files.make_folder(spark, inbox)
-    writer = job(read_stream(spark, inbox, table)).trigger(availableNow=True)
-    for delivery in cut_by_arrival(read_table(spark, data_dir, table), ARRIVAL_ORDER[table], deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        writer.start().awaitTermination()
+    Unlike the batch itself, it can be read twice without touching the state twice, and its joins are
+    planned adaptively, by measured size and skew.
+    """
+    with files.temporary_folder(spark, scratch_folder(spark, "batch")) as folder:
+        batch.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state on disk, in one partition per core, unless the session says otherwise."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    borrowed = set_defaults(spark, _STATE_OPTIONS | partitions)
+    try:
+        return writer.start()
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)

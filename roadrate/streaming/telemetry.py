@@ -1,25 +1,26 @@
 """Streaming jobs on live telemetry points.
 
-Each job takes a stream of points and an output folder, and returns a writer for the caller to
-start with the trigger of their choice.
+Each job takes a stream of points and an output folder, and returns a writer. Give it the trigger of
+your choice and hand it to `roadrate.streaming.runtime.start`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadrate.functions.events import STANDARD_EVENTS, EventRules
-from roadrate.functions.identity import hash_bucket
-from roadrate.functions.numbers import flag, share
-from roadrate.functions.periods import DAY, HOUR, period_number
+from roadrate.functions.numbers import share
+from roadrate.functions.periods import hours_between
 from roadrate.operators.cleaning import attributed_points, distinct_points, select_finite, usable_points
 from roadrate.operators.skew import lookup
-from roadrate.sources.partitioned import KEY_BUCKETS, PARTITION_DAYS, PartitionedTable
-from roadrate.sources.runs import read_appended
-from roadrate.streaming.runtime import append_batches, exactly_once
+from roadrate.sources.runs import Run, read_appended
+from roadrate.sources.upserts import upsert
+from roadrate.streaming.runtime import exactly_once, staged
 
 MAX_CLOCK_GAP_HOURS = 24
-SESSION_PAUSE_SECONDS = 300
 
 # Two timely points that arrive together can be 48 hours apart by their clocks. The third day lets
 # the stream itself be out of order by that much before the watermark drops anything that counts.
@@ -29,12 +30,13 @@ ENRICHED_SCHEMA = """
     point_id bigint, user_id string, trip_id string, ts int, event_time timestamp, speed double,
     speed_limit double, policy_id string, primary_use string, age int"""
 
-_READINGS = ("speed", "speed_limit", "accel", "hour_of_day", "rain")
+_MOTION = ("speed", "speed_limit", "accel")
+_LIFETIME_INPUTS = ("trip_id", "event_time", *_MOTION, "hour_of_day")
 
 
 def rejection_reason() -> Column:
     """Why a point doesn't count, or null if it does. It depends on the point alone, not on batching."""
-    delay_hours = (F.unix_micros("received_at") - F.unix_micros("event_time")) / (HOUR * 1e6)
+    delay_hours = hours_between("event_time", "received_at")
     return (
         F.when(F.isnull("user_id"), "no_driver")
         .when(F.isnull("event_time"), "no_event_time")
@@ -43,10 +45,10 @@ def rejection_reason() -> Column:
     )
 
 
-def timely_points(points: DataFrame) -> DataFrame:
-    """The points that count, each once."""
+def timely_points(points: DataFrame, *readings: str) -> DataFrame:
+    """The points that count, each once, with the named readings."""
     counted = attributed_points(points.where(rejection_reason().isNull()))
-    return _each_once(select_finite(counted, "point_id", "user_id", "event_time", *_READINGS), "event_time")
+    return _each_once(select_finite(counted, "point_id", "user_id", "event_time", *readings), "event_time")
 
 
 def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataStreamWriter:
@@ -57,11 +59,12 @@ def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataSt
         {"user_id": F.trim("user_id"), "reason": rejection_reason()}
     )
 
-    def write(batch: DataFrame, path: str) -> None:
-        enriched = lookup(batch, facts, "user_id").withColumn("counted", F.isnull("reason"))
-        enriched.write.partitionBy("counted").parquet(path)
+    def write(run: Run, batch: DataFrame) -> None:
+        with staged(run.spark, batch) as new_points:
+            enriched = lookup(new_points, facts, "user_id").withColumn("counted", F.isnull("reason"))
+            enriched.write.partitionBy("counted").parquet(run.path("points"))
 
-    return append_batches(judged, output, "points", write)
+    return exactly_once(judged, output, write)
 
 
 def read_ingested_points(spark: SparkSession, output: str) -> DataFrame:
@@ -76,7 +79,7 @@ def read_rejected_points(spark: SparkSession, output: str) -> DataFrame:
 def hourly_events(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of speeding and hard-event counts per driver and UTC hour, open hours included."""
     hours = (
-        timely_points(points)
+        timely_points(points, *_MOTION)
         .groupBy("user_id", F.window("event_time", "1 hour"))
         .agg(
             F.count("*").alias("n_points"),
@@ -94,7 +97,7 @@ def hourly_events(points: DataFrame, output: str, events: EventRules = STANDARD_
 def weekly_event_rates(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of each driver's event shares over seven days, for windows starting every UTC midnight."""
     weeks = (
-        timely_points(points)
+        timely_points(points, *_MOTION, "hour_of_day", "rain")
         .groupBy("user_id", F.window("event_time", "7 days", "1 day"))
         .agg(
             F.count("*").alias("n_points"),
@@ -107,53 +110,21 @@ def weekly_event_rates(points: DataFrame, output: str, events: EventRules = STAN
     return _upsert_windows(weeks, output)
 
 
-def driving_sessions(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
-    """Keep a table of each driver's sessions, cut at pauses, open sessions included.
-
-    Sessions are stored by the time they end. A new point can only touch sessions that end at most
-    one pause before it, so each batch rewrites the most recent partitions only.
-    """
-    table = PartitionedTable(points.sparkSession, output, _partition_of("session_end"))
-    readings = timely_points(points).select("user_id", "event_time", "speed", flag(events.hard_event()).alias("hard"))
-
-    def write(batch: DataFrame, number: int) -> None:
-        # Points within one slot as long as the pause are always in the same session.
-        fragments = batch.groupBy("user_id", period_number("event_time", SESSION_PAUSE_SECONDS).alias("slot")).agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("n_points"),
-            F.count("speed").alias("n_speeds"),
-            F.sum("speed").alias("speed_sum"),
-            F.sum("hard").alias("hard_events"),
-        )
-        reach = batch.agg(_partition_of(F.min("event_time") - _pause())).first()[0]
-        table.merge(fragments.drop("slot"), lambda stored, new: _join_fragments(stored.union(new)), number, reach)
-
-    return exactly_once(readings, output, table.has_merged, write)
-
-
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    mean_speed = F.try_divide("speed_sum", "n_speeds").alias("mean_speed")
-    sessions = PartitionedTable(spark, output).read()
-    return sessions.select("user_id", "session_start", "session_end", "n_points", mean_speed, "hard_events")
-
-
 def online_features(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of each driver's lifetime features, however late or often points come.
 
     To allow that, the state remembers every point id and trip; it is kept on disk, not in memory.
     """
-    usable = select_finite(usable_points(points), "point_id", "user_id", "trip_id", "event_time", *_READINGS)
+    usable = select_finite(usable_points(points), "point_id", "user_id", *_LIFETIME_INPUTS)
     new_points = usable.drop("trip_id").dropDuplicates(["point_id"])
     new_trips = usable.select("user_id", "trip_id").dropDuplicates()
     features = _lifetime_features(new_points.unionByName(new_trips, allowMissingColumns=True), F.count, events)
-    table = PartitionedTable(points.sparkSession, output, hash_bucket(KEY_BUCKETS, "user_id"))
-    return exactly_once(features, output, table.has_merged, lambda rows, n: table.upsert(rows, ["user_id"], n))
+    return exactly_once(features, output, partial(upsert, keys=["user_id"]))
 
 
 def batch_features(trips: DataFrame, events: EventRules = STANDARD_EVENTS) -> DataFrame:
     """The lifetime features computed from stored telemetry in one go."""
-    points = distinct_points(usable_points(trips), "user_id", "trip_id", "event_time", *_READINGS)
+    points = distinct_points(usable_points(trips), "user_id", *_LIFETIME_INPUTS)
     return _lifetime_features(points, F.count_distinct, events)
 
 
@@ -178,40 +149,12 @@ def _each_once(points: DataFrame, clock: str) -> DataFrame:
     return points.withWatermark(clock, WATERMARK).dropDuplicates(["point_id", clock])
 
 
-def _partition_of(moment: Column | str) -> Column:
-    return period_number(moment, PARTITION_DAYS * DAY)
-
-
-def _pause() -> Column:
-    return F.make_dt_interval(secs=F.lit(SESSION_PAUSE_SECONDS))
-
-
 def _upsert_windows(windows: DataFrame, output: str) -> DataStreamWriter:
-    keys = ["user_id", "window_start"]
     rows = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    table = PartitionedTable(windows.sparkSession, output, _partition_of("window_start"))
-    return exactly_once(rows, output, table.has_merged, lambda changed, number: table.upsert(changed, keys, number))
-
-
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """Merge a driver's time spans that overlap or lie within a pause of each other.
-
-    A driver has at most a few spans per slot of time, so the window is bounded by the calendar,
-    however many points the driver sends.
-    """
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = flag(F.col("session_start") > reached + _pause())
-    counts = [F.sum(name).alias(name) for name in ("n_points", "n_speeds", "speed_sum", "hard_events")]
-    return (
-        fragments.withColumn("opens", opens)
-        .withColumn("session", F.sum("opens").over(in_time))
-        .groupBy("user_id", "session")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *counts)
-    )
+    return exactly_once(rows, output, partial(upsert, keys=["user_id", "window_start"]))
 
 
-def _lifetime_features(rows: DataFrame, count_trips, events: EventRules) -> DataFrame:
+def _lifetime_features(rows: DataFrame, count_trips: Callable[[str], Column], events: EventRules) -> DataFrame:
     n_points = F.count("point_id")
     conditions = {
         "over_limit_share": events.over_limit(),

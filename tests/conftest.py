@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from roadrate.operators.skew import HOT_KEY_ROWS_OPTION
 from roadrate.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["sample data", "odd rows"])
+def folder(request, odd_dir) -> str:
+    """Run a test on both kinds of data."""
+    return odd_dir if request.param == "odd rows" else data_dir("sf0.01")
+
+
 @pytest.fixture
 def options(spark) -> Iterator[Callable[[dict], None]]:
     """Set session options for one test."""

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadrate.models.boosting import BoostingSettings
+from roadrate.models.learners import ForestSettings, ModelSettings
 from roadrate.sources import files
 from roadrate.sources.schemas import SCHEMAS
+from roadrate.statements import statement
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 3, 3, 12, tzinfo=UTC)
@@ -27,6 +30,13 @@ START = datetime(2025, 3, 3, 12, tzinfo=UTC)
 # Amounts rounded to cents, where half a cent may go either way.
 ROUNDED_AMOUNTS = {"annual_premium", "monthly_premium", "predicted_premium"}
 
+# Models in proportion to the few dozen drivers that most tests build. test_accuracy.py runs the defaults.
+SMALL_MODELS = ModelSettings(
+    folds=3,
+    forest=ForestSettings(trees=10, depth=3, min_leaf_size=2),
+    boosting=BoostingSettings(trees=10, depth=2, learning_rate=0.5, min_leaf_size=2, trees_per_stage=5),
+)
+
 _point_ids = count(1)
 
 
@@ -101,18 +111,31 @@ def run_sql(folder: str, sql: str) -> pa.Table:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            else:
+                database.register(table, arrow_table(table, []))
         return pa.table(database.sql(sql).arrow())
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def expected(folder: str, name: str) -> pd.DataFrame:
+    """The result of the named SQL statement on a data folder."""
+    return run_sql(folder, statement(name)).to_pandas()
+
+
+def assert_same_values(found: pd.DataFrame, wanted: pd.DataFrame, key: str, *names: str, tolerance=1e-9) -> None:
+    """The same keys, each once, with the same values in the named columns."""
+    sides = [table.set_index(key, verify_integrity=True).sort_index()[list(names)] for table in (found, wanted)]
+    pd.testing.assert_frame_equal(*sides, check_dtype=False, check_names=False, rtol=1e-9, atol=tolerance)
+
+
+def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by the order of summing."""
-    assert actual.column_names == expected.column_names
-    assert [field.type for field in actual.schema] == [field.type for field in expected.schema]
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        if got != wanted:
-            for name, ours, theirs in zip(actual.column_names, got, wanted):
-                assert _close(name, ours, theirs), f"{name} is {ours} instead of {theirs} in {got}"
+    assert actual.column_names == wanted.column_names
+    assert [field.type for field in actual.schema] == [field.type for field in wanted.schema]
+    assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows instead of {wanted.num_rows}"
+    for row, wanted_row in zip(_sorted_rows(actual), _sorted_rows(wanted)):
+        if row != wanted_row:
+            for name, ours, theirs in zip(actual.column_names, row, wanted_row):
+                assert _close(name, ours, theirs), f"{name} is {ours} instead of {theirs} in {row}"
 
 
 def stopping_before_publication() -> AbstractContextManager:

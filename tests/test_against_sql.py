@@ -5,7 +5,7 @@ import pytest
 
 from roadrate.cli import commands
 from roadrate.operators.skew import HOT_KEY_ROWS_OPTION
-from roadrate.plans.sql import statement, statement_names
+from roadrate.statements import statement, statement_names
 from tests.support import assert_same_rows, data_dir, run_sql
 
 QUERIES = {name: query for name, query in commands().items() if name in statement_names()}

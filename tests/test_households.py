@@ -7,8 +7,8 @@ import pytest
 
 from roadrate.operators import households
 from roadrate.plans.drivers import household_risk
-from roadrate.plans.sql import statement
 from roadrate.session import local_frame
+from roadrate.statements import statement
 from tests.support import data_dir, keyed, rows, run_sql
 
 

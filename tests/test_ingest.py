@@ -2,8 +2,8 @@ import pytest
 
 from roadrate.jobs import ingest
 from roadrate.plans.monitoring import data_quality_gates
-from roadrate.plans.sql import statement
 from roadrate.sources.tables import MissingInputError, read_table
+from roadrate.statements import statement
 from tests.support import assert_same_rows, at, frame, point, rows, run_sql, stopping_before_publication, write_tables
 
 

@@ -8,11 +8,11 @@ from roadrate.operators.policies import PRICE_COLUMNS, calibrate_within_bounds,
 from roadrate.operators.tiers import Tier, TierRates
 from roadrate.operators.usage import ADJUSTMENTS
 from roadrate.plans import policies, trips
-from roadrate.plans.sql import statement
 from roadrate.session import local_frame
 from roadrate.settings import overridden
 from roadrate.sources.runs import current_run
 from roadrate.sources.tables import MissingInputError
+from roadrate.statements import statement
 from tests.support import NAN, assert_same_rows, copy_tables, data_dir, frame, keyed, rows, run_sql, write_tables
 
 # Known quotes: score, age and prior claims, then yearly premium, monthly premium and tier.

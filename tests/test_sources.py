@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadrate.plans import dashboard, telemetry
 from roadrate.session import local_frame
+from roadrate.sources import files, upserts
 from roadrate.sources.deliveries import cut_by_arrival
 from roadrate.sources.partitioned import PartitionedTable
 from roadrate.sources.runs import current_run, publish, read_appended
@@ -96,21 +99,43 @@ def test_a_run_that_stops_leaves_the_one_before_current(spark, tmp_path):
     assert rows(read_appended(spark, output, "numbers", "id bigint")) == [(0,), (5,)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), F.floor(F.col("k") / 10))
-    table.upsert(local_frame(spark, [(-1, "a"), (11, "b"), (12, "c")], "k int, v string"), ["k"], batch=0)
-    table.upsert(local_frame(spark, [(11, "B"), (25, "D")], "k int, v string"), ["k"], batch=1)
-    table.upsert(local_frame(spark, [], "k int, v string"), ["k"])
-    assert rows(table.read()) == [(-1, "a"), (11, "B"), (12, "c"), (25, "D")]
+    for delivery in ([-1, 11], [12, 25], []):
+        table.merge(local_frame(spark, list(zip(delivery)), "k int"), lambda stored, new: stored.union(new))
+    assert rows(table.read()) == [(-1,), (11,), (12,), (25,)]
     assert table.superseded_paths() == [f"{tmp_path}/run-00000001/rows/part=1"]
-    assert table.has_merged(1)
-    assert not table.has_merged(2)
+
+
+def test_upserts_and_deletions_act_like_a_dictionary_while_layers_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FAN_IN", 2)
+    rng, output, wanted = random.Random(1), str(tmp_path), {}
+    for number in range(9):
+        changes = {key: rng.choice([number, number, None]) for key in rng.sample(range(8), 4)}
+        wanted |= changes
+        with publish(spark, output) as run:
+            upserts.upsert(run, local_frame(spark, list(changes.items()), "k int, v int"), ["k"], F.isnull("v"))
+        assert dict(rows(upserts.read_upserted(spark, output))) == {k: v for k, v in wanted.items() if v is not None}
+    assert [run.name[-1] for run in upserts.superseded_runs(spark, output)] == list("1234567")
+
+
+def test_a_temporary_folder_is_never_one_that_was_there_before(spark, tmp_path):
+    with pytest.raises(FileExistsError), files.temporary_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
+def test_chart_queries_can_be_narrowed_to_some_drivers(spark, tmp_path):
+    folder = write_tables(tmp_path, trips=[point(user_id=driver) for driver in ("007", " 007", "7", "ann", None)])
+    charted = dashboard.hour_histogram(spark, folder, drivers=["007", "ann"])
+    assert rows(charted, "driver_id", "n_points") == [("007", 2), ("ann", 1)]
 
 
 @pytest.mark.parametrize("hours", [[], [0], [0, 0], [0, 1, 2, 3, None, 3, 900]])
 def test_deliveries_hold_every_row_once_and_in_order(spark, hours):
     history = frame(spark, "trips", [point(received_at=None if hour is None else at(hours=hour)) for hour in hours])
-    delivered = [row for part in cut_by_arrival(history, "received_at", 4) for row in rows(part, "received_at", "point_id")]
+    parts = cut_by_arrival(history, "received_at", 4)
+    delivered = [row for part in parts for row in rows(part, "received_at", "point_id")]
     assert sorted(number for _, number in delivered) == [number for (number,) in rows(history, "point_id")]
     times = [moment for moment, _ in delivered if moment]
     assert times == sorted(times)

@@ -1,36 +1,47 @@
+import json
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from roadrate.sources.partitioned import PartitionedTable
-from roadrate.streaming import quotes, telemetry
-from roadrate.streaming.runtime import read_stream
+from roadrate.jobs import streams
+from roadrate.session import scratch_folder
+from roadrate.sources.runs import current_run
+from roadrate.sources.upserts import read_upserted
+from roadrate.statements import statement
+from roadrate.streaming import quotes, sessions, telemetry
+from roadrate.streaming.feeds import Feed, decode_messages, read_stream
+from roadrate.streaming.runtime import start
 from tests.support import (
     NAN,
     arrow_table,
+    assert_same_rows,
     at,
     frame,
     point,
     rows,
+    run_sql,
     stopping_after_publication,
     stopping_before_publication,
+    write_tables,
 )
 
 
-class Feed:
+class FedJob:
     """A streaming job on an inbox. Every delivery resumes the job from its checkpoint."""
 
     def __init__(self, spark, folder, table, job, *inputs):
-        self.inbox, self.output, self.table, self.numbers = folder / "inbox", f"{folder}/out", table, count()
+        self.spark, self.table, self.numbers = spark, table, count()
+        self.inbox, self.output = folder / "inbox", f"{folder}/out"
         self.inbox.mkdir()
         self.writer = job(read_stream(spark, str(self.inbox), table), self.output, *inputs).trigger(availableNow=True)
 
     def deliver(self, *records: dict):
         pq.write_table(arrow_table(self.table, records), self.inbox / f"{next(self.numbers)}.parquet")
-        query = self.writer.start()
+        query = start(self.spark, self.writer)
         query.awaitTermination()
         return query.lastProgress
 
@@ -42,7 +53,7 @@ class Feed:
 @pytest.fixture
 def feed(spark, tmp_path, options):
     options({"spark.sql.shuffle.partitions": "2"})
-    return lambda table, job, *inputs: Feed(spark, tmp_path, table, job, *inputs)
+    return lambda table, job, *inputs: FedJob(spark, tmp_path, table, job, *inputs)
 
 
 @pytest.fixture(params=[stopping_before_publication, stopping_after_publication])
@@ -61,7 +72,9 @@ def test_points_are_appended_once_across_a_stop_and_the_rest_set_aside(spark, fe
     job.deliver(first, first, late)
     job.deliver_and_stop(stop, first, second, point(ts=4, user_id=None))
     job.deliver(second, late, point(ts=5, event_time=None), point(ts=6, **live(-25)), point(ts=7, user_id="bo"))
-    assert rows(telemetry.read_ingested_points(spark, job.output), "ts", "policy_id") == [(1, "p1"), (2, "p1"), (7, None)]
+    ingested = telemetry.read_ingested_points(spark, job.output)
+    assert rows(ingested, "ts", "policy_id") == [(1, "p1"), (2, "p1"), (7, None)]
+    assert not list(Path(scratch_folder(spark, "batch")).parent.glob("batch-*"))
     assert rows(telemetry.read_rejected_points(spark, job.output), "ts", "reason") == [
         (3, "too_late"),
         (4, "no_driver"),
@@ -76,7 +89,7 @@ def test_a_fast_clock_does_not_push_a_timely_point_out_of_its_hour(spark, feed,
     job.deliver(first, point(user_id="bo", **live(-24, hours=48)))
     job.deliver_and_stop(stop, point(speed=NAN, **live(24, minutes=1)))
     job.deliver(first, point(speed=30.0, **live(24, minutes=59)), point(**live(25, minutes=2)))
-    hours = PartitionedTable(spark, job.output).read()
+    hours = read_upserted(spark, job.output)
     assert rows(hours, "user_id", "window_start", "n_points", "mean_speed", "excess_points") == [
         ("ann", at(), 3, 40.0, 1),
         ("bo", at(hours=48), 1, 30.0, 0),
@@ -89,17 +102,17 @@ def test_state_is_let_go_once_the_watermark_has_passed(spark, feed):
     job.deliver(point(**live(days=30)))
     progress = job.deliver(point(**live(days=31)))
     assert [state.numRowsTotal for state in progress.stateOperators] == [2, 2]
-    assert PartitionedTable(spark, job.output).read().count() == 52
+    assert read_upserted(spark, job.output).count() == 52
 
 
 def test_a_late_point_joins_two_sessions_across_a_partition_boundary(spark, feed, stop):
-    job = feed("trips", telemetry.driving_sessions)
+    job = feed("trips", sessions.driving_sessions)
     midnight = {"days": 2, "hours": 12}
     job.deliver(*[point(**live(**midnight, seconds=second)) for second in (-601, -300, 300)])
-    assert telemetry.read_sessions(spark, job.output).count() == 3
+    assert sessions.read_sessions(spark, job.output).count() == 3
     job.deliver_and_stop(stop, point(accel=-4.0, speed=60.0, **live(5, **midnight)))
     job.deliver()
-    assert rows(telemetry.read_sessions(spark, job.output).drop("user_id")) == [
+    assert rows(sessions.read_sessions(spark, job.output).drop("user_id")) == [
         (at(**midnight, seconds=-601), at(**midnight, seconds=-601), 1, 30.0, 0),
         (at(**midnight, seconds=-300), at(**midnight, seconds=300), 3, 40.0, 1),
     ]
@@ -111,7 +124,7 @@ def test_online_features_count_points_once_however_late(spark, feed, stop):
     job.deliver(old, new)
     job.deliver_and_stop(stop, old, ancient, point(user_id="bo"))
     job.deliver(ancient, point(speed=-1.0))
-    online = PartitionedTable(spark, job.output).read()
+    online = read_upserted(spark, job.output)
     assert rows(online, "user_id", "n_points", "n_trips", "speed_std") == [("ann", 3, 2, 20.0), ("bo", 1, 1, None)]
 
     batch = telemetry.batch_features(spark.read.parquet(str(job.inbox)))
@@ -127,13 +140,14 @@ def score(number: int, day: int, value: float | None, driver: str = "ann") -> di
 
 
 def test_each_request_is_quoted_once_from_the_score_of_its_moment(spark, feed, stop):
-    job = feed("quote_requests", quotes.quote_on_request, frame(spark, "score_feed", [score(1, 0, 10.0), score(2, 5, 90.0)]))
+    scores = frame(spark, "score_feed", [score(1, 0, 10.0), score(2, 5, 90.0)])
+    job = feed("quote_requests", quotes.quote_on_request, scores)
     asked = [{"request_id": day, "user_id": "ann", "requested_at": at(days=day)} for day in (400, 5, 4, -1)]
     job.deliver(*asked[:2])
     job.deliver_and_stop(stop, *asked[1:3])
     job.deliver(*asked)
-    history = quotes.read_quote_history(spark, job.output)
-    assert rows(history, "request_id", "score_id", "risk_score") == [(-1, None, 50), (4, 1, 10), (5, 2, 90), (400, 2, 90)]
+    history = quotes.read_quote_history(spark, job.output).select("request_id", "score_id", "risk_score")
+    assert rows(history) == [(-1, None, 50), (4, 1, 10), (5, 2, 90), (400, 2, 90)]
 
 
 def test_only_a_newer_score_reprices_a_driver(spark, feed, stop):
@@ -142,5 +156,41 @@ def test_only_a_newer_score_reprices_a_driver(spark, feed, stop):
     job.deliver(score(1, 5, 10.0), score(2, 5, 10.0, "bo"))
     job.deliver_and_stop(stop, score(3, 5, 50.0))
     job.deliver(score(4, 1, 99.0), score(5, 9, None), score(1, 5, 10.0))
-    table = PartitionedTable(spark, job.output).read()
+    table = read_upserted(spark, job.output)
     assert rows(table, "driver_id", "score_id", "annual_premium") == [("ann", 3, 1212.0), ("bo", 2, 1058.4)]
+
+
+def test_a_batch_without_timely_points_leaves_the_sessions_alone(spark, feed):
+    job = feed("trips", sessions.driving_sessions)
+    job.deliver(point())
+    job.deliver(point(**live(delay_hours=30)))
+    assert rows(sessions.read_sessions(spark, job.output), "n_points") == [(1,)]
+
+
+def test_a_stopped_replay_can_be_run_again_in_other_deliveries(spark, odd_dir, tmp_path, options):
+    options({"spark.sql.shuffle.partitions": "2"})
+    with stopping_after_publication(), pytest.raises(StreamingQueryException):
+        streams.stream_driver_hourly(spark, odd_dir, str(tmp_path), Feed(deliveries=2))
+    hours = streams.stream_driver_hourly(spark, odd_dir, str(tmp_path), Feed(deliveries=9))
+    assert_same_rows(hours.toArrow(), run_sql(odd_dir, statement("stream_driver_hourly")))
+
+
+def test_a_job_catches_up_on_a_live_inbox_and_reports_who_differs_from_batch(spark, tmp_path, options, caplog):
+    options({"spark.sql.shuffle.partitions": "2"})
+    points, output = [point(), point(user_id="bo")], f"{tmp_path}/out"
+    folder = write_tables(tmp_path, trips=points)
+    for day, behind in enumerate([[("bo",)], []]):
+        write_tables(tmp_path / "inbox" / f"day{day}", trips=[points[day]])
+        online = streams.stream_online_features(spark, folder, output, Feed(f"{tmp_path}/inbox"))
+        assert online.count() == day + 1
+        assert rows(current_run(spark, f"{output}/parity").read("differences"), "user_id") == behind
+    assert [record.args[0] for record in caplog.records if record.levelname == "WARNING"] == [1]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_json_messages_are_decoded_under_the_declared_schema(spark):
+    sent = point(user_id="007")
+    # The last three messages are made-up garbage.
+    values = [json.dumps(sent, default=lambda moment: moment.isoformat()).encode(), b"{broken", b"{}", None]
+    messages = spark.createDataFrame(zip(values), "value binary")
+    assert rows(decode_messages(messages, "trips")) == rows(frame(spark, "trips", [sent]))
