@@ -46,6 +46,19 @@ class EventRules:
     def bad_weather(self) -> Column:
         return F.col("rain") > 0
 
+    def by_name(self) -> dict[str, Column]:
+        """All conditions, under the names of their flags and features."""
+        return {
+            "speed_over_limit": self.over_limit(),
+            "excessive_speed": self.excess_speed(),
+            "hard_accel": self.hard_accel(),
+            "hard_brake": self.hard_brake(),
+            "brake_flag": self.braking(),
+            "night_driving": self.night(),
+            "rush_hour": self.rush_hour(),
+            "bad_weather": self.bad_weather(),
+        }
+
 
 STANDARD_EVENTS = EventRules()
 DASHBOARD_EVENTS = EventRules(excess_speed_ratio=1.2)

@@ -31,8 +31,8 @@ def cell_columns(cell_degrees: float = CELL_DEGREES) -> list[Column]:
 
 def space_coordinates(lat: ColumnOrName, lon: ColumnOrName) -> list[Column]:
     """A position as x, y and z in km from the centre of the Earth."""
-    from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
-    return [from_axis * F.cos(F.radians(lon)), from_axis * F.sin(F.radians(lon)), EARTH_RADIUS_KM * F.sin(F.radians(lat))]
+    from_axis, height = EARTH_RADIUS_KM * F.cos(F.radians(lat)), EARTH_RADIUS_KM * F.sin(F.radians(lat))
+    return [from_axis * F.cos(F.radians(lon)), from_axis * F.sin(F.radians(lon)), height]
 
 
 def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:

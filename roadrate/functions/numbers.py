@@ -15,6 +15,12 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def doubles(values: Iterable[float | None]) -> Column:
+    """A constant array of finite numbers, made in one call to Spark rather than one per number."""
+    listed = ", ".join("NULL" if value is None else f"{float(value)!r}D" for value in values)
+    return F.expr(f"CAST(array({listed}) AS array<double>)")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and infinities as null. Spark alone orders NaN above every number."""
     return F.when(F.abs(value) < math.inf, column(value))

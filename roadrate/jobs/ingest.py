@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrate.functions.identity import hash_bucket, trip_start_seconds
+from roadrate.functions.identity import hash_bucket, sorting_hash, trip_start_seconds
 from roadrate.functions.periods import DAY
 from roadrate.operators import uploads
 from roadrate.operators.skew import latest
@@ -67,8 +67,13 @@ def telemetry_table(spark: SparkSession, folder: str, partition_days: int = PART
 
 def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> None:
     """Insert a delivery's new samples and replace corrected ones. Order and repetition don't matter."""
+
+    def newest_samples(stored: DataFrame, new: DataFrame) -> DataFrame:
+        versions = stored.union(new).withColumn("hash", sorting_hash("trip_id"))
+        return latest(versions, ["hash", *SAMPLE_KEY], SAMPLE_VERSION)
+
     samples = delivery.where(F.isnotnull("trip_id")).select(*SAMPLE_KEY, *delivery.drop(*SAMPLE_KEY).columns)
-    table.merge(samples, lambda stored, new: latest(stored.union(new), SAMPLE_KEY, SAMPLE_VERSION))
+    table.merge(samples, newest_samples)
 
 
 def telemetry_table_upsert(

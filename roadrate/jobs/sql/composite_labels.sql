@@ -8,7 +8,8 @@ WITH behavior AS (
         avg(speed), max(speed), coalesce(stddev_samp(speed), 0)] AS inputs
     FROM capped_points GROUP BY user_id HAVING n_trips >= 5),
 scaled AS (
-    SELECT user_id, n_trips, coalesce((x - min(x) OVER kind) / nullif(max(x) OVER kind - min(x) OVER kind, 0), 0) AS unit
+    SELECT user_id, n_trips,
+        coalesce((x - min(x) OVER kind) / nullif(max(x) OVER kind - min(x) OVER kind, 0), 0) AS unit
     FROM (SELECT user_id, n_trips, unnest(range(10)) AS slot, unnest(inputs) AS x FROM behavior)
     WINDOW kind AS (PARTITION BY slot)),
 scored AS (SELECT user_id, n_trips, avg(unit) AS composite_score FROM scaled GROUP BY ALL)

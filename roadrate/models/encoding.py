@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrate.functions.numbers import flag, or_zero, varies
+from roadrate.functions.numbers import doubles, flag, or_zero, varies
 
 MAX_ONE_HOT_LEVELS = 16
 MAX_CODED_LEVELS = 10
@@ -31,9 +31,6 @@ class Feature:
     def raw(self) -> Column:
         return F.col(self.column) if self.level is None else flag(F.col(self.column) == self.level)
 
-    def scaled(self) -> Column:
-        return (self.raw() - self.mean) / self.deviation
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -49,10 +46,9 @@ class Encoder:
             *map(Feature, numbers),
             *[Feature(name, level) for name, found in levels.items() for level in found if level is not None],
         ]
-        values = F.array([feature.raw() for feature in features]).cast("array<double>")
         spread = varies("value") & (F.stddev_pop("value") > 0)
         scales = (
-            train.select(F.posexplode(values).alias("position", "value"))
+            train.select(F.posexplode(_raw_values(features)).alias("position", "value"))
             .groupBy("position")
             .agg(
                 F.when(spread, F.avg("value")).otherwise(F.min("value")),
@@ -81,11 +77,13 @@ class Encoder:
 
     def scaled(self) -> Column:
         """The scaled features as an array. A missing value stays null."""
-        return F.array([feature.scaled() for feature in self.features])
+        means = doubles(feature.mean for feature in self.features)
+        deviations = doubles(feature.deviation for feature in self.features)
+        return F.transform(_raw_values(self.features), lambda value, index: (value - means[index]) / deviations[index])
 
     def filled(self) -> Column:
         """The scaled features as an array. A missing value becomes 0, the training mean."""
-        return F.array([or_zero(feature.scaled()) for feature in self.features])
+        return F.transform(self.scaled(), or_zero)
 
     def vector(self) -> Column:
         """The `features` column for Spark ML. It states its length, which saves a look at the data."""
@@ -153,3 +151,7 @@ def select_features(train: DataFrame, encoder: Encoder, limit: int | None) -> En
     if limit is None:
         return encoder
     return Encoder(tuple(feature for feature, _ in rank_features(train, encoder)[:limit]))
+
+
+def _raw_values(features: Sequence[Feature]) -> Column:
+    return F.array([feature.raw() for feature in features]).cast("array<double>")

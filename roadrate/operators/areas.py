@@ -1,6 +1,6 @@
 """Where people drive: map cells, and the outside risk figures of the cells that trips pass through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.functions.geo import CELL, CELL_DEGREES, cell_columns, on_globe
@@ -21,22 +21,31 @@ def cell_risk(areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame
     )
 
 
-def area_exposure(points: DataFrame, areas: DataFrame, key: str, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Each index averaged over the distinct points of a driver or trip, skipping cells without it."""
-    visits = points.groupBy(key, *cell_columns(cell_degrees)).agg(F.count_if(on_globe()).alias("visits"))
-    weight = F.col("visits")
+def visited_cell(cell_degrees: float = CELL_DEGREES) -> list[Column]:
+    """The `CELL` of a point, null unless its position is on the globe."""
+    return [F.when(on_globe(), axis).alias(name) for name, axis in zip(CELL, cell_columns(cell_degrees))]
 
-    def weighted_mean(name: str):
-        index = F.col(name)
-        return F.try_divide(F.sum(weight * index), F.sum(F.when(index.isNotNull(), weight))).alias(name)
 
+def with_cell_risk(visits: DataFrame, areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Add the figures of `cell_risk` to visits: rows that each stand for `n_points` in one cell."""
+    return lookup(visits, cell_risk(areas, cell_degrees), CELL)
+
+
+def mean_index(name: str) -> Column:
+    """Aggregate over visits: an index averaged over their points, skipping cells without it."""
+    index, weight = F.col(name), F.col("n_points")
+    return F.try_divide(F.sum(weight * index), F.sum(F.when(index.isNotNull(), weight))).alias(name)
+
+
+def area_exposure(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per driver of distinct points: how many lie in covered cells, and the mean of each index over them."""
     return (
-        lookup(visits.where(weight > 0), cell_risk(areas, cell_degrees), CELL)
-        .groupBy(key)
+        with_cell_risk(_visits(points), areas)
+        .groupBy("user_id")
         .agg(
-            F.sum(weight).alias("n_points"),
-            total(F.when(F.col("n_area_rows") > 0, weight)).alias("n_matched"),
-            *map(weighted_mean, AREA_INDEXES),
+            F.sum("n_points").alias("n_points"),
+            total(F.when(F.col("n_area_rows") > 0, F.col("n_points"))).alias("n_matched"),
+            *map(mean_index, AREA_INDEXES),
         )
     )
 
@@ -59,12 +68,10 @@ def traffic_grid(trips: DataFrame, areas: DataFrame, cell_degrees: float = CELL_
 
 def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_ACCIDENT_INDEX) -> DataFrame:
     """Per driver: the points, trips and cells that lie where the accident index is above a bound."""
-    located = keyed_points(trips).where(on_globe()).select("point_id", "user_id", "trip_id", *cell_columns())
-    points = distinct_points(located, "user_id", "trip_id", *CELL)
-    visits = points.groupBy("user_id", "trip_id", *CELL).agg(F.count("*").alias("visits"))
+    visits = _visits(distinct_points(keyed_points(trips).where(on_globe()), "lat", "lon"))
     hotspots = cell_risk(areas).where(settled("accident_index") > above).select(*CELL, F.lit(True).alias("hot"))
     hot = F.col("hot")
-    n_points, hotspot_points = F.sum("visits"), total(F.when(hot, F.col("visits")))
+    n_points, hotspot_points = F.sum("n_points"), total(F.when(hot, F.col("n_points")))
     return (
         lookup(visits, hotspots, CELL)
         .groupBy("user_id")
@@ -76,3 +83,7 @@ def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_
             F.count_distinct(*[F.when(hot, F.col(axis)) for axis in CELL]).alias("hotspot_cells"),
         )
     )
+
+
+def _visits(points: DataFrame) -> DataFrame:
+    return points.groupBy("user_id", "trip_id", *visited_cell()).agg(F.count("*").alias("n_points"))

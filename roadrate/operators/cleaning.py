@@ -21,7 +21,7 @@ YOUNGEST_DRIVER, OLDEST_DRIVER = 16, 100
 MAX_ANNUAL_MILEAGE = 100_000.0
 EARLIEST_MODEL_YEAR = 1990
 
-POINT_COLUMNS = ("trip_id", "ts", "speed", "accel", "speed_limit", "is_brake", "lat", "lon", "hour_of_day", "rain")
+POINT_COLUMNS = ("ts", "speed", "accel", "speed_limit", "is_brake", "lat", "lon", "hour_of_day", "rain")
 PROFILE_TEXT = ("gender", "primary_use")
 PROFILE_NUMBERS = (
     "age",
@@ -71,13 +71,14 @@ def located_points(trips: DataFrame) -> DataFrame:
     return points.where(on_globe()) if was_delivered(trips, "lat", "lon") else points
 
 
-def distinct_points(points: DataFrame, key: str, *names: str) -> DataFrame:
-    """Each point once, narrowed to the named columns and placed next to the others of its `key`.
+def distinct_points(points: DataFrame, *names: str) -> DataFrame:
+    """Each keyed point once, narrowed to its ids and the named columns, and placed with the rest of its trip.
 
-    Removing copies is the one step that has to move every point. Moving them by the key of the
-    roll-up that follows lets that roll-up shrink the data before anything moves again.
+    Removing copies is the one step that has to move every point. Moving them by trip spreads a fleet
+    account over the cluster, and lets any roll-up shrink the points before anything moves again.
     """
-    return per_key(select_finite(points, "point_id", key, *names), key, lambda rows: rows.distinct())
+    narrowed = select_finite(points, "point_id", "user_id", "trip_id", *names)
+    return per_key(narrowed, "trip_id", lambda rows: rows.distinct())
 
 
 def spike_caps(trips: DataFrame) -> dict[str, tuple[float | None, float | None]]:
@@ -109,13 +110,11 @@ def estimate_spike_caps(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def clean_points(trips: DataFrame, names: Sequence[str] = POINT_COLUMNS, check_position: bool = True) -> DataFrame:
     """Usable points, each once, with speed and acceleration spikes capped.
 
-    `names` are the columns to keep beside `point_id` and `user_id`; they must include speed and
-    accel. The caps come from all usable points, whatever their position.
+    `names` are the columns to keep beside the ids; they must include speed and accel. The caps come
+    from all usable points, whatever their position.
     """
     kept = located_points(trips) if check_position else usable_points(trips)
-    points, caps = concurrently(
-        trips.sparkSession, lambda: distinct_points(kept, "user_id", *names), lambda: spike_caps(trips)
-    )
+    points, caps = concurrently(trips.sparkSession, lambda: distinct_points(kept, *names), lambda: spike_caps(trips))
     return points.withColumns({name: clamp(name, low, high) for name, (low, high) in caps.items()})
 
 

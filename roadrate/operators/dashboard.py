@@ -4,12 +4,12 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadrate.functions.bands import PROBABILITY_CATEGORY
 from roadrate.functions.events import DASHBOARD_EVENTS, EventRules, has_clock_hour
-from roadrate.functions.identity import full_name, random_order
+from roadrate.functions.identity import full_name, random_order, sorting_hash
 from roadrate.functions.numbers import add_up, clamp, finite, or_zero, settled, share, total
 from roadrate.operators.claims import is_claim
 from roadrate.operators.cleaning import attributed_points, primary_vehicles, safety_total, select_finite
@@ -237,7 +237,7 @@ def recent_points(trips: DataFrame, limit: int = 50) -> DataFrame:
     shown = ("point_id", "trip_id", "ts", "event_time", "speed", "speed_limit", "accel")
     points = driver_points(trips.where(F.col("event_time").isNotNull()), *shown)
     recent = top_per_key(points, "driver_id", [F.desc("event_time"), F.desc("point_id")], limit)
-    position = F.row_number().over(Window.partitionBy("driver_id").orderBy("event_time", "point_id"))
+    position = F.row_number().over(_per_driver().orderBy("event_time", "point_id"))
     return recent.select("driver_id", (position - 1).alias("seq"), *shown)
 
 
@@ -260,7 +260,7 @@ def speed_histogram(trips: DataFrame, bins: int = 35) -> DataFrame:
         )
 
     def by_window(rows: DataFrame) -> DataFrame:
-        own = Window.partitionBy("driver_id")
+        own = _per_driver()
         return counted(rows.withColumns({"low": F.min(speed).over(own), "high": F.max(speed).over(own)}))
 
     def by_broadcast(rows: DataFrame) -> DataFrame:
@@ -275,7 +275,11 @@ def hour_histogram(trips: DataFrame) -> DataFrame:
     """Each driver's points per local hour, and their share of that driver's points."""
     points = driver_points(trips.where(has_clock_hour()), "hour_of_day")
     hours = points.groupBy("driver_id", "hour_of_day").agg(F.count("*").alias("n_points"))
-    return hours.withColumn("point_share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("driver_id")))
+    return hours.withColumn("point_share", F.col("n_points") / F.sum("n_points").over(_per_driver()))
+
+
+def _per_driver() -> WindowSpec:
+    return Window.partitionBy(sorting_hash("driver_id"), "driver_id")
 
 
 def _weighted(weights: dict[str, float]) -> Column:

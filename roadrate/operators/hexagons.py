@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadrate.functions.geo import on_globe, space_coordinates
 from roadrate.functions.icosahedron import base_cells, faces
-from roadrate.functions.numbers import add_up, or_zero
+from roadrate.functions.numbers import add_up, doubles, or_zero
 from roadrate.session import local_frame
 
 RESOLUTION = 8
@@ -32,13 +32,14 @@ def _lattice_places(points: DataFrame, resolution: int) -> DataFrame:
     def dot(weights) -> Column:
         return add_up(F.col(axis) * weight for axis, weight in zip("xyz", weights))
 
-    matrices = F.expr(f"array({', '.join(f'{entry!r}D' for face in faces() for entry in face.projection())})")
-    scale, along_i, along_j = (dot(matrices[9 * F.col("face") + row + k] for k in range(3)) for row in (0, 3, 6))
+    matrices = F.array([doubles(face.projection()) for face in faces()])
+    scale, along_i, along_j = (dot(F.col("matrix")[row + k] for k in range(3)) for row in (0, 3, 6))
     fineness = 7 ** (resolution // 2)
     planar = (
-        points.select([value.alias(axis) for axis, value in zip("xyz", space_coordinates("lat", "lon"))])
+        points.select([or_zero(value).alias(axis) for axis, value in zip("xyz", space_coordinates("lat", "lon"))])
         .withColumn("closeness", F.array([dot(face.centre.tolist()) for face in faces()]))
         .withColumn("face", (F.array_position("closeness", F.array_max("closeness")) - 1).cast("int"))
+        .withColumn("matrix", matrices[F.col("face")])
         .select("face", (fineness * along_i / scale).alias("i"), (fineness * along_j / scale).alias("j"))
     )
     i, j = F.col("i"), F.col("j")
@@ -75,8 +76,9 @@ def _cell_ids(places: DataFrame, resolution: int) -> DataFrame:
     head = (1 << 14) + (resolution << 7) + F.col("base_cell")
     turned = F.aggregate("digits", head, lambda bits, digit: 8 * bits + digit * F.col("turn") % 7)
     cell_id = (turned + 1) * 8 ** (FINEST_RESOLUTION - resolution) - 1
+    # Every place has a base cell. An inner join would add null checks that repeat the geometry for every point.
     return (
-        climbed.join(F.broadcast(bases), ["face", "i", "j"])
+        climbed.join(F.broadcast(bases), ["face", "i", "j"], "left")
         .withColumn("turn", F.col("multipliers")[first_digit])
         .select(F.lower(F.hex(cell_id)).alias("h3_cell"))
     )

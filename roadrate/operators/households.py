@@ -65,7 +65,9 @@ def household_risk(profiles: DataFrame, assignments: DataFrame, scores: DataFram
         .select("user_id", F.coalesce("parent", "user_id").alias("household_id"), "count", "risk_score")
     )
     households = members.groupBy("household_id").agg(
-        F.count("*").alias("n_members"), total("count").alias("n_vehicles"), F.avg("risk_score").alias("household_score")
+        F.count("*").alias("n_members"),
+        total("count").alias("n_vehicles"),
+        F.avg("risk_score").alias("household_score"),
     )
     return lookup(members, households, "household_id").select("user_id", *households.columns)
 

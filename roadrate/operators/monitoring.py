@@ -24,7 +24,9 @@ SMALLEST_BIN_SHARE = 1e-4
 _SKETCH_BITS = 14
 
 
-def quality_gates(trips: DataFrame, max_null_share: float = MAX_NULL_SHARE, min_drivers: int = MIN_DRIVERS) -> DataFrame:
+def quality_gates(
+    trips: DataFrame, max_null_share: float = MAX_NULL_SHARE, min_drivers: int = MIN_DRIVERS
+) -> DataFrame:
     """Fourteen checks for each month of arrival: null pressure, value bounds and id cardinality."""
     rows = select_finite(trips, *REQUIRED_COLUMNS, "received_at").withColumn("month_start", utc_month("received_at"))
     out_of_bounds = {
@@ -122,7 +124,7 @@ def program_kpis(trips: DataFrame) -> DataFrame:
         {"month_start": utc_month("event_time"), "hard": flag(STANDARD_EVENTS.hard_event())}
     )
     driver_months = (
-        distinct_points(points, "user_id", "month_start", "hard")
+        distinct_points(points, "month_start", "hard")
         .groupBy("user_id", "month_start")
         .agg(F.count("*").alias("n_points"), F.sum("hard").alias("n_hard"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrate.functions.identity import random_order
+from roadrate.functions.identity import random_order, sorting_hash
 from roadrate.functions.numbers import ColumnOrName, or_zero
 from roadrate.functions.periods import HOUR, period_number
 from roadrate.operators.skew import latest, per_key
@@ -61,11 +61,14 @@ def successive_steps(frame: DataFrame, key: str, step: str, version: Sequence[st
     """
     carried = [name for name in frame.columns if name != key and name not in version]
     before = F.lag(F.struct(carried))
-    by_key = Window.partitionBy(key).orderBy(step)
-    by_block = Window.partitionBy(key, F.floor(F.col(step) / STEPS_PER_BLOCK)).orderBy(step)
+    by_key = Window.partitionBy("_hash", key).orderBy(step)
+    by_block = Window.partitionBy(F.floor(F.col(step) / STEPS_PER_BLOCK), key).orderBy(step)
 
     def current(rows: DataFrame) -> DataFrame:
-        return latest(rows, [key, step], version).drop(*version)
+        return latest(rows.withColumn("_hash", sorting_hash(key)), ["_hash", key, step], version).drop(*version)
+
+    def in_one_go(rows: DataFrame) -> DataFrame:
+        return current(rows).withColumn("previous", before.over(by_key))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         blocks = current(rows).withColumns(
@@ -78,7 +81,7 @@ def successive_steps(frame: DataFrame, key: str, step: str, version: Sequence[st
         bridged = blocks.where(F.col("opens") | F.col("closes")).withColumn("previous", before.over(by_key))
         return blocks.where(~F.col("opens")).unionByName(bridged.where("opens")).drop("opens", "closes")
 
-    return per_key(frame, key, lambda rows: current(rows).withColumn("previous", before.over(by_key)), in_blocks)
+    return per_key(frame, key, in_one_go, in_blocks).drop("_hash")
 
 
 def as_of(events: DataFrame, moment: str, history: DataFrame, version: Sequence[str], key: str) -> DataFrame:

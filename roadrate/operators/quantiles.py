@@ -22,6 +22,9 @@ _LARGEST_BINNED = 1e12
 _BINS_PER_SPLIT = 1024
 _WORTH_SETTING_ASIDE = 1_000_000
 
+# Bins this fine hold one age, count or calendar year each, so their medians take a single pass.
+_YEAR_RESOLUTION = 2100
+
 
 class _Bin(NamedTuple):
     """The values of one series from `low` to `high`: those with ranks `first` to `last`."""
@@ -82,7 +85,7 @@ def quantiles_of(frame: DataFrame, value: ColumnOrName, levels: Sequence[float])
 
 def fill_with_medians(frame: DataFrame, *names: str) -> DataFrame:
     """Replace nulls by the column's exact median. The columns become doubles."""
-    medians = exact_quantiles(frame, names, [0.5])
+    medians = exact_quantiles(frame, names, [0.5], _YEAR_RESOLUTION)
     return frame.withColumns(
         {name: F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, (median,) in medians.items()}
     )

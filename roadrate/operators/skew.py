@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrate.functions.identity import hash_bucket
+from roadrate.functions.identity import hash_bucket, sorting_hash
 from roadrate.session import set_defaults
 
 HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
@@ -78,11 +78,11 @@ def top_per_key(frame: DataFrame, key: str, order: Sequence[Column], limit: int)
     """Each key's first `limit` distinct rows by `order`, which must leave no ties among them."""
 
     def top(rows: DataFrame, *salt: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(key, *salt).orderBy(*order))
+        place = F.dense_rank().over(Window.partitionBy(*salt, sorting_hash(key), key).orderBy(*order))
         return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
     def top_of_salted_tops(rows: DataFrame) -> DataFrame:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return top(top(rows.distinct(), hash_bucket(salts, *rows.columns)))
 
-    return per_key(frame, key, lambda rows: top(rows.distinct()), top_of_salted_tops)
+    return per_key(frame, key, lambda rows: top(rows).distinct(), top_of_salted_tops)

@@ -14,8 +14,8 @@ from roadrate.operators.claims import claim_losses
 from roadrate.operators.cleaning import distinct_points, usable_points
 from roadrate.operators.ordering import shuffle_within
 from roadrate.operators.quantiles import quantiles_of
+from roadrate.operators.rollups import BEHAVIOR_INPUTS, CONDITIONS, COUNTED_EVENTS
 from roadrate.operators.skew import lookup
-from roadrate.operators.telemetry import BEHAVIOR_INPUTS, CONDITIONS, COUNTED_EVENTS
 
 CLAIM_FREQUENCY_WEIGHT, CLAIM_COST_WEIGHT = 0.7, 0.3
 
@@ -153,7 +153,7 @@ def forecast_target(trips: DataFrame, labels: DataFrame, window: ForecastWindow
         within("event_time", cutoff - timedelta(window.look_back_days), cutoff) & (F.col("received_at") < cutoff)
     )
     past = (
-        distinct_points(usable_points(known), "user_id", *BEHAVIOR_INPUTS)
+        distinct_points(usable_points(known), *BEHAVIOR_INPUTS)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_points"),

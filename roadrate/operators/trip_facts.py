@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from roadrate.functions.numbers import flag, or_zero, settled
 from roadrate.functions.usage_rates import AREA_LIMITS, proxy_loss, proxy_score
 from roadrate.operators import cleaning
-from roadrate.operators.areas import area_exposure
+from roadrate.operators.areas import mean_index, visited_cell, with_cell_risk
 from roadrate.operators.claims import claim_losses
 from roadrate.operators.quantiles import fill_with_medians
+from roadrate.operators.rollups import TRIP_INPUTS, merge_trips, trip_parts
 from roadrate.operators.scores import NEUTRAL_SCORE, trip_scores
 from roadrate.operators.skew import lookup
-from roadrate.operators.telemetry import TRIP_INPUTS, roll_up_trips
 from roadrate.session import concurrently, materialize
 
 DRIVER_FACTS = ("age", "prior_claims_count", "tickets_count", "dui_flag")
@@ -21,7 +21,7 @@ AREA_FACTS = tuple(AREA_LIMITS)
 
 def trip_points(trips: DataFrame, *extra: str) -> DataFrame:
     """The distinct usable points that trips are rolled up from."""
-    return cleaning.distinct_points(cleaning.usable_points(trips), "trip_id", *TRIP_INPUTS, *extra)
+    return cleaning.distinct_points(cleaning.usable_points(trips), *TRIP_INPUTS, *extra)
 
 
 def rated_vehicles(assignments: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -40,10 +40,8 @@ def trips_in_context(
         lambda: cleaning.clean_profiles(profiles).select("user_id", *DRIVER_FACTS),
         lambda: rated_vehicles(assignments, vehicles),
     )
-    surroundings = area_exposure(points, areas, "trip_id").select(
-        "trip_id", *[settled(name).alias(name) for name in AREA_FACTS]
-    )
-    driven = roll_up_trips(points).join(surroundings, "trip_id", "left")
+    visits = with_cell_risk(trip_parts(points, *visited_cell()), areas)
+    driven = merge_trips(visits, *[settled(mean_index(name)).alias(name) for name in AREA_FACTS])
     return lookup(driven, people.join(cars, "user_id", "full"), "user_id")
 
 

@@ -9,8 +9,8 @@ from roadrate.models import encoding
 from roadrate.operators import cleaning, features, households
 from roadrate.operators.claims import with_claim_history
 from roadrate.operators.features import FeatureSettings
+from roadrate.operators.rollups import driving_patterns
 from roadrate.operators.scores import newest_scores
-from roadrate.operators.telemetry import driving_patterns
 from roadrate.session import materialize
 from roadrate.sources.tables import read_nonempty, read_optional, read_policy_tables, read_table
 

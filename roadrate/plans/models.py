@@ -12,8 +12,8 @@ from roadrate.models.pipelines import prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators import targets
 from roadrate.operators.claims import with_claim_history
+from roadrate.operators.rollups import COUNTED_EVENTS
 from roadrate.operators.targets import ForecastWindow, TargetSettings
-from roadrate.operators.telemetry import COUNTED_EVENTS
 from roadrate.plans.telemetry import driver_behavior_features
 from roadrate.plans.training import split_drivers, temporal_window_target, training_set
 from roadrate.session import concurrently, local_frame, materialize

@@ -6,7 +6,8 @@ WITH inputs AS (
     FROM split_drivers JOIN driver_claims USING (user_id)),
 scaled AS (
     SELECT *, if(hi = lo, 0, (x - lo) / (hi - lo)) AS unit
-    FROM inputs JOIN (SELECT slot, min(x) AS lo, max(x) AS hi FROM inputs WHERE NOT is_test GROUP BY slot) USING (slot)),
+    FROM inputs
+    JOIN (SELECT slot, min(x) AS lo, max(x) AS hi FROM inputs WHERE NOT is_test GROUP BY slot) USING (slot)),
 scores AS (
     SELECT 'claims' AS source, user_id, is_test, 0.7 * claim_rate + 0.3 * unit AS target_score
     FROM scaled WHERE slot = 0

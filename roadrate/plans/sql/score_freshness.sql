@@ -1,4 +1,5 @@
-WITH arrived AS (SELECT trip_id, max(epoch_us(received_at)) AS micros FROM trips WHERE trip_id IS NOT NULL GROUP BY ALL),
+WITH arrived AS (
+    SELECT trip_id, max(epoch_us(received_at)) AS micros FROM trips WHERE trip_id IS NOT NULL GROUP BY ALL),
 waited AS (
     SELECT micros, (epoch_us(scored_at) - micros) / 3600e6 AS wait_hours
     FROM arrived LEFT JOIN (SELECT DISTINCT trip_id, scored_at FROM trip_score_feed) USING (trip_id))

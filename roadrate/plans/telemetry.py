@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrate.functions.events import STANDARD_EVENTS, EventRules
-from roadrate.operators import cleaning, telemetry
+from roadrate.operators import cleaning, rollups, telemetry
 from roadrate.operators.trip_facts import trip_points
 from roadrate.sources.tables import read_table
 
@@ -35,12 +35,12 @@ def haversine_trip_km(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, speed, event and context figures per trip."""
-    return telemetry.roll_up_trips(trip_points(read_table(spark, data_dir, "trips")))
+    return rollups.merge_trips(rollups.trip_parts(trip_points(read_table(spark, data_dir, "trips"))))
 
 
 def driver_behavior_features(
     spark: SparkSession, data_dir: str, events: EventRules = STANDARD_EVENTS, check_position: bool = True
 ) -> DataFrame:
     """Speed, acceleration, event and context features per driver, from cleaned points."""
-    points = cleaning.clean_points(read_table(spark, data_dir, "trips"), telemetry.BEHAVIOR_INPUTS, check_position)
-    return telemetry.roll_up_drivers(points, events)
+    points = cleaning.clean_points(read_table(spark, data_dir, "trips"), rollups.BEHAVIOR_INPUTS, check_position)
+    return rollups.merge_drivers(rollups.driver_parts(points, events))

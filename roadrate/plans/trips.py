@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadrate.functions.usage_rates import LEGACY_TARIFF, UsageTariff, proxy_loss, proxy_score
 from roadrate.models.trips import PriceModelSettings, TreeRegressor, fit_price_model, with_price_features
 from roadrate.operators import tiers, trip_facts, usage
+from roadrate.operators.rollups import TRIP_FIGURES
 from roadrate.operators.skew import lookup
-from roadrate.operators.telemetry import TRIP_FIGURES
 from roadrate.operators.tiers import TierRates
 from roadrate.plans.telemetry import trip_features
 from roadrate.session import concurrently, materialize

@@ -1,0 +1,29 @@
+"""Drop repeated messages from a stream."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from roadrate.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def each_once(stream: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
+    """The first row of each key. With a `watermark` on one of the keys, the state forgets what it has passed.
+
+    Spark sends all copies of a row to the one task that holds its state, and a device that is stuck
+    resending would swamp that task. So copies that are read together are dropped before the shuffle.
+    """
+    thinned = stream.mapInArrow(partial(_first_rows, keys=list(keys)), stream.schema)
+    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates(list(keys))
+
+
+def _first_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(batch))})
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())

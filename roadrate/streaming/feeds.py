@@ -17,6 +17,9 @@ from roadrate.streaming.runtime import start
 # The column that tells in which order each streamed table's rows arrived.
 ARRIVAL_ORDER = {"trips": "received_at", "score_feed": "score_id", "quote_requests": "request_id"}
 
+# State in memory is several times faster than on disk. A replayed row leaves at most about 1 KB of it.
+MAX_ROWS_FOR_STATE_IN_MEMORY = 1_000_000
+
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
@@ -70,8 +73,9 @@ class Feed:
         spark, inbox = history.sparkSession, f"{output}/replayed"
         files.make_folder(spark, inbox)
         writer = job(read_stream(spark, inbox, table), output).trigger(availableNow=True)
+        state_on_disk = history.count() > MAX_ROWS_FOR_STATE_IN_MEMORY
         for delivery in cut_by_arrival(history, ARRIVAL_ORDER[table], self.deliveries):
             name = f"delivery-{uuid.uuid4().hex}"
             delivery.write.parquet(f"{output}/{name}")
             files.move(spark, f"{output}/{name}", f"{inbox}/{name}")
-            start(spark, writer).awaitTermination()
+            start(spark, writer, state_on_disk).awaitTermination()

@@ -8,6 +8,7 @@ from roadrate.operators.policies import PRICE_COLUMNS, answer_requests, price_po
 from roadrate.operators.scores import SCORE_VERSION, newest_scores
 from roadrate.sources.runs import Run, read_appended
 from roadrate.sources.upserts import upsert
+from roadrate.streaming.copies import each_once
 from roadrate.streaming.runtime import exactly_once, staged
 
 QUOTE_HISTORY_SCHEMA = """
@@ -24,7 +25,7 @@ def quote_on_request(
         with staged(run.spark, batch) as new_requests:
             run.write("quotes", answer_requests(new_requests, scores, rates))
 
-    return exactly_once(requests.dropDuplicates(["request_id"]), output, write)
+    return exactly_once(each_once(requests, ["request_id"]), output, write)
 
 
 def read_quote_history(spark: SparkSession, output: str) -> DataFrame:

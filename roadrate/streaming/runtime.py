@@ -10,13 +10,12 @@ from roadrate.session import scratch_folder, set_defaults
 from roadrate.sources import files
 from roadrate.sources.runs import Run, find_current_run, publish
 
-_STATE_OPTIONS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Results are emitted as they change, not when the watermark passes, so idle batches add nothing.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,10 +53,15 @@ def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(batch.schema).parquet(f"{folder}/rows")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job with its state on disk, in one partition per core, unless the session says otherwise."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    borrowed = set_defaults(spark, _STATE_OPTIONS | partitions)
+def start(spark: SparkSession, writer: DataStreamWriter, state_on_disk: bool = True) -> StreamingQuery:
+    """Start a job with suitable options wherever the session has none. The session is left as it was."""
+    options = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Results are emitted as they change, not when the watermark passes, so idle batches add nothing.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **(_STATE_ON_DISK if state_on_disk else {}),
+    }
+    borrowed = set_defaults(spark, options)
     try:
         return writer.start()
     finally:

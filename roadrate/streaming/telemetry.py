@@ -18,6 +18,7 @@ from roadrate.operators.cleaning import attributed_points, distinct_points, sele
 from roadrate.operators.skew import lookup
 from roadrate.sources.runs import Run, read_appended
 from roadrate.sources.upserts import upsert
+from roadrate.streaming.copies import each_once
 from roadrate.streaming.runtime import exactly_once, staged
 
 MAX_CLOCK_GAP_HOURS = 24
@@ -31,7 +32,7 @@ ENRICHED_SCHEMA = """
     speed_limit double, policy_id string, primary_use string, age int"""
 
 _MOTION = ("speed", "speed_limit", "accel")
-_LIFETIME_INPUTS = ("trip_id", "event_time", *_MOTION, "hour_of_day")
+_LIFETIME_INPUTS = ("event_time", *_MOTION, "hour_of_day")
 
 
 def rejection_reason() -> Column:
@@ -48,14 +49,14 @@ def rejection_reason() -> Column:
 def timely_points(points: DataFrame, *readings: str) -> DataFrame:
     """The points that count, each once, with the named readings."""
     counted = attributed_points(points.where(rejection_reason().isNull()))
-    return _each_once(select_finite(counted, "point_id", "user_id", "event_time", *readings), "event_time")
+    return _without_copies(select_finite(counted, "point_id", "user_id", "event_time", *readings), "event_time")
 
 
 def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataStreamWriter:
     """Append each point once with its driver's policy facts, and set aside those that don't count."""
     facts = profiles.select("user_id", "policy_id", "primary_use", "age").distinct()
     kept = ("point_id", "user_id", "trip_id", "ts", "event_time", "received_at", "speed", "speed_limit")
-    judged = _each_once(select_finite(points, *kept), "received_at").withColumns(
+    judged = _without_copies(select_finite(points, *kept), "received_at").withColumns(
         {"user_id": F.trim("user_id"), "reason": rejection_reason()}
     )
 
@@ -113,18 +114,18 @@ def weekly_event_rates(points: DataFrame, output: str, events: EventRules = STAN
 def online_features(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of each driver's lifetime features, however late or often points come.
 
-    To allow that, the state remembers every point id and trip; it is kept on disk, not in memory.
+    To allow that, the state remembers every point id and trip, so it belongs on disk.
     """
-    usable = select_finite(usable_points(points), "point_id", "user_id", *_LIFETIME_INPUTS)
-    new_points = usable.drop("trip_id").dropDuplicates(["point_id"])
-    new_trips = usable.select("user_id", "trip_id").dropDuplicates()
+    usable = select_finite(usable_points(points), "point_id", "user_id", "trip_id", *_LIFETIME_INPUTS)
+    new_points = each_once(usable.drop("trip_id"), ["point_id"])
+    new_trips = each_once(usable.select("user_id", "trip_id"), ["user_id", "trip_id"])
     features = _lifetime_features(new_points.unionByName(new_trips, allowMissingColumns=True), F.count, events)
     return exactly_once(features, output, partial(upsert, keys=["user_id"]))
 
 
 def batch_features(trips: DataFrame, events: EventRules = STANDARD_EVENTS) -> DataFrame:
     """The lifetime features computed from stored telemetry in one go."""
-    points = distinct_points(usable_points(trips), "user_id", *_LIFETIME_INPUTS)
+    points = distinct_points(usable_points(trips), *_LIFETIME_INPUTS)
     return _lifetime_features(points, F.count_distinct, events)
 
 
@@ -145,8 +146,8 @@ def feature_differences(online: DataFrame, batch: DataFrame, tolerance: float =
     )
 
 
-def _each_once(points: DataFrame, clock: str) -> DataFrame:
-    return points.withWatermark(clock, WATERMARK).dropDuplicates(["point_id", clock])
+def _without_copies(points: DataFrame, clock: str) -> DataFrame:
+    return each_once(points, ["point_id", clock], (clock, WATERMARK))
 
 
 def _upsert_windows(windows: DataFrame, output: str) -> DataStreamWriter:

@@ -42,7 +42,8 @@ def test_past_driving_forecasts_claims(spark):
 
 def test_the_severity_model_beats_the_claimants_mean(spark):
     claimants = risk.severity_model(spark, data_dir("sf0.1")).where("is_claimant").toPandas()
-    cost, predicted, is_test = np.log1p(claimants.total_severity), np.log1p(claimants.predicted_severity), claimants.is_test
+    cost, predicted = np.log1p(claimants.total_severity), np.log1p(claimants.predicted_severity)
+    is_test = claimants.is_test
     assert ((predicted - cost)[is_test] ** 2).mean() < ((cost[~is_test].mean() - cost[is_test]) ** 2).mean()
 
 

@@ -52,6 +52,7 @@ def test_households_equal_those_found_by_search(spark, odd_dir, scale):
     for group in groups_by_search(links):
         members = [name for kind, name in group if kind == "driver"]
         known = [scores[name] for name in members if name in scores]
-        figures = (len(members), sum(kind == "vehicle" for kind, _ in group), pytest.approx(fmean(known)) if known else None)
+        n_vehicles = sum(kind == "vehicle" for kind, _ in group)
+        figures = (len(members), n_vehicles, pytest.approx(fmean(known)) if known else None)
         expected += [(name, min(members), *figures) for name in members]
     assert rows(household_risk(spark, folder)) == sorted(expected)

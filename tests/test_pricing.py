@@ -42,7 +42,8 @@ def test_known_quotes_come_out_to_the_cent(spark):
 @pytest.mark.parametrize(
     ("bands", "expected"),
     [
-        (SCORE_CATEGORY, {-0.1: None, 0.0: "Very Low", 20.0: "Very Low", 20.01: "Low", 100.0: "Very High", 101.0: None}),
+        (SCORE_CATEGORY, {-0.1: None, 0.0: "Very Low", 20.0: "Very Low", 20.01: "Low"}),
+        (SCORE_CATEGORY, {100.0: "Very High", 101.0: None}),
         (PROBABILITY_CATEGORY, {-1.0: None, 0.2: "Low", 0.5: "Medium", 0.8: "High", 1.1: "Very High", None: None}),
     ],
 )

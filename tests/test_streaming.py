@@ -96,7 +96,8 @@ def test_a_fast_clock_does_not_push_a_timely_point_out_of_its_hour(spark, feed,
     ]
 
 
-def test_state_is_let_go_once_the_watermark_has_passed(spark, feed):
+def test_state_is_let_go_once_the_watermark_has_passed(spark, feed, options):
+    options({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     job = feed("trips", telemetry.hourly_events)
     job.deliver(*[point(**live(hours=hour)) for hour in range(50)])
     job.deliver(point(**live(days=30)))

@@ -85,8 +85,8 @@ def test_heavy_ties_move_the_threshold_to_another_share(spark, n_tied, threshold
 
 
 def test_the_earlier_job_labels_by_behavior_and_splits_each_label_evenly(spark, folder, tmp_path):
-    found, wanted = legacy_training_set_run(spark, folder, str(tmp_path)).toPandas(), expected(folder, "composite_labels")
-    assert_same_values(found, wanted, *found.columns.drop("is_test"))
+    found = legacy_training_set_run(spark, folder, str(tmp_path)).toPandas()
+    assert_same_values(found, expected(folder, "composite_labels"), *found.columns.drop("is_test"))
     for _, drivers in found.groupby("label"):
         assert abs(drivers.is_test.sum() - len(drivers) / 4) <= 0.5
 
