@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrate import jobs, plans
+from roadrate.errors import JobError
 from roadrate.session import build_session
 from roadrate.settings import overridden
 from roadrate.sources.runs import publish
-from roadrate.sources.tables import MissingInputError
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = command(spark, options.data, **settings)
-    except MissingInputError as error:
+    except JobError as error:
         parser.exit(1, f"{error}\n")
     if options.output and not is_job:
         with publish(spark, options.output) as run:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrate.errors import MissingInputError
 from roadrate.functions.identity import hash_bucket, sorting_hash, trip_start_seconds
 from roadrate.functions.periods import DAY
 from roadrate.operators import uploads
@@ -12,7 +13,7 @@ from roadrate.session import scratch_folder
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
 from roadrate.sources.partitioned import PartitionedTable
 from roadrate.sources.runs import publish, read_appended
-from roadrate.sources.tables import MissingInputError, read_table
+from roadrate.sources.tables import read_table, read_upload_files
 
 PARTITION_DAYS = 7
 
@@ -26,16 +27,20 @@ _LINE_SCHEMA = ", ".join(
 _UNDATED_PARTITIONS = 16
 
 
-def ingest_trip_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_trip_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, upload_dir: str | None = None
+) -> DataFrame:
     """Load each uploaded CSV file once, and return all lines loaded so far with their status.
 
-    A run adds the good lines of new uploads to the telemetry, the others to the quarantine, and the
-    uploads' ids to the ledger. All three are published together, so a rerun loads nothing twice.
+    The files are those under `upload_dir`, or else the rows of the table `trip_uploads`. A run adds the
+    good lines of new uploads to the telemetry, the others to the quarantine, and the uploads' ids to
+    the ledger. All three are published together, so a rerun loads nothing twice.
     """
     output = output or scratch_folder(spark, "uploads")
-    received = read_table(spark, data_dir, "trip_uploads").select("upload_id", "csv_text")
+    source = read_upload_files(spark, upload_dir) if upload_dir else read_table(spark, data_dir, "trip_uploads")
+    received = source.select("upload_id", "csv_text")
     if received.where(uploads.has_data_line()).isEmpty():
-        raise MissingInputError(f"No uploaded file in {data_dir} holds a data line.")
+        raise MissingInputError(f"No uploaded file in {upload_dir or data_dir} holds a data line.")
 
     new = received.join(read_appended(spark, output, "ledger", "upload_id bigint"), "upload_id", "left_anti")
     is_ok = F.col("status") == uploads.OK
@@ -79,7 +84,10 @@ def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> None:
 def telemetry_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Merge the folder's telemetry into the stored table, delivery by delivery, and return that table."""
+    """Merge the folder's telemetry into the stored table, delivery by delivery, and return that table.
+
+    With `<folder>/trips` as the `output`, every other job can then read it as that folder's telemetry.
+    """
     table = telemetry_table(spark, output or scratch_folder(spark, "telemetry"))
     for delivery in cut_by_arrival(read_table(spark, data_dir, "trips"), "received_at", deliveries):
         merge_delivery(table, delivery)

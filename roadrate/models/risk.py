@@ -34,10 +34,13 @@ class TrainingSet:
 
         Whatever a label was made from is no feature: a model would only learn the formula back.
         """
-        target = best_target(drivers, settings)
+        target, encoder = concurrently(
+            drivers.sparkSession,
+            lambda: best_target(drivers, settings),
+            lambda: Encoder.fit(training_rows(drivers), NUMERIC_FEATURES, TEXT_FEATURES),
+        )
         withheld = BEHAVIOR_TARGET_INPUTS if target.source == "behavioral_synthetic" else ()
-        numbers = [name for name in NUMERIC_FEATURES if name not in withheld]
-        return cls(target, Encoder.fit(training_rows(drivers), numbers, TEXT_FEATURES))
+        return cls(target, Encoder(tuple(feature for feature in encoder.features if feature.column not in withheld)))
 
     @property
     def drivers(self) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrate.functions.identity import random_order, sorting_hash
 from roadrate.functions.numbers import ColumnOrName, or_zero
 from roadrate.functions.periods import HOUR, period_number
-from roadrate.operators.skew import latest, per_key
+from roadrate.operators.skew import latest, lookup, per_key
 from roadrate.session import materialize
 
 STEPS_PER_BLOCK = 4096
@@ -87,32 +87,23 @@ def successive_steps(frame: DataFrame, key: str, step: str, version: Sequence[st
 def as_of(events: DataFrame, moment: str, history: DataFrame, version: Sequence[str], key: str) -> DataFrame:
     """Add to each event the last `history` row of its key that dates from its `moment` or before.
 
-    `version` orders a key's history and starts with the time from which a row holds. Events and
-    history are merged into one timeline per key and hour, and each hour inherits what the hours
+    `version` orders a key's history and starts with the time from which a row holds. The distinct
+    moments of both sides form one timeline per key and hour, and each hour inherits what the hours
     before it left, so a busy key is never paired up or sorted as a whole.
     """
     facts = [*version, *[name for name in history.columns if name != key and name not in version]]
-
-    def entries(rows: DataFrame, time: str, content: Column) -> DataFrame:
-        hour = period_number(time, HOUR).alias("hour")
-        return rows.where(F.col(key).isNotNull()).select(key, hour, F.col(time).alias("time"), content)
-
-    timeline = entries(history, version[0], F.struct(facts).alias("fact")).unionByName(
-        entries(events, moment, F.struct(events.columns).alias("event")), allowMissingColumns=True
+    changes = history.select(key, F.col(version[0]).alias(moment), F.struct(facts).alias("fact"))
+    timeline = (
+        changes.unionByName(events.select(key, moment), allowMissingColumns=True)
+        .dropna(subset=[key, moment])
+        .groupBy(key, moment)
+        .agg(F.max("fact").alias("fact"))
+        .withColumn("hour", period_number(moment, HOUR))
     )
     earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = timeline.groupBy(key, "hour").agg(F.max("fact").alias("fact"))
     inherited = hours.withColumn("fact", F.max("fact").over(earlier_hours))
 
-    so_far = (
-        Window.partitionBy(key, "hour")
-        .orderBy(F.asc_nulls_first("time"), F.col("event").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = (
-        timeline.unionByName(inherited, allowMissingColumns=True)
-        .withColumn("fact", F.max("fact").over(so_far))
-        .where(F.col("event").isNotNull())
-        .select("event.*", "fact.*")
-    )
-    return matched.unionByName(events.where(F.col(key).isNull()), allowMissingColumns=True)
+    so_far = Window.partitionBy("hour", key).orderBy(F.asc_nulls_first(moment))
+    valid = timeline.unionByName(inherited, allowMissingColumns=True).withColumn("fact", F.max("fact").over(so_far))
+    return lookup(events, valid.drop("hour"), [key, moment]).select(*events.columns, "fact.*")

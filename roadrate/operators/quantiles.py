@@ -3,7 +3,8 @@
 Spark's `percentile` keeps every distinct value in a single task. Here a first pass counts values
 in logarithmic bins, which tells in which bin each wanted rank lies. Further passes split only
 those bins, until every wanted rank is the smallest, the largest or the only value of its bin.
-Nothing but the bin counts, whose number doesn't depend on the number of rows, is collected.
+That usually takes one or two more passes, and never more than eight. Nothing but the bin counts,
+whose number doesn't depend on the number of rows, is collected.
 """
 
 import math
@@ -55,9 +56,10 @@ def exact_quantiles(
     value = F.col("value")
     values = frame.select(F.posexplode(cells).alias("series", "value")).where(F.abs(value) < math.inf)
 
-    magnitude = F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(_LARGEST_BINNED)))
+    # Zero gets a bin of its own, so the values of any other bin share their sign.
+    magnitude = F.ceil(resolution * F.log1p(F.least(F.abs(value), F.lit(_LARGEST_BINNED))))
     starts = {index: (index, 0) for index in range(len(expressions))}
-    bins = _count_bins(values, "series", F.floor(magnitude * resolution), starts)
+    bins = _count_bins(values, "series", F.signum(value) * magnitude, starts)
     positions = {index: [level * found[-1].last for level in levels] for index, found in bins.items()}
     holders = {
         (index, rank): _holder(bins[index], rank)
@@ -100,12 +102,12 @@ def _narrow(values: DataFrame, holders: dict[tuple[int, int], _Bin]) -> dict[tup
             [(number, held.series, held.low, held.high) for number, held in enumerate(unsettled)],
             "parent int, series int, low double, high double",
         )
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        values = values.select("series", "value").join(F.broadcast(ranges), "series").where(value.between(low, high))
+        inside = values.select("series", "value").join(F.broadcast(ranges), "series")
+        inside = inside.where(F.col("value").between(F.col("low"), F.col("high")))
         if sum(held.last - held.first for held in unsettled) > _WORTH_SETTING_ASIDE:
-            values = materialize(values)
+            values = inside = materialize(inside)
         starts = {number: (held.series, held.first) for number, held in enumerate(unsettled)}
-        finer = _count_bins(values, "parent", F.floor((value - low) / (high - low) * _BINS_PER_SPLIT), starts)
+        finer = _count_bins(inside, "parent", F.floor(_place_in_bin() * _BINS_PER_SPLIT), starts)
         parts = {held: finer[number] for number, held in enumerate(unsettled)}
         holders = {
             (index, rank): _holder(parts[held], rank) if held in parts else held
@@ -114,6 +116,14 @@ def _narrow(values: DataFrame, holders: dict[tuple[int, int], _Bin]) -> dict[tup
     return {(index, rank): held.value_at(rank) for (index, rank), held in holders.items()}
 
 
+def _place_in_bin() -> Column:
+    """Where `value` lies from `low` to `high`, from 0 to 1: by ratio in a wide bin, by difference in a narrow one."""
+    ends = [F.col(name) for name in ("value", "low", "high")]
+    (value, low, high), (log_value, log_low, log_high) = ends, [F.log(F.abs(end)) for end in ends]
+    is_wide = F.abs(log_high - log_low) > 1
+    return F.when(is_wide, (log_value - log_low) / (log_high - log_low)).otherwise((value - low) / (high - low))
+
+
 def _count_bins(
     values: DataFrame, parent: str, bin_number: Column, starts: dict[int, tuple[int, int]]
 ) -> dict[int, list[_Bin]]:

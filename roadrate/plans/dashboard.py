@@ -36,9 +36,11 @@ def dashboard_run(
     Scores come from the first of `score_sources` that exists, else from the folder's score feed.
     Only telemetry is required; drivers without a score get the fallback risk.
     """
+    trips, labels = read_nonempty(spark, data_dir, "trips"), read_optional(spark, data_dir, "trip_labels")
     profiles, assignments, vehicles = read_policy_tables(spark, data_dir)
-    drivers = dashboard.with_names(_drivers_with_risk(spark, data_dir, score_sources), profiles)
-    return dashboard.driver_table(drivers, assignments, vehicles, rates)
+    scores = current_scores(read_scores(spark, data_dir, score_sources))
+    drivers = dashboard.with_risk(dashboard.driver_metrics(trips, labels), scores)
+    return dashboard.driver_table(dashboard.with_names(drivers, profiles), assignments, vehicles, rates)
 
 
 def whatif_premiums(
@@ -46,20 +48,26 @@ def whatif_premiums(
     data_dir: str,
     scenarios: Sequence[Sequence[int]] = dashboard.SCENARIOS,
     rates: IndicativeRates = IndicativeRates(),
+    score_sources: Sequence[str] = (),
 ) -> DataFrame:
     """Every driver's premium with less excess speed, night driving and bad-weather driving."""
     metrics = dashboard.driving_metrics(read_table(spark, data_dir, "trips"))
-    drivers = dashboard.with_risk(metrics, current_scores(read_scores(spark, data_dir)))
+    drivers = dashboard.with_risk(metrics, current_scores(read_scores(spark, data_dir, score_sources)))
     return dashboard.what_if(drivers, scenarios, rates)
 
 
 def driver_leaderboards(
-    spark: SparkSession, data_dir: str, places: int = 10, rates: IndicativeRates = IndicativeRates()
+    spark: SparkSession,
+    data_dir: str,
+    places: int = 10,
+    rates: IndicativeRates = IndicativeRates(),
+    score_sources: Sequence[str] = (),
 ) -> DataFrame:
     """The drivers with the lowest risk, and those with the best behaviour."""
-    profiles = read_optional(spark, data_dir, "driver_profile")
-    drivers = materialize(dashboard.with_names(_drivers_with_risk(spark, data_dir), profiles))
-    return dashboard.leaderboards(drivers, places, rates)
+    scores = current_scores(read_scores(spark, data_dir, score_sources))
+    drivers = dashboard.with_risk(dashboard_driver_metrics(spark, data_dir), scores)
+    named = dashboard.with_names(drivers, read_optional(spark, data_dir, "driver_profile"))
+    return dashboard.leaderboards(materialize(named), places, rates)
 
 
 def driver_risk_view(spark: SparkSession, data_dir: str, score_sources: Sequence[str] = ()) -> DataFrame:
@@ -101,9 +109,3 @@ def hour_histogram(spark: SparkSession, data_dir: str, drivers: Sequence[str] =
 def _points_of(spark: SparkSession, data_dir: str, drivers: Sequence[str]) -> DataFrame:
     trips = read_table(spark, data_dir, "trips")
     return trips.where(F.trim("user_id").isin(*drivers)) if drivers else trips
-
-
-def _drivers_with_risk(spark: SparkSession, data_dir: str, score_sources: Sequence[str] = ()) -> DataFrame:
-    trips, labels = read_nonempty(spark, data_dir, "trips"), read_optional(spark, data_dir, "trip_labels")
-    scores = current_scores(read_scores(spark, data_dir, score_sources))
-    return dashboard.with_risk(dashboard.driver_metrics(trips, labels), scores)

@@ -1,5 +1,7 @@
-WITH cells AS (
-    SELECT * FROM (SELECT is_test, COLUMNS('_(mean|std|max|rate|per_trip)$') FROM split_drivers)
+-- A row of nulls keeps every feature listed, even without drivers.
+WITH padded AS (SELECT * FROM split_drivers UNION ALL BY NAME SELECT false AS is_test),
+cells AS (
+    SELECT * FROM (SELECT is_test, COLUMNS('_(mean|std|max|rate|per_trip)$') FROM padded)
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (is_test))))),
 sizes AS (
     SELECT feature, count(x) FILTER (NOT is_test) AS n_train, count(x) FILTER (is_test) AS n_test,

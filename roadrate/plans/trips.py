@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrate.functions.usage_rates import LEGACY_TARIFF, UsageTariff, proxy_loss, proxy_score
+from roadrate.models.predictor import Predictor
 from roadrate.models.trips import PriceModelSettings, TreeRegressor, fit_price_model, with_price_features
 from roadrate.operators import tiers, trip_facts, usage
 from roadrate.operators.rollups import TRIP_FIGURES
@@ -13,7 +14,8 @@ from roadrate.operators.skew import lookup
 from roadrate.operators.tiers import TierRates
 from roadrate.plans.telemetry import trip_features
 from roadrate.session import concurrently, materialize
-from roadrate.sources.tables import find_table, read_optional, read_policy_tables, read_table
+from roadrate.sources.runs import current_run
+from roadrate.sources.tables import conform, find_table, read_optional, read_policy_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -123,12 +125,21 @@ def rule_vs_model_premiums(
     return usage.premium_spread(predictor.predict(trips, "ml_premium"), pricers, tariff.base_premium)
 
 
-def trip_prices(spark: SparkSession, data_dir: str, rates: TierRates = TierRates()) -> DataFrame:
-    """Expected loss, tier and suggested premium of every trip that the claim model has scored."""
-    feed, labels = read_table(spark, data_dir, "trip_score_feed"), read_optional(spark, data_dir, "trip_labels")
-    losses, trips = concurrently(
-        spark, lambda: tiers.expected_losses(feed, labels, rates), lambda: trip_features(spark, data_dir)
-    )
+def trip_prices(
+    spark: SparkSession, data_dir: str, rates: TierRates = TierRates(), model_dir: str | None = None
+) -> DataFrame:
+    """Expected loss, tier and suggested premium of every trip that has a claim probability.
+
+    Probabilities come from the claim model saved in `model_dir`, or else from the delivered trip scores.
+    """
+    if model_dir:
+        predictor = Predictor.load(spark, current_run(spark, model_dir).path("model"))
+        scored = predictor.predict(trips_in_context(spark, data_dir), "p_claim")
+        trips = materialize(scored.select("trip_id", "user_id", "miles", "p_claim"))
+        feed = conform(trips, "trip_score_feed")
+    else:
+        feed, trips = read_table(spark, data_dir, "trip_score_feed"), trip_features(spark, data_dir)
+    losses = tiers.expected_losses(feed, read_optional(spark, data_dir, "trip_labels"), rates)
     return tiers.price_trips(losses, trips, read_optional(spark, data_dir, "vehicle_assignments"), rates)
 
 

@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike Spark's default encoding, this one lets scans skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs hundreds of stages. With one class loader and a larger cache, each is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A roll-up stacks several aggregations in one task, and each of them starts by claiming whole pages.
+    "spark.buffer.pageSize": "4m",
+}
 MAX_CONCURRENT_ACTIONS = 12
 
 _scratch_lock = threading.Lock()
@@ -24,18 +38,7 @@ _scratch_lock = threading.Lock()
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Under spark-submit, leave `master` to the launcher."""
-    builder = SparkSession.builder.appName("roadrate").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # Unlike Spark's default encoding, this one lets scans skip row groups by time.
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            **(options or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("roadrate").config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _hadoop(spark, "Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -17,12 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+    matching = system.listStatus(target, _hadoop(spark, "GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in matching)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

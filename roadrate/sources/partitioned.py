@@ -26,8 +26,7 @@ class PartitionedTable:
     partition: Column
 
     def read(self) -> DataFrame:
-        table = current_run(self.spark, self.folder).read_json("table")
-        return self._read(StructType.fromJson(table["schema"]), list(table["partitions"].values()))
+        return read_partitioned(self.spark, self.folder)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes fall into by `combine(their rows, changes)`.
@@ -38,7 +37,7 @@ class PartitionedTable:
         stored = before.read_json("table")["partitions"] if before else {}
         touched = changes.select(self.partition.cast("string")).distinct().collect() if stored else []
         replaced = [stored.pop(number) for (number,) in touched if number in stored]
-        merged = combine(self._read(changes.schema, replaced), changes)
+        merged = combine(_scan(self.spark, self.folder, changes.schema, replaced), changes)
 
         with publish(self.spark, self.folder) as run:
             laid_out = merged.select(*changes.columns, self.partition.alias(_PART)).hint("rebalance", _PART)
@@ -59,11 +58,18 @@ class PartitionedTable:
         ]
         return [path for path in written if path not in in_use]
 
-    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
+
+def read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the `PartitionedTable` in a folder."""
+    table = current_run(spark, folder).read_json("table")
+    return _scan(spark, folder, StructType.fromJson(table["schema"]), list(table["partitions"].values()))
+
+
+def _scan(spark: SparkSession, folder: str, schema: StructType, paths: list[str]) -> DataFrame:
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{path}" for path in paths])
 
 
 def _partition_folders(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if name.startswith(f"{_PART}=")]
+    return files.list_names(spark, folder, f"{_PART}=*")

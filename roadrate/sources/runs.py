@@ -5,7 +5,6 @@ complete run, so a run replaces its predecessor in one step, a run that stops mi
 nothing, and earlier runs stay for audit. One job at a time may write to an output folder.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,11 +13,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadrate.errors import MissingInputError
 from roadrate.session import empty_frame, scratch_folder
 from roadrate.sources import files
-from roadrate.sources.tables import MissingInputError
 
-_RUN_NAME = re.compile(r"run-\d{8}")
+_RUN_NAMES = "run-" + "[0-9]" * 8
 _COMPLETE = "_COMPLETE"
 
 
@@ -54,7 +53,7 @@ class Run:
 
 def list_runs(spark: SparkSession, output: str) -> list[Run]:
     """All runs in an output folder, complete or not, oldest first."""
-    return [Run(spark, output, name) for name in files.list_names(spark, output) if _RUN_NAME.fullmatch(name)]
+    return [Run(spark, output, name) for name in files.list_names(spark, output, _RUN_NAMES)]
 
 
 def find_current_run(spark: SparkSession, output: str) -> Run | None:

@@ -1,16 +1,18 @@
 """Read the tables of a data folder, from Parquet or CSV, under their declared schemas."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
+from roadrate.errors import MissingInputError
 from roadrate.functions.events import SAMPLE_SECONDS
 from roadrate.functions.identity import trip_start_seconds
 from roadrate.session import concurrently, empty_frame
 from roadrate.sources import files
+from roadrate.sources.partitioned import read_partitioned
+from roadrate.sources.runs import list_runs
 from roadrate.sources.schemas import ALIASES, SCHEMAS
 
 ASSUMED_KM_PER_POINT = 0.3
@@ -19,16 +21,9 @@ _SUFFIXES = (".parquet", ".csv", "")
 _ABSENT = "absent"
 
 
-class MissingInputError(FileNotFoundError):
-    """An input that a job can't do without is missing or empty."""
-
-
 def find_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
-    """The path of `<table>.parquet`, `<table>.csv` or the Parquet folder `<table>`, if there is one."""
-    return first_existing(spark, [f"{data_dir}/{table}{suffix}" for suffix in _SUFFIXES])
-
-
-def first_existing(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """The path of `<table>.parquet`, `<table>.csv` or the folder `<table>`, if there is one."""
+    paths = [f"{data_dir}/{table}{suffix}" for suffix in _SUFFIXES]
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
@@ -60,12 +55,26 @@ def read_policy_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def read_path(spark: SparkSession, path: str | None, table: str) -> DataFrame:
-    """The data at a path in the declared shape of `table`; no rows without a path."""
+    """The CSV files, Parquet files or stored table at a path in the declared shape of `table`; no rows without one."""
     if path is None:
         return empty_frame(spark, StructType.fromDDL(SCHEMAS[table]))
     if path.endswith(".csv"):
         return conform(spark.read.csv(path, header=True, escape='"'), table)
-    return conform(spark.read.parquet(path), table)
+    return conform(read_partitioned(spark, path) if list_runs(spark, path) else spark.read.parquet(path), table)
+
+
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files anywhere under a folder as `trip_uploads`. A file's id follows from its name and content."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The upload folder {folder} is missing.")
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    name = F.substring_index("path", "/", -1)
+    return found.select(
+        F.xxhash64(name, "content").alias("upload_id"),
+        name.alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

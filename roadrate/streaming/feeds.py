@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadrate.session import concurrently
 from roadrate.sources import files
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
 from roadrate.sources.schemas import SCHEMAS
@@ -73,9 +75,10 @@ class Feed:
         spark, inbox = history.sparkSession, f"{output}/replayed"
         files.make_folder(spark, inbox)
         writer = job(read_stream(spark, inbox, table), output).trigger(availableNow=True)
-        state_on_disk = history.count() > MAX_ROWS_FOR_STATE_IN_MEMORY
-        for delivery in cut_by_arrival(history, ARRIVAL_ORDER[table], self.deliveries):
-            name = f"delivery-{uuid.uuid4().hex}"
-            delivery.write.parquet(f"{output}/{name}")
+        parts = cut_by_arrival(history, ARRIVAL_ORDER[table], self.deliveries)
+        names = [f"delivery-{uuid.uuid4().hex}" for _ in parts]
+        writes = [partial(part.write.parquet, f"{output}/{name}") for part, name in zip(parts, names)]
+        n_rows, *_ = concurrently(spark, history.count, *writes)
+        for name in names:
             files.move(spark, f"{output}/{name}", f"{inbox}/{name}")
-            start(spark, writer, state_on_disk).awaitTermination()
+            start(spark, writer, state_on_disk=n_rows > MAX_ROWS_FOR_STATE_IN_MEMORY).awaitTermination()

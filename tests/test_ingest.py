@@ -1,8 +1,10 @@
 import pytest
 
+from roadrate.errors import MissingInputError
 from roadrate.jobs import ingest
 from roadrate.plans.monitoring import data_quality_gates
-from roadrate.sources.tables import MissingInputError, read_table
+from roadrate.plans.telemetry import trip_features
+from roadrate.sources.tables import read_table
 from roadrate.statements import statement
 from tests.support import assert_same_rows, at, frame, point, rows, run_sql, stopping_before_publication, write_tables
 
@@ -36,6 +38,15 @@ def test_no_upload_is_loaded_twice_or_lost_over_reruns_and_stops(spark, tmp_path
         assert rows(loaded, "upload_id", "line_no") == [(1, 2), (1, 3), (1, 4), (2, 2)]
 
 
+def test_files_in_a_folder_are_loaded_once_even_if_they_come_again(spark, tmp_path):
+    for day, sent in [("monday", FIRST), ("tuesday", FIRST), ("wednesday", SECOND)]:
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / sent["file_name"]).write_text(sent["csv_text"], encoding="utf-8-sig")
+        ingest.ingest_trip_files(spark, str(tmp_path), f"{tmp_path}/out", upload_dir=f"{tmp_path}/in")
+    loaded = ingest.read_uploaded_telemetry(spark, f"{tmp_path}/out")
+    assert rows(loaded, "user_id", "speed") == [("007", 30.0), ("ann", 44.0)]
+
+
 def test_uploads_without_any_data_line_are_refused(spark, tmp_path):
     hollow = [upload(number, text) for number, text in enumerate([None, "", "a,b", "a,b\r\n\r\n\n"])]
     with pytest.raises(MissingInputError, match="data line"):
@@ -49,6 +60,13 @@ def test_deliveries_merge_in_any_cut_order_and_number(spark, odd_dir, tmp_path):
     assert_same_rows(table.read().toArrow(), run_sql(odd_dir, statement("telemetry_table_upsert")))
 
 
+def test_the_stored_table_serves_other_jobs_as_their_telemetry(spark, tmp_path):
+    first = point(speed=10.0)
+    raw = write_tables(tmp_path / "raw", trips=[first, first, point(speed=20.0, received_at=at(days=1))])
+    ingest.telemetry_table_upsert(spark, raw, f"{tmp_path}/lake/trips")
+    assert rows(trip_features(spark, f"{tmp_path}/lake"), "n_points", "mean_speed") == [(1, 20.0)]
+
+
 def test_a_merge_that_stops_changes_nothing_and_can_be_rerun(spark, tmp_path):
     table = ingest.telemetry_table(spark, str(tmp_path))
     ingest.merge_delivery(table, frame(spark, "trips", [point(ts=0, speed=1.0), point(ts=1, speed=2.0)]))

@@ -1,5 +1,6 @@
 import pytest
 
+from roadrate.errors import MissingInputError
 from roadrate.functions.bands import PROBABILITY_CATEGORY, SCORE_CATEGORY
 from roadrate.functions.policy_rates import DEFAULT_FACTS, PolicyRates
 from roadrate.functions.usage_rates import UsageTariff
@@ -11,7 +12,6 @@ from roadrate.plans import policies, trips
 from roadrate.session import local_frame
 from roadrate.settings import overridden
 from roadrate.sources.runs import current_run
-from roadrate.sources.tables import MissingInputError
 from roadrate.statements import statement
 from tests.support import NAN, assert_same_rows, copy_tables, data_dir, frame, keyed, rows, run_sql, write_tables
 

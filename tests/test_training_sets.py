@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrate.errors import MissingInputError
 from roadrate.jobs.features import FEATURE_TABLE, driver_feature_run, legacy_training_set_run, training_set_run
 from roadrate.models.encoding import Encoder
 from roadrate.operators import targets
@@ -10,7 +11,6 @@ from roadrate.operators.features import FeatureSettings
 from roadrate.operators.targets import BEHAVIOR_TARGET_INPUTS, TargetSettings
 from roadrate.session import local_frame
 from roadrate.sources.runs import current_run
-from roadrate.sources.tables import MissingInputError
 from tests.support import assert_same_values, copy_tables, data_dir, expected, point, rows, write_tables
 
 
