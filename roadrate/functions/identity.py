@@ -20,12 +20,12 @@ def random_order(key: ColumnOrName, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
-def sorting_hash(key: ColumnOrName) -> Column:
+def sorting_hash(*keys: ColumnOrName) -> Column:
     """A number to put before a text id where rows are sorted only to bring equal ids together.
 
     Spark sorts by the first eight bytes and compares whole rows on ties, and ids tend to begin alike.
     """
-    return F.xxhash64(key)
+    return F.xxhash64(*keys)
 
 
 def hash_bucket(buckets: int, *keys: ColumnOrName) -> Column:

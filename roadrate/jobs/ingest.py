@@ -82,13 +82,17 @@ def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> None:
 
 
 def telemetry_table_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries: int = DELIVERIES,
+    partition_days: int = PARTITION_DAYS,
 ) -> DataFrame:
     """Merge the folder's telemetry into the stored table, delivery by delivery, and return that table.
 
     With `<folder>/trips` as the `output`, every other job can then read it as that folder's telemetry.
     """
-    table = telemetry_table(spark, output or scratch_folder(spark, "telemetry"))
+    table = telemetry_table(spark, output or scratch_folder(spark, "telemetry"), partition_days)
     for delivery in cut_by_arrival(read_table(spark, data_dir, "trips"), "received_at", deliveries):
         merge_delivery(table, delivery)
     return table.read()

@@ -1,5 +1,6 @@
 """The classifiers that compete for the risk score, and their settings."""
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,15 +11,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrate.functions.numbers import flag
 from roadrate.models.boosting import BoostingSettings, boost
 from roadrate.models.encoding import Encoder, vector_length
 from roadrate.models.pipelines import CLASS_PROBABILITIES, formula, formula_model
 from roadrate.operators.evaluation import OBJECTIVES, ErrorCosts
 from roadrate.session import checkpoint
 
+log = logging.getLogger(__name__)
+
+_MAX_LOGISTIC_PASSES = 100
 _PRIOR_ROW_SCALE = 1e-4
 
 
@@ -92,29 +97,32 @@ def feature_importances(model: PipelineModel, encoder: Encoder) -> list[tuple[st
 
 
 def _logistic(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
-    """Class-balanced ridge logistic regression, by reweighted least squares in under ten passes.
+    """Class-balanced ridge logistic regression, by reweighted least squares in about ten passes.
 
     The intercept is penalized like any weight, so it enters as a feature of ones.
     """
     assembly = [formula("1D", "bias"), VectorAssembler(inputCols=["features", "bias"], outputCol="inputs")]
     weighted = PipelineModel(assembly).transform(examples).withColumn("weight", classes.balancing_weight())
-    prior = _ridge_prior(examples, vector_length(examples) + 1)
+    prior = _ridge_prior(examples.sparkSession, vector_length(examples) + 1)
     rows = checkpoint(weighted.select(prior.columns).union(prior).coalesce(examples.rdd.getNumPartitions()))
-    learner = GeneralizedLinearRegression(
-        family="binomial", featuresCol="inputs", weightCol="weight", fitIntercept=False, maxIter=100
-    )
-    return [*assembly, learner.fit(rows)]
+    model = GeneralizedLinearRegression(
+        family="binomial", featuresCol="inputs", weightCol="weight", fitIntercept=False, maxIter=_MAX_LOGISTIC_PASSES
+    ).fit(rows)
+    if model.summary.numIterations >= _MAX_LOGISTIC_PASSES:
+        log.warning("The logistic fit has not settled after %d passes.", _MAX_LOGISTIC_PASSES)
+    return [*assembly, model]
 
 
-def _ridge_prior(like: DataFrame, width: int) -> DataFrame:
+def _ridge_prior(spark: SparkSession, width: int) -> DataFrame:
     """One row per weight whose log loss is, up to a constant, half that weight's square.
 
     Spark's own `regParam` is rescaled in every pass and so isn't a fixed penalty. The rows follow
     Greenland, "Bayesian Perspectives for Epidemiological Research II" (2007).
     """
-    unit = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: (index == F.col("id")).cast("double"))
-    return like.sparkSession.range(width, numPartitions=1).select(
-        array_to_vector(F.transform(unit, lambda value: value * _PRIOR_ROW_SCALE)).alias("inputs"),
+    positions = F.sequence(F.lit(0), F.lit(width - 1))
+    inputs = F.transform(positions, lambda position: _PRIOR_ROW_SCALE * flag(position == F.col("id")))
+    return spark.range(width, numPartitions=1).select(
+        array_to_vector(inputs).alias("inputs"),
         F.lit(0.5).alias("label"),
         F.lit(4 / _PRIOR_ROW_SCALE**2).alias("weight"),
     )

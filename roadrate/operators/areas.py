@@ -1,6 +1,6 @@
 """Where people drive: map cells, and the outside risk figures of the cells that trips pass through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.functions.geo import CELL, CELL_DEGREES, cell_columns, on_globe
@@ -21,31 +21,20 @@ def cell_risk(areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame
     )
 
 
-def visited_cell(cell_degrees: float = CELL_DEGREES) -> list[Column]:
-    """The `CELL` of a point, null unless its position is on the globe."""
-    return [F.when(on_globe(), axis).alias(name) for name, axis in zip(CELL, cell_columns(cell_degrees))]
-
-
-def with_cell_risk(visits: DataFrame, areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Add the figures of `cell_risk` to visits: rows that each stand for `n_points` in one cell."""
-    return lookup(visits, cell_risk(areas, cell_degrees), CELL)
-
-
-def mean_index(name: str) -> Column:
-    """Aggregate over visits: an index averaged over their points, skipping cells without it."""
-    index, weight = F.col(name), F.col("n_points")
-    return F.try_divide(F.sum(weight * index), F.sum(F.when(index.isNotNull(), weight))).alias(name)
+def with_cell_risk(points: DataFrame, areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Add the figures of `cell_risk` to points; null off the globe and in cells that aren't covered."""
+    return _join_cells(points, cell_risk(areas, cell_degrees), areas.count(), cell_degrees)
 
 
 def area_exposure(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per driver of distinct points: how many lie in covered cells, and the mean of each index over them."""
+    """Per driver of distinct points: how many lie in covered cells, and each index averaged over those with one."""
     return (
-        with_cell_risk(_visits(points), areas)
+        with_cell_risk(points, areas)
         .groupBy("user_id")
         .agg(
-            F.sum("n_points").alias("n_points"),
-            total(F.when(F.col("n_area_rows") > 0, F.col("n_points"))).alias("n_matched"),
-            *map(mean_index, AREA_INDEXES),
+            F.count("*").alias("n_points"),
+            F.count("n_area_rows").alias("n_matched"),
+            *[F.avg(name).alias(name) for name in AREA_INDEXES],
         )
     )
 
@@ -68,22 +57,21 @@ def traffic_grid(trips: DataFrame, areas: DataFrame, cell_degrees: float = CELL_
 
 def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_ACCIDENT_INDEX) -> DataFrame:
     """Per driver: the points, trips and cells that lie where the accident index is above a bound."""
-    visits = _visits(distinct_points(keyed_points(trips).where(on_globe()), "lat", "lon"))
+    points = distinct_points(keyed_points(trips).where(on_globe()), "lat", "lon")
     hotspots = cell_risk(areas).where(settled("accident_index") > above).select(*CELL, F.lit(True).alias("hot"))
-    hot = F.col("hot")
-    n_points, hotspot_points = F.sum("n_points"), total(F.when(hot, F.col("n_points")))
-    return (
-        lookup(visits, hotspots, CELL)
-        .groupBy("user_id")
-        .agg(
-            n_points.alias("n_points"),
-            hotspot_points.alias("hotspot_points"),
-            (hotspot_points / n_points).alias("hotspot_share"),
-            F.count_distinct(F.when(hot, F.col("trip_id"))).alias("hotspot_trips"),
-            F.count_distinct(*[F.when(hot, F.col(axis)) for axis in CELL]).alias("hotspot_cells"),
-        )
+    # Outside hotspots, trip and cell don't matter. Without them, those points shrink to one row per driver.
+    where_hot = [F.when(F.col("hot"), F.col(name)).alias(name) for name in ("trip_id", *CELL)]
+    visits = _join_cells(points, hotspots, areas.count()).groupBy("user_id", "hot", *where_hot).count()
+    n_points, hotspot_points = F.sum("count"), total(F.when(F.col("hot"), F.col("count")))
+    return visits.groupBy("user_id").agg(
+        n_points.alias("n_points"),
+        hotspot_points.alias("hotspot_points"),
+        (hotspot_points / n_points).alias("hotspot_share"),
+        F.count_distinct("trip_id").alias("hotspot_trips"),
+        F.count_distinct(*CELL).alias("hotspot_cells"),
     )
 
 
-def _visits(points: DataFrame) -> DataFrame:
-    return points.groupBy("user_id", "trip_id", *visited_cell()).agg(F.count("*").alias("n_points"))
+def _join_cells(points: DataFrame, cells: DataFrame, max_cells: int, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    placed = {name: F.when(on_globe(), axis) for name, axis in zip(CELL, cell_columns(cell_degrees))}
+    return lookup(points.withColumns(placed), cells, CELL, max_rows=max_cells)

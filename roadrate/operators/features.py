@@ -9,8 +9,8 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.geo import CELL_DEGREES
 from roadrate.functions.periods import RATING_YEAR
 from roadrate.operators import cleaning
-from roadrate.operators.areas import AREA_INDEXES, mean_index, visited_cell, with_cell_risk
-from roadrate.operators.rollups import BEHAVIOR_FEATURES, BEHAVIOR_INPUTS, driver_parts, merge_drivers
+from roadrate.operators.areas import AREA_INDEXES, with_cell_risk
+from roadrate.operators.rollups import BEHAVIOR_FEATURES, BEHAVIOR_INPUTS, roll_up_drivers
 from roadrate.session import concurrently
 
 VEHICLE_NUMBERS = ("vehicle_year", *cleaning.SAFETY_EQUIPMENT, "vehicle_age", "total_safety_features")
@@ -46,9 +46,8 @@ def driver_features(
         lambda: cleaning.clean_profiles(profiles),
         lambda: cleaning.clean_vehicles(vehicles, settings.rating_year),
     )
-    visits = driver_parts(points, settings.events, *visited_cell(settings.cell_degrees))
     drivers = (
-        merge_drivers(with_cell_risk(visits, areas, settings.cell_degrees), *map(mean_index, AREA_INDEXES))
+        roll_up_drivers(with_cell_risk(points, areas, settings.cell_degrees), settings.events, AREA_INDEXES)
         .join(people, "user_id", "left")
         .join(cleaning.primary_vehicles(assignments, catalogue), "user_id", "left")
         .fillna(0, ["total_safety_features"])

@@ -1,11 +1,8 @@
-"""Roll distinct telemetry points up to trips and to drivers.
+"""Roll distinct telemetry points up to trips and to drivers."""
 
-Each roll-up takes two steps. Points are first summed into parts, right where they lie after their
-copies were removed, and the parts are then merged. In between, parts that were cut by map cell can
-pick up area figures, so the points are passed over only once.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.functions.events import SAMPLE_SECONDS, STANDARD_EVENTS, EventRules, has_clock_hour
@@ -44,30 +41,31 @@ BEHAVIOR_FEATURES = (
 )
 
 
-def trip_parts(points: DataFrame, *by: Column) -> DataFrame:
-    """Sums over the points that share a trip, a driver and the values of `by`, for `merge_trips`."""
+def roll_up_trips(points: DataFrame, averaged: Sequence[str] = ()) -> DataFrame:
+    """One row per trip with its first driver, its `TRIP_FIGURES` and the means of the `averaged` columns.
+
+    Picking a text value would make Spark sort all points. So they are first summed into stints, as a
+    rule one per trip and driver, and the driver is picked among those.
+    """
     events = STANDARD_EVENTS
-    # A part's first point is the least by (ts, point_id). With the id's upper half fixed, that order fits in
-    # one number, which keeps this a hash aggregate. A struct would make Spark sort all points.
+    shares = {
+        "over_limit": events.over_limit(),
+        "harsh_brakes": events.braking(),
+        "night": events.night() & has_clock_hour(),
+    }
+    # Points are ordered by (ts, point_id). With the id's upper half fixed, that order fits in one number.
     upper_id, lower_id = F.shiftright("point_id", 32), F.col("point_id").bitwiseAND(2**32 - 1)
-    return points.groupBy("trip_id", "user_id", upper_id.alias("upper_id"), *by).agg(
+    stints = points.groupBy("trip_id", "user_id", upper_id.alias("upper_id")).agg(
         F.count("*").alias("n_points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min(F.col("ts") * 2**32 + lower_id).alias("first_point"),
-        *part_moments("speed"),
-        *part_moments("accel"),
-        *part_moments("rain"),
-        F.count_if(events.over_limit()).alias("over_limit"),
-        F.count_if(events.braking()).alias("harsh_brakes"),
-        F.count_if(events.night() & has_clock_hour()).alias("night"),
+        *[F.count_if(condition).alias(name) for name, condition in shares.items()],
+        *[moment for name in ("speed", "accel", "rain", *averaged) for moment in part_moments(name)],
     )
 
-
-def merge_trips(parts: DataFrame, *extra: Column) -> DataFrame:
-    """One row per trip with its `TRIP_FIGURES` and the `extra` aggregates. A trip belongs to its first driver."""
     n_points, duration = F.sum("n_points"), SAMPLE_SECONDS * (F.max("last_ts").cast("bigint") + 1)
-    trips = parts.groupBy(sorting_hash("trip_id").alias("hash"), "trip_id").agg(
+    trips = stints.groupBy(sorting_hash("trip_id").alias("hash"), "trip_id").agg(
         F.min_by("user_id", F.struct("first_ts", "upper_id", "first_point")).alias("user_id"),
         n_points.alias("n_points"),
         duration.alias("duration_sec"),
@@ -76,46 +74,38 @@ def merge_trips(parts: DataFrame, *extra: Column) -> DataFrame:
         or_zero(pooled_std("speed")).alias("std_speed"),
         pooled_mean("accel").alias("mean_accel"),
         or_zero(pooled_std("accel")).alias("std_accel"),
-        *[(F.sum(name) / n_points).alias(name) for name in ("over_limit", "harsh_brakes", "night")],
+        *[(F.sum(name) / n_points).alias(name) for name in shares],
         or_zero(pooled_mean("rain")).alias("rain"),
-        *extra,
+        *[pooled_mean(name).alias(name) for name in averaged],
     )
     return trips.drop("hash")
 
 
-def driver_parts(points: DataFrame, events: EventRules, *by: Column) -> DataFrame:
-    """Sums over the cleaned points that share a driver, a trip and the values of `by`, for `merge_drivers`."""
-    conditions = events.by_name()
-    return points.groupBy("user_id", "trip_id", *by).agg(
-        F.count("*").alias("n_points"),
-        F.max("speed").alias("speed_max"),
-        *part_moments("speed"),
-        *part_moments("accel"),
-        *[F.count_if(conditions[name]).alias(name) for name in COUNTED_EVENTS + CONDITIONS],
-    )
-
-
-def merge_drivers(parts: DataFrame, *extra: Column) -> DataFrame:
-    """One row per driver with `n_trips`, the `BEHAVIOR_FEATURES` and the `extra` aggregates.
+def roll_up_drivers(points: DataFrame, events: EventRules = STANDARD_EVENTS, averaged: Sequence[str] = ()) -> DataFrame:
+    """One row per driver of cleaned points with the `BEHAVIOR_FEATURES` and the means of the `averaged` columns.
 
     Each counted event gives its number of points (`_sum`), their share of all points (`_mean`)
     and their number per trip (`_rate`).
     """
-    n_points, n_trips = F.sum("n_points"), F.count_distinct("trip_id")
-    counts = {name: F.sum(name) for name in COUNTED_EVENTS + CONDITIONS}
-    features = {
-        "speed_mean": pooled_mean("speed"),
-        "speed_std": pooled_std("speed"),
-        "speed_max": F.max("speed_max"),
-        "accel_mean": pooled_mean("accel"),
-        "accel_std": pooled_std("accel"),
-        **{f"{name}_sum": counts[name] for name in COUNTED_EVENTS},
-        **{f"{name}_mean": count / n_points for name, count in counts.items()},
-        **{f"{name}_rate": counts[name] / n_trips for name in COUNTED_EVENTS},
-        "events_per_trip": add_up(counts[name] for name in COUNTED_EVENTS) / n_trips,
+    conditions = events.by_name()
+    drivers = points.groupBy("user_id").agg(
+        F.count_distinct("trip_id").alias("n_trips"),
+        F.count("*").alias("n_points"),
+        F.avg("speed").alias("speed_mean"),
+        F.stddev_samp("speed").alias("speed_std"),
+        F.max("speed").alias("speed_max"),
+        F.avg("accel").alias("accel_mean"),
+        F.stddev_samp("accel").alias("accel_std"),
+        *[F.count_if(conditions[name]).alias(f"{name}_sum") for name in COUNTED_EVENTS + CONDITIONS],
+        *[F.avg(name).alias(name) for name in averaged],
+    )
+    n_points, n_trips = F.col("n_points"), F.col("n_trips")
+    derived = {
+        **{f"{name}_mean": F.col(f"{name}_sum") / n_points for name in COUNTED_EVENTS + CONDITIONS},
+        **{f"{name}_rate": F.col(f"{name}_sum") / n_trips for name in COUNTED_EVENTS},
+        "events_per_trip": add_up(f"{name}_sum" for name in COUNTED_EVENTS) / n_trips,
     }
-    named = [features[name].alias(name) for name in BEHAVIOR_FEATURES]
-    return parts.groupBy("user_id").agg(n_trips.alias("n_trips"), *named, *extra)
+    return drivers.withColumns(derived).select("user_id", "n_trips", *BEHAVIOR_FEATURES, *averaged)
 
 
 def driving_patterns(points: DataFrame) -> DataFrame:

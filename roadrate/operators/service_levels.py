@@ -20,10 +20,13 @@ def capture_rates(trips: DataFrame, labels: DataFrame, target: float = TARGET_CA
     """
     sample = F.when(F.col("ts") >= 0, F.col("ts")).alias("ts")
     mentions = trips.select("trip_id", sample).unionByName(labels.select("trip_id"), allowMissingColumns=True)
+    # One bit per sample number counts distinct samples without shuffling each of them.
     known = (
         mentions.where(F.isnotnull("trip_id"))
+        .groupBy("trip_id", F.floor(F.col("ts") / 64))
+        .agg(F.bit_or(F.expr("shiftleft(1L, ts % 64)")).alias("seen"), F.max("ts").alias("ts"))
         .groupBy("trip_id")
-        .agg(F.count_distinct("ts").alias("n_received"), (F.max("ts").cast("bigint") + 1).alias("n_taken"))
+        .agg(F.sum(F.bit_count("seen")).alias("n_received"), (F.max("ts").cast("bigint") + 1).alias("n_taken"))
     )
     is_captured = F.col("n_received") > 0
     return known.groupBy(utc_month(F.timestamp_seconds(trip_start_seconds())).alias("month_start")).agg(

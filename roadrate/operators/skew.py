@@ -11,7 +11,9 @@ from roadrate.session import set_defaults
 HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 4096
-BROADCAST_ROWS = 100_000
+
+# At about 100 bytes a row, this is up to 150 MB on each executor.
+BROADCAST_ROWS = 1_500_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 
@@ -46,25 +48,30 @@ def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | N
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", only_if: Column | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    only_if: Column | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, however unevenly the facts spread over the keys.
 
-    Spark broadcasts the table if it measures small, and otherwise splits oversized partitions of
-    the facts. It can't split them while the table still sits in the partitions of the aggregation
-    that made it, nor by default if an aggregation on the same key follows; this lifts both limits.
+    A narrow table is broadcast if `max_rows`, a counted bound on its rows, allows it. Otherwise Spark
+    decides by measured size, and splits oversized partitions of the facts. It can't split them while
+    the table still sits in the partitions of the aggregation that made it, nor by default if an
+    aggregation on the same key follows; this lifts both limits.
     """
-    set_defaults(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     twins = {key: f"_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     matches = F.lit(True) if only_if is None else only_if
     for key, twin in twins.items():
         matches &= F.col(key) == F.col(twin)
-    return facts.join(table.withColumnsRenamed(twins).hint("rebalance"), matches, how).drop(*twins.values())
-
-
-def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcasting if its counted rows allow it."""
-    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
+    if max_rows is not None and max_rows <= BROADCAST_ROWS:
+        table = F.broadcast(table)
+    else:
+        set_defaults(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+        table = table.hint("rebalance")
+    return facts.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from roadrate.functions.numbers import flag, or_zero, settled
 from roadrate.functions.usage_rates import AREA_LIMITS, proxy_loss, proxy_score
 from roadrate.operators import cleaning
-from roadrate.operators.areas import mean_index, visited_cell, with_cell_risk
+from roadrate.operators.areas import with_cell_risk
 from roadrate.operators.claims import claim_losses
 from roadrate.operators.quantiles import fill_with_medians
-from roadrate.operators.rollups import TRIP_INPUTS, merge_trips, trip_parts
+from roadrate.operators.rollups import TRIP_INPUTS, roll_up_trips
 from roadrate.operators.scores import NEUTRAL_SCORE, trip_scores
 from roadrate.operators.skew import lookup
 from roadrate.session import concurrently, materialize
@@ -36,12 +36,11 @@ def trips_in_context(
     """From raw points to one row per trip with its figures and its driver, vehicle and area facts."""
     points, people, cars = concurrently(
         trips.sparkSession,
-        lambda: trip_points(trips, "lat", "lon"),
+        lambda: with_cell_risk(trip_points(trips, "lat", "lon"), areas),
         lambda: cleaning.clean_profiles(profiles).select("user_id", *DRIVER_FACTS),
         lambda: rated_vehicles(assignments, vehicles),
     )
-    visits = with_cell_risk(trip_parts(points, *visited_cell()), areas)
-    driven = merge_trips(visits, *[settled(mean_index(name)).alias(name) for name in AREA_FACTS])
+    driven = roll_up_trips(points, AREA_FACTS).withColumns({name: settled(name) for name in AREA_FACTS})
     return lookup(driven, people.join(cars, "user_id", "full"), "user_id")
 
 

@@ -67,8 +67,12 @@ def forward_claim_model(
     window: ForecastWindow = ForecastWindow(),
     model: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Each driver's calibrated probability of a claim after the cutoff, from the driving before it."""
-    drivers = materialize(targets.with_split(temporal_window_target(spark, data_dir, window)))
+    """Each driver's calibrated probability of a claim after the cutoff, from the driving before it.
+
+    Counts enter as logarithms: exposure multiplies risk, and a fleet would otherwise set their scale.
+    """
+    log_counts = {name: F.log(name) for name in ("n_points", "n_trips")}
+    drivers = materialize(targets.with_split(temporal_window_target(spark, data_dir, window)).withColumns(log_counts))
     train = targets.training_rows(drivers)
     encoder = Encoder.fit(train, targets.LOOK_BACK_FEATURES)
     examples = risk.folded_examples(train, encoder, "user_id", model)

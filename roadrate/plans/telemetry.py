@@ -35,7 +35,7 @@ def haversine_trip_km(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, speed, event and context figures per trip."""
-    return rollups.merge_trips(rollups.trip_parts(trip_points(read_table(spark, data_dir, "trips"))))
+    return rollups.roll_up_trips(trip_points(read_table(spark, data_dir, "trips")))
 
 
 def driver_behavior_features(
@@ -43,4 +43,4 @@ def driver_behavior_features(
 ) -> DataFrame:
     """Speed, acceleration, event and context features per driver, from cleaned points."""
     points = cleaning.clean_points(read_table(spark, data_dir, "trips"), rollups.BEHAVIOR_INPUTS, check_position)
-    return rollups.merge_drivers(rollups.driver_parts(points, events))
+    return rollups.roll_up_drivers(points, events)

@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in matching)
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """The size, number of files and modification time of a file or folder: enough to notice a new delivery."""
+    system, target = _resolve(spark, path)
+    content = system.getContentSummary(target)
+    return [content.getLength(), content.getFileCount(), system.getFileStatus(target).getModificationTime()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = _resolve(spark, folder)
     system.mkdirs(target)

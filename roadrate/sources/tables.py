@@ -16,6 +16,7 @@ from roadrate.sources.runs import list_runs
 from roadrate.sources.schemas import ALIASES, SCHEMAS
 
 ASSUMED_KM_PER_POINT = 0.3
+POLICY_TABLES = ("driver_profile", "vehicle_assignments", "vehicle_info")
 
 _SUFFIXES = (".parquet", ".csv", "")
 _ABSENT = "absent"
@@ -50,8 +51,13 @@ def read_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_policy_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The optional driver profiles, vehicle assignments and vehicles, in that order."""
-    tables = ("driver_profile", "vehicle_assignments", "vehicle_info")
-    return concurrently(spark, *[partial(read_optional, spark, data_dir, table) for table in tables])
+    return concurrently(spark, *[partial(read_optional, spark, data_dir, table) for table in POLICY_TABLES])
+
+
+def table_versions(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, list[int]]:
+    """The paths of those of the tables that exist, each with the fingerprint of its files."""
+    paths = filter(None, [find_table(spark, data_dir, table) for table in tables])
+    return {path: files.fingerprint(spark, path) for path in paths}
 
 
 def read_path(spark: SparkSession, path: str | None, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: writing every micro-batch exactly once, and starting with the right state store."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 def exactly_once(stream: DataFrame, output: str, write: Callable[[Run, DataFrame], None]) -> DataStreamWriter:
     """A writer, yet to be started, that has `write` turn each micro-batch into one published run.
@@ -61,9 +64,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, state_on_disk: bool = T
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **(_STATE_ON_DISK if state_on_disk else {}),
     }
-    borrowed = set_defaults(spark, options)
-    try:
-        return writer.start()
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
+    with _start_lock:
+        borrowed = set_defaults(spark, options)
+        try:
+            return writer.start()
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)

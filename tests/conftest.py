@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,12 +7,18 @@ from pyspark.sql import SparkSession
 from roadrate.operators.skew import HOT_KEY_ROWS_OPTION
 from roadrate.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import data_dir, write_tables
+from tests.support import data_dir, session_options, write_tables
+
+# Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+JVM_OPTIONS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **JVM_OPTIONS})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -30,19 +37,8 @@ def folder(request, odd_dir) -> str:
 @pytest.fixture
 def options(spark) -> Iterator[Callable[[dict], None]]:
     """Set session options for one test."""
-    before = {}
-
-    def set_options(values: dict) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield set_options
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(session_options(spark, values))
 
 
 @pytest.fixture

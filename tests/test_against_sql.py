@@ -1,28 +1,51 @@
 """Every query whose result SQL can state is held against that statement."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 
 from roadrate.cli import commands
-from roadrate.operators.skew import HOT_KEY_ROWS_OPTION
+from roadrate.operators import skew
 from roadrate.statements import statement, statement_names
-from tests.support import assert_same_rows, data_dir, run_sql
+from roadrate.streaming import feeds
+from tests.support import assert_same_rows, data_dir, run_sql, session_options
 
 QUERIES = {name: query for name, query in commands().items() if name in statement_names()}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_data(spark, name):
-    folder = data_dir("sf0.01")
-    result = QUERIES[name](spark, folder).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, run_sql(folder, statement(name)))
+@pytest.fixture(scope="module", params=["sample data", "odd rows"])
+def both_results(request, spark, odd_dir) -> Iterator[Callable[[str], tuple[pa.Table, pa.Table]]]:
+    """A query's result and its statement's. The selected queries run ahead, a few at a time.
+
+    The odd rows take the routes meant for large data, in a session far from UTC.
+    """
+    folder = odd_dir if request.param == "odd rows" else data_dir("sf0.01")
+    selected = {item.callspec.params["name"] for item in request.session.items if "both_results" in item.fixturenames}
+    with ExitStack() as stack:
+        if request.param == "odd rows":
+            stack.enter_context(mock.patch.object(skew, "BROADCAST_ROWS", 0))
+            stack.enter_context(mock.patch.object(feeds, "MAX_ROWS_FOR_STATE_IN_MEMORY", 0))
+            options = {skew.HOT_KEY_ROWS_OPTION: "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+            stack.enter_context(session_options(spark, options))
+        pool = ThreadPoolExecutor(4)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        running = {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), query)
+            for name, query in QUERIES.items()
+            if name in selected
+        }
+        yield lambda name: (running[name].result(), run_sql(folder, statement(name)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, options, name):
-    options({HOT_KEY_ROWS_OPTION: "8", "spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_sql(odd_dir, statement(name)))
+def test_a_query_equals_its_statement(both_results, name):
+    found, wanted = both_results(name)
+    assert found.num_rows > 0
+    assert_same_rows(found, wanted)
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from roadrate.functions.moments import part_moments, pooled_mean, pooled_std
-from roadrate.operators.rollups import merge_trips, trip_parts
+from roadrate.operators.rollups import roll_up_trips
 from tests.support import frame, point, rows
 
 
@@ -30,5 +29,4 @@ def test_pooled_moments_keep_a_small_spread_around_a_large_mean(spark, centre, s
 def test_a_trip_belongs_to_the_driver_of_its_first_point(spark, first, later):
     drivers = {"zoe": first, "ann": later}
     points = [point(user_id=name, ts=ts, point_id=number) for name, (ts, number) in drivers.items()]
-    parts = trip_parts(frame(spark, "trips", points), (F.col("ts") % 2).alias("cell"))
-    assert rows(merge_trips(parts), "user_id", "n_points") == [("zoe", 2)]
+    assert rows(roll_up_trips(frame(spark, "trips", points)), "user_id", "n_points") == [("zoe", 2)]
