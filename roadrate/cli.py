@@ -69,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("roadrate").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(options=dict(options.conf))
     try:
         result = command(spark, options.data, **settings)
     except JobError as error:
@@ -96,4 +96,17 @@ def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting, such as rates.base_premium=1000"
     )
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_spark_option,
+        metavar="NAME=VALUE",
+        help="a Spark option, such as spark.driver.memory=8g",
+    )
     return parser
+
+
+def _spark_option(assignment: str) -> tuple[str, str]:
+    name, value = assignment.split("=", 1)
+    return name, value

@@ -102,13 +102,15 @@ def monthly_drift(trips: DataFrame, features: Sequence[str] = ("speed", "accel")
     points = trips.select(
         "point_id", utc_month("received_at").alias("month_start"), *[finite(name).alias(name) for name in features]
     )
-    readings = materialize(points.distinct().drop("point_id"))
-    first = readings.agg(*[F.min(F.when(F.isnotnull(name), month)) for name in features]).first()
-    baselines = {name: F.when(month == start, F.col(name)) for name, start in zip(features, first)}
-    deciles = exact_quantiles(readings.where(month.isin(*first)), baselines, DECILES)
+    values = points.distinct().unpivot("month_start", list(features), "feature", "value").dropna(subset="value")
+    tallied = materialize(values.groupBy("feature", month, "value").agg(F.count("*").alias("weight")))
+    first_months = dict(tallied.groupBy("feature").agg(F.min(month)).collect())
+    baselines = {
+        name: F.when((F.col("feature") == name) & (month == first_months.get(name)), F.col("value"))
+        for name in features
+    }
+    deciles = exact_quantiles(tallied, baselines, DECILES, repeats="weight")
 
-    values = readings.unpivot("month_start", list(features), "feature", "value")
-    tallied = values.groupBy("feature", month, "value").agg(F.count("*").alias("weight"))
     months = _decile_counts(tallied, _cuts_table(trips, deciles), "month_start")
     this_month = F.struct("n_values", "counts")
     baseline = F.first(this_month).over(Window.partitionBy("feature").orderBy(month))

@@ -43,18 +43,24 @@ class _Bin(NamedTuple):
 
 
 def exact_quantiles(
-    frame: DataFrame, series: Mapping | Sequence[str], levels: Sequence[float], resolution: int = 64
+    frame: DataFrame,
+    series: Mapping | Sequence[str],
+    levels: Sequence[float],
+    resolution: int = 64,
+    repeats: str | None = None,
 ) -> dict:
     """Linearly interpolated quantiles of several series at once: for each, one value per level.
 
     `series` lists column names, or maps names to expressions. Null and non-finite values are
     ignored, and a series without values gives None. The first pass tells values apart that differ
     by one part in `resolution`, so a finer one can save the second pass over a costly input.
+    In a tally, `repeats` names the column that says how many values a row stands for.
     """
     expressions = series if isinstance(series, Mapping) else {name: name for name in series}
     cells = F.array([column(value).cast("double") for value in expressions.values()])
     value = F.col("value")
-    values = frame.select(F.posexplode(cells).alias("series", "value")).where(F.abs(value) < math.inf)
+    count = (F.col(repeats) if repeats else F.lit(1)).alias("n")
+    values = frame.select(count, F.posexplode(cells).alias("series", "value")).where(F.abs(value) < math.inf)
 
     # Zero gets a bin of its own, so the values of any other bin share their sign.
     magnitude = F.ceil(resolution * F.log1p(F.least(F.abs(value), F.lit(_LARGEST_BINNED))))
@@ -102,7 +108,7 @@ def _narrow(values: DataFrame, holders: dict[tuple[int, int], _Bin]) -> dict[tup
             [(number, held.series, held.low, held.high) for number, held in enumerate(unsettled)],
             "parent int, series int, low double, high double",
         )
-        inside = values.select("series", "value").join(F.broadcast(ranges), "series")
+        inside = values.select("n", "series", "value").join(F.broadcast(ranges), "series")
         inside = inside.where(F.col("value").between(F.col("low"), F.col("high")))
         if sum(held.last - held.first for held in unsettled) > _WORTH_SETTING_ASIDE:
             values = inside = materialize(inside)
@@ -128,7 +134,7 @@ def _count_bins(
     values: DataFrame, parent: str, bin_number: Column, starts: dict[int, tuple[int, int]]
 ) -> dict[int, list[_Bin]]:
     """Each parent's non-empty bins in order. `starts` gives a parent's series and first rank."""
-    counted = values.groupBy(parent, bin_number).agg(F.count("*"), F.min("value"), F.max("value"))
+    counted = values.groupBy(parent, bin_number).agg(F.sum("n"), F.min("value"), F.max("value"))
     bins = defaultdict(list)
     for owner, _, count, low, high in sorted(counted.collect()):
         series, first = starts[owner]

@@ -74,6 +74,11 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def with_keys_of(table: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose key occurs in the facts. For a small batch of facts, that takes no shuffle."""
+    return table.join(facts.select(key).distinct(), key, "left_semi")
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by `order`. As an aggregate, it discards losers before the shuffle."""
     rest = [name for name in frame.columns if name not in keys and name not in order]

@@ -14,7 +14,7 @@ from roadrate.sources import files
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
 from roadrate.sources.schemas import SCHEMAS
 from roadrate.sources.tables import read_table
-from roadrate.streaming.runtime import start
+from roadrate.streaming.runtime import start, watch
 
 # The column that tells in which order each streamed table's rows arrived.
 ARRIVAL_ORDER = {"trips": "received_at", "score_feed": "score_id", "quote_requests": "request_id"}
@@ -64,7 +64,7 @@ class Feed:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
-        start(spark, writer).awaitTermination()
+        watch(start(spark, writer))
 
     def _replay(self, history: DataFrame, table: str, job: Job, output: str) -> None:
         """Deliver a history in order of arrival, resuming the job for each delivery.

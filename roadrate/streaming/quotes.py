@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadrate.functions.policy_rates import PolicyRates
+from roadrate.functions.policy_rates import DEFAULT_FACTS, PolicyRates
 from roadrate.operators.policies import PRICE_COLUMNS, answer_requests, price_policies, with_rating_facts
 from roadrate.operators.scores import SCORE_VERSION, newest_scores
+from roadrate.operators.skew import with_keys_of
+from roadrate.session import materialize
 from roadrate.sources.runs import Run, read_appended
 from roadrate.sources.upserts import upsert
 from roadrate.streaming.copies import each_once
@@ -41,10 +43,13 @@ def reprice_on_scores(
     rates: PolicyRates = PolicyRates(),
 ) -> DataStreamWriter:
     """Keep a table of each driver's quote at their newest score. Older and repeated scores change nothing."""
+    known = profiles.select("user_id").union(assignments.select("user_id")).distinct().toDF("driver_id")
+    facts = materialize(with_rating_facts(known, profiles, assignments, vehicles))
 
     def write(run: Run, batch: DataFrame) -> None:
         with staged(run.spark, batch) as changed:
-            quotes = price_policies(with_rating_facts(changed, profiles, assignments, vehicles), rates)
+            rated = changed.join(with_keys_of(facts, changed, "driver_id"), "driver_id", "left")
+            quotes = price_policies(rated.fillna(DEFAULT_FACTS), rates)
             upsert(run, quotes.select(*changed.columns, *PRICE_COLUMNS), ["driver_id"])
 
     newest = newest_scores(scores).select("driver_id", *reversed(SCORE_VERSION), "risk_score")

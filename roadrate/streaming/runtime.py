@@ -1,5 +1,6 @@
-"""What all streaming jobs share: writing every micro-batch exactly once, and starting with the right state store."""
+"""What all streaming jobs share: writing every micro-batch exactly once, starting, and being watched."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from roadrate.session import scratch_folder, set_defaults
 from roadrate.sources import files
 from roadrate.sources.runs import Run, find_current_run, publish
 
+log = logging.getLogger(__name__)
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,3 +74,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, state_on_disk: bool = T
         finally:
             for name in borrowed:
                 spark.conf.unset(name)
+
+
+def watch(query: StreamingQuery, poll_seconds: int = 30) -> None:
+    """Wait for a job to end, and warn about every batch in which rows came too far out of order to count."""
+    last_reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(poll_seconds)
+        for progress in query.recentProgress:
+            n_dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if n_dropped and progress.batchId > last_reported:
+                log.warning("%d rows of batch %d were behind the watermark and dropped.", n_dropped, progress.batchId)
+                last_reported = progress.batchId

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.numbers import flag
 from roadrate.functions.periods import period_number
+from roadrate.operators.skew import with_keys_of
 from roadrate.session import empty_frame
 from roadrate.sources.runs import Run, find_current_run
 from roadrate.sources.upserts import read_upserted, upsert
@@ -66,7 +67,7 @@ def _sessions_in_reach(run: Run, spans: DataFrame) -> DataFrame:
         return empty_frame(run.spark, spans.schema)
     reach = spans.agg(F.unix_micros(F.min("session_start") - _pause())).first()[0]
     is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(reach).cast("bigint"))
-    return read_upserted(run.spark, run.output).where(is_recent).join(spans, "user_id", "left_semi")
+    return with_keys_of(read_upserted(run.spark, run.output).where(is_recent), spans, "user_id")
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:

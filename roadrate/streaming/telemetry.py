@@ -15,7 +15,7 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.numbers import share
 from roadrate.functions.periods import hours_between
 from roadrate.operators.cleaning import attributed_points, distinct_points, select_finite, usable_points
-from roadrate.operators.skew import lookup
+from roadrate.operators.skew import lookup, with_keys_of
 from roadrate.sources.runs import Run, read_appended
 from roadrate.sources.upserts import upsert
 from roadrate.streaming.copies import each_once
@@ -54,7 +54,7 @@ def timely_points(points: DataFrame, *readings: str) -> DataFrame:
 
 def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataStreamWriter:
     """Append each point once with its driver's policy facts, and set aside those that don't count."""
-    facts = profiles.select("user_id", "policy_id", "primary_use", "age").distinct()
+    facts = profiles.select("user_id", "policy_id", "primary_use", "age")
     kept = ("point_id", "user_id", "trip_id", "ts", "event_time", "received_at", "speed", "speed_limit")
     judged = _without_copies(select_finite(points, *kept), "received_at").withColumns(
         {"user_id": F.trim("user_id"), "reason": rejection_reason()}
@@ -62,7 +62,8 @@ def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataSt
 
     def write(run: Run, batch: DataFrame) -> None:
         with staged(run.spark, batch) as new_points:
-            enriched = lookup(new_points, facts, "user_id").withColumn("counted", F.isnull("reason"))
+            needed = with_keys_of(facts, new_points, "user_id").distinct()
+            enriched = lookup(new_points, needed, "user_id").withColumn("counted", F.isnull("reason"))
             enriched.write.partitionBy("counted").parquet(run.path("points"))
 
     return exactly_once(judged, output, write)

@@ -189,6 +189,15 @@ def test_a_job_catches_up_on_a_live_inbox_and_reports_who_differs_from_batch(spa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_rows_that_come_too_far_out_of_order_are_warned_about(spark, tmp_path, options, caplog):
+    options({"spark.sql.shuffle.partitions": "2"})
+    for day in (30, 31, 0):
+        write_tables(tmp_path / "inbox" / f"day{day}", trips=[point(**live(days=day))])
+        hours = streams.stream_driver_hourly(spark, str(tmp_path), f"{tmp_path}/out", Feed(f"{tmp_path}/inbox"))
+    assert hours.count() == 2
+    assert [record.args for record in caplog.records if record.levelname == "WARNING"] == [(1, 2)]
+
+
 def test_json_messages_are_decoded_under_the_declared_schema(spark):
     sent = point(user_id="007")
     # The last three messages are made-up garbage.
