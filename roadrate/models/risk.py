@@ -15,7 +15,7 @@ from roadrate.models.learners import ModelSettings, fit_classifier
 from roadrate.models.pipelines import estimate, prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators.evaluation import DEFAULT_THRESHOLD, binary_metrics, rank_models, tune_thresholds
-from roadrate.operators.features import NUMERIC_FEATURES, TEXT_FEATURES
+from roadrate.operators.features import TEXT_FEATURES, FeatureSettings
 from roadrate.operators.scores import with_score_bands
 from roadrate.operators.targets import BEHAVIOR_TARGET_INPUTS, Target, TargetSettings, best_target, training_rows
 from roadrate.session import concurrently, materialize
@@ -29,7 +29,7 @@ class TrainingSet:
     encoder: Encoder
 
     @classmethod
-    def build(cls, drivers: DataFrame, settings: TargetSettings = TargetSettings()) -> "TrainingSet":
+    def build(cls, drivers: DataFrame, features: FeatureSettings, settings: TargetSettings) -> "TrainingSet":
         """Label and encode split drivers that have features and claim history.
 
         Whatever a label was made from is no feature: a model would only learn the formula back.
@@ -37,7 +37,7 @@ class TrainingSet:
         target, encoder = concurrently(
             drivers.sparkSession,
             lambda: best_target(drivers, settings),
-            lambda: Encoder.fit(training_rows(drivers), NUMERIC_FEATURES, TEXT_FEATURES),
+            lambda: Encoder.fit(training_rows(drivers), features.numeric_features(), TEXT_FEATURES),
         )
         withheld = BEHAVIOR_TARGET_INPUTS if target.source == "behavioral_synthetic" else ()
         return cls(target, Encoder(tuple(feature for feature in encoder.features if feature.column not in withheld)))

@@ -8,7 +8,7 @@ from roadrate.models.encoding import Encoder
 from roadrate.models.learners import fit_regressor
 from roadrate.models.pipelines import formula, prepare_examples
 from roadrate.models.predictor import Predictor
-from roadrate.operators.features import NUMERIC_FEATURES, TEXT_FEATURES
+from roadrate.operators.features import TEXT_FEATURES, FeatureSettings
 from roadrate.operators.targets import training_rows
 from roadrate.operators.tiers import TierRates
 
@@ -17,13 +17,15 @@ def is_claimant() -> Column:
     return (F.col("total_claims") > 0) & (F.col("total_severity") > 0)
 
 
-def fit_severity_model(drivers: DataFrame, seed: int, fallback: float = TierRates.fallback_severity) -> Predictor:
+def fit_severity_model(
+    drivers: DataFrame, features: FeatureSettings, seed: int, fallback: float = TierRates.fallback_severity
+) -> Predictor:
     """A model of total cost, fitted to its logarithm on the training claimants; `fallback` if there are none.
 
     Shallow trees with large leaves suit the noisy costs, and don't extrapolate to fleet-sized counts.
     """
     train = training_rows(drivers).where(is_claimant()).withColumn("label", F.log1p("total_severity"))
-    encoder = Encoder.fit(train, ("n_trips", *NUMERIC_FEATURES), TEXT_FEATURES)
+    encoder = Encoder.fit(train, ("n_trips", *features.numeric_features()), TEXT_FEATURES)
     stages = [
         RandomForestRegressor(predictionCol="log_cost", numTrees=100, maxDepth=5, minInstancesPerNode=20, seed=seed),
         formula("greatest(expm1(log_cost), 0D)"),

@@ -12,12 +12,17 @@ AREA_INDEXES = ("crime_index", "accident_index", "repair_cost_index", "parts_ava
 HOTSPOT_ACCIDENT_INDEX = 130
 
 
+def index_names(areas: DataFrame) -> list[str]:
+    """The risk figures that an area table carries: the `AREA_INDEXES` and any further ones."""
+    return [name for name in areas.columns if name not in ("segment_key", "lat", "lon")]
+
+
 def cell_risk(areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Per covered cell: its number of area rows, and the mean of each index over those that have it."""
     return (
         areas.where(finite("lat").isNotNull() & finite("lon").isNotNull())
         .groupBy(cell_columns(cell_degrees))
-        .agg(F.count("*").alias("n_area_rows"), *[F.avg(finite(name)).alias(name) for name in AREA_INDEXES])
+        .agg(F.count("*").alias("n_area_rows"), *[F.avg(finite(name)).alias(name) for name in index_names(areas)])
     )
 
 
@@ -34,7 +39,7 @@ def area_exposure(points: DataFrame, areas: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_points"),
             F.count("n_area_rows").alias("n_matched"),
-            *[F.avg(name).alias(name) for name in AREA_INDEXES],
+            *[F.avg(name).alias(name) for name in index_names(areas)],
         )
     )
 

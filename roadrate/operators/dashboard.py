@@ -14,11 +14,10 @@ from roadrate.functions.numbers import add_up, clamp, finite, or_zero, settled,
 from roadrate.operators.claims import is_claim
 from roadrate.operators.cleaning import attributed_points, primary_vehicles, safety_total, select_finite
 from roadrate.operators.ordering import running_totals, top_places
+from roadrate.operators.scores import RISK_COLUMNS
 from roadrate.operators.skew import lookup, per_key, top_per_key
 from roadrate.session import materialize
 
-RISK_COLUMNS = ("risk_probability", "risk_score", "risk_category")
-
 # Weights of the driver metrics in the fallback risk, and in the best-behaviour leaderboard.
 FALLBACK_RISK_WEIGHTS = {
     "pct_excess_speed": 1.5,

@@ -9,7 +9,7 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.geo import CELL_DEGREES
 from roadrate.functions.periods import RATING_YEAR
 from roadrate.operators import cleaning
-from roadrate.operators.areas import AREA_INDEXES, with_cell_risk
+from roadrate.operators.areas import AREA_INDEXES, index_names, with_cell_risk
 from roadrate.operators.rollups import BEHAVIOR_FEATURES, BEHAVIOR_INPUTS, roll_up_drivers
 from roadrate.session import concurrently
 
@@ -20,12 +20,19 @@ TEXT_FEATURES = (*cleaning.PROFILE_TEXT, *cleaning.VEHICLE_TEXT)
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """How driver features are built. Drivers with fewer than `min_trips` trips aren't learned from."""
+    """How driver features are built. Drivers with fewer than `min_trips` trips aren't learned from.
+
+    `extra_area_indexes` names further numeric columns of the area table, such as a flood risk, to use as features.
+    """
 
     events: EventRules = STANDARD_EVENTS
     min_trips: int = 5
     rating_year: int = RATING_YEAR
     cell_degrees: float = CELL_DEGREES
+    extra_area_indexes: tuple[str, ...] = ()
+
+    def numeric_features(self) -> tuple[str, ...]:
+        return (*NUMERIC_FEATURES, *self.extra_area_indexes)
 
     def has_enough_trips(self) -> Column:
         return F.col("n_trips") >= self.min_trips
@@ -46,10 +53,11 @@ def driver_features(
         lambda: cleaning.clean_profiles(profiles),
         lambda: cleaning.clean_vehicles(vehicles, settings.rating_year),
     )
+    indexes = index_names(areas)
     drivers = (
-        roll_up_drivers(with_cell_risk(points, areas, settings.cell_degrees), settings.events, AREA_INDEXES)
+        roll_up_drivers(with_cell_risk(points, areas, settings.cell_degrees), settings.events, indexes)
         .join(people, "user_id", "left")
         .join(cleaning.primary_vehicles(assignments, catalogue), "user_id", "left")
         .fillna(0, ["total_safety_features"])
     )
-    return drivers.select(*drivers.drop(*AREA_INDEXES).columns, *AREA_INDEXES)
+    return drivers.select(*drivers.drop(*indexes).columns, *indexes)

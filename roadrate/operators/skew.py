@@ -75,7 +75,7 @@ def lookup(
 
 
 def with_keys_of(table: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """The rows of a table whose key occurs in the facts. For a small batch of facts, that takes no shuffle."""
+    """The rows of a table whose key occurs in the facts. If those keys are few, the table isn't shuffled."""
     return table.join(facts.select(key).distinct(), key, "left_semi")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadrate.operators import dashboard
 from roadrate.operators.dashboard import IndicativeRates
-from roadrate.operators.scores import current_scores
+from roadrate.operators.scores import RISK_COLUMNS, current_scores
 from roadrate.session import materialize
 from roadrate.sources.scores import read_scores
 from roadrate.sources.tables import read_nonempty, read_optional, read_policy_tables, read_table
@@ -25,7 +25,7 @@ def dashboard_driver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fallback risk for every driver: the portfolio rank of a weighted behaviour score."""
     ranked = dashboard.fallback_risk(dashboard.driving_metrics(read_table(spark, data_dir, "trips")))
-    return ranked.select("driver_id", "behavior_score", *dashboard.RISK_COLUMNS)
+    return ranked.select("driver_id", "behavior_score", *RISK_COLUMNS)
 
 
 def dashboard_run(

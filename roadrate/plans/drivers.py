@@ -37,7 +37,7 @@ def driver_features(spark: SparkSession, data_dir: str, settings: FeatureSetting
     return features.driver_features(
         read_nonempty(spark, data_dir, "trips"),
         *read_policy_tables(spark, data_dir),
-        read_optional(spark, data_dir, "area_context"),
+        read_optional(spark, data_dir, "area_context", *settings.extra_area_indexes),
         settings,
     )
 

@@ -42,7 +42,7 @@ def training_set(
     features: FeatureSettings = FeatureSettings(),
     target: TargetSettings = TargetSettings(),
 ) -> TrainingSet:
-    return TrainingSet.build(learning_table(spark, data_dir, features, target), target)
+    return TrainingSet.build(learning_table(spark, data_dir, features, target), features, target)
 
 
 def claims_target(spark: SparkSession, data_dir: str, target: TargetSettings = TargetSettings()) -> DataFrame:

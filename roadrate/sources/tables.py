@@ -44,9 +44,9 @@ def read_nonempty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return frame
 
 
-def read_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_optional(spark: SparkSession, data_dir: str, table: str, *extra_numbers: str) -> DataFrame:
     """A table that may be absent. It then has no rows, and the optimizer drops joins to it."""
-    return read_path(spark, find_table(spark, data_dir, table), table)
+    return read_path(spark, find_table(spark, data_dir, table), table, *extra_numbers)
 
 
 def read_policy_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -60,13 +60,17 @@ def table_versions(spark: SparkSession, data_dir: str, *tables: str) -> dict[str
     return {path: files.fingerprint(spark, path) for path in paths}
 
 
-def read_path(spark: SparkSession, path: str | None, table: str) -> DataFrame:
-    """The CSV files, Parquet files or stored table at a path in the declared shape of `table`; no rows without one."""
+def read_path(spark: SparkSession, path: str | None, table: str, *extra_numbers: str) -> DataFrame:
+    """The CSV files, Parquet files or stored table at a path, as `conform` shapes them; no rows without a path."""
     if path is None:
-        return empty_frame(spark, StructType.fromDDL(SCHEMAS[table]))
-    if path.endswith(".csv"):
-        return conform(spark.read.csv(path, header=True, escape='"'), table)
-    return conform(read_partitioned(spark, path) if list_runs(spark, path) else spark.read.parquet(path), table)
+        found = empty_frame(spark, StructType.fromDDL(SCHEMAS[table]))
+    elif path.endswith(".csv"):
+        found = spark.read.csv(path, header=True, escape='"')
+    elif list_runs(spark, path):
+        found = read_partitioned(spark, path)
+    else:
+        found = spark.read.parquet(path)
+    return conform(found, table, *extra_numbers)
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,16 +87,16 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
-    """Bring a frame into the declared shape of `table`.
+def conform(frame: DataFrame, table: str, *extra_numbers: str) -> DataFrame:
+    """Bring a frame into the declared shape of `table`, followed by the named further columns of numbers.
 
     Columns are found by name or alias, ignoring case and padding. Values that don't fit the
     declared type become null, unknown columns are dropped, and absent ones are added as nulls.
     """
     delivered = {field.name.strip().lower(): field for field in reversed(frame.schema.fields)}
     columns = []
-    for wanted in StructType.fromDDL(SCHEMAS[table]):
-        names = (wanted.name, *ALIASES.get(table, {}).get(wanted.name, ()))
+    for wanted in StructType.fromDDL(", ".join([SCHEMAS[table], *[f"{name} double" for name in extra_numbers]])):
+        names = (wanted.name.lower(), *ALIASES.get(table, {}).get(wanted.name, ()))
         found = next((delivered[name] for name in names if name in delivered), None)
         if found is None:
             columns.append(F.lit(None).cast(wanted.dataType).alias(wanted.name, metadata={_ABSENT: True}))

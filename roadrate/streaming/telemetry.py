@@ -24,7 +24,7 @@ from roadrate.streaming.runtime import exactly_once, staged
 MAX_CLOCK_GAP_HOURS = 24
 
 # Two timely points that arrive together can be 48 hours apart by their clocks. The third day lets
-# the stream itself be out of order by that much before the watermark drops anything that counts.
+# the stream itself be a day out of order before the watermark drops anything that counts.
 WATERMARK = f"{3 * MAX_CLOCK_GAP_HOURS} hours"
 
 ENRICHED_SCHEMA = """
@@ -157,6 +157,7 @@ def _upsert_windows(windows: DataFrame, output: str) -> DataStreamWriter:
 
 
 def _lifetime_features(rows: DataFrame, count_trips: Callable[[str], Column], events: EventRules) -> DataFrame:
+    """The features per driver. A stream can't count distinct values, so there each new trip is a row of its own."""
     n_points = F.count("point_id")
     conditions = {
         "over_limit_share": events.over_limit(),

@@ -31,6 +31,16 @@ def test_the_feature_job_needs_only_telemetry_and_records_whom_it_kept(spark, tm
     assert (metadata["drivers_seen"], metadata["drivers_kept"], metadata["settings"]["min_trips"]) == (2, 1, 2)
 
 
+def test_a_further_area_figure_becomes_a_feature(spark, tmp_path):
+    latitudes = {"ann": 40.0, "bo": 41.0}
+    points = [point(user_id=name, trip_id=f"{name}{n}", lat=lat) for name, lat in latitudes.items() for n in range(5)]
+    folder, settings = write_tables(tmp_path, trips=points), FeatureSettings(extra_area_indexes=("flood_risk",))
+    (tmp_path / "area_context.csv").write_text("lat,lon,Flood_Risk\n40,-75,2\n40,-75,4\n41,-75,9\n41,-75,high\n")
+    assert rows(driver_feature_run(spark, folder, features=settings), "flood_risk") == [(3.0,), (9.0,)]
+    scaled = training_set_run(spark, folder, features=settings, target=TargetSettings(test_share=0))
+    assert rows(scaled.where("feature = 'flood_risk'"), "user_id", "scaled_value") == [("ann", -1.0), ("bo", 1.0)]
+
+
 def test_the_feature_job_refuses_empty_telemetry(spark, tmp_path):
     with pytest.raises(MissingInputError, match="empty"):
         driver_feature_run(spark, write_tables(tmp_path, trips=[]))
