@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrate.functions.identity import hash_bucket, sorting_hash
-from roadrate.session import set_defaults
 
 HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -59,18 +58,14 @@ def lookup(
 
     A narrow table is broadcast if `max_rows`, a counted bound on its rows, allows it. Otherwise Spark
     decides by measured size, and splits oversized partitions of the facts. It can't split them while
-    the table still sits in the partitions of the aggregation that made it, nor by default if an
-    aggregation on the same key follows; this lifts both limits.
+    the table still sits in the partitions of the aggregation that made it, so the table is dealt anew.
     """
     twins = {key: f"_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     matches = F.lit(True) if only_if is None else only_if
     for key, twin in twins.items():
         matches &= F.col(key) == F.col(twin)
-    if max_rows is not None and max_rows <= BROADCAST_ROWS:
-        table = F.broadcast(table)
-    else:
-        set_defaults(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
-        table = table.hint("rebalance")
+    is_small = max_rows is not None and max_rows <= BROADCAST_ROWS
+    table = F.broadcast(table) if is_small else table.hint("rebalance")
     return facts.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadrate.sources import files
+
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -30,10 +33,13 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A roll-up stacks several aggregations in one task, and each of them starts by claiming whole pages.
     "spark.buffer.pageSize": "4m",
+    # Split a join's oversized partitions even where an aggregation on the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 MAX_CONCURRENT_ACTIONS = 12
 
 _scratch_lock = threading.Lock()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,8 +87,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     and gives the optimizer the table's true size to choose joins by.
     """
     path = scratch_folder(frame.sparkSession, "table")
+    remove = files.claim(frame.sparkSession, path)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of frames that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _removers.pop(table)()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -42,17 +42,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Make a new folder, and remove it again when the block ends. An existing folder is refused."""
+def claim(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Claim a path for a folder about to be made, and return what removes it again. An existing path is refused."""
     system, target = _resolve(spark, folder)
     if system.exists(target):
         raise FileExistsError(folder)
-    system.mkdirs(target)
+    return lambda: system.delete(target, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new folder, and remove it again when the block ends."""
+    remove = claim(spark, folder)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(target, True)
+        remove()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

@@ -5,7 +5,7 @@ from statistics import fmean
 
 import pytest
 
-from roadrate.operators import households
+from roadrate.operators import components
 from roadrate.plans.drivers import household_risk
 from roadrate.session import local_frame
 from roadrate.statements import statement
@@ -30,14 +30,14 @@ def groups_by_search(links: list[tuple]) -> list[set]:
 @pytest.mark.parametrize("shortcuts", [True, False])
 def test_long_chains_hubs_and_cycles_resolve_across_partitions(spark, spread_out, monkeypatch, shortcuts):
     if not shortcuts:
-        monkeypatch.setattr(households, "_shortcut", lambda links: links)
+        monkeypatch.setattr(components, "_shortcut", lambda links: links)
     rng = random.Random(4)
     names = [f"{rng.choice('aZé😀')}{number}" for number in rng.sample(range(10_000), 900)]
     chain, hub, tangle = names[:400], names[400:700], names[700:]
     links = [*pairwise(chain), *[(hub[0], spoke) for spoke in hub], *[rng.choices(tangle, k=2) for _ in range(130)]]
     table = local_frame(spark, [(max(link), min(link)) for link in links], "child string, parent string")
     expected = {member: min(group) for group in groups_by_search(links) for member in group - {min(group)}}
-    assert keyed(households.connected_groups(table), "child", "parent") == expected
+    assert keyed(components.connected_groups(table), "child", "parent") == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", None])
