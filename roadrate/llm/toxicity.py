@@ -1,10 +1,9 @@
 """Score texts for abuse: a lexicon learned from labels, matched despite misspelling, and weighed in context."""
 
-import heapq
 import math
 from bisect import bisect_right
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -35,7 +34,10 @@ REPORTING_CUES = frozenset(
 )
 ADDRESSING_CUES = frozenset("you your yourself dich dir dein bist tu toi vous tú eres usted".split())
 
-_STRONGEST_HITS = 3
+_MAX_WORD_LENGTH = 64
+
+# Estimates from few documents or words lean on a prior that weighs as much as this many of them.
+_PRIOR_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,10 @@ class MatchSettings:
     """How a match is weighed.
 
     A term tolerates one edit for each of the `edit_lengths` that it reaches, and each edit multiplies its
-    strength by `per_edit`. Inside a quotation the strength is multiplied by `quoted`. Otherwise the
+    strength by at most `per_edit`. Inside a quotation the strength is multiplied by `quoted`. Otherwise the
     `window` words on either side count: addressing someone multiplies the remaining doubt by `addressed`,
-    and failing that, a reporting word multiplies the strength by `reported`.
+    and failing that, a reporting word multiplies the strength by `reported`. Chance matches grow with a
+    text, so beyond `usual_words` words the odds of each match shrink in proportion.
     """
 
     edit_lengths: tuple[int, ...] = (5, 9)
@@ -69,6 +72,7 @@ class MatchSettings:
     quoted: float = 0.25
     reported: float = 0.4
     addressed: float = 0.5
+    usual_words: int = 400
 
     def allowed_edits(self, terms: Mapping[str, float]) -> dict[str, int]:
         return {term: bisect_right(self.edit_lengths, len(term)) for term in terms}
@@ -76,10 +80,14 @@ class MatchSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case terms with strengths from 0 to 1, and real words that mustn't be taken for their misspellings."""
+    """Lower-case terms with strengths from 0 to 1, and real words that mustn't be taken for their misspellings.
+
+    `per_edit` gives a lower worth of an edit to those terms that many harmless words resemble.
+    """
 
     terms: Mapping[str, float]
     look_alikes: frozenset[str] = frozenset()
+    per_edit: Mapping[str, float] = field(default_factory=dict)
     matching: MatchSettings = MatchSettings()
 
 
@@ -104,20 +112,22 @@ def fit_toxicity(
         "id", "toxic", F.explode(F.array_distinct(words)).alias("word")
     )
     counts = materialize(
-        uses.groupBy("word").agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+        uses.groupBy("word")
+        .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+        .where(F.length("word") <= _MAX_WORD_LENGTH)
     )
     terms = _learned_terms(uses.where("toxic = 1"), counts, settings)
-    look_alikes = _look_alikes(counts, matching.allowed_edits(terms), settings) if terms else frozenset()
+    look_alikes, per_edit = _neighbourhoods(counts, terms, settings, matching)
     release(chosen, counts)
-    return ToxicityModel(terms, look_alikes, matching)
+    return ToxicityModel(terms, look_alikes, per_edit, matching)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add `score`, from 0 to 1, `n_matches`, and the `matched_words` that the score rests on, strongest first.
+    """Add `score`, from 0 to 1, `n_matches`, and the sorted distinct `matched_words`.
 
-    The score is the chance that at least one of the three strongest distinct matches is abuse, so weak
-    matches don't pile up in a long text. Null and empty texts score 0. Rows don't depend on each other, so
-    nothing is shuffled; repeated rows score alike, and an empty table stays empty.
+    The score is the chance that at least one match is abuse. Of the quoted and reported ones only the
+    strongest counts, so mentions never add up to it. Null and empty texts score 0. Rows don't depend on each
+    other, so nothing is shuffled; repeated rows score alike, and an empty table stays empty.
     """
     result_type = "score double, n_matches int, matched_words array<string>"
     return with_fields(docs, per_text(lambda: TextScorer(model), text, result_type))
@@ -129,7 +139,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: st
 
 
 class TextScorer:
-    """Gives one text its score, its number of matches and its strongest matched words."""
+    """Gives one text its score, its number of matches and its matched words."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.word, self.quotation = model, regex.compile(WORD), regex.compile(QUOTATION)
@@ -142,25 +152,27 @@ class TextScorer:
         if not any(map(self.matches.__getitem__, words)):
             return 0.0, 0, []
 
-        window, strengths = self.model.matching.window, {}
+        matching, uses, mention = self.model.matching, [], 0.0
         starts = [found.start() for found in self.word.finditer(text)]
         quote_edges = [edge for found in self.quotation.finditer(text) for edge in found.span()]
         hits = [(place, word) for place, word in enumerate(words) if self.matches[word]]
         for place, word in hits:
-            is_quoted = bisect_right(quote_edges, starts[place]) % 2 == 1
-            strength = self._strength(word, words[max(0, place - window) : place + window + 1], is_quoted)
-            strengths[word] = max(strength, strengths.get(word, 0.0))
-        strongest = heapq.nlargest(_STRONGEST_HITS, strengths, strengths.get)
-        return 1 - math.prod(1 - strengths[word] for word in strongest), len(hits), strongest
-
-    def _strength(self, word: str, context: list[str], is_quoted: bool) -> float:
+            strength = self._strength(word, len(words))
+            context = words[max(0, place - matching.window) : place + matching.window + 1]
+            if bisect_right(quote_edges, starts[place]) % 2:
+                mention = max(mention, strength * matching.quoted)
+            elif not ADDRESSING_CUES.isdisjoint(context):
+                uses.append(1 - (1 - strength) * matching.addressed)
+            elif not REPORTING_CUES.isdisjoint(context):
+                mention = max(mention, strength * matching.reported)
+            else:
+                uses.append(strength)
+        return 1 - math.prod(1 - each for each in (mention, *uses)), len(hits), sorted({word for _, word in hits})
+
+    def _strength(self, word: str, n_words: int) -> float:
         matching, (edits, term) = self.model.matching, self.matches[word]
-        strength = self.model.terms[term] * matching.per_edit**edits
-        if is_quoted:
-            return strength * matching.quoted
-        if not ADDRESSING_CUES.isdisjoint(context):
-            return 1 - (1 - strength) * matching.addressed
-        return strength if REPORTING_CUES.isdisjoint(context) else strength * matching.reported
+        strength = self.model.terms[term] * self.model.per_edit.get(term, matching.per_edit) ** edits
+        return strength / (strength + (1 - strength) * max(1, n_words / matching.usual_words))
 
 
 def _chosen_labels(labels: DataFrame, settings: LexiconSettings) -> DataFrame:
@@ -190,11 +202,9 @@ def _learned_terms(toxic_uses: DataFrame, counts: DataFrame, settings: LexiconSe
         )
         return (precision >= max(settings.min_precision, base_rate)) & (surprise > math.log(n_repeated + 1))
 
-    def smoothed(toxic: Column) -> Column:
-        return (toxic + 0.5) / (toxic + clean + 1)
-
+    strength = (F.col("n_toxic") + _PRIOR_WEIGHT * base_rate) / (F.col("n_toxic") + clean + _PRIOR_WEIGHT)
     candidates = materialize(counts.where(is_convincing(F.col("n_toxic"))))
-    ranked = F.struct(smoothed(F.col("n_toxic")).alias("precision"), "word", "n_clean")
+    ranked = F.struct(strength.alias("strength"), "word", "n_clean")
     documents = (
         lookup(toxic_uses, candidates, "word", "inner", max_rows=candidates.count())
         .groupBy("id")
@@ -203,24 +213,34 @@ def _learned_terms(toxic_uses: DataFrame, counts: DataFrame, settings: LexiconSe
     families = documents.select(F.slice("found.word", 1, 2).alias("leaders"), F.inline("found"))
     support = F.col("support")
     terms = (
-        families.groupBy("word", "n_clean", "leaders")
+        families.groupBy("word", "strength", "n_clean", "leaders")
         .count()
-        .groupBy("word", "n_clean")
+        .groupBy("word", "strength", "n_clean")
         .agg(F.sum(F.when(F.col("leaders")[0] == F.col("word"), F.col("count")).otherwise(1)).alias("support"))
         .where(is_convincing(support))
     )
-    best = terms.orderBy(support.desc(), "word").limit(settings.max_terms).select("word", smoothed(support)).collect()
+    best = terms.orderBy(support.desc(), "word").limit(settings.max_terms).select("word", "strength").collect()
     release(candidates)
     return dict(best)
 
 
-def _look_alikes(counts: DataFrame, allowed: Mapping[str, int], settings: LexiconSettings) -> frozenset[str]:
-    """The words within reach of a term that the labelled documents use as ordinary words."""
+def _neighbourhoods(
+    counts: DataFrame, terms: Mapping[str, float], settings: LexiconSettings, matching: MatchSettings
+) -> tuple[frozenset[str], dict[str, float]]:
+    """What the labelled words within reach of a term tell: which are ordinary, and how toxic a new one may be."""
+    allowed = matching.allowed_edits(terms)
 
     def prepare():
         lexicon = FuzzyLexicon(allowed)
-        return lambda word: word not in allowed and lexicon.nearest(word) is not None
-
-    ordinary = counts.where(F.col("n_toxic") < settings.min_precision * (F.col("n_toxic") + F.col("n_clean")))
-    near = ordinary.where(per_text(prepare, "word", "boolean")).orderBy(F.desc("n_clean"), "word")
-    return frozenset(row["word"] for row in near.take(settings.max_look_alikes))
+        return lambda word: None if word in allowed else (lexicon.nearest(word) or (0, None))[1]
+
+    precision = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
+    matched = materialize(counts.withColumn("term", per_text(prepare, "word", "string")))
+    near = matched.where(F.isnotnull("term"))
+    ordinary = near.where(precision < settings.min_precision).orderBy(F.desc("n_clean"), "word")
+    look_alikes = frozenset(row["word"] for row in ordinary.take(settings.max_look_alikes))
+    n_telling = F.count_if(precision >= settings.min_precision)
+    worth = (n_telling + _PRIOR_WEIGHT * matching.per_edit) / (F.count("*") + _PRIOR_WEIGHT)
+    per_edit = dict(near.groupBy("term").agg(F.least(worth, F.lit(matching.per_edit))).collect())
+    release(matched)
+    return look_alikes, per_edit
