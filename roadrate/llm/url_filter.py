@@ -87,10 +87,17 @@ def personalized_pagerank(links: DataFrame, seeds: DataFrame, settings: GraphSet
 
 
 def host_standing(links: DataFrame, seeds: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
-    """The `trust` and `distrust` of each host that has any. `seeds` gives hosts a `verdict`."""
-    backwards = links.select(F.col("target").alias("host"), F.col("host").alias("target"))
-    trust = personalized_pagerank(links, seeds.where(F.col("verdict") == ALLOW), settings)
-    distrust = personalized_pagerank(backwards, seeds.where(F.col("verdict") == BLOCK), settings)
+    """The `trust` and `distrust` of each host that has any. `seeds` gives distinct hosts a `verdict`.
+
+    Neither flows into a seed of the other kind, so linking to a trusted host never counts against anyone.
+    """
+
+    def spread(edges: DataFrame, verdict: str) -> DataFrame:
+        opposed = seeds.where(F.col("verdict") != verdict).select(F.col("host").alias("target"))
+        open_edges = lookup(edges, opposed, "target", "left_anti")
+        return personalized_pagerank(open_edges, seeds.where(F.col("verdict") == verdict), settings)
+
+    trust, distrust = spread(links, ALLOW), spread(links.select("target", "host").toDF("host", "target"), BLOCK)
     return trust.toDF("host", "trust").join(distrust.toDF("host", "distrust"), "host", "full").fillna(0.0)
 
 
@@ -117,13 +124,14 @@ def judge_urls(
     links = materialize(host_links(pages, url, html))
     addresses = located.select("host", "path").union(links.select("target", F.lit("/")))
     ruled = materialize(_with_rules(addresses, rules))
-    standing = materialize(host_standing(links, _seeds(ruled, settings), settings))
-    release(rules, links)
+    seeds = materialize(_seeds(ruled, settings))
+    standing = materialize(host_standing(links, seeds, settings))
+    release(rules, links, seeds)
 
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_graph = F.when((distrust > trust) & (distrust >= settings.min_distrust), BLOCK).otherwise(ALLOW)
     return unpacked(
-        lookup(located.join(ruled, ["host", "path"], "left"), standing, "host", max_rows=standing.count()),
+        lookup(located.join(ruled, ["host", "path"], "left"), standing, "host"),
         **{name: F.col(name) for name in ("host", "path", "rule")},
         verdict=F.coalesce("verdict", by_graph),
         trust=trust,
@@ -154,7 +162,7 @@ def _seeds(ruled: DataFrame, settings: GraphSettings) -> DataFrame:
     words = F.lit(list(settings.blocked_words)).cast("array<string>")
     is_named = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
     verdict = F.when(mostly(BLOCK) | is_named, BLOCK).when(mostly(ALLOW), ALLOW)
-    return ruled.groupBy("host").agg(verdict.alias("verdict"))
+    return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 
 def _lowered(name: ColumnOrName) -> Column:
