@@ -27,6 +27,11 @@ class RunSettings:
         if self.min_lines < 1 or self.min_words < 1:
             raise ValueError("A run needs at least one line and one word.")
 
+    @property
+    def reach(self) -> int:
+        """By how many lines a fingerprint is extended. Beyond that the next one takes over, with an overlap."""
+        return max(self.min_lines - 1, 1)
+
 
 def remove_repeated_runs(
     docs: DataFrame, settings: RunSettings = RunSettings(), id_column: str = "doc_id", text: str = "text"
@@ -78,7 +83,7 @@ def _fingerprints(hashed: DataFrame, settings: RunSettings) -> DataFrame:
     A window is the shortest long enough run from a given line. Its extent and its minimum depend on
     nothing outside it, so all occurrences of a run select the same line.
     """
-    lines, reach = F.col("lines"), settings.min_lines - 1
+    lines, reach = F.col("lines"), settings.reach
 
     def minimum(_: Column, start: Column) -> Column:
         ahead = [F.get(lines, start + step) for step in range(settings.min_lines)]
@@ -106,10 +111,10 @@ def _shared(fingerprints: DataFrame) -> DataFrame:
 def _extended(positions: DataFrame, settings: RunSettings) -> DataFrame:
     """Extend each position to the left and right, in every way that makes a long enough run.
 
-    Positions match as far as their extensions have the same `content`, so they are never paired up. Beyond
-    `min_lines` lines the next fingerprint takes over, and its extensions overlap with these.
+    Positions match as far as their extensions have the same `content`, so they are never paired up. The
+    extensions of successive fingerprints overlap, and together cover a repeated run of any length.
     """
-    reach = settings.min_lines - 1
+    reach = settings.reach
 
     def run(left: int, right: int) -> Column:
         lines = [F.col("neighbours")[reach + step] for step in range(-left, right + 1)]
@@ -122,7 +127,7 @@ def _extended(positions: DataFrame, settings: RunSettings) -> DataFrame:
         )
 
     runs = F.array([run(left, right) for left in range(reach + 1) for right in range(reach + 1 - left)])
-    long_enough = (F.col("length") == settings.min_lines) | (F.col("words") >= settings.min_words)
+    long_enough = (F.col("length") >= settings.min_lines) | (F.col("words") >= settings.min_words)
     return positions.select("doc", F.inline(runs)).where(F.col("words").isNotNull() & long_enough).drop("length")
 
 

@@ -140,16 +140,25 @@ class PrefixTableEncoder:
 
 
 class Decoder:
-    """Turns one list of ids into text. Control ids leave no trace, and each byte that isn't UTF-8 becomes U+FFFD."""
+    """Turns one list of ids into text. Control ids spell nothing, and each byte that isn't UTF-8 becomes U+FFFD."""
 
     def __init__(self, model: PieceModel):
         self.surfaces = np.array(model.surfaces, object)
+        self.is_control = self.surfaces == b""
         self.opens_word = {number for piece, number in model.ids.items() if model.adds_prefix and piece[0] == " "}
 
     def __call__(self, ids: Sequence[int]) -> str:
-        first = next((number for number in ids if self.surfaces[number]), None)
-        content = b"".join(self.surfaces[ids].tolist())[1 if first in self.opens_word else 0 :]
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return content.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+        parts = self.surfaces[ids].tolist()
+        first = next((place for place, part in enumerate(parts) if part), None)
+        if first is not None and ids[first] in self.opens_word:
+            parts[first] = parts[first][1:]
+        # The bytes of one character can't lie on both sides of a control id.
+        cuts = [0, *np.flatnonzero(self.is_control[ids]), len(parts)]
+        return "".join(_as_text(b"".join(parts[start:end])) for start, end in pairwise(cuts))
+
+
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode(errors="surrogateescape").translate(_STRAY_BYTES)
