@@ -1,5 +1,7 @@
 """Means and deviations in two steps: first the moments of a group's parts, then those of the whole group."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +17,27 @@ def pooled_mean(name: str) -> Column:
 
 
 def pooled_std(name: str) -> Column:
-    """Aggregate over parts: the sample standard deviation of all their values, null with fewer than two.
+    """Aggregate over parts: the sample standard deviation of all their values, null with fewer than two."""
+    return F.sqrt(F.try_divide(_pooled_squares(name, lambda aggregate: aggregate), F.sum(f"{name}_n") - 1))
+
+
+def pooled_moments(name: str, over: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates over parts: their `part_moments` as one larger part. `over` may put each on a window."""
+    n = over(F.sum(f"{name}_n"))
+    return [
+        n.alias(f"{name}_n"),
+        over(F.sum(f"{name}_total")).alias(f"{name}_total"),
+        F.try_divide(_pooled_squares(name, over), n).alias(f"{name}_var"),
+    ]
+
+
+def _pooled_squares(name: str, over: Callable[[Column], Column]) -> Column:
+    """The sum of all values' squared distances from their mean.
 
     The spread between parts is written in covariances, which Spark accumulates around running means.
     The textbook difference of squared sums would lose a small spread to rounding.
     """
     n, total, variance = (F.col(f"{name}_{moment}") for moment in ("n", "total", "var"))
-    mean = F.try_divide(total, n)
-    between = F.count(mean) * (F.covar_pop(total, mean) - pooled_mean(name) * F.covar_pop(n, mean))
-    return F.sqrt(F.try_divide(F.sum(n * variance) + F.greatest(between, F.lit(0.0)), F.sum(n) - 1))
+    mean, overall = F.try_divide(total, n), F.try_divide(over(F.sum(total)), over(F.sum(n)))
+    between = over(F.count(mean)) * (over(F.covar_pop(total, mean)) - overall * over(F.covar_pop(n, mean)))
+    return over(F.sum(n * variance)) + F.greatest(between, F.lit(0.0))

@@ -7,15 +7,16 @@ from roadrate.errors import MissingInputError
 from roadrate.functions.identity import hash_bucket, sorting_hash, trip_start_seconds
 from roadrate.functions.periods import DAY
 from roadrate.operators import uploads
-from roadrate.operators.skew import latest
+from roadrate.operators.skew import latest, lookup
 from roadrate.operators.telemetry import SAMPLE_KEY, SAMPLE_VERSION
-from roadrate.session import scratch_folder
+from roadrate.session import concurrently, materialize, release, scratch_folder
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
+from roadrate.sources.incremental import append, read_appended
 from roadrate.sources.partitioned import PartitionedTable
-from roadrate.sources.runs import publish, read_appended
+from roadrate.sources.runs import publish
 from roadrate.sources.tables import read_table, read_upload_files
 
-PARTITION_DAYS = 7
+PARTITION_DAYS = 1
 
 _LINE_SCHEMA = ", ".join(
     [
@@ -43,21 +44,25 @@ def ingest_trip_files(
         raise MissingInputError(f"No uploaded file in {upload_dir or data_dir} holds a data line.")
 
     new = received.join(read_appended(spark, output, "ledger", "upload_id bigint"), "upload_id", "left_anti")
-    is_ok = F.col("status") == uploads.OK
-    routes = {"raw_line": F.when(~is_ok, F.col("raw_line")), "to": F.when(is_ok, "telemetry").otherwise("quarantine")}
+    lines, is_ok = materialize(uploads.parse_uploads(new.dropDuplicates(["upload_id"]))), F.col("status") == uploads.OK
     with publish(spark, output) as run:
-        uploads.parse_uploads(new.distinct()).withColumns(routes).write.partitionBy("to").parquet(run.path("lines"))
-        run.write("ledger", new.select("upload_id").distinct())
+        concurrently(
+            spark,
+            lambda: append(run, "telemetry", lines.where(is_ok).drop("raw_line")),
+            lambda: append(run, "quarantine", lines.where(~is_ok)),
+            lambda: append(run, "ledger", new.select("upload_id").distinct()),
+        )
+    release(lines)
     return read_uploaded_telemetry(spark, output).union(read_quarantine(spark, output).drop("raw_line"))
 
 
 def read_uploaded_telemetry(spark: SparkSession, output: str) -> DataFrame:
-    return read_appended(spark, output, "lines/to=telemetry", _LINE_SCHEMA)
+    return read_appended(spark, output, "telemetry", _LINE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The lines that were set aside, with the reason in `status` and their text in `raw_line`."""
-    return read_appended(spark, output, "lines/to=quarantine", f"{_LINE_SCHEMA}, raw_line string")
+    return read_appended(spark, output, "quarantine", f"{_LINE_SCHEMA}, raw_line string")
 
 
 def telemetry_table(spark: SparkSession, folder: str, partition_days: int = PARTITION_DAYS) -> PartitionedTable:
@@ -71,14 +76,25 @@ def telemetry_table(spark: SparkSession, folder: str, partition_days: int = PART
 
 
 def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> None:
-    """Insert a delivery's new samples and replace corrected ones. Order and repetition don't matter."""
+    """Insert a delivery's new samples and replace corrected ones. Order and repetition don't matter.
+
+    Only the stored rows of the delivered trips are shuffled. The others in their days are copied as they lie,
+    as long as the delivery's list of trips is small enough to broadcast.
+    """
+    samples = delivery.where(F.isnotnull("trip_id")).select(*SAMPLE_KEY, *delivery.drop(*SAMPLE_KEY).columns)
+    delivered = materialize(samples.select("trip_id").distinct())
+    n_trips = delivered.count()
 
     def newest_samples(stored: DataFrame, new: DataFrame) -> DataFrame:
-        versions = stored.union(new).withColumn("hash", sorting_hash("trip_id"))
-        return latest(versions, ["hash", *SAMPLE_KEY], SAMPLE_VERSION)
+        touched, untouched = (
+            lookup(stored, delivered, "trip_id", how, max_rows=n_trips) for how in ("left_semi", "left_anti")
+        )
+        versions = touched.union(new).withColumn("hash", sorting_hash("trip_id"))
+        resolved = latest(versions, ["hash", *SAMPLE_KEY], SAMPLE_VERSION).drop("hash")
+        return untouched.union(table.gathered(resolved))
 
-    samples = delivery.where(F.isnotnull("trip_id")).select(*SAMPLE_KEY, *delivery.drop(*SAMPLE_KEY).columns)
     table.merge(samples, newest_samples)
+    release(delivered)
 
 
 def telemetry_table_upsert(

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrate.functions.policy_rates import PolicyRates
 from roadrate.session import scratch_folder
+from roadrate.sources.incremental import read_upserted
 from roadrate.sources.runs import publish
 from roadrate.sources.tables import read_optional, read_policy_tables, read_table
-from roadrate.sources.upserts import read_upserted
 from roadrate.streaming import quotes, sessions, telemetry
 from roadrate.streaming.feeds import Feed
 
@@ -36,7 +36,7 @@ def stream_driver_hourly(
     """Keep speeding and hard-event counts per driver and clock hour, without the points that came too late."""
     output = output or scratch_folder(spark, "hours")
     feed.run(spark, data_dir, "trips", telemetry.hourly_events, output)
-    return read_upserted(spark, output)
+    return telemetry.read_hourly_events(spark, output)
 
 
 def stream_driver_sliding(
@@ -45,7 +45,7 @@ def stream_driver_sliding(
     """Keep each driver's event rates over a sliding seven-day window, advanced daily."""
     output = output or scratch_folder(spark, "weeks")
     feed.run(spark, data_dir, "trips", telemetry.weekly_event_rates, output)
-    return read_upserted(spark, output)
+    return telemetry.read_weekly_event_rates(spark, output)
 
 
 def stream_trip_sessions(
@@ -66,7 +66,8 @@ def stream_online_features(
     """
     output = output or scratch_folder(spark, "features")
     feed.run(spark, data_dir, "trips", telemetry.online_features, output)
-    online, batch = read_upserted(spark, output), telemetry.batch_features(read_table(spark, data_dir, "trips"))
+    online = telemetry.read_online_features(spark, output)
+    batch = telemetry.batch_features(read_table(spark, data_dir, "trips"))
     with publish(spark, f"{output}/parity") as run:
         n_differing = run.write("differences", telemetry.feature_differences(online, batch)).count()
     level = logging.WARNING if n_differing else logging.INFO

@@ -11,8 +11,9 @@ HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 4096
 
-# At about 100 bytes a row, this is up to 150 MB on each executor.
+# At about 100 bytes a row, this is up to 150 MB on each executor. Wider rows count for more than one.
 BROADCAST_ROWS = 1_500_000
+_NARROW_COLUMNS = 8
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 
@@ -46,6 +47,11 @@ def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | N
     return work(rows.where(~is_hot).repartition(key)).unionByName((hot_work or work)(rows.where(is_hot)))
 
 
+def can_broadcast(table: DataFrame, max_rows: int | None) -> bool:
+    """Whether a table of numbers and short texts is small enough, given a counted bound on its rows."""
+    return max_rows is not None and max_rows * max(1, len(table.columns) / _NARROW_COLUMNS) <= BROADCAST_ROWS
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -56,7 +62,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table with few rows per key, however unevenly the facts spread over the keys.
 
-    A narrow table is broadcast if `max_rows`, a counted bound on its rows, allows it. Otherwise Spark
+    The table is broadcast if `max_rows`, a counted bound on its rows, allows it. Otherwise Spark
     decides by measured size, and splits oversized partitions of the facts. It can't split them while
     the table still sits in the partitions of the aggregation that made it, so the table is dealt anew.
     """
@@ -64,8 +70,7 @@ def lookup(
     matches = F.lit(True) if only_if is None else only_if
     for key, twin in twins.items():
         matches &= F.col(key) == F.col(twin)
-    is_small = max_rows is not None and max_rows <= BROADCAST_ROWS
-    table = F.broadcast(table) if is_small else table.hint("rebalance")
+    table = F.broadcast(table) if can_broadcast(table, max_rows) else table.hint("rebalance")
     return facts.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

@@ -48,14 +48,6 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
-    """Set those session options that neither the user nor the cluster has chosen, and return their names."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    return unset
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results, named by `spark.checkpoint.dir`.
 
@@ -124,8 +116,8 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def concurrently(spark: SparkSession, *actions: Callable) -> list:
+def concurrently(spark: SparkSession, *actions: Callable, at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -28,10 +28,14 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.folder)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out by partition, so that they make few files."""
+        return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes fall into by `combine(their rows, changes)`.
 
-        The table is created if need be.
+        Rows are written from where `combine` leaves them; see `gathered`. The table is created if need be.
         """
         before = find_current_run(self.spark, self.folder)
         stored = before.read_json("table")["partitions"] if before else {}
@@ -40,8 +44,8 @@ class PartitionedTable:
         merged = combine(_scan(self.spark, self.folder, changes.schema, replaced), changes)
 
         with publish(self.spark, self.folder) as run:
-            laid_out = merged.select(*changes.columns, self.partition.alias(_PART)).hint("rebalance", _PART)
-            laid_out.write.partitionBy(_PART).parquet(run.path("rows"))
+            numbered = merged.select(*changes.columns, self.partition.alias(_PART))
+            numbered.write.partitionBy(_PART).parquet(run.path("rows"))
             for name in _partition_folders(self.spark, run.path("rows")):
                 stored[name.removeprefix(f"{_PART}=")] = f"{run.name}/rows/{name}"
             run.write_json("table", {"schema": changes.schema.jsonValue(), "partitions": stored})

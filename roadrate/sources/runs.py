@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from roadrate.errors import MissingInputError
-from roadrate.session import empty_frame, scratch_folder
+from roadrate.session import scratch_folder
 from roadrate.sources import files
 
 _RUN_NAMES = "run-" + "[0-9]" * 8
@@ -28,6 +27,12 @@ class Run:
     spark: SparkSession
     output: str
     name: str
+    previous_name: str | None = None
+
+    @property
+    def previous(self) -> "Run | None":
+        """While a run is being written: the complete one that it follows, if any."""
+        return Run(self.spark, self.output, self.previous_name) if self.previous_name else None
 
     def path(self, item: str) -> str:
         return f"{self.output}/{self.name}/{item}"
@@ -69,18 +74,15 @@ def current_run(spark: SparkSession, output: str) -> Run:
 
 
 @contextmanager
-def publish(spark: SparkSession, output: str | None) -> Iterator[Run]:
-    """Open the next run. It becomes the current one only if the block ends without an error."""
+def publish(spark: SparkSession, output: str | None, after: Run | None = None) -> Iterator[Run]:
+    """Open the next run. It becomes the current one only if the block ends without an error.
+
+    A job that has just published the folder's last run passes it as `after`, which saves listing the folder.
+    """
     output = output or scratch_folder(spark, "output")
-    earlier = list_runs(spark, output)
+    earlier = [after] if after else list_runs(spark, output)
     number = int(earlier[-1].name.removeprefix("run-")) + 1 if earlier else 1
-    run = Run(spark, output, f"run-{number:08d}")
+    previous_name = next((each.name for each in reversed(earlier) if each.is_complete), None)
+    run = Run(spark, output, f"run-{number:08d}", previous_name)
     yield run
     files.write_json(spark, run.path(_COMPLETE), {"completed_at": datetime.now(UTC)})
-
-
-def read_appended(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:
-    """A table that grows run by run: the rows that all complete runs have added to it."""
-    added = [run.path(table) for run in list_runs(spark, output) if run.is_complete]
-    paths = [path for path in added if files.exists(spark, path)]
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, StructType.fromDDL(schema))

@@ -29,6 +29,7 @@ SCHEMAS = {
         applicant struct<age: int, years_licensed: int, vehicle_year: int, coverage_level: string,
             prior_claims: int, dui_flag: boolean, annual_mileage: int, num_vehicles: int,
             good_student: boolean>""",
+    "trip_charges": "charge_id bigint, trip_id string, charged_at timestamp, premium double",
     "tier_plans": "plan_name string, tiers_json string",
 }
 

@@ -14,14 +14,11 @@ from roadrate.sources import files
 from roadrate.sources.deliveries import DELIVERIES, cut_by_arrival
 from roadrate.sources.schemas import SCHEMAS
 from roadrate.sources.tables import read_table
-from roadrate.streaming.runtime import start, watch
+from roadrate.streaming.runtime import UNDECODED
 
 # The column that tells in which order each streamed table's rows arrived.
 ARRIVAL_ORDER = {"trips": "received_at", "score_feed": "score_id", "quote_requests": "request_id"}
 
-# State in memory is several times faster than on disk. A replayed row leaves at most about 1 KB of it.
-MAX_ROWS_FOR_STATE_IN_MEMORY = 1_000_000
-
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
@@ -36,10 +33,14 @@ def read_stream(spark: SparkSession, inbox: str, table: str, max_files_per_batch
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:
     """Rows of `table` from messages with one JSON object in `value`, as Kafka gives them.
 
-    A message that lacks the field which orders arrivals, such as one that isn't JSON, is left out.
+    A message that lacks the field which orders arrivals, such as one that isn't JSON, travels on in a
+    column of its own. Every job sets those aside, for `roadrate.streaming.runtime.read_undecoded`.
     """
-    decoded = messages.select(F.from_json(F.col("value").cast("string"), SCHEMAS[table]).alias("row"))
-    return decoded.select("row.*").where(F.isnotnull(ARRIVAL_ORDER[table]))
+    text, arrival = F.col("value").cast("string"), ARRIVAL_ORDER[table]
+    decoded = messages.select("value", F.from_json(text, SCHEMAS[table]).alias("row"))
+    reason = F.when(F.json_object_keys(text).isNull(), "not_a_json_object").otherwise(f"no_{arrival}")
+    failure = F.struct(F.col("value").cast("binary").alias("message"), reason.alias("reason"))
+    return decoded.select("row.*", F.when(F.col("row")[arrival].isNull(), failure).alias(UNDECODED))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Feed:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
-        watch(start(spark, writer))
+        writer.start().awaitTermination()
 
     def _replay(self, history: DataFrame, table: str, job: Job, output: str) -> None:
         """Deliver a history in order of arrival, resuming the job for each delivery.
@@ -78,7 +79,7 @@ class Feed:
         parts = cut_by_arrival(history, ARRIVAL_ORDER[table], self.deliveries)
         names = [f"delivery-{uuid.uuid4().hex}" for _ in parts]
         writes = [partial(part.write.parquet, f"{output}/{name}") for part, name in zip(parts, names)]
-        n_rows, *_ = concurrently(spark, history.count, *writes)
+        concurrently(spark, *writes)
         for name in names:
             files.move(spark, f"{output}/{name}", f"{inbox}/{name}")
-            start(spark, writer, state_on_disk=n_rows > MAX_ROWS_FOR_STATE_IN_MEMORY).awaitTermination()
+            writer.start().awaitTermination()

@@ -1,33 +1,38 @@
 """Streaming jobs that quote: on request, and whenever a driver's score changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadrate.functions.identity import hash_bucket
+from roadrate.functions.periods import HOUR, period_number
 from roadrate.functions.policy_rates import DEFAULT_FACTS, PolicyRates
 from roadrate.operators.policies import PRICE_COLUMNS, answer_requests, price_policies, with_rating_facts
-from roadrate.operators.scores import SCORE_VERSION, newest_scores
+from roadrate.operators.scores import SCORE_VERSION, complete_scores, newest_scores
 from roadrate.operators.skew import with_keys_of
 from roadrate.session import materialize
-from roadrate.sources.runs import Run, read_appended
-from roadrate.sources.upserts import upsert
-from roadrate.streaming.copies import each_once
-from roadrate.streaming.runtime import exactly_once, staged
+from roadrate.sources.incremental import append, is_one_of, read_appended, upsert, upserted_rows
+from roadrate.sources.runs import Run
+from roadrate.streaming.runtime import exactly_once, first_arrivals, staged
 
 QUOTE_HISTORY_SCHEMA = """
     request_id bigint, score_id bigint, risk_score double, annual_premium double, monthly_premium double,
     pricing_tier string"""
 
+_DRIVER_BUCKETS = 65_536
+
 
 def quote_on_request(
     requests: DataFrame, output: str, scores: DataFrame, rates: PolicyRates = PolicyRates()
 ) -> DataStreamWriter:
     """Append one quote per request to the quote history, however late or often the request comes."""
+    history = _laid_out_by_driver(complete_scores(scores))
 
     def write(run: Run, batch: DataFrame) -> None:
-        with staged(run.spark, batch) as new_requests:
-            run.write("quotes", answer_requests(new_requests, scores, rates))
+        with first_arrivals(run, batch, ["request_id"], period_number("requested_at", HOUR)) as new:
+            append(run, "quotes", answer_requests(new, _buckets_of(history, new, "user_id"), rates))
 
-    return exactly_once(each_once(requests, ["request_id"]), output, write)
+    return exactly_once(requests, output, write)
 
 
 def read_quote_history(spark: SparkSession, output: str) -> DataFrame:
@@ -44,13 +49,30 @@ def reprice_on_scores(
 ) -> DataStreamWriter:
     """Keep a table of each driver's quote at their newest score. Older and repeated scores change nothing."""
     known = profiles.select("user_id").union(assignments.select("user_id")).distinct().toDF("driver_id")
-    facts = materialize(with_rating_facts(known, profiles, assignments, vehicles))
+    facts = _laid_out_by_driver(with_rating_facts(known, profiles, assignments, vehicles))
+    version = F.struct(*SCORE_VERSION)
 
     def write(run: Run, batch: DataFrame) -> None:
-        with staged(run.spark, batch) as changed:
-            rated = changed.join(with_keys_of(facts, changed, "driver_id"), "driver_id", "left")
+        with staged(run.spark, newest_scores(batch).select("driver_id", *reversed(SCORE_VERSION), "risk_score")) as new:
+            newer = new
+            if run.previous:
+                stored = with_keys_of(upserted_rows(run.previous), new, "driver_id")
+                both = new.join(stored.select("driver_id", version.alias("stored")), "driver_id", "left")
+                newer = both.where(F.isnull("stored") | (version > F.col("stored")))
+            rated = newer.join(with_keys_of(_buckets_of(facts, new, "driver_id"), new, "driver_id"), "driver_id", "left")
             quotes = price_policies(rated.fillna(DEFAULT_FACTS), rates)
-            upsert(run, quotes.select(*changed.columns, *PRICE_COLUMNS), ["driver_id"])
+            upsert(run, quotes.select(*new.columns, *PRICE_COLUMNS), ["driver_id"])
+
+    return exactly_once(scores, output, write)
+
+
+def _laid_out_by_driver(table: DataFrame) -> DataFrame:
+    """A stored copy in the order of a hash bucket of `driver_id`, so that a scan can skip to some drivers."""
+    bucketed = table.withColumn("bucket", hash_bucket(_DRIVER_BUCKETS, "driver_id"))
+    return materialize(bucketed.orderBy("bucket", F.xxhash64(*table.columns)))
+
 
-    newest = newest_scores(scores).select("driver_id", *reversed(SCORE_VERSION), "risk_score")
-    return exactly_once(newest, output, write)
+def _buckets_of(laid_out: DataFrame, rows: DataFrame, driver: str) -> DataFrame:
+    """The part of a table `_laid_out_by_driver` that holds the drivers of some rows."""
+    buckets = rows.select(hash_bucket(_DRIVER_BUCKETS, driver)).distinct().toArrow()[0].to_pylist()
+    return laid_out.where(is_one_of("bucket", buckets)).drop("bucket")

@@ -1,88 +1,78 @@
-"""What all streaming jobs share: writing every micro-batch exactly once, starting, and being watched."""
+"""What all streaming jobs share: taking every row once, and writing every micro-batch exactly once.
 
-import logging
-import threading
-from collections.abc import Callable, Iterator
+A device that was offline sends its backlog weeks later, and any message may come again at any time. A
+watermark would drop such rows, and state without one would grow for ever. So the jobs keep nothing in the
+state store: their stored tables are the state, and a batch reads only the periods that it touches.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from roadrate.session import scratch_folder, set_defaults
+from roadrate.session import scratch_folder
 from roadrate.sources import files
+from roadrate.sources.incremental import PERIOD, append, appended_in, read_appended
 from roadrate.sources.runs import Run, find_current_run, publish
 
-log = logging.getLogger(__name__)
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the state's rows would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_start_lock = threading.Lock()
+# A stream of decoded messages holds in this column those that couldn't be decoded.
+UNDECODED = "undecoded"
 
 
 def exactly_once(stream: DataFrame, output: str, write: Callable[[Run, DataFrame], None]) -> DataStreamWriter:
     """A writer, yet to be started, that has `write` turn each micro-batch into one published run.
 
-    A run notes its batch, so a batch that Spark repeats after a stop isn't written again. Offsets and
-    state are kept beside the runs, so that they can't be restarted out of step.
+    A run notes its batch, so a batch that Spark repeats after a stop isn't written again. Offsets are
+    kept beside the runs, so that they can't be restarted out of step. The output folder is listed only
+    for the first batch and after a failure.
     """
-    spark = stream.sparkSession
+    spark, published = stream.sparkSession, None
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        last = find_current_run(spark, output)
+        nonlocal published
+        before, published = published, None
+        last = before or find_current_run(spark, output)
         if last and number <= last.read_json("batch")["number"]:
-            # Spark commits a batch's state only once the batch has been computed.
-            batch.write.format("noop").mode("append").save()
             return
-        with publish(spark, output) as run:
+        with publish(spark, output, after=before) as run:
+            if UNDECODED in batch.columns:
+                append(run, UNDECODED, batch.where(F.isnotnull(UNDECODED)).select(f"{UNDECODED}.*"))
+                batch = batch.where(F.isnull(UNDECODED)).drop(UNDECODED)
             write(run, batch)
             run.write_json("batch", {"number": number})
+        published = run
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    return writer.option("checkpointLocation", f"{output}/_stream")
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/_stream")
+
+
+def read_undecoded(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that a job on `decode_messages` has set aside."""
+    return read_appended(spark, output, UNDECODED, "message binary, reason string")
 
 
 @contextmanager
-def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch as an ordinary table, for the length of the block.
+def first_arrivals(run: Run, rows: DataFrame, keys: Sequence[str], period: Column) -> Iterator[DataFrame]:
+    """The rows whose key no earlier run has had, each once and `staged`; the keys are then noted for later runs.
 
-    Unlike the batch itself, it can be read twice without touching the state twice, and its joins are
-    planned adaptively, by measured size and skew.
+    Rows with the same key must be copies. `period` is a whole number on the calendar that follows from a
+    row, such as its hour of arrival, so a copy is looked for in that period alone.
     """
+    table = "seen-" + "-".join(keys)
+    dated = rows.withColumn(PERIOD, F.coalesce(period, F.lit(0)))
+    periods = sorted(dated.select(PERIOD).distinct().toArrow()[PERIOD].to_pylist())
+    unseen = dated.distinct()
+    if run.previous:
+        unseen = unseen.join(appended_in(run.previous, table, periods), list(keys), "left_anti")
+    with staged(run.spark, unseen) as new_rows:
+        yield new_rows.select(rows.columns)
+        append(run, table, new_rows.select(*keys, PERIOD), periods)
+
+
+@contextmanager
+def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """Rows of a micro-batch as an ordinary table of known size, computed once, for the length of the block."""
     with files.temporary_folder(spark, scratch_folder(spark, "batch")) as folder:
         batch.write.parquet(f"{folder}/rows")
         yield spark.read.schema(batch.schema).parquet(f"{folder}/rows")
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, state_on_disk: bool = True) -> StreamingQuery:
-    """Start a job with suitable options wherever the session has none. The session is left as it was."""
-    options = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Results are emitted as they change, not when the watermark passes, so idle batches add nothing.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        **(_STATE_ON_DISK if state_on_disk else {}),
-    }
-    with _start_lock:
-        borrowed = set_defaults(spark, options)
-        try:
-            return writer.start()
-        finally:
-            for name in borrowed:
-                spark.conf.unset(name)
-
-
-def watch(query: StreamingQuery, poll_seconds: int = 30) -> None:
-    """Wait for a job to end, and warn about every batch in which rows came too far out of order to count."""
-    last_reported, has_ended = -1, False
-    while not has_ended:
-        has_ended = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            n_dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if n_dropped and progress.batchId > last_reported:
-                log.warning("%d rows of batch %d were behind the watermark and dropped.", n_dropped, progress.batchId)
-                last_reported = progress.batchId

@@ -1,7 +1,7 @@
 """Cut live points into driving sessions.
 
-Spark's `session_window` emits a session only when the watermark has passed it, which is days later
-here. So the stored sessions themselves are the state: each micro-batch is merged with the recent
+Spark's `session_window` emits a session only when a watermark has passed it, and drops points that come
+after that. So the stored sessions themselves are the state: each micro-batch is merged with the recent
 sessions of its drivers, and a session shows as soon as its first point has come.
 """
 
@@ -14,10 +14,10 @@ from roadrate.functions.numbers import flag
 from roadrate.functions.periods import period_number
 from roadrate.operators.skew import with_keys_of
 from roadrate.session import empty_frame
-from roadrate.sources.runs import Run, find_current_run
-from roadrate.sources.upserts import read_upserted, upsert
-from roadrate.streaming.runtime import exactly_once, staged
-from roadrate.streaming.telemetry import timely_points
+from roadrate.sources.incremental import read_upserted, upsert, upserted_rows
+from roadrate.sources.runs import Run
+from roadrate.streaming.runtime import staged
+from roadrate.streaming.telemetry import on_timely_points
 
 PAUSE_SECONDS = 300
 
@@ -27,15 +27,15 @@ _KEYS = ["user_id", "session_end"]
 def driving_sessions(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of each driver's sessions, cut at pauses. A late point may join two of them into one."""
 
-    def write(run: Run, batch: DataFrame) -> None:
-        with staged(run.spark, _spans(batch, events)) as spans:
+    def write(run: Run, timely: DataFrame) -> None:
+        with staged(run.spark, _spans(timely, events)) as spans:
             stored = _sessions_in_reach(run, spans)
             before = stored.select(*_KEYS, F.col("n_points").alias("n_before"))
             compared = _join_spans(stored.union(spans)).join(before, _KEYS, "full")
             changed = compared.where(~F.col("n_points").eqNullSafe(F.col("n_before"))).select(spans.columns)
             upsert(run, changed, _KEYS, deleted=F.isnull("n_points"))
 
-    return exactly_once(timely_points(points, "speed", "accel"), output, write)
+    return on_timely_points(points, output, write)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -63,11 +63,11 @@ def _spans(points: DataFrame, events: EventRules) -> DataFrame:
 
 def _sessions_in_reach(run: Run, spans: DataFrame) -> DataFrame:
     """The stored sessions of the spans' drivers that end at most one pause before the earliest span."""
-    if find_current_run(run.spark, run.output) is None:
+    if run.previous is None:
         return empty_frame(run.spark, spans.schema)
     reach = spans.agg(F.unix_micros(F.min("session_start") - _pause())).first()[0]
     is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(reach).cast("bigint"))
-    return with_keys_of(read_upserted(run.spark, run.output).where(is_recent), spans, "user_id")
+    return with_keys_of(upserted_rows(run.previous).where(is_recent), spans, "user_id")
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:

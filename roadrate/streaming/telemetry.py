@@ -1,38 +1,31 @@
 """Streaming jobs on live telemetry points.
 
-Each job takes a stream of points and an output folder, and returns a writer. Give it the trigger of
-your choice and hand it to `roadrate.streaming.runtime.start`.
+Each job takes a stream of points and an output folder, and returns a writer; give it the trigger of
+your choice and start it. However late, often or out of order a point comes, it is either counted once
+or set aside once with the reason.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadrate.functions.events import STANDARD_EVENTS, EventRules
-from roadrate.functions.numbers import share
-from roadrate.functions.periods import hours_between
-from roadrate.operators.cleaning import attributed_points, distinct_points, select_finite, usable_points
+from roadrate.functions.identity import trip_start_seconds
+from roadrate.functions.periods import HOUR, hours_between, period_number
+from roadrate.operators import tallies
+from roadrate.operators.cleaning import distinct_points, select_finite, usable_points
 from roadrate.operators.skew import lookup, with_keys_of
-from roadrate.sources.runs import Run, read_appended
-from roadrate.sources.upserts import upsert
-from roadrate.streaming.copies import each_once
-from roadrate.streaming.runtime import exactly_once, staged
+from roadrate.session import concurrently
+from roadrate.sources.incremental import append, read_appended, read_upserted, upsert, upserted_rows
+from roadrate.sources.runs import Run
+from roadrate.streaming.runtime import exactly_once, first_arrivals
 
 MAX_CLOCK_GAP_HOURS = 24
 
-# Two timely points that arrive together can be 48 hours apart by their clocks. The third day lets
-# the stream itself be a day out of order before the watermark drops anything that counts.
-WATERMARK = f"{3 * MAX_CLOCK_GAP_HOURS} hours"
-
-ENRICHED_SCHEMA = """
-    point_id bigint, user_id string, trip_id string, ts int, event_time timestamp, speed double,
-    speed_limit double, policy_id string, primary_use string, age int"""
-
-_MOTION = ("speed", "speed_limit", "accel")
-_LIFETIME_INPUTS = ("event_time", *_MOTION, "hour_of_day")
+_POINT = "point_id bigint, user_id string, trip_id string, ts int, event_time timestamp, speed double, speed_limit double"
 
 
 def rejection_reason() -> Column:
@@ -46,88 +39,85 @@ def rejection_reason() -> Column:
     )
 
 
-def timely_points(points: DataFrame, *readings: str) -> DataFrame:
-    """The points that count, each once, with the named readings."""
-    counted = attributed_points(points.where(rejection_reason().isNull()))
-    return _without_copies(select_finite(counted, "point_id", "user_id", "event_time", *readings), "event_time")
+def on_timely_points(points: DataFrame, output: str, write: Callable[[Run, DataFrame], None]) -> DataStreamWriter:
+    """A job that hands each batch's new points to `write`, and sets aside those with a `rejection_reason`."""
+
+    def sort_out(run: Run, batch: DataFrame) -> None:
+        with _new_points(run, batch.withColumn("user_id", F.trim("user_id"))) as new_points:
+            judged = new_points.withColumn("reason", rejection_reason())
+            concurrently(
+                run.spark,
+                lambda: write(run, judged.where(F.isnull("reason")).drop("reason")),
+                lambda: append(run, "rejected", judged.where(F.isnotnull("reason"))),
+            )
+
+    return exactly_once(points, output, sort_out)
+
+
+def read_rejected_points(spark: SparkSession, output: str) -> DataFrame:
+    """The points that a job `on_timely_points` has set aside."""
+    return read_appended(spark, output, "rejected", f"{_POINT}, received_at timestamp, reason string")
 
 
 def ingest_points(points: DataFrame, output: str, profiles: DataFrame) -> DataStreamWriter:
-    """Append each point once with its driver's policy facts, and set aside those that don't count."""
+    """Append each timely point once, with its driver's policy facts."""
     facts = profiles.select("user_id", "policy_id", "primary_use", "age")
-    kept = ("point_id", "user_id", "trip_id", "ts", "event_time", "received_at", "speed", "speed_limit")
-    judged = _without_copies(select_finite(points, *kept), "received_at").withColumns(
-        {"user_id": F.trim("user_id"), "reason": rejection_reason()}
-    )
 
-    def write(run: Run, batch: DataFrame) -> None:
-        with staged(run.spark, batch) as new_points:
-            needed = with_keys_of(facts, new_points, "user_id").distinct()
-            enriched = lookup(new_points, needed, "user_id").withColumn("counted", F.isnull("reason"))
-            enriched.write.partitionBy("counted").parquet(run.path("points"))
+    def write(run: Run, timely: DataFrame) -> None:
+        append(run, "points", lookup(timely, with_keys_of(facts, timely, "user_id").distinct(), "user_id"))
 
-    return exactly_once(judged, output, write)
+    return on_timely_points(points, output, write)
 
 
 def read_ingested_points(spark: SparkSession, output: str) -> DataFrame:
-    return read_appended(spark, output, "points/counted=true", ENRICHED_SCHEMA)
-
-
-def read_rejected_points(spark: SparkSession, output: str) -> DataFrame:
-    schema = f"{ENRICHED_SCHEMA}, received_at timestamp, reason string"
-    return read_appended(spark, output, "points/counted=false", schema)
+    return read_appended(spark, output, "points", f"{_POINT}, policy_id string, primary_use string, age int")
 
 
 def hourly_events(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
     """Keep a table of speeding and hard-event counts per driver and UTC hour, open hours included."""
-    hours = (
-        timely_points(points, *_MOTION)
-        .groupBy("user_id", F.window("event_time", "1 hour"))
-        .agg(
-            F.count("*").alias("n_points"),
-            F.avg("speed").alias("mean_speed"),
-            F.max("speed").alias("max_speed"),
-            F.count_if(events.over_limit()).alias("over_limit_points"),
-            F.count_if(events.excess_speed()).alias("excess_points"),
-            F.count_if(events.hard_accel()).alias("hard_accel_points"),
-            F.count_if(events.hard_brake()).alias("hard_brake_points"),
-        )
-    )
-    return _upsert_windows(hours, output)
+    return _tally_windows(points, output, "1 hour", "1 hour", events)
+
+
+def read_hourly_events(spark: SparkSession, output: str) -> DataFrame:
+    counts = [f"{event}_points" for event in ("over_limit", "excess", "hard_accel", "hard_brake")]
+    speeds = [tallies.mean_speed().alias("mean_speed"), F.col("speed_max").alias("max_speed")]
+    return read_upserted(spark, output).select("user_id", "window_start", "n_points", *speeds, *counts)
 
 
 def weekly_event_rates(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
-    """Keep a table of each driver's event shares over seven days, for windows starting every UTC midnight."""
-    weeks = (
-        timely_points(points, *_MOTION, "hour_of_day", "rain")
-        .groupBy("user_id", F.window("event_time", "7 days", "1 day"))
-        .agg(
-            F.count("*").alias("n_points"),
-            share(events.excess_speed()).alias("excess_share"),
-            share(events.hard_event()).alias("hard_event_share"),
-            share(events.night()).alias("night_share"),
-            share(events.bad_weather()).alias("adverse_share"),
-        )
-    )
-    return _upsert_windows(weeks, output)
+    """Keep a table of each driver's events over seven days, for windows starting every UTC midnight."""
+    return _tally_windows(points, output, "7 days", "1 day", events)
+
+
+def read_weekly_event_rates(spark: SparkSession, output: str) -> DataFrame:
+    shares = tallies.event_shares("excess", "hard_event", "night", "adverse")
+    return read_upserted(spark, output).select("user_id", "window_start", "n_points", *shares)
 
 
 def online_features(points: DataFrame, output: str, events: EventRules = STANDARD_EVENTS) -> DataStreamWriter:
-    """Keep a table of each driver's lifetime features, however late or often points come.
+    """Keep a table of each driver's lifetime tally, however late or often usable points come."""
+    trip, hour_of_departure = ["user_id", "trip_id"], F.floor(trip_start_seconds() / HOUR)
+
+    def write(run: Run, batch: DataFrame) -> None:
+        with (
+            _new_points(run, usable_points(batch)) as new_points,
+            first_arrivals(run, new_points.select(trip), trip, hour_of_departure) as new_trips,
+        ):
+            new = tallies.with_trips(tallies.tally_points(new_points, ["user_id"], events), new_trips.select("user_id"))
+            _add_to_stored(run, new, ["user_id"], new_points)
+
+    return exactly_once(points, output, write)
+
 
-    To allow that, the state remembers every point id and trip, so it belongs on disk.
-    """
-    usable = select_finite(usable_points(points), "point_id", "user_id", "trip_id", *_LIFETIME_INPUTS)
-    new_points = each_once(usable.drop("trip_id"), ["point_id"])
-    new_trips = each_once(usable.select("user_id", "trip_id"), ["user_id", "trip_id"])
-    features = _lifetime_features(new_points.unionByName(new_trips, allowMissingColumns=True), F.count, events)
-    return exactly_once(features, output, partial(upsert, keys=["user_id"]))
+def read_online_features(spark: SparkSession, output: str) -> DataFrame:
+    return read_upserted(spark, output).select("user_id", *tallies.lifetime_features())
 
 
 def batch_features(trips: DataFrame, events: EventRules = STANDARD_EVENTS) -> DataFrame:
     """The lifetime features computed from stored telemetry in one go."""
-    points = distinct_points(usable_points(trips), *_LIFETIME_INPUTS)
-    return _lifetime_features(points, F.count_distinct, events)
+    points = distinct_points(usable_points(trips), "event_time", *tallies.READINGS)
+    per_trip = tallies.tally_points(points, ["user_id", "trip_id"], events).withColumn("n_trips", F.lit(1))
+    return per_trip.groupBy("user_id").agg(*tallies.merged()).select("user_id", *tallies.lifetime_features())
 
 
 def feature_differences(online: DataFrame, batch: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -147,31 +137,33 @@ def feature_differences(online: DataFrame, batch: DataFrame, tolerance: float =
     )
 
 
-def _without_copies(points: DataFrame, clock: str) -> DataFrame:
-    return each_once(points, ["point_id", clock], (clock, WATERMARK))
-
-
-def _upsert_windows(windows: DataFrame, output: str) -> DataStreamWriter:
-    rows = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return exactly_once(rows, output, partial(upsert, keys=["user_id", "window_start"]))
-
-
-def _lifetime_features(rows: DataFrame, count_trips: Callable[[str], Column], events: EventRules) -> DataFrame:
-    """The features per driver. A stream can't count distinct values, so there each new trip is a row of its own."""
-    n_points = F.count("point_id")
-    conditions = {
-        "over_limit_share": events.over_limit(),
-        "excess_share": events.excess_speed(),
-        "hard_accel_share": events.hard_accel(),
-        "hard_brake_share": events.hard_brake(),
-        "night_share": events.night(),
-    }
-    return rows.groupBy("user_id").agg(
-        n_points.alias("n_points"),
-        count_trips("trip_id").alias("n_trips"),
-        F.avg("speed").alias("speed_mean"),
-        F.stddev_samp("speed").alias("speed_std"),
-        F.max("speed").alias("speed_max"),
-        *[(F.count_if(condition) / n_points).alias(name) for name, condition in conditions.items()],
-        F.max("event_time").alias("last_event_time"),
-    )
+def _new_points(run: Run, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    kept = ("point_id", "user_id", "trip_id", "ts", "event_time", "received_at", *tallies.READINGS)
+    return first_arrivals(run, select_finite(batch, *kept), ["point_id"], period_number("received_at", HOUR))
+
+
+def _tally_windows(points: DataFrame, output: str, length: str, slide: str, events: EventRules) -> DataStreamWriter:
+    """Keep a tally per driver and window. Points are tallied once per slide, and those go to their windows."""
+
+    def write(run: Run, timely: DataFrame) -> None:
+        start = F.window("event_time", slide)["start"].alias("window_start")
+        new = tallies.tally_points(timely.select("*", start), ["user_id", "window_start"], events)
+        if length != slide:
+            new = new.withColumn("window_start", F.window("window_start", length, slide)["start"])
+        reach = timely.agg(F.unix_micros(F.min("event_time") - F.expr(f"INTERVAL {length}"))).first()[0]
+        is_recent = F.col("window_start") > F.timestamp_micros(F.lit(reach).cast("bigint"))
+        _add_to_stored(run, new, ["user_id", "window_start"], timely, is_recent)
+
+    return on_timely_points(points, output, write)
+
+
+def _add_to_stored(
+    run: Run, new: DataFrame, keys: Sequence[str], points: DataFrame, in_reach: Column | str = "true"
+) -> None:
+    """Upsert the keys of new tallies, merged with what is stored for the drivers of their points."""
+    new = new.withColumn("is_new", F.lit(True))
+    if run.previous:
+        stored = with_keys_of(upserted_rows(run.previous).where(in_reach), points, "user_id")
+        new = new.unionByName(stored, allowMissingColumns=True)
+    combined = new.groupBy(*keys).agg(*tallies.merged(), F.bool_or("is_new").alias("is_new"))
+    upsert(run, combined.where("is_new").drop("is_new"), keys)

@@ -11,7 +11,6 @@ import pytest
 from roadrate.cli import commands
 from roadrate.operators import skew
 from roadrate.statements import statement, statement_names
-from roadrate.streaming import feeds
 from tests.support import assert_same_rows, data_dir, run_sql, session_options
 
 QUERIES = {name: query for name, query in commands().items() if name in statement_names()}
@@ -28,7 +27,6 @@ def both_results(request, spark, odd_dir) -> Iterator[Callable[[str], tuple[pa.T
     with ExitStack() as stack:
         if request.param == "odd rows":
             stack.enter_context(mock.patch.object(skew, "BROADCAST_ROWS", 0))
-            stack.enter_context(mock.patch.object(feeds, "MAX_ROWS_FOR_STATE_IN_MEMORY", 0))
             options = {skew.HOT_KEY_ROWS_OPTION: "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
             stack.enter_context(session_options(spark, options))
         pool = ThreadPoolExecutor(4)

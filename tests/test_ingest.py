@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from roadrate.errors import MissingInputError
@@ -6,7 +8,17 @@ from roadrate.plans.monitoring import data_quality_gates
 from roadrate.plans.telemetry import trip_features
 from roadrate.sources.tables import read_table
 from roadrate.statements import statement
-from tests.support import assert_same_rows, at, frame, point, rows, run_sql, stopping_before_publication, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    point,
+    record_plans,
+    rows,
+    run_sql,
+    stopping_before_publication,
+    write_tables,
+)
 
 
 def upload(number: int, text: str | None) -> dict:
@@ -60,6 +72,18 @@ def test_deliveries_merge_in_any_cut_order_and_number(spark, odd_dir, tmp_path):
     assert_same_rows(table.read().toArrow(), run_sql(odd_dir, statement("telemetry_table_upsert")))
 
 
+def test_a_small_delivery_rewrites_one_day_and_shuffles_only_its_own_trips(spark, tmp_path, monkeypatch):
+    table, days = ingest.telemetry_table(spark, str(tmp_path)), range(1741003200, 1741003200 + 3 * 86_400, 86_400)
+    stored = [point(trip_id=f"{driver}_{start}") for driver in ("ann", "bo") for start in days]
+    ingest.merge_delivery(table, frame(spark, "trips", stored))
+    plans = record_plans(monkeypatch, spark)
+    ingest.merge_delivery(table, frame(spark, "trips", [point(ts=1)]))
+    assert (table.read().count(), len(table.superseded_paths())) == (7, 1)
+    passed_through = plans[-1][: plans[-1].index("FileScan")]
+    assert re.search("BroadcastHashJoin.*LeftAnti", passed_through)
+    assert "Exchange" not in passed_through
+
+
 def test_the_stored_table_serves_other_jobs_as_their_telemetry(spark, tmp_path):
     first = point(speed=10.0)
     raw = write_tables(tmp_path / "raw", trips=[first, first, point(speed=20.0, received_at=at(days=1))])

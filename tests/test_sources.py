@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from roadrate.errors import MissingInputError
 from roadrate.plans import dashboard, telemetry
 from roadrate.session import local_frame
-from roadrate.sources import files, upserts
+from roadrate.sources import files, incremental
 from roadrate.sources.deliveries import cut_by_arrival
 from roadrate.sources.partitioned import PartitionedTable
-from roadrate.sources.runs import current_run, publish, read_appended
+from roadrate.sources.runs import current_run, publish
 from roadrate.sources.scores import read_scores
 from roadrate.sources.tables import read_nonempty, read_optional, read_table
 from tests.support import at, frame, point, rows, write_tables
@@ -87,17 +87,36 @@ def test_scores_without_an_id_are_refused(spark, tmp_path):
 
 def test_a_run_that_stops_leaves_the_one_before_current(spark, tmp_path):
     output = str(tmp_path)
+
+    def write(run, *bounds: int) -> None:
+        incremental.append(run, "all", run.write("numbers", spark.range(*bounds)))
+
     with publish(spark, output) as run:
-        run.write("numbers", spark.range(1))
+        write(run, 1)
     with pytest.raises(InterruptedError), publish(spark, output) as run:
-        run.write("numbers", spark.range(10, 20))
+        write(run, 10, 20)
         raise InterruptedError
     assert rows(current_run(spark, output).read("numbers")) == [(0,)]
 
     with publish(spark, output) as run:
-        run.write("numbers", spark.range(5, 6))
+        write(run, 5, 6)
     assert rows(current_run(spark, output).read("numbers")) == [(5,)]
-    assert rows(read_appended(spark, output, "numbers", "id bigint")) == [(0,), (5,)]
+    assert rows(incremental.read_appended(spark, output, "all", "id bigint")) == [(0,), (5,)]
+
+
+def test_appended_rows_are_compacted_and_a_period_opens_only_its_layer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FAN_IN", 2)
+    for number in range(6):
+        with publish(spark, str(tmp_path)) as run:
+            incremental.append(run, "ids", local_frame(spark, [(number, number)], "id int, _period int"), [number])
+
+    def layers(table) -> set[str]:
+        return {path.split("/")[-2] for path in table.inputFiles()}
+
+    everything = incremental.read_appended(spark, str(tmp_path), "ids", "id int")
+    assert (rows(everything), layers(everything)) == (list(zip(range(6))), {"ids-4", "ids-2"})
+    recent = incremental.appended_in(run, "ids", [-7, 5, 9])
+    assert (rows(recent, "id"), layers(recent)) == ([(5,)], {"ids-2"})
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -109,15 +128,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 
 def test_upserts_and_deletions_act_like_a_dictionary_while_layers_merge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "FAN_IN", 2)
+    monkeypatch.setattr(incremental, "FAN_IN", 2)
     rng, output, wanted = random.Random(1), str(tmp_path), {}
     for number in range(9):
         changes = {key: rng.choice([number, number, None]) for key in rng.sample(range(8), 4)}
         wanted |= changes
         with publish(spark, output) as run:
-            upserts.upsert(run, local_frame(spark, list(changes.items()), "k int, v int"), ["k"], F.isnull("v"))
-        assert dict(rows(upserts.read_upserted(spark, output))) == {k: v for k, v in wanted.items() if v is not None}
-    assert [run.name[-1] for run in upserts.superseded_runs(spark, output)] == list("1234567")
+            incremental.upsert(run, local_frame(spark, list(changes.items()), "k int, v int"), ["k"], F.isnull("v"))
+        assert dict(rows(incremental.read_upserted(spark, output))) == {k: v for k, v in wanted.items() if v is not None}
+    assert [run.name[-1] for run in incremental.superseded_runs(spark, output)] == list("1234567")
 
 
 def test_a_temporary_folder_is_never_one_that_was_there_before(spark, tmp_path):

@@ -1,6 +1,7 @@
 import json
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from roadrate.jobs import streams
 from roadrate.session import scratch_folder
+from roadrate.sources import files
+from roadrate.sources.incremental import read_upserted
 from roadrate.sources.runs import current_run
-from roadrate.sources.upserts import read_upserted
 from roadrate.statements import statement
 from roadrate.streaming import quotes, sessions, telemetry
 from roadrate.streaming.feeds import Feed, decode_messages, read_stream
-from roadrate.streaming.runtime import start
+from roadrate.streaming.runtime import read_undecoded
 from tests.support import (
     NAN,
     arrow_table,
@@ -41,7 +43,7 @@ class FedJob:
 
     def deliver(self, *records: dict):
         pq.write_table(arrow_table(self.table, records), self.inbox / f"{next(self.numbers)}.parquet")
-        query = start(self.spark, self.writer)
+        query = self.writer.start()
         query.awaitTermination()
         return query.lastProgress
 
@@ -89,21 +91,43 @@ def test_a_fast_clock_does_not_push_a_timely_point_out_of_its_hour(spark, feed,
     job.deliver(first, point(user_id="bo", **live(-24, hours=48)))
     job.deliver_and_stop(stop, point(speed=NAN, **live(24, minutes=1)))
     job.deliver(first, point(speed=30.0, **live(24, minutes=59)), point(**live(25, minutes=2)))
-    hours = read_upserted(spark, job.output)
+    hours = telemetry.read_hourly_events(spark, job.output)
     assert rows(hours, "user_id", "window_start", "n_points", "mean_speed", "excess_points") == [
         ("ann", at(), 3, 40.0, 1),
         ("bo", at(hours=48), 1, 30.0, 0),
     ]
 
 
-def test_state_is_let_go_once_the_watermark_has_passed(spark, feed, options):
-    options({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    job = feed("trips", telemetry.hourly_events)
-    job.deliver(*[point(**live(hours=hour)) for hour in range(50)])
-    job.deliver(point(**live(days=30)))
-    progress = job.deliver(point(**live(days=31)))
-    assert [state.numRowsTotal for state in progress.stateOperators] == [2, 2]
-    assert read_upserted(spark, job.output).count() == 52
+@pytest.mark.parametrize(
+    ("writer", "read", "counted"),
+    [
+        (telemetry.ingest_points, telemetry.read_ingested_points, "count(*)"),
+        (telemetry.hourly_events, telemetry.read_hourly_events, "sum(n_points)"),
+        (telemetry.weekly_event_rates, telemetry.read_weekly_event_rates, "sum(n_points) / 7"),
+        (sessions.driving_sessions, sessions.read_sessions, "sum(n_points)"),
+    ],
+)
+def test_neither_a_far_future_arrival_nor_an_old_backlog_loses_a_point(spark, feed, writer, read, counted):
+    job = feed("trips", writer, *[frame(spark, "driver_profile")] * (writer is telemetry.ingest_points))
+    first, absurd = point(**live()), point(received_at=at(days=3650))
+    job.deliver(first, absurd, point(**live(days=3650)))
+    job.deliver(point(**live(days=31)))
+    progress = job.deliver(first, absurd, point(**live(seconds=30)), point(**live(25)))
+    assert not progress.stateOperators
+    assert read(spark, job.output).selectExpr(counted).first()[0] == 4
+    assert rows(telemetry.read_rejected_points(spark, job.output), "reason") == [("too_late",)] * 2
+
+
+def test_a_running_job_does_not_list_its_earlier_runs_for_each_batch(spark, tmp_path, options):
+    options({"spark.sql.shuffle.partitions": "2"})
+    for number in range(4):
+        write_tables(tmp_path / "inbox" / str(number), trips=[point()])
+    one_by_one = Feed(f"{tmp_path}/inbox", max_files_per_batch=1)
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        one_by_one.run(spark, "", "trips", telemetry.hourly_events, f"{tmp_path}/out")
+    assert listing.call_count == 2
+    assert current_run(spark, f"{tmp_path}/out").name.endswith("4")
+    assert rows(telemetry.read_hourly_events(spark, f"{tmp_path}/out"), "n_points") == [(4,)]
 
 
 def test_a_late_point_joins_two_sessions_across_a_partition_boundary(spark, feed, stop):
@@ -124,8 +148,8 @@ def test_online_features_count_points_once_however_late(spark, feed, stop):
     old, new, ancient = point(speed=10.0), point(trip_id="b", **live(days=300)), point(speed=50.0, **live(days=-300))
     job.deliver(old, new)
     job.deliver_and_stop(stop, old, ancient, point(user_id="bo"))
-    job.deliver(ancient, point(speed=-1.0))
-    online = read_upserted(spark, job.output)
+    assert not job.deliver(ancient, point(speed=-1.0)).stateOperators
+    online = telemetry.read_online_features(spark, job.output)
     assert rows(online, "user_id", "n_points", "n_trips", "speed_std") == [("ann", 3, 2, 20.0), ("bo", 1, 1, None)]
 
     batch = telemetry.batch_features(spark.read.parquet(str(job.inbox)))
@@ -189,18 +213,19 @@ def test_a_job_catches_up_on_a_live_inbox_and_reports_who_differs_from_batch(spa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_rows_that_come_too_far_out_of_order_are_warned_about(spark, tmp_path, options, caplog):
-    options({"spark.sql.shuffle.partitions": "2"})
-    for day in (30, 31, 0):
-        write_tables(tmp_path / "inbox" / f"day{day}", trips=[point(**live(days=day))])
-        hours = streams.stream_driver_hourly(spark, str(tmp_path), f"{tmp_path}/out", Feed(f"{tmp_path}/inbox"))
-    assert hours.count() == 2
-    assert [record.args for record in caplog.records if record.levelname == "WARNING"] == [(1, 2)]
-
-
-def test_json_messages_are_decoded_under_the_declared_schema(spark):
-    sent = point(user_id="007")
+def test_messages_are_decoded_under_the_declared_schema_or_set_aside(spark, tmp_path):
+    sent, output = point(user_id="007"), f"{tmp_path}/out"
     # The last three messages are made-up garbage.
     values = [json.dumps(sent, default=lambda moment: moment.isoformat()).encode(), b"{broken", b"{}", None]
-    messages = spark.createDataFrame(zip(values), "value binary")
-    assert rows(decode_messages(messages, "trips")) == rows(frame(spark, "trips", [sent]))
+    spark.createDataFrame(zip(values), "value binary").write.parquet(f"{tmp_path}/topic")
+    decoded = decode_messages(spark.read.parquet(f"{tmp_path}/topic"), "trips").where("undecoded IS NULL")
+    assert rows(decoded.drop("undecoded")) == rows(frame(spark, "trips", [sent]))
+
+    points = decode_messages(spark.readStream.schema("value binary").parquet(f"{tmp_path}/topic"), "trips")
+    telemetry.hourly_events(points, output).trigger(availableNow=True).start().awaitTermination()
+    assert rows(telemetry.read_hourly_events(spark, output), "user_id", "n_points") == [("007", 1)]
+    assert rows(read_undecoded(spark, output)) == [
+        (b"{broken", "not_a_json_object"),
+        (b"{}", "no_received_at"),
+        (None, "not_a_json_object"),
+    ]
