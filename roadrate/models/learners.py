@@ -6,7 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -15,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrate.functions.numbers import flag
-from roadrate.models.boosting import BoostingSettings, boost
 from roadrate.models.encoding import Encoder, vector_length
 from roadrate.models.pipelines import CLASS_PROBABILITIES, formula, formula_model
 from roadrate.operators.evaluation import OBJECTIVES, ErrorCosts
-from roadrate.session import checkpoint
+from roadrate.session import checkpoint, scratch_folder
+from roadrate.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +39,16 @@ class ForestSettings:
     min_leaf_size: int = 10
 
 
+@dataclass(frozen=True)
+class BoostingSettings:
+    trees: int = 400
+    depth: int = 6
+    learning_rate: float = 0.08
+    row_share: float = 0.9
+    feature_share: float = 0.9
+    min_leaf_size: int = 10
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """Which classifiers compete, how they are fitted and calibrated, and how their threshold is chosen."""
@@ -78,24 +93,39 @@ def fit_classifier(kind: str, examples: DataFrame, settings: ModelSettings) -> P
     return PipelineModel(CLASSIFIERS[kind](examples, classes, settings))
 
 
-def fit_regressor(stages: list[Estimator | Transformer], examples: DataFrame, fallback: float) -> PipelineModel:
+def fit_regressor(stages: list[Estimator | Transformer], examples: DataFrame, fallback: float | None) -> PipelineModel:
     """Fit a regression pipeline. Without examples, the model always answers `fallback`."""
-    return formula_model(f"{float(fallback)!r}D") if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+    if examples.isEmpty():
+        return formula_model("double(NULL)" if fallback is None else f"{float(fallback)!r}D")
+    return Pipeline(stages=stages).fit(examples)
 
 
-def feature_importances(model: PipelineModel, encoder: Encoder) -> list[tuple[str, float]]:
-    """Feature names with their share of the trees' split gain, or their absolute weight, greatest first."""
-    forests = [stage for stage in model.stages if hasattr(type(stage), "featureImportances")]
-    if forests:
-        shares = [forest.featureImportances.toArray() for forest in forests]
-        weights = np.average(shares, axis=0, weights=[forest.getNumTrees for forest in forests])
+def feature_importances(spark: SparkSession, model: PipelineModel, encoder: Encoder) -> list[tuple[str, float]]:
+    """Feature names with their share of the trees' total split gain, or their absolute weight, greatest first."""
+    weights = np.zeros(len(encoder.features))
+    if trees := next((stage for stage in model.stages if hasattr(type(stage), "featureImportances")), None):
+        gains = _split_gains(spark, trees)
+        weights[list(gains)] = np.divide(list(gains.values()), sum(gains.values()))
     elif hasattr(type(model.stages[-1]), "coefficients"):
         weights = np.abs(model.stages[-1].coefficients.toArray())
-    else:
-        weights = np.zeros(len(encoder.features))
     return sorted(zip(encoder.names, weights.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
+def _split_gains(spark: SparkSession, trees: Transformer) -> dict[int, float]:
+    """Per feature position, the fall in impurity at its splits, each times the weight of the examples there.
+
+    Spark's `featureImportances` of a forest gives every tree the same total, however little it explains.
+    So the gains are summed from the table of nodes that the model is saved as.
+    """
+    # A classifying node holds the weight of each label, and a regressing one starts with the whole weight.
+    statistics, is_classifying = F.col("impurityStats"), isinstance(trees, RandomForestClassificationModel)
+    weight = statistics[0] + statistics[1] if is_classifying else statistics[0]
+    with files.temporary_folder(spark, scratch_folder(spark, "trees")) as folder:
+        trees.save(f"{folder}/model")
+        splits = spark.read.parquet(f"{folder}/model/data").select("nodeData.*").where("leftChild >= 0")
+        return dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * weight)).collect())
+
+
 def _logistic(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
     """Class-balanced ridge logistic regression, by reweighted least squares in about ten passes.
 
@@ -142,7 +172,18 @@ def _forest(examples: DataFrame, classes: _Classes, settings: ModelSettings) ->
 
 
 def _boosted(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
-    return boost(examples, classes.n_positive / classes.n_rows, settings.boosting, settings.seed)
+    """Gradient boosting for log loss: every tree fits the residuals that all trees before it have left."""
+    boosting = settings.boosting
+    learner = GBTClassifier(
+        maxIter=boosting.trees,
+        maxDepth=boosting.depth,
+        stepSize=boosting.learning_rate,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        minInstancesPerNode=boosting.min_leaf_size,
+        seed=settings.seed,
+    )
+    return [learner.setProbabilityCol(CLASS_PROBABILITIES).fit(examples)]
 
 
 def _monotone(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:

@@ -19,16 +19,17 @@ CLASS_PROBABILITIES = "class_probabilities"
 
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 400_000
+_TASKS_FOR_FEW_ROWS = 8
 
 
 def prepare_examples(rows: DataFrame, encoder: Encoder, key: str, *names: str) -> DataFrame:
     """Encode labelled rows and checkpoint them for the many passes of a fit.
 
-    Rows are placed and ordered by key, so that seeded sampling draws the same rows in every run,
-    and the number of tasks follows the number of rows.
+    Rows are placed and ordered by key, and the number of tasks follows from the number of rows alone.
+    So seeded sampling draws the same rows in every run, on any cluster.
     """
     n_rows = rows.count()
-    worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    worthwhile = min(_TASKS_FOR_FEW_ROWS, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
     tasks = max(1, worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     encoded = rows.select(key, "label", *names, encoder.vector())
     return checkpoint(encoded.repartition(tasks, key).sortWithinPartitions(key))

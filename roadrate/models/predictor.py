@@ -24,8 +24,8 @@ class Predictor:
             predicted = estimate(self.calibration, predicted, "p")
         return predicted.drop("features").withColumnRenamed("p", name)
 
-    def importances(self) -> list[tuple[str, float]]:
-        return feature_importances(self.learner, self.encoder)
+    def importances(self, spark: SparkSession) -> list[tuple[str, float]]:
+        return feature_importances(spark, self.learner, self.encoder)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/features.json", self.encoder.to_json())

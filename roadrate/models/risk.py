@@ -1,7 +1,7 @@
 """Train, calibrate and compare risk classifiers."""
 
 import itertools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from roadrate.models.folds import fit_without, predict_by_fold, with_stratified_
 from roadrate.models.learners import ModelSettings, fit_classifier
 from roadrate.models.pipelines import estimate, prepare_examples
 from roadrate.models.predictor import Predictor
+from roadrate.operators.cleaning import CleaningFit
 from roadrate.operators.evaluation import DEFAULT_THRESHOLD, binary_metrics, rank_models, tune_thresholds
 from roadrate.operators.features import TEXT_FEATURES, FeatureSettings
 from roadrate.operators.scores import with_score_bands
@@ -23,24 +24,33 @@ from roadrate.session import concurrently, materialize
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Split and labelled drivers, and the features fitted on their training side."""
+    """Split and labelled drivers, the features fitted on their training side, and how their data was cleaned."""
 
     target: Target
     encoder: Encoder
+    cleaning: CleaningFit
 
     @classmethod
-    def build(cls, drivers: DataFrame, features: FeatureSettings, settings: TargetSettings) -> "TrainingSet":
+    def build(
+        cls,
+        drivers: DataFrame,
+        features: FeatureSettings,
+        settings: TargetSettings,
+        cleaning: CleaningFit,
+        has_behavior: bool,
+    ) -> "TrainingSet":
         """Label and encode split drivers that have features and claim history.
 
         Whatever a label was made from is no feature: a model would only learn the formula back.
         """
         target, encoder = concurrently(
             drivers.sparkSession,
-            lambda: best_target(drivers, settings),
+            lambda: best_target(drivers, settings, has_behavior),
             lambda: Encoder.fit(training_rows(drivers), features.numeric_features(), TEXT_FEATURES),
         )
         withheld = BEHAVIOR_TARGET_INPUTS if target.source == "behavioral_synthetic" else ()
-        return cls(target, Encoder(tuple(feature for feature in encoder.features if feature.column not in withheld)))
+        kept = tuple(feature for feature in encoder.features if feature.column not in withheld)
+        return cls(target, Encoder(kept), cleaning)
 
     @property
     def drivers(self) -> DataFrame:
@@ -51,7 +61,7 @@ class TrainingSet:
         return training_rows(self.drivers)
 
     def narrowed(self, max_features: int | None) -> "TrainingSet":
-        return TrainingSet(self.target, select_features(self.train, self.encoder, max_features))
+        return replace(self, encoder=select_features(self.train, self.encoder, max_features))
 
 
 @dataclass(frozen=True)

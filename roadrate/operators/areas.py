@@ -1,12 +1,15 @@
 """Where people drive: map cells, and the outside risk figures of the cells that trips pass through."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.functions.geo import CELL, CELL_DEGREES, cell_columns, on_globe
 from roadrate.functions.numbers import finite, settled, total
 from roadrate.operators.cleaning import distinct_points, keyed_points
-from roadrate.operators.skew import lookup
+from roadrate.operators.skew import can_broadcast, lookup
+from roadrate.session import materialize
 
 AREA_INDEXES = ("crime_index", "accident_index", "repair_cost_index", "parts_availability_index")
 HOTSPOT_ACCIDENT_INDEX = 130
@@ -26,20 +29,36 @@ def cell_risk(areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame
     )
 
 
-def with_cell_risk(points: DataFrame, areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Add the figures of `cell_risk` to points; null off the globe and in cells that aren't covered."""
-    return _join_cells(points, cell_risk(areas, cell_degrees), areas.count(), cell_degrees)
+def roll_up_with_area_means(
+    points: DataFrame,
+    key: str,
+    roll_up: Callable[[DataFrame, Sequence[str]], DataFrame],
+    areas: DataFrame,
+    cell_degrees: float = CELL_DEGREES,
+) -> DataFrame:
+    """Roll points up to one row per key, with each area index averaged over the points that have one.
+
+    `roll_up` takes points and the names of further columns to average. A small map is broadcast to the points.
+    With a large one the points stay where they are, and only their counts per key and cell go to meet it.
+    """
+    cells, names, n_areas = cell_risk(areas, cell_degrees), index_names(areas), areas.count()
+    placed = _with_cells(points, cell_degrees)
+    if can_broadcast(cells, n_areas):
+        return roll_up(lookup(placed, cells, CELL, max_rows=n_areas), names)
+    means = lookup(placed.groupBy(key, *CELL).count(), cells, CELL).groupBy(key).agg(*map(_mean_over_visits, names))
+    return roll_up(points, ()).join(means, key, "left")
 
 
 def area_exposure(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Per driver of distinct points: how many lie in covered cells, and each index averaged over those with one."""
+    visits = _with_cells(points).groupBy("user_id", "trip_id", *CELL).count()
     return (
-        with_cell_risk(points, areas)
+        lookup(visits, cell_risk(areas), CELL, max_rows=areas.count())
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_points"),
-            F.count("n_area_rows").alias("n_matched"),
-            *[F.avg(name).alias(name) for name in index_names(areas)],
+            F.sum("count").alias("n_points"),
+            total(F.when(F.isnotnull("n_area_rows"), F.col("count"))).alias("n_matched"),
+            *map(_mean_over_visits, index_names(areas)),
         )
     )
 
@@ -63,10 +82,13 @@ def traffic_grid(trips: DataFrame, areas: DataFrame, cell_degrees: float = CELL_
 def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_ACCIDENT_INDEX) -> DataFrame:
     """Per driver: the points, trips and cells that lie where the accident index is above a bound."""
     points = distinct_points(keyed_points(trips).where(on_globe()), "lat", "lon")
-    hotspots = cell_risk(areas).where(settled("accident_index") > above).select(*CELL, F.lit(True).alias("hot"))
-    # Outside hotspots, trip and cell don't matter. Without them, those points shrink to one row per driver.
+    is_hot = settled("accident_index") > above
+    hotspots = materialize(cell_risk(areas).where(is_hot).select(*CELL, F.lit(True).alias("hot")))
+    per_trip = _with_cells(points).groupBy("user_id", "trip_id", *CELL).count()
+    # Outside hotspots, trip and cell don't matter. Without them, those visits shrink to one row per driver.
     where_hot = [F.when(F.col("hot"), F.col(name)).alias(name) for name in ("trip_id", *CELL)]
-    visits = _join_cells(points, hotspots, areas.count()).groupBy("user_id", "hot", *where_hot).count()
+    marked = lookup(per_trip, hotspots, CELL, max_rows=hotspots.count())
+    visits = marked.groupBy("user_id", "hot", *where_hot).agg(F.sum("count").alias("count"))
     n_points, hotspot_points = F.sum("count"), total(F.when(F.col("hot"), F.col("count")))
     return visits.groupBy("user_id").agg(
         n_points.alias("n_points"),
@@ -77,6 +99,12 @@ def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_
     )
 
 
-def _join_cells(points: DataFrame, cells: DataFrame, max_cells: int, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    placed = {name: F.when(on_globe(), axis) for name, axis in zip(CELL, cell_columns(cell_degrees))}
-    return lookup(points.withColumns(placed), cells, CELL, max_rows=max_cells)
+def _with_cells(points: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Add each point's cell; null off the globe."""
+    return points.withColumns({name: F.when(on_globe(), axis) for name, axis in zip(CELL, cell_columns(cell_degrees))})
+
+
+def _mean_over_visits(name: str) -> Column:
+    """Aggregate: the mean of an index over points, from their `count` in each cell."""
+    count = F.when(F.isnotnull(name), F.col("count"))
+    return F.try_divide(F.sum(count * F.col(name)), F.sum(count)).alias(name)

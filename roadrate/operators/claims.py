@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.numbers import flag, total
-from roadrate.operators.cleaning import keyed_points, select_finite
-from roadrate.operators.skew import lookup
+from roadrate.operators.cleaning import select_finite
+from roadrate.operators.skew import lookup, with_keys_of
 
 
 def is_claim() -> Column:
@@ -62,15 +62,17 @@ def claim_evidence(labels: DataFrame, trips: DataFrame, events: EventRules = STA
     """Per claimed trip and claimant: what the trip's telemetry shows, summed up in a `finding`.
 
     Readings are taken uncapped, since a collision looks like the very spike that cleaning tames.
+    Points that name no driver are evidence too, though not of another driver.
     """
     keys = ["trip_id", "user_id"]
+    points = with_keys_of(trips, labels.where(is_claim()), "trip_id").withColumn("user_id", F.trim("user_id"))
     stints = (
-        select_finite(keyed_points(trips), *keys, "speed", "accel")
+        select_finite(points, *keys, "speed", "accel")
         .groupBy(keys)
         .agg(F.max("speed").alias("speed"), F.min("accel").alias("accel"), F.bool_or(events.hard_event()).alias("hard"))
     )
     recorded = stints.groupBy("trip_id").agg(
-        F.count("*").alias("n_drivers"),
+        F.count("user_id").alias("n_drivers"),
         F.max("speed").alias("top_speed"),
         F.min("accel").alias("lowest_accel"),
         F.bool_or("hard").alias("hard"),
@@ -78,7 +80,7 @@ def claim_evidence(labels: DataFrame, trips: DataFrame, events: EventRules = STA
     claims = claim_losses(labels, *keys).join(stints.select(*keys, F.lit(True).alias("drove")), keys, "left")
     finding = (
         F.when(F.isnull("n_drivers"), "no_telemetry")
-        .when(F.isnull("drove"), "other_driver")
+        .when(F.isnull("drove") & (F.col("n_drivers") > 0), "other_driver")
         .when(F.isnull("hard"), "no_accelerometer")
         .when(F.col("hard"), "hard_event")
         .otherwise("calm_driving")

@@ -1,7 +1,7 @@
 """Clean telemetry points, driver profiles and the vehicle catalogue."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql.types import DoubleType
 from roadrate.functions.geo import on_globe
 from roadrate.functions.numbers import add_up, clamp, finite, or_zero
 from roadrate.functions.periods import RATING_YEAR
-from roadrate.operators.quantiles import exact_quantiles, fill_with_medians
+from roadrate.operators.quantiles import exact_quantiles, fill_with, medians
 from roadrate.operators.skew import lookup, per_key
-from roadrate.session import concurrently
+from roadrate.session import materialize, release
+from roadrate.sources.runs import Run
 from roadrate.sources.tables import was_delivered
 
 # What is plausible: spike quantiles, driver ages, declared miles a year and model years.
@@ -35,8 +36,32 @@ PROFILE_NUMBERS = (
 VEHICLE_TEXT = ("make", "model_name", "variant_name")
 SAFETY_EQUIPMENT = ("airbags", "sensors", "safety_features_count")
 
-# Sensors report hundredths. Bins this fine hold one reading each, so the caps take a single pass.
-_SENSOR_RESOLUTION = 16_384
+# Bins this fine leave a few thousand to collect, and as a rule one further pass over the tally of readings.
+_SENSOR_RESOLUTION = 1024
+
+
+class CleaningFit(dict):
+    """The caps and medians that cleaning takes from the data, by name.
+
+    Cleaning measures and adds those that are missing, and uses the others as they are. Saved with a model,
+    they have it clean new data as it did the training data, whoever else is in the batch.
+    """
+
+    def value(self, name: str, measure: Callable[[], dict]) -> dict:
+        if name not in self:
+            self[name] = measure()
+        return self[name]
+
+    def filled(self, name: str, frame: DataFrame, *columns: str) -> DataFrame:
+        """The frame with the nulls of some columns replaced by the medians of this name."""
+        return fill_with(frame, self.value(name, lambda: medians(frame, *columns)))
+
+    def save(self, run: Run) -> None:
+        run.write_json("cleaning", self)
+
+    @classmethod
+    def load(cls, run: Run) -> "CleaningFit":
+        return cls(run.read_json("cleaning"))
 
 
 def select_finite(frame: DataFrame, *names: str) -> DataFrame:
@@ -81,16 +106,21 @@ def distinct_points(points: DataFrame, *names: str) -> DataFrame:
     return per_key(narrowed, "trip_id", lambda rows: rows.distinct())
 
 
-def spike_caps(trips: DataFrame) -> dict[str, tuple[float | None, float | None]]:
-    """The bounds that tame sensor spikes: speed's 99th percentile, and accel's 1st and 99th."""
-    found = exact_quantiles(_readings(trips), ["speed", "accel"], [LOW_QUANTILE, HIGH_QUANTILE], _SENSOR_RESOLUTION)
+def spike_caps(points: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """The bounds that tame the sensor spikes of distinct points: speed's 99th percentile, and accel's 1st and 99th."""
+    sensors = ("speed", "accel")
+    tally = materialize(points.select(F.posexplode(F.array(*sensors))).groupBy("pos", "col").count())
+    series = {name: F.when(F.col("pos") == position, F.col("col")) for position, name in enumerate(sensors)}
+    found = exact_quantiles(tally, series, [LOW_QUANTILE, HIGH_QUANTILE], _SENSOR_RESOLUTION, repeats="count")
+    release(tally)
     return {"speed": (None, found["speed"][1]), "accel": tuple(found["accel"])}
 
 
 def estimate_spike_caps(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The spike caps from a sketch, each within 1/`accuracy` of its true rank."""
     levels = {"speed": [HIGH_QUANTILE], "accel": [LOW_QUANTILE, HIGH_QUANTILE]}
-    sketched = _readings(trips).agg(
+    readings = select_finite(usable_points(trips), "point_id", "speed", "accel").distinct()
+    sketched = readings.agg(
         *[F.count(name).alias(f"n_{name}") for name in levels],
         *[F.percentile_approx(name, wanted, accuracy).alias(name) for name, wanted in levels.items()],
     )
@@ -107,31 +137,46 @@ def estimate_spike_caps(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return sketched.select(F.inline(F.array(caps)))
 
 
-def clean_points(trips: DataFrame, names: Sequence[str] = POINT_COLUMNS, check_position: bool = True) -> DataFrame:
+def clean_points(
+    trips: DataFrame,
+    names: Sequence[str] = POINT_COLUMNS,
+    check_position: bool = True,
+    fitted: CleaningFit | None = None,
+) -> DataFrame:
     """Usable points, each once, with speed and acceleration spikes capped.
 
-    `names` are the columns to keep beside the ids; they must include speed and accel. The caps come
-    from all usable points, whatever their position.
+    `names` are the columns to keep beside the ids; they must include speed and accel. Unless they are
+    `fitted` already, the caps come from all usable points, whatever their position. For that the narrow
+    distinct points are stored, so the telemetry is read and shuffled only once.
     """
-    kept = located_points(trips) if check_position else usable_points(trips)
-    points, caps = concurrently(trips.sparkSession, lambda: distinct_points(kept, *names), lambda: spike_caps(trips))
-    return points.withColumns({name: clamp(name, low, high) for name, (low, high) in caps.items()})
+    fitted = CleaningFit() if fitted is None else fitted
+    position = ("lat", "lon") if check_position and was_delivered(trips, "lat", "lon") else ()
+    points = distinct_points(usable_points(trips), *dict.fromkeys([*names, *position]))
+    if "spike_caps" not in fitted:
+        points = materialize(points)
+    caps = fitted.value("spike_caps", lambda: spike_caps(points))
+    kept = (points.where(on_globe()) if position else points).select("point_id", "user_id", "trip_id", *names)
+    return kept.withColumns({name: clamp(name, low, high) for name, (low, high) in caps.items()})
 
 
-def clean_profiles(profiles: DataFrame) -> DataFrame:
+def clean_profiles(profiles: DataFrame, fitted: CleaningFit | None = None) -> DataFrame:
     """One profile per driver of plausible age, with gaps in age and mileage filled by medians."""
+    fitted = CleaningFit() if fitted is None else fitted
     drivers = profiles.select("user_id", "policy_id", *PROFILE_TEXT, *PROFILE_NUMBERS).distinct()
-    drivers = fill_with_medians(drivers, "age")
+    drivers = fitted.filled("age_median", drivers, "age")
     if was_delivered(profiles, "age"):
         drivers = drivers.where(F.col("age").between(YOUNGEST_DRIVER, OLDEST_DRIVER))
     mileage = "annual_mileage_declared"
-    return fill_with_medians(drivers, mileage).withColumn(mileage, clamp(mileage, None, MAX_ANNUAL_MILEAGE))
+    drivers = fitted.filled("mileage_median", drivers, mileage)
+    return drivers.withColumn(mileage, clamp(mileage, None, MAX_ANNUAL_MILEAGE))
 
 
-def clean_vehicles(vehicles: DataFrame, rating_year: int = RATING_YEAR) -> DataFrame:
+def clean_vehicles(vehicles: DataFrame, rating_year: int = RATING_YEAR, fitted: CleaningFit | None = None) -> DataFrame:
     """One row per vehicle of a plausible model year, with its age and its total of safety features."""
+    fitted = CleaningFit() if fitted is None else fitted
     numbers = ("vehicle_year", *SAFETY_EQUIPMENT)
-    catalogue = fill_with_medians(vehicles.select("vehicle_id", *VEHICLE_TEXT, *numbers).distinct(), *numbers)
+    listed = vehicles.select("vehicle_id", *VEHICLE_TEXT, *numbers).distinct()
+    catalogue = fitted.filled("vehicle_medians", listed, *numbers)
     if was_delivered(vehicles, "vehicle_year"):
         catalogue = catalogue.where(F.col("vehicle_year").between(EARLIEST_MODEL_YEAR, rating_year + 1))
     return catalogue.withColumns(
@@ -147,7 +192,3 @@ def primary_vehicles(assignments: DataFrame, vehicles: DataFrame | None = None)
     """The vehicle that each driver is rated on, the smallest id, with its row of `vehicles` if given."""
     chosen = assignments.groupBy("user_id").agg(F.min("vehicle_id").alias("vehicle_id"))
     return chosen if vehicles is None else lookup(chosen, vehicles, "vehicle_id")
-
-
-def _readings(trips: DataFrame) -> DataFrame:
-    return select_finite(usable_points(trips), "point_id", "speed", "accel").distinct()

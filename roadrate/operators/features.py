@@ -9,7 +9,7 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.geo import CELL_DEGREES
 from roadrate.functions.periods import RATING_YEAR
 from roadrate.operators import cleaning
-from roadrate.operators.areas import AREA_INDEXES, index_names, with_cell_risk
+from roadrate.operators.areas import AREA_INDEXES, index_names, roll_up_with_area_means
 from roadrate.operators.rollups import BEHAVIOR_FEATURES, BEHAVIOR_INPUTS, roll_up_drivers
 from roadrate.session import concurrently
 
@@ -45,18 +45,21 @@ def driver_features(
     vehicles: DataFrame,
     areas: DataFrame,
     settings: FeatureSettings = FeatureSettings(),
+    fitted: cleaning.CleaningFit | None = None,
 ) -> DataFrame:
     """One row for every driver with clean points, however few trips. What is unknown stays null."""
     points, people, catalogue = concurrently(
         trips.sparkSession,
-        lambda: cleaning.clean_points(trips, (*BEHAVIOR_INPUTS, "lat", "lon")),
-        lambda: cleaning.clean_profiles(profiles),
-        lambda: cleaning.clean_vehicles(vehicles, settings.rating_year),
+        lambda: cleaning.clean_points(trips, (*BEHAVIOR_INPUTS, "lat", "lon"), fitted=fitted),
+        lambda: cleaning.clean_profiles(profiles, fitted),
+        lambda: cleaning.clean_vehicles(vehicles, settings.rating_year, fitted),
     )
     indexes = index_names(areas)
+    behavior = roll_up_with_area_means(
+        points, "user_id", lambda rows, means: roll_up_drivers(rows, settings.events, means), areas, settings.cell_degrees
+    )
     drivers = (
-        roll_up_drivers(with_cell_risk(points, areas, settings.cell_degrees), settings.events, indexes)
-        .join(people, "user_id", "left")
+        behavior.join(people, "user_id", "left")
         .join(cleaning.primary_vehicles(assignments, catalogue), "user_id", "left")
         .fillna(0, ["total_safety_features"])
     )

@@ -91,12 +91,18 @@ def quantiles_of(frame: DataFrame, value: ColumnOrName, levels: Sequence[float])
     return exact_quantiles(frame, {"only": value}, levels)["only"]
 
 
+def medians(frame: DataFrame, *names: str) -> dict[str, float | None]:
+    return {name: median for name, (median,) in exact_quantiles(frame, names, [0.5], _YEAR_RESOLUTION).items()}
+
+
+def fill_with(frame: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+    """Replace the nulls of some columns, which become doubles."""
+    return frame.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(values[name])) for name in values})
+
+
 def fill_with_medians(frame: DataFrame, *names: str) -> DataFrame:
-    """Replace nulls by the column's exact median. The columns become doubles."""
-    medians = exact_quantiles(frame, names, [0.5], _YEAR_RESOLUTION)
-    return frame.withColumns(
-        {name: F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, (median,) in medians.items()}
-    )
+    """Replace nulls by the column's exact median."""
+    return fill_with(frame, medians(frame, *names))
 
 
 def _narrow(values: DataFrame, holders: dict[tuple[int, int], _Bin]) -> dict[tuple[int, int], float]:

@@ -16,6 +16,7 @@ from roadrate.operators.ordering import shuffle_within
 from roadrate.operators.quantiles import quantiles_of
 from roadrate.operators.rollups import BEHAVIOR_INPUTS, CONDITIONS, COUNTED_EVENTS
 from roadrate.operators.skew import lookup
+from roadrate.sources.tables import was_delivered
 
 CLAIM_FREQUENCY_WEIGHT, CLAIM_COST_WEIGHT = 0.7, 0.3
 
@@ -124,16 +125,26 @@ def behavior_target(drivers: DataFrame, settings: TargetSettings = TargetSetting
     return _cut(scored, "behavioral_synthetic", guarded_threshold(training_rows(scored), settings))
 
 
-def best_target(drivers: DataFrame, settings: TargetSettings = TargetSettings()) -> Target:
-    """The first labelling that tells drivers apart: by claims, by behaviour, or by having any claim."""
+def shows_behavior(trips: DataFrame) -> bool:
+    """Whether the telemetry has the columns for at least one of the `BEHAVIOR_TARGET_INPUTS`."""
+    return was_delivered(trips, "speed", "speed_limit") or was_delivered(trips, "accel")
+
+
+def best_target(drivers: DataFrame, settings: TargetSettings = TargetSettings(), has_behavior: bool = True) -> Target:
+    """Label by claims if they tell drivers apart, else by behaviour.
+
+    Only where the telemetry can't show behaviour is the label having any claim, or 0 if all are alike in that.
+    """
     by_claims = claims_target(drivers, settings)
     if by_claims.has_both_labels():
         return by_claims
-    by_behavior = behavior_target(drivers, settings)
-    if by_behavior.threshold is None or by_behavior.has_both_labels():
-        return by_behavior
-    by_any_claim = _cut(drivers.withColumn("target_score", F.col("has_any_claim").cast("double")), "claims_any", 0.5)
-    return by_any_claim if by_any_claim.has_both_labels() else by_behavior
+    if has_behavior:
+        return behavior_target(drivers, settings)
+    claimed = by_claims.drivers.withColumn("target_score", F.col("has_any_claim").cast("double"))
+    by_any_claim = _cut(claimed, "claims_any", 0.5)
+    if by_any_claim.has_both_labels():
+        return by_any_claim
+    return _cut(claimed.withColumn("target_score", F.lit(0.0)), "none", 0.5)
 
 
 def composite_target(drivers: DataFrame, settings: TargetSettings = TargetSettings()) -> Target:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.functions.numbers import flag, or_zero, settled
+from roadrate.functions.numbers import finite, flag, or_zero, settled
 from roadrate.functions.usage_rates import AREA_LIMITS, proxy_loss, proxy_score
 from roadrate.operators import cleaning
-from roadrate.operators.areas import with_cell_risk
+from roadrate.operators.areas import roll_up_with_area_means
 from roadrate.operators.claims import claim_losses
+from roadrate.operators.cleaning import CleaningFit
 from roadrate.operators.quantiles import fill_with_medians
 from roadrate.operators.rollups import TRIP_INPUTS, roll_up_trips
 from roadrate.operators.scores import NEUTRAL_SCORE, trip_scores
-from roadrate.operators.skew import lookup
+from roadrate.operators.skew import latest, lookup
 from roadrate.session import concurrently, materialize
 
 DRIVER_FACTS = ("age", "prior_claims_count", "tickets_count", "dui_flag")
@@ -24,23 +25,30 @@ def trip_points(trips: DataFrame, *extra: str) -> DataFrame:
     return cleaning.distinct_points(cleaning.usable_points(trips), *TRIP_INPUTS, *extra)
 
 
-def rated_vehicles(assignments: DataFrame, vehicles: DataFrame) -> DataFrame:
+def rated_vehicles(assignments: DataFrame, vehicles: DataFrame, fitted: CleaningFit | None = None) -> DataFrame:
     """Each driver's `vehicle_id` and `VEHICLE_FACTS`."""
-    catalogue = cleaning.clean_vehicles(vehicles).withColumnRenamed("total_safety_features", "safety_score")
-    return cleaning.primary_vehicles(assignments, catalogue.select("vehicle_id", *VEHICLE_FACTS))
+    catalogue = cleaning.clean_vehicles(vehicles, fitted=fitted)
+    facts = catalogue.withColumnRenamed("total_safety_features", "safety_score").select("vehicle_id", *VEHICLE_FACTS)
+    return cleaning.primary_vehicles(assignments, facts)
 
 
 def trips_in_context(
-    trips: DataFrame, profiles: DataFrame, assignments: DataFrame, vehicles: DataFrame, areas: DataFrame
+    trips: DataFrame,
+    profiles: DataFrame,
+    assignments: DataFrame,
+    vehicles: DataFrame,
+    areas: DataFrame,
+    fitted: CleaningFit | None = None,
 ) -> DataFrame:
     """From raw points to one row per trip with its figures and its driver, vehicle and area facts."""
-    points, people, cars = concurrently(
+    places = areas.select("lat", "lon", *AREA_FACTS)
+    rolled_up, people, cars = concurrently(
         trips.sparkSession,
-        lambda: with_cell_risk(trip_points(trips, "lat", "lon"), areas),
-        lambda: cleaning.clean_profiles(profiles).select("user_id", *DRIVER_FACTS),
-        lambda: rated_vehicles(assignments, vehicles),
+        lambda: roll_up_with_area_means(trip_points(trips, "lat", "lon"), "trip_id", roll_up_trips, places),
+        lambda: cleaning.clean_profiles(profiles, fitted).select("user_id", *DRIVER_FACTS),
+        lambda: rated_vehicles(assignments, vehicles, fitted),
     )
-    driven = roll_up_trips(points, AREA_FACTS).withColumns({name: settled(name) for name in AREA_FACTS})
+    driven = rolled_up.withColumns({name: settled(name) for name in AREA_FACTS})
     return lookup(driven, people.join(cars, "user_id", "full"), "user_id")
 
 
@@ -56,6 +64,12 @@ def with_claims(trips: DataFrame, labels: DataFrame) -> DataFrame:
     return trips.join(claim_losses(labels, "trip_id"), "trip_id", "left").withColumns(outcomes).drop("n_claims")
 
 
+def settled_charges(ledger: DataFrame) -> DataFrame:
+    """Each billed trip's last `charge_id`, and its `charged_premium`: null if that bill cancels or has no amount."""
+    bills = latest(ledger, ["trip_id"], ["charged_at", "charge_id"])
+    return bills.select("trip_id", "charge_id", F.when(F.col("premium") > 0, finite("premium")).alias("charged_premium"))
+
+
 def with_expected_loss(trips: DataFrame, losses: DataFrame) -> DataFrame:
     """Add `expected_loss`; trips without one get the median of the others. The result is materialized."""
     joined = materialize(trips.join(losses.select("trip_id", "expected_loss"), "trip_id", "left"))

@@ -8,6 +8,7 @@ from roadrate.functions.policy_rates import AGE_CATEGORY, EXPERIENCE_LEVEL
 from roadrate.models import encoding
 from roadrate.operators import cleaning, features, households
 from roadrate.operators.claims import with_claim_history
+from roadrate.operators.cleaning import CleaningFit
 from roadrate.operators.features import FeatureSettings
 from roadrate.operators.rollups import driving_patterns
 from roadrate.operators.scores import newest_scores
@@ -32,13 +33,19 @@ def driver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_claim_history(drivers, read_optional(spark, data_dir, "trip_labels"))
 
 
-def driver_features(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def driver_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: FeatureSettings = FeatureSettings(),
+    fitted: CleaningFit | None = None,
+) -> DataFrame:
     """Behaviour, profile, vehicle and area features of every driver, however few trips."""
     return features.driver_features(
         read_nonempty(spark, data_dir, "trips"),
         *read_policy_tables(spark, data_dir),
         read_optional(spark, data_dir, "area_context", *settings.extra_area_indexes),
         settings,
+        fitted,
     )
 
 

@@ -45,9 +45,9 @@ def feature_importance(
     examples = prepare_examples(training.train, training.encoder, "user_id")
     fitted = concurrently(spark, *[partial(fit_classifier, kind, examples, model) for kind in model.candidates])
     rows = [
-        (kind, place, name, importance)
+        (kind, place, *feature)
         for kind, learner in zip(model.candidates, fitted)
-        for place, (name, importance) in enumerate(feature_importances(learner, training.encoder)[:places], start=1)
+        for place, feature in enumerate(feature_importances(spark, learner, training.encoder)[:places], start=1)
     ]
     return local_frame(spark, rows, "model_name string, place int, feature string, importance double")
 

@@ -7,5 +7,5 @@ SELECT claimed.*, max(speed) AS top_speed, min(accel) AS lowest_accel,
         WHEN count(accel) = 0 THEN 'no_accelerometer'
         WHEN bool_or(accel < -3 OR accel > 2.5) THEN 'hard_event'
         ELSE 'calm_driving' END AS finding
-FROM claimed LEFT JOIN raw_points points ON points.trip_id = claimed.trip_id AND points.user_id IS NOT NULL
+FROM claimed LEFT JOIN raw_points points ON points.trip_id = claimed.trip_id
 GROUP BY claimed.trip_id, claimed.user_id, n_claims, claim_loss

@@ -8,7 +8,7 @@ from roadrate.models.learners import ModelSettings
 from roadrate.models.risk import TrainingSet
 from roadrate.operators import targets
 from roadrate.operators.claims import with_claim_history
-from roadrate.operators.cleaning import located_points
+from roadrate.operators.cleaning import CleaningFit, located_points
 from roadrate.operators.features import FeatureSettings
 from roadrate.operators.monitoring import split_drift
 from roadrate.operators.targets import ForecastWindow, TargetSettings
@@ -30,10 +30,11 @@ def learning_table(
     data_dir: str,
     features: FeatureSettings = FeatureSettings(),
     target: TargetSettings = TargetSettings(),
+    fitted: CleaningFit | None = None,
 ) -> DataFrame:
     """Split drivers with their features and claim history."""
-    labels = read_optional(spark, data_dir, "trip_labels")
-    return split_drivers(with_claim_history(driver_features(spark, data_dir, features), labels), target, features)
+    drivers, labels = driver_features(spark, data_dir, features, fitted), read_optional(spark, data_dir, "trip_labels")
+    return split_drivers(with_claim_history(drivers, labels), target, features)
 
 
 def training_set(
@@ -42,7 +43,9 @@ def training_set(
     features: FeatureSettings = FeatureSettings(),
     target: TargetSettings = TargetSettings(),
 ) -> TrainingSet:
-    return TrainingSet.build(learning_table(spark, data_dir, features, target), features, target)
+    fitted, has_behavior = CleaningFit(), targets.shows_behavior(read_table(spark, data_dir, "trips"))
+    drivers = learning_table(spark, data_dir, features, target, fitted)
+    return TrainingSet.build(drivers, features, target, fitted, has_behavior)
 
 
 def claims_target(spark: SparkSession, data_dir: str, target: TargetSettings = TargetSettings()) -> DataFrame:

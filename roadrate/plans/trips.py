@@ -2,36 +2,42 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrate.functions.usage_rates import LEGACY_TARIFF, UsageTariff, proxy_loss, proxy_score
 from roadrate.models.predictor import Predictor
-from roadrate.models.trips import PriceModelSettings, TreeRegressor, fit_price_model, with_price_features
+from roadrate.models.prices import PriceModelSettings, TreeRegressor, fit_price_model, with_price_features
 from roadrate.operators import tiers, trip_facts, usage
+from roadrate.operators.cleaning import CleaningFit
 from roadrate.operators.rollups import TRIP_FIGURES
 from roadrate.operators.skew import lookup
 from roadrate.operators.tiers import TierRates
 from roadrate.plans.telemetry import trip_features
 from roadrate.session import concurrently, materialize
-from roadrate.sources.runs import current_run
+from roadrate.sources import files
+from roadrate.sources.runs import Run, current_run
 from roadrate.sources.tables import conform, find_table, read_optional, read_policy_tables, read_table
 
 log = logging.getLogger(__name__)
 
-FOREST_PRICER = PriceModelSettings(candidates=(TreeRegressor("forest", trees=40, depth=10),))
+FOREST_PRICER = PriceModelSettings(candidates=(TreeRegressor("forest", trees=200, depth=12, min_leaf_size=2),))
+COST_MODEL = "cost_model"
 
 
-def trips_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_in_context(spark: SparkSession, data_dir: str, fitted: CleaningFit | None = None) -> DataFrame:
     """Each trip's figures with its driver, vehicle and area facts."""
     return trip_facts.trips_in_context(
         read_table(spark, data_dir, "trips"),
         *read_policy_tables(spark, data_dir),
         read_optional(spark, data_dir, "area_context"),
+        fitted,
     )
 
 
-def trip_rating_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_rating_input(spark: SparkSession, data_dir: str, fitted: CleaningFit | None = None) -> DataFrame:
     """All that trip pricing needs: trips in context, their score, expected loss and claim outcome.
 
     If the folder has no trip scores at all, proxies stand in for score and expected loss.
@@ -40,13 +46,14 @@ def trip_rating_input(spark: SparkSession, data_dir: str) -> DataFrame:
     if find_table(spark, data_dir, "trip_score_feed"):
         feed = read_table(spark, data_dir, "trip_score_feed")
         trips, losses = concurrently(
-            spark, lambda: trips_in_context(spark, data_dir), lambda: tiers.expected_losses(feed, labels)
+            spark, lambda: trips_in_context(spark, data_dir, fitted), lambda: tiers.expected_losses(feed, labels)
         )
         scored = trip_facts.with_trip_score(trip_facts.with_claims(trips, labels), feed)
         rated = trip_facts.with_expected_loss(scored, losses)
     else:
         log.warning("There are no trip scores in %s; pricing from proxy scores.", data_dir)
-        rated = materialize(trip_facts.with_proxies(trip_facts.with_claims(trips_in_context(spark, data_dir), labels)))
+        trips = trip_facts.with_claims(trips_in_context(spark, data_dir, fitted), labels)
+        rated = materialize(trip_facts.with_proxies(trips))
     return rated.select(
         "trip_id",
         "user_id",
@@ -86,9 +93,11 @@ def fallback_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usage_premiums(spark: SparkSession, data_dir: str, tariff: UsageTariff = UsageTariff()) -> DataFrame:
+def usage_premiums(
+    spark: SparkSession, data_dir: str, tariff: UsageTariff = UsageTariff(), fitted: CleaningFit | None = None
+) -> DataFrame:
     """Rated trips with their rule premium, its breakdown, and the premium at the target loss ratio."""
-    priced = usage.price_by_rules(trip_rating_input(spark, data_dir), tariff)
+    priced = usage.price_by_rules(trip_rating_input(spark, data_dir, fitted), tariff)
     return usage.calibrate_to_loss_ratio(priced, tariff.target_loss_ratio)
 
 
@@ -130,12 +139,10 @@ def trip_prices(
 ) -> DataFrame:
     """Expected loss, tier and suggested premium of every trip that has a claim probability.
 
-    Probabilities come from the claim model saved in `model_dir`, or else from the delivered trip scores.
+    Probability and cost come from the models saved in `model_dir`, or else from the delivered trip scores.
     """
     if model_dir:
-        predictor = Predictor.load(spark, current_run(spark, model_dir).path("model"))
-        scored = predictor.predict(trips_in_context(spark, data_dir), "p_claim")
-        trips = materialize(scored.select("trip_id", "user_id", "miles", "p_claim"))
+        trips = materialize(_scored_by_saved_models(current_run(spark, model_dir), data_dir))
         feed = conform(trips, "trip_score_feed")
     else:
         feed, trips = read_table(spark, data_dir, "trip_score_feed"), trip_features(spark, data_dir)
@@ -154,3 +161,18 @@ def custom_tier_pricing(spark: SparkSession, data_dir: str, rates: TierRates = T
     for (name,) in plans.where(F.isnull("tiers")).select("plan_name").toLocalIterator():
         log.warning("The tier plan %r is unusable; the default tiers apply.", name)
     return tiers.price_under_plans(read_table(spark, data_dir, "trip_score_feed"), plans, rates)
+
+
+def _scored_by_saved_models(saved: Run, data_dir: str) -> DataFrame:
+    """Trips with `p_claim`, and with `log_severity` if the run holds a readable model of claim cost."""
+    spark, kept = saved.spark, ["trip_id", "user_id", "miles", "p_claim"]
+    trips = trips_in_context(spark, data_dir, CleaningFit.load(saved))
+    scored = Predictor.load(spark, saved.path("model")).predict(trips, "p_claim")
+    if not files.exists(spark, saved.path(COST_MODEL)):
+        return scored.select(kept)
+    try:
+        cost_model = Predictor.load(spark, saved.path(COST_MODEL))
+    except (Py4JJavaError, PySparkException, ValueError, KeyError, TypeError) as error:
+        log.warning("The cost model in %s is unreadable; the usual severity applies. %s", saved.path(""), error)
+        return scored.select(kept)
+    return cost_model.predict(scored, "log_severity").select(*kept, "log_severity")

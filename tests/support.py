@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roadrate.models.boosting import BoostingSettings
-from roadrate.models.learners import ForestSettings, ModelSettings
+from roadrate.models.learners import BoostingSettings, ForestSettings, ModelSettings
 from roadrate.sources import files
 from roadrate.sources.schemas import SCHEMAS
 from roadrate.statements import statement
@@ -34,7 +33,7 @@ ROUNDED_AMOUNTS = {"annual_premium", "monthly_premium", "predicted_premium"}
 SMALL_MODELS = ModelSettings(
     folds=3,
     forest=ForestSettings(trees=10, depth=3, min_leaf_size=2),
-    boosting=BoostingSettings(trees=10, depth=2, learning_rate=0.5, min_leaf_size=2, trees_per_stage=5),
+    boosting=BoostingSettings(trees=10, depth=2, learning_rate=0.5, min_leaf_size=2),
 )
 
 _point_ids = count(1)
@@ -163,6 +162,19 @@ def stopping_after_publication() -> AbstractContextManager:
     return _stopping(published=True)
 
 
+def record_plans(monkeypatch, spark: SparkSession) -> list[str]:
+    """From now on, note the physical plan of every frame that is written."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def write(written: DataFrame):
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return writer_of(written)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return plans
+
+
 def roc_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     positive, ranks = np.asarray(labels) == 1, pd.Series(list(scores)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from roadrate.jobs import pricing, risk
+from roadrate.jobs import risk, trip_models
 from roadrate.plans import models, trips
 from roadrate.sources.runs import current_run
 from tests.support import data_dir, keyed, roc_auc
@@ -48,13 +48,25 @@ def test_the_severity_model_beats_the_claimants_mean(spark):
 
 
 def test_trip_claim_probabilities_rank_well_and_are_calibrated(spark):
-    test = risk.trip_claim_model(spark, data_dir("sf0.1")).where("is_test AND label IS NOT NULL").toPandas()
+    test = trip_models.trip_claim_model(spark, data_dir("sf0.1")).where("is_test AND label IS NOT NULL").toPandas()
     assert roc_auc(test.label, test.claim_probability) > 0.72
     assert test.claim_probability.mean() == pytest.approx(test.label.mean(), abs=0.02)
 
 
+def test_the_trip_cost_model_beats_the_training_mean(spark):
+    costly = trip_models.trip_loss_model_run(spark, data_dir("sf0.1")).where("claim_loss > 0").toPandas()
+    cost, predicted, is_test = np.log1p(costly.claim_loss), np.log1p(costly.expected_severity), costly.is_test
+    assert ((predicted - cost)[is_test] ** 2).mean() < 0.9 * ((cost[~is_test].mean() - cost[is_test]) ** 2).mean()
+
+
+def test_monthly_models_rank_their_own_month_well_and_are_calibrated(spark):
+    tested = trip_models.monthly_retraining_run(spark, data_dir("sf0.1")).dropna().toPandas()
+    assert roc_auc(tested.label, tested.claim_probability) > 0.72
+    assert tested.claim_probability.mean() == pytest.approx(tested.label.mean(), abs=0.02)
+
+
 def test_the_price_model_explains_the_rule_premiums(spark):
-    test = pricing.price_model_run(spark, data_dir("sf0.01")).where("is_test").toPandas()
+    test = trip_models.price_model_run(spark, data_dir("sf0.01")).where("is_test").toPandas()
     assert 1 - ((test.ml_premium - test.target_premium) ** 2).mean() / test.target_premium.var(ddof=0) >= 0.8
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.models import risk
-from roadrate.models.boosting import BoostingSettings
 from roadrate.models.encoding import Encoder
-from roadrate.models.learners import CLASSIFIERS, ModelSettings, fit_classifier
+from roadrate.models.learners import CLASSIFIERS, BoostingSettings, ModelSettings, fit_classifier
 from roadrate.models.pipelines import prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.session import local_frame, materialize
@@ -50,7 +49,7 @@ def test_a_classifier_learns_the_signal_and_survives_saving(spark, drivers, enco
     model = fitted(kind, drivers, encoder)
     predicted = model.predict(drivers.where("is_test"), "risk")
     assert roc_auc(*zip(*rows(predicted, "label", "risk"))) > 0.85
-    assert model.importances()[0][0] == "speeding"
+    assert model.importances(spark)[0][0] == "speeding"
 
     model.save(spark, str(tmp_path))
     assert rows(Predictor.load(spark, str(tmp_path)).predict(drivers.where("is_test"), "risk")) == rows(predicted)
@@ -68,28 +67,35 @@ def test_a_single_label_is_the_answer_for_everyone(drivers, encoder, label):
     assert set(rows(model.predict(drivers, "risk"), "risk")) == {(label,)}
 
 
-@pytest.mark.parametrize("trees_per_stage", [1, 2])
-def test_every_boosted_tree_takes_one_step_down_the_log_loss(spark, trees_per_stage):
+def test_every_boosted_tree_fits_the_residuals_that_all_trees_before_it_left(spark):
     cases = [(str(number), False, number % 2, int(number % 10 in (0, 1, 3, 5, 7))) for number in range(100)]
     table = local_frame(spark, cases, "user_id string, is_test boolean, night int, label int")
-    boosting = BoostingSettings(trees=3, learning_rate=0.5, row_share=1, trees_per_stage=trees_per_stage)
+    boosting = BoostingSettings(trees=5, learning_rate=0.5, row_share=1)
     model = fitted("boosted", table, Encoder.fit(table, ["night"]), ModelSettings(boosting=boosting))
 
-    log_odds, claim_rates = np.zeros(2), np.array([0.2, 0.8])
-    for n_trees in {1: [1, 1, 1], 2: [2, 1]}[trees_per_stage]:
-        log_odds += n_trees * 0.5 * (claim_rates - 1 / (1 + np.exp(-log_odds)))
+    # The margin is half the log odds. The first tree fits the labels as -1 and 1.
+    claim_rates = np.array([0.2, 0.8])
+    margin = 2 * claim_rates - 1
+    for _ in range(4):
+        margin += 0.5 * 4 * (claim_rates - 1 / (1 + np.exp(-2 * margin)))
     found = keyed(model.predict(table.select("night").distinct(), "risk"), "night", "risk")
-    assert list(found.values()) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    assert list(found.values()) == pytest.approx(1 / (1 + np.exp(-2 * margin)))
 
 
-def test_boosting_stages_that_could_overshoot_are_refused():
-    with pytest.raises(ValueError, match="trees_per_stage"):
-        BoostingSettings(learning_rate=0.2)
-
-
-def test_a_monotone_model_ignores_what_seems_to_lower_the_risk(drivers, encoder):
-    assert dict(fitted("logistic", drivers, encoder).importances())["care"] > 0.5
-    assert dict(fitted("monotone", drivers, encoder).importances())["care"] == 0
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_tree_importances_are_shares_of_the_gain_summed_over_all_nodes(spark, drivers, encoder, kind):
+    model, gains = fitted(kind, drivers, encoder), np.zeros(len(encoder.features))
+    nodes = [tree._java_obj.rootNode() for tree in model.learner.stages[0].trees]
+    for node in nodes:
+        if node.numDescendants():
+            gains[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            nodes += [node.leftChild(), node.rightChild()]
+    assert dict(model.importances(spark)) == pytest.approx(dict(zip(encoder.names, gains / gains.sum())))
+
+
+def test_a_monotone_model_ignores_what_seems_to_lower_the_risk(spark, drivers, encoder):
+    assert dict(fitted("logistic", drivers, encoder).importances(spark))["care"] > 0.5
+    assert dict(fitted("monotone", drivers, encoder).importances(spark))["care"] == 0
 
 
 @pytest.mark.parametrize("calibration", ["isotonic", None])

@@ -67,18 +67,27 @@ def test_a_side_with_one_class_is_warned_about(spark, caplog):
     assert [record.args[0] for record in caplog.records if record.levelname == "WARNING"] == ["test"]
 
 
+RARE_CLAIMS = {"claim_rate": "double(id < 2)", "has_any_claim": "int(id < 2)"}
+
+
 @pytest.mark.parametrize(
-    ("columns", "source"),
+    ("columns", "has_behavior", "source", "labels"),
     [
-        ({"claim_rate": "id / 40"}, "claims"),
-        ({"hard_brake_rate": "id / 40"}, "behavioral_synthetic"),
-        ({"claim_rate": "double(id < 2)", "has_any_claim": "int(id < 2)"}, "claims_any"),
+        ({"claim_rate": "id / 40"}, True, "claims", {0, 1}),
+        ({"hard_brake_rate": "id / 40"}, True, "behavioral_synthetic", {0, 1}),
+        (RARE_CLAIMS, True, "behavioral_synthetic", {1}),
+        (RARE_CLAIMS, False, "claims_any", {0, 1}),
+        ({"has_any_claim": "1"}, False, "none", {0}),
     ],
 )
-def test_the_first_target_that_tells_drivers_apart_is_used(spark, columns, source):
-    target = targets.best_target(alike_drivers(spark, **columns))
-    assert target.source == source
-    assert target.has_both_labels()
+def test_claims_come_first_and_any_claim_only_without_behavior(spark, columns, has_behavior, source, labels):
+    target = targets.best_target(alike_drivers(spark, **columns), has_behavior=has_behavior)
+    assert (target.source, {label for (label,) in rows(target.drivers, "label")}) == (source, labels)
+
+
+def test_telemetry_without_limits_and_accelerometer_gives_no_behavior_label(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("user_id,trip_id,ts,speed\n" + "".join(f"ann,t{n},0,30\n" for n in range(5)))
+    assert set(rows(training_set_run(spark, str(tmp_path)), "label", "label_source")) == {(0, "none")}
 
 
 def test_test_drivers_have_no_say_in_the_label(spark):
