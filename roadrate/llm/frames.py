@@ -22,6 +22,14 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     return frame.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
 
 
+def joined_back(rows: DataFrame, decisions: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join whole documents to the narrow decisions about them, without sorting the texts.
+
+    The decisions grow with the corpus and shrink a lot on disk, so they aren't broadcast at any size.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), keys, how)
+
+
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     both = packed(frame, result=result)

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.llm.frames import document_key, packed, unpacked
+from roadrate.llm.frames import document_key, joined_back, packed, unpacked
 from roadrate.llm.text import SPACE, word_count
 from roadrate.operators.skew import lookup
 from roadrate.session import materialize, release
@@ -51,7 +51,7 @@ def remove_repeated_runs(
     doomed = materialize(_later_lines(matches))
     release(hashed, matches)
 
-    marked = rows.drop("lines").join(doomed, "doc", "left").select(
+    marked = joined_back(rows.drop("lines"), doomed, "doc", "left").select(
         "row",
         F.split(F.col("row")[text], "\n").alias("lines"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
