@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.llm.frames import packed, unpacked
+from roadrate.llm.frames import joined_back, packed, unpacked
 from roadrate.operators.ordering import running_totals
 from roadrate.operators.skew import lookup
 from roadrate.session import materialize
@@ -71,7 +71,7 @@ def draw_copies(
         "stratum", "item", "source_size", "target", crossed.cast("int").alias("copies")
     )
     results = {name: F.col(name) for name in ("source_size", "target", "copies")}
-    return unpacked(rows.join(drawn, ["stratum", "item"]), **results)
+    return unpacked(joined_back(rows, drawn, ["stratum", "item"]), **results)
 
 
 def mix_sources(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.llm.frames import packed, unpacked
+from roadrate.llm.frames import joined_back, packed, unpacked
 from roadrate.operators.ordering import running_totals
 from roadrate.session import materialize
 
@@ -36,7 +36,7 @@ def assign_shards(
     shard = _quotient((rank - 1) * shards, count)
     rows_before = _quotient(shard * count + (shards - 1), F.lit(shards))
     places = interleaved.select("serial", shard.cast("int").alias("shard"), (rank - 1 - rows_before).alias("slot"))
-    return unpacked(rows.join(places, "serial"), shard=F.col("shard"), slot=F.col("slot"))
+    return unpacked(joined_back(rows, places, "serial"), shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

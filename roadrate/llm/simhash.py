@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrate.functions.numbers import ColumnOrName
-from roadrate.llm.frames import document_key, packed, unpacked
+from roadrate.llm.frames import document_key, joined_back, packed, unpacked
 from roadrate.llm.text import Memo, per_text
 from roadrate.operators.components import connected_groups, merged_heads
 from roadrate.operators.skew import lookup
@@ -94,7 +94,7 @@ def drop_near_duplicates(
     """One row, unchanged, of each of the `near_duplicate_classes`: the one with the smallest id."""
     _, leaders = _classes(docs, settings, id_column, text)
     rows = packed(docs, leader=document_key(id_column, text))
-    kept = rows.join(leaders.where("leader = doc"), "leader", "left_semi")
+    kept = joined_back(rows, leaders.where("leader = doc"), "leader", "left_semi")
     return unpacked(kept.dropDuplicates(["leader"]))
 
 
