@@ -1,5 +1,6 @@
 """The driver feature table: behaviour, profile, vehicle and surroundings in one row per driver."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,10 +55,12 @@ def driver_features(
         lambda: cleaning.clean_profiles(profiles, fitted),
         lambda: cleaning.clean_vehicles(vehicles, settings.rating_year, fitted),
     )
+
+    def roll_up(rows: DataFrame, averaged: Sequence[str]) -> DataFrame:
+        return roll_up_drivers(rows, settings.events, averaged)
+
     indexes = index_names(areas)
-    behavior = roll_up_with_area_means(
-        points, "user_id", lambda rows, means: roll_up_drivers(rows, settings.events, means), areas, settings.cell_degrees
-    )
+    behavior = roll_up_with_area_means(points, "user_id", roll_up, areas, settings.cell_degrees)
     drivers = (
         behavior.join(people, "user_id", "left")
         .join(cleaning.primary_vehicles(assignments, catalogue), "user_id", "left")

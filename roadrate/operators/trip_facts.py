@@ -66,8 +66,8 @@ def with_claims(trips: DataFrame, labels: DataFrame) -> DataFrame:
 
 def settled_charges(ledger: DataFrame) -> DataFrame:
     """Each billed trip's last `charge_id`, and its `charged_premium`: null if that bill cancels or has no amount."""
-    bills = latest(ledger, ["trip_id"], ["charged_at", "charge_id"])
-    return bills.select("trip_id", "charge_id", F.when(F.col("premium") > 0, finite("premium")).alias("charged_premium"))
+    amount = F.when(F.col("premium") > 0, finite("premium")).alias("charged_premium")
+    return latest(ledger, ["trip_id"], ["charged_at", "charge_id"]).select("trip_id", "charge_id", amount)
 
 
 def with_expected_loss(trips: DataFrame, losses: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def reprice_on_scores(
                 stored = with_keys_of(upserted_rows(run.previous), new, "driver_id")
                 both = new.join(stored.select("driver_id", version.alias("stored")), "driver_id", "left")
                 newer = both.where(F.isnull("stored") | (version > F.col("stored")))
-            rated = newer.join(with_keys_of(_buckets_of(facts, new, "driver_id"), new, "driver_id"), "driver_id", "left")
-            quotes = price_policies(rated.fillna(DEFAULT_FACTS), rates)
+            needed = with_keys_of(_buckets_of(facts, new, "driver_id"), new, "driver_id")
+            quotes = price_policies(newer.join(needed, "driver_id", "left").fillna(DEFAULT_FACTS), rates)
             upsert(run, quotes.select(*new.columns, *PRICE_COLUMNS), ["driver_id"])
 
     return exactly_once(scores, output, write)

@@ -25,7 +25,8 @@ from roadrate.streaming.runtime import exactly_once, first_arrivals
 
 MAX_CLOCK_GAP_HOURS = 24
 
-_POINT = "point_id bigint, user_id string, trip_id string, ts int, event_time timestamp, speed double, speed_limit double"
+_POINT = """
+    point_id bigint, user_id string, trip_id string, ts int, event_time timestamp, speed double, speed_limit double"""
 
 
 def rejection_reason() -> Column:

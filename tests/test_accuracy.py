@@ -1,15 +1,24 @@
-"""Every model, with its default settings, judged on drivers or trips that it has never seen."""
+"""Every model judged on drivers or trips that it has never seen; all but the price search at default settings."""
 
 import numpy as np
 import pytest
 
 from roadrate.jobs import risk, trip_models
+from roadrate.models.prices import PriceModelSettings, TreeRegressor, search_grid
 from roadrate.plans import models, trips
 from roadrate.sources.runs import current_run
 from tests.support import data_dir, keyed, roc_auc
 
 pytestmark = pytest.mark.slow
 
+QUICK_SEARCH = PriceModelSettings(
+    (
+        *search_grid("forest", trees=[20], depth=[6, 9], feature_share=[0.5], min_leaf_size=[2]),
+        TreeRegressor("boosted", trees=30, depth=3, learning_rate=0.3, min_leaf_size=2),
+        TreeRegressor("boosted", trees=20, depth=5, learning_rate=0.3, min_leaf_size=2),
+    )
+)
+
 
 def test_every_risk_candidate_ranks_well_and_the_best_is_calibrated(spark, tmp_path):
     test = risk.risk_scoring_run(spark, data_dir("sf0.1"), str(tmp_path)).where("is_test").toPandas()
@@ -66,10 +75,16 @@ def test_monthly_models_rank_their_own_month_well_and_are_calibrated(spark):
 
 
 def test_the_price_model_explains_the_rule_premiums(spark):
-    test = trip_models.price_model_run(spark, data_dir("sf0.01")).where("is_test").toPandas()
+    test = trip_models.price_model_run(spark, data_dir("sf0.01"), model=QUICK_SEARCH).where("is_test").toPandas()
     assert 1 - ((test.ml_premium - test.target_premium) ** 2).mean() / test.target_premium.var(ddof=0) >= 0.8
 
 
+def test_charged_premiums_are_explained_well(spark):
+    boosted = PriceModelSettings((TreeRegressor("boosted", trees=40, depth=4, learning_rate=0.3),))
+    test = trip_models.charged_premium_run(spark, data_dir("sf0.1"), model=boosted).where("is_test").dropna().toPandas()
+    assert 1 - (test.premium_gap**2).mean() / test.charged_premium.var(ddof=0) >= 0.65
+
+
 def test_a_forest_follows_the_earlier_tariff(spark):
     found = trips.rule_vs_model_premiums(spark, data_dir("sf0.01")).toPandas().set_index("pricer")
     assert found.premium_mean["model"] == pytest.approx(found.premium_mean["rule"], rel=0.01)

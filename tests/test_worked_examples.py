@@ -72,7 +72,10 @@ def test_model_comparison(spark, judged):
 
 def test_lift_keeps_tied_trips_in_one_decile(spark, judged):
     assert rows(evaluation.lift_deciles(spark, judged)) == close_to(
-        (1, 1, 1, 1.0, 5 / 3, 1 / 3), (3, 2, 1, 0.5, 5 / 6, 2 / 3), (7, 1, 0, 0.0, 0.0, 2 / 3), (9, 1, 1, 1.0, 5 / 3, 1.0)
+        (1, 1, 1, 1.0, 5 / 3, 1 / 3),
+        (3, 2, 1, 0.5, 5 / 6, 2 / 3),
+        (7, 1, 0, 0.0, 0.0, 2 / 3),
+        (9, 1, 1, 1.0, 5 / 3, 1.0),
     )
 
 
@@ -158,8 +161,9 @@ def test_features_as_of_a_request_follow_arrival(spark, tmp_path):
     first = point(speed=10.0, event_time=at(days=9))
     points = [first, first, point(speed=30.0, received_at=at(seconds=1)), point(speed=-1.0)]
     points += [point(trip_id="b", speed=50.0, event_time=at(days=-9), received_at=at(hours=5))]
-    asked = [("ann", at(microseconds=-1)), ("ann", at()), ("ann", at(hours=2)), ("ann", at(hours=5)), (" ann", at(days=1))]
-    requests = [{"request_id": n, "user_id": driver, "requested_at": moment} for n, (driver, moment) in enumerate(asked)]
+    moments = [at(microseconds=-1), at(), at(hours=2), at(hours=5)]
+    requests = [{"request_id": n, "user_id": "ann", "requested_at": moment} for n, moment in enumerate(moments)]
+    requests.append({"request_id": 4, "user_id": " ann", "requested_at": at(days=1)})
     found = features.point_in_time_features(spark, write_tables(tmp_path, trips=points, quote_requests=requests * 2))
     assert rows(found, "request_id", "n_points", "n_trips", "speed_std", "excess_share", "last_event_time") == close_to(
         (0, 0, 0, None, None, None),
