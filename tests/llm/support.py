@@ -22,6 +22,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
 }
+SOURCED = "doc_id bigint, source string, text string"
 
 # Names that the operators use for their working columns, and one that needs quoting.
 CLASHING = tuple(

@@ -68,7 +68,8 @@ def test_a_dominant_source_is_sampled_systematically_across_partitions(spark, sp
     weights = local_frame(spark, [("hot", 1.0)], WEIGHTS)
 
     def draw(frame, seed):
-        return rows(draw_copies(frame, weights, F.col("size"), MixSettings(0.37, seed=seed)), "doc_id", "size", "copies")
+        settings = MixSettings(budget=0.37, seed=seed)
+        return rows(draw_copies(frame, weights, F.col("size"), settings), "doc_id", "size", "copies")
 
     drawn = draw(docs, 1)
     for size, count in Counter(size for _, size, _ in drawn).items():
@@ -78,8 +79,9 @@ def test_a_dominant_source_is_sampled_systematically_across_partitions(spark, sp
 
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     long_text = "word " * 200_000
-    table = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, long_text), (4, "void", ""), (5, "new", "z")]
-    docs = support.with_clashing_columns(local_frame(spark, table, "doc_id bigint, source string, text string"), "copies")
+    table = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, long_text)]
+    table += [(4, "void", ""), (5, "new", "z")]
+    docs = support.with_clashing_columns(local_frame(spark, table, support.SOURCED), "copies")
     weights = local_frame(spark, [("a", 1.0), (None, 1.0), ("void", 1.0), ("new", None)], WEIGHTS)
 
     drawn = draw_copies(docs, weights, word_count("text"), MixSettings(budget=5))

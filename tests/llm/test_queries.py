@@ -52,7 +52,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     article, passage = prose(rng, 4000), prose(rng, 60)
     texts |= {200: article, 201: f"{article} more", 202: f"{passage}\nsnork", 203: f"one\n{passage}"}
     texts |= {204: f"two\n{passage}", 205: article, 206: None, 207: ""}
-    documents = [(doc_id, text, None, [None, "a"][doc_id % 2], text and len(text) or None) for doc_id, text in texts.items()]
+    documents = [(doc_id, text, None, [None, "a"][doc_id % 2], None) for doc_id, text in texts.items()]
     labels = [(doc_id, None, int(doc_id < 30)) for doc_id in range(200)]
     folder = write_corpus(tmp_path, documents=[*documents, documents[50]], labels=labels)
 

@@ -36,8 +36,8 @@ def test_the_query_describes_and_places_every_document(spark):
     found = records(stratified_shards(spark, data_dir("sf0.01")), "doc_id")
     for doc, row in zip(docs, found, strict=True):
         content = doc["text"].encode()
-        assert (row["doc_id"], row["size"], row["text_crc32"]) == (doc["doc_id"], len(content) + 16, zlib.crc32(content))
-        assert (row["law"], row["grown_shard"]) == ("rows", None)
+        assert (row["size"], row["text_crc32"]) == (len(content) + 16, zlib.crc32(content))
+        assert (row["doc_id"], row["law"], row["grown_shard"]) == (doc["doc_id"], "rows", None)
     assert_even_and_mixed(found, 40)
 
 
@@ -61,7 +61,7 @@ def test_written_shards_list_their_rows_by_slot(spark, spread_out, tmp_path):
 
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     table = [(1, "a", "x"), (1, "a", "x"), (None, None, None), (None, None, ""), (2, "b", "y" * 2_000_000)]
-    docs = support.with_clashing_columns(local_frame(spark, table, "doc_id bigint, source string, text string"), "shard")
+    docs = support.with_clashing_columns(local_frame(spark, table, support.SOURCED), "shard")
     assigned = assign_shards(docs, 8)
     assert Counter(rows(assigned, "doc_id", "source", "text")) == Counter(table)
     assert_even_and_mixed(records(assigned, "shard"), 8)

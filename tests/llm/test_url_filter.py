@@ -57,7 +57,8 @@ def test_only_endorsed_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='HTTP://One.test/a'> <a href=//two.test> <a\nhref = "https://one.test?q"> <a href="/own">
         <a href="http://own.test/"> <a rel="external nofollow" href="http://no.test"> <a data-href="http://no.test">
         <img src="http://no.test"> <a href="mailto:x@no.test"> <a href="/go?to=http://no.test">"""
-    pages = local_frame(spark, [(1, "http://own.test/", html), (2, None, html), (3, "http://x", None)], SCHEMAS["pages"])
+    table = [(1, "http://own.test/", html), (2, None, html), (3, "http://x", None), (4, "http://y", "<a " * 300_000)]
+    pages = local_frame(spark, table, SCHEMAS["pages"])
     assert rows(host_links(pages)) == [("own.test", "one.test"), ("own.test", "two.test")]
 
 
