@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrate.functions.policy_rates import PolicyRates
 from roadrate.session import scratch_folder
-from roadrate.sources.incremental import read_upserted
 from roadrate.sources.runs import publish
 from roadrate.sources.tables import read_optional, read_policy_tables, read_table
 from roadrate.streaming import quotes, sessions, telemetry
@@ -101,4 +100,4 @@ def stream_reprice_on_scores(
     profiles, assignments, vehicles = read_policy_tables(spark, data_dir)
     job = partial(quotes.reprice_on_scores, profiles=profiles, assignments=assignments, vehicles=vehicles, rates=rates)
     feed.run(spark, data_dir, "score_feed", job, output)
-    return read_upserted(spark, output)
+    return quotes.read_current_quotes(spark, output)

@@ -56,11 +56,14 @@ def is_one_of(name: str, numbers: Sequence[int]) -> Column:
 
 
 def upsert(run: Run, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
-    """Insert or replace the changed rows, one per key. A change that meets `deleted` removes its key."""
+    """Insert or replace the changed rows, one per key. A change that meets `deleted` removes its key.
+
+    Merged layers are sorted by the keys, so a filter on the first of them skips most of their files' content.
+    """
 
     def merge(alike: DataFrame, is_oldest: bool) -> DataFrame:
         # A deletion has to be remembered for as long as an older layer may hold its key.
-        return _newest_rows(alike, keys).where(~(F.col("_deleted") & F.lit(is_oldest)))
+        return _newest_rows(alike, keys).where(~(F.col("_deleted") & F.lit(is_oldest))).sortWithinPartitions(*keys)
 
     stamped = changes.withColumns({"_run": F.lit(run.name), "_deleted": F.lit(False) if deleted is None else deleted})
     _add_layer(run, _UPSERTED, stamped, merge, keys=list(keys))

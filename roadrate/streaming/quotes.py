@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadrate.functions.identity import hash_bucket
 from roadrate.functions.periods import HOUR, period_number
 from roadrate.functions.policy_rates import DEFAULT_FACTS, PolicyRates
 from roadrate.operators.policies import PRICE_COLUMNS, answer_requests, price_policies, with_rating_facts
 from roadrate.operators.scores import SCORE_VERSION, complete_scores, newest_scores
 from roadrate.operators.skew import with_keys_of
 from roadrate.session import materialize
-from roadrate.sources.incremental import append, is_one_of, read_appended, upsert, upserted_rows
+from roadrate.sources.incremental import append, read_appended, read_upserted, upsert, upserted_rows
 from roadrate.sources.runs import Run
-from roadrate.streaming.runtime import exactly_once, first_arrivals, staged
+from roadrate.streaming.runtime import exactly_once, first_arrivals, in_buckets_of, staged, with_bucket
 
 QUOTE_HISTORY_SCHEMA = """
     request_id bigint, score_id bigint, risk_score double, annual_premium double, monthly_premium double,
     pricing_tier string"""
 
-_DRIVER_BUCKETS = 65_536
-
 
 def quote_on_request(
     requests: DataFrame, output: str, scores: DataFrame, rates: PolicyRates = PolicyRates()
@@ -30,7 +27,7 @@ def quote_on_request(
 
     def write(run: Run, batch: DataFrame) -> None:
         with first_arrivals(run, batch, ["request_id"], period_number("requested_at", HOUR)) as new:
-            append(run, "quotes", answer_requests(new, _buckets_of(history, new, "user_id"), rates))
+            append(run, "quotes", answer_requests(new, history.where(in_buckets_of(new, "user_id")), rates))
 
     return exactly_once(requests, output, write)
 
@@ -54,25 +51,22 @@ def reprice_on_scores(
 
     def write(run: Run, batch: DataFrame) -> None:
         with staged(run.spark, newest_scores(batch).select("driver_id", *reversed(SCORE_VERSION), "risk_score")) as new:
-            newer = new
+            newer, in_reach = new, in_buckets_of(new, "driver_id")
             if run.previous:
-                stored = with_keys_of(upserted_rows(run.previous), new, "driver_id")
+                stored = with_keys_of(upserted_rows(run.previous).where(in_reach), new, "driver_id")
                 both = new.join(stored.select("driver_id", version.alias("stored")), "driver_id", "left")
                 newer = both.where(F.isnull("stored") | (version > F.col("stored")))
-            needed = with_keys_of(_buckets_of(facts, new, "driver_id"), new, "driver_id")
+            needed = with_keys_of(facts.where(in_reach), new, "driver_id")
             quotes = price_policies(newer.join(needed, "driver_id", "left").fillna(DEFAULT_FACTS), rates)
-            upsert(run, quotes.select(*new.columns, *PRICE_COLUMNS), ["driver_id"])
+            upsert(run, with_bucket(quotes.select(*new.columns, *PRICE_COLUMNS), "driver_id"), ["bucket", "driver_id"])
 
     return exactly_once(scores, output, write)
 
 
-def _laid_out_by_driver(table: DataFrame) -> DataFrame:
-    """A stored copy in the order of a hash bucket of `driver_id`, so that a scan can skip to some drivers."""
-    bucketed = table.withColumn("bucket", hash_bucket(_DRIVER_BUCKETS, "driver_id"))
-    return materialize(bucketed.orderBy("bucket", F.xxhash64(*table.columns)))
+def read_current_quotes(spark: SparkSession, output: str) -> DataFrame:
+    return read_upserted(spark, output).drop("bucket")
 
 
-def _buckets_of(laid_out: DataFrame, rows: DataFrame, driver: str) -> DataFrame:
-    """The part of a table `_laid_out_by_driver` that holds the drivers of some rows."""
-    buckets = rows.select(hash_bucket(_DRIVER_BUCKETS, driver)).distinct().toArrow()[0].to_pylist()
-    return laid_out.where(is_one_of("bucket", buckets)).drop("bucket")
+def _laid_out_by_driver(table: DataFrame) -> DataFrame:
+    """A stored copy sorted by bucket. The second sort key lets a fleet's rows spread over several tasks."""
+    return materialize(with_bucket(table, "driver_id").orderBy("bucket", F.xxhash64(*table.columns)))

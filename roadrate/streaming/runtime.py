@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadrate.functions.identity import hash_bucket
 from roadrate.session import scratch_folder
 from roadrate.sources import files
-from roadrate.sources.incremental import PERIOD, append, appended_in, read_appended
+from roadrate.sources.incremental import PERIOD, append, appended_in, is_one_of, read_appended
 from roadrate.sources.runs import Run, find_current_run, publish
 
 # A stream of decoded messages holds in this column those that couldn't be decoded.
 UNDECODED = "undecoded"
 
+_DRIVER_BUCKETS = 16_384
+
 
 def exactly_once(stream: DataFrame, output: str, write: Callable[[Run, DataFrame], None]) -> DataStreamWriter:
     """A writer, yet to be started, that has `write` turn each micro-batch into one published run.
@@ -70,6 +73,16 @@ def first_arrivals(run: Run, rows: DataFrame, keys: Sequence[str], period: Colum
         append(run, table, new_rows.select(*keys, PERIOD), periods)
 
 
+def with_bucket(table: DataFrame, driver: str) -> DataFrame:
+    """Add `bucket`, a hash of the driver. In a table sorted by it, a scan can skip to some drivers."""
+    return table.withColumn("bucket", hash_bucket(_DRIVER_BUCKETS, driver))
+
+
+def in_buckets_of(rows: DataFrame, driver: str) -> Column:
+    """Whether `bucket` is that of any driver of the rows."""
+    return is_one_of("bucket", with_bucket(rows, driver).select("bucket").distinct().toArrow()[0].to_pylist())
+
+
 @contextmanager
 def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """Rows of a micro-batch as an ordinary table of known size, computed once, for the length of the block."""

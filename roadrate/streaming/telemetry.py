@@ -21,7 +21,7 @@ from roadrate.operators.skew import lookup, with_keys_of
 from roadrate.session import concurrently
 from roadrate.sources.incremental import append, read_appended, read_upserted, upsert, upserted_rows
 from roadrate.sources.runs import Run
-from roadrate.streaming.runtime import exactly_once, first_arrivals
+from roadrate.streaming.runtime import exactly_once, first_arrivals, in_buckets_of, with_bucket
 
 MAX_CLOCK_GAP_HOURS = 24
 
@@ -105,7 +105,8 @@ def online_features(points: DataFrame, output: str, events: EventRules = STANDAR
             first_arrivals(run, new_points.select(trip), trip, hour_of_departure) as new_trips,
         ):
             new = tallies.with_trips(tallies.tally_points(new_points, ["user_id"], events), new_trips.select("user_id"))
-            _add_to_stored(run, new, ["user_id"], new_points)
+            in_reach = in_buckets_of(new_points, "user_id")
+            _add_to_stored(run, with_bucket(new, "user_id"), ["bucket", "user_id"], new_points, in_reach)
 
     return exactly_once(points, output, write)
 
@@ -153,15 +154,13 @@ def _tally_windows(points: DataFrame, output: str, length: str, slide: str, even
             new = new.withColumn("window_start", F.window("window_start", length, slide)["start"])
         reach = timely.agg(F.unix_micros(F.min("event_time") - F.expr(f"INTERVAL {length}"))).first()[0]
         is_recent = F.col("window_start") > F.timestamp_micros(F.lit(reach).cast("bigint"))
-        _add_to_stored(run, new, ["user_id", "window_start"], timely, is_recent)
+        _add_to_stored(run, new, ["window_start", "user_id"], timely, is_recent)
 
     return on_timely_points(points, output, write)
 
 
-def _add_to_stored(
-    run: Run, new: DataFrame, keys: Sequence[str], points: DataFrame, in_reach: Column | str = "true"
-) -> None:
-    """Upsert the keys of new tallies, merged with what is stored for the drivers of their points."""
+def _add_to_stored(run: Run, new: DataFrame, keys: Sequence[str], points: DataFrame, in_reach: Column) -> None:
+    """Upsert the keys of new tallies, merged with what is stored `in_reach` for the drivers of their points."""
     new = new.withColumn("is_new", F.lit(True))
     if run.previous:
         stored = with_keys_of(upserted_rows(run.previous).where(in_reach), points, "user_id")

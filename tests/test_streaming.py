@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from roadrate.jobs import streams
 from roadrate.session import scratch_folder
 from roadrate.sources import files
-from roadrate.sources.incremental import read_upserted
 from roadrate.sources.runs import current_run
 from roadrate.statements import statement
 from roadrate.streaming import quotes, sessions, telemetry
@@ -181,7 +180,7 @@ def test_only_a_newer_score_reprices_a_driver(spark, feed, stop):
     job.deliver(score(1, 5, 10.0), score(2, 5, 10.0, "bo"))
     job.deliver_and_stop(stop, score(3, 5, 50.0))
     job.deliver(score(4, 1, 99.0), score(5, 9, None), score(1, 5, 10.0))
-    table = read_upserted(spark, job.output)
+    table = quotes.read_current_quotes(spark, job.output)
     assert rows(table, "driver_id", "score_id", "annual_premium") == [("ann", 3, 1212.0), ("bo", 2, 1058.4)]
 
 
