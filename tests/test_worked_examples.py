@@ -10,7 +10,7 @@ from roadrate.operators.monitoring import split_drift
 from roadrate.operators.usage import RISK_SEGMENTS, fixed_segments
 from roadrate.plans import evaluation, monitoring, policies
 from roadrate.session import local_frame
-from tests.support import NAN, at, point, rows, write_tables
+from tests.support import NAN, at, close_to, point, rows, write_tables
 
 MARCH, APRIL, JUNE = date(2025, 3, 1), date(2025, 4, 1), date(2025, 6, 1)
 END_OF_MARCH, START_OF_APRIL = at(days=28, hours=12, microseconds=-1), at(days=28, hours=12)
@@ -19,10 +19,6 @@ END_OF_MARCH, START_OF_APRIL = at(days=28, hours=12, microseconds=-1), at(days=2
 ALL_IN_ONE_BIN = 0.9 * log(10) + 9 * 0.0999 * log(1000)
 
 
-def close_to(*wanted: tuple) -> list:
-    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in wanted]
-
-
 def label(name: str, claim: int | None, **more) -> dict:
     return {"trip_id": name, "user_id": name, "claim": claim} | more
 
