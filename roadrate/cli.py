@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,19 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (jobs, plans):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == listed.name and not name.startswith("_")
-                takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if is_own and takes_folder and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found |= commands_in(importlib.import_module(listed.name))
+    return found
+
+
+def commands_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions from a session and a data folder to a DataFrame, by name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        if is_own and takes_folder and signature.return_annotation is DataFrame:
+            found[name] = function
     return found
 
 
@@ -54,8 +62,8 @@ def parse_settings(command: Callable, assignments: Sequence[str]) -> dict:
     return chosen
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = commands()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable] | None = None) -> None:
+    known = known or commands()
     parser = _parser(known)
     options = parser.parse_args(arguments)
     command = known[options.command]
