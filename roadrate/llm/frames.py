@@ -18,8 +18,9 @@ def packed(frame: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     """Undo `packed` and add result columns. A result takes the place of an input column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in frame.schema["row"].dataType.names}
-    return frame.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
+    added = {name.lower(): value.alias(name) for name, value in results.items()}
+    kept = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in frame.schema["row"].dataType.names]
+    return frame.select(*kept, *added.values())
 
 
 def joined_back(rows: DataFrame, decisions: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:

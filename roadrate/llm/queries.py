@@ -36,9 +36,9 @@ URL_RULES = (
 BLOCKED_HOST_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings` and `pages`."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
