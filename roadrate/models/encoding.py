@@ -86,9 +86,13 @@ class Encoder:
         return F.transform(self.scaled(), or_zero)
 
     def vector(self) -> Column:
-        """The `features` column for Spark ML. It states its length, which saves a look at the data."""
+        """The `features` column for Spark ML. It states its length, which saves a look at the data.
+
+        Values are rounded to nine decimals, so that the order of a distributed sum doesn't show in a prediction.
+        """
         length = {"ml_attr": {"num_attrs": len(self.features)}}
-        return array_to_vector(self.filled()).alias("features", metadata=length)
+        rounded = F.transform(self.scaled(), lambda value: F.rint(or_zero(value) * 1e9) / 1e9)
+        return array_to_vector(rounded).alias("features", metadata=length)
 
 
 def vector_length(examples: DataFrame) -> int:

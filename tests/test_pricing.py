@@ -126,7 +126,9 @@ def test_trip_pricing_writes_driver_and_vehicle_prices(spark, odd_dir, tmp_path)
     pricing.trip_pricing_run(spark, odd_dir, str(tmp_path))
     run, expected = current_run(spark, str(tmp_path)), run_sql(odd_dir, statement("exposure_weighted_pricing"))
     assert_same_rows(run.read("entity_prices").select(expected.column_names).toArrow(), expected)
-    assert overridden(TierRates(), run.read_json("metadata")) == TierRates()
+    metadata = run.read_json("metadata")
+    assert metadata.pop("model_dir") is None
+    assert overridden(TierRates(), metadata) == TierRates()
 
 
 def test_trip_pricing_takes_custom_tiers_and_a_fallback_severity(spark, tmp_path):
