@@ -1,5 +1,6 @@
 """Words, and the bridge from a text column to a function of one text."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MEMO_ENTRIES = 400_000
 MEMO_KEY_LENGTH = 64
 
+_RESULTS_AT_ONCE = 512
+
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of stretches between ASCII white space; 0 for null."""
@@ -33,14 +36,19 @@ def readable(text: ColumnOrName) -> Column:
 def per_text(prepare: Callable[[], Callable[[str], object]], text: ColumnOrName, result_type: str) -> Column:
     """Apply a function to every `readable` text. Each task makes it once, with `prepare`.
 
-    Texts travel in Arrow batches, and only one at a time becomes a Python string.
+    Texts travel in Arrow batches, only one at a time becomes a Python string, and results go back in
+    small batches. Spark keeps its Python workers for later stages, so a task hands back what it has used.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield pa.array([function(each.as_py()) for each in texts], arrow_type)
+            for start in range(0, len(texts), _RESULTS_AT_ONCE):
+                yield pa.array([function(each.as_py()) for each in texts.slice(start, _RESULTS_AT_ONCE)], arrow_type)
+        del function
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result_type)(readable(text))
 
