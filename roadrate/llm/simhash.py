@@ -93,8 +93,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of each of the `near_duplicate_classes`: the one with the smallest id."""
     _, leaders = _classes(docs, settings, id_column, text)
-    rows = packed(docs, leader=document_key(id_column, text))
-    kept = joined_back(rows, leaders.where("leader = doc"), "leader", "left_semi")
+    # With keys of one type the join casts nothing, so repeated rows are dropped in the join's own partitions.
+    rows = packed(docs, leader=document_key(id_column, text).cast(leaders.schema["leader"].dataType))
+    kept = joined_back(rows, leaders.where("leader = doc").select("leader"), "leader")
     return unpacked(kept.dropDuplicates(["leader"]))
 
 
