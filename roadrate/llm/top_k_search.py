@@ -20,7 +20,8 @@ from roadrate.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _NO_SCORE = -np.iinfo(np.int64).max
-_IMPACTS_AT_ONCE = 1 << 19
+_BOUNDS_AT_ONCE = 1 << 21
+_OFFERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -81,36 +82,66 @@ class BlockIndex:
     """Documents in blocks of successive rows: each block's forward index, and its extremes for every term."""
 
     def __init__(self, impacts: np.ndarray, block_rows: int):
-        self.n_docs, self.block_rows, self.blocks_scored = len(impacts), block_rows, 0
-        filled = np.pad(impacts, [(0, -len(impacts) % block_rows), (0, 0)], "edge")
-        self.forward = filled.reshape(-1, block_rows, impacts.shape[1])
-        self.maxima, self.minima = self.forward.max(axis=1), self.forward.min(axis=1)
+        self.first_rows, self.blocks_scored = np.arange(0, len(impacts), block_rows), 0
+        self.forward = np.split(impacts, self.first_rows[1:])
+        self.maxima, self.minima = (extreme.reduceat(impacts, self.first_rows) for extreme in (np.maximum, np.minimum))
 
     def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the rows and scores of the best `k` documents but its `barred` row; row -1 where they run out."""
+        """Per query, the rows and scores of the best `k` documents but its `barred` row; row -1 where they run out.
+
+        Each query goes through the blocks by falling bound, in waves that double in length, until the bounds
+        fall below its k-th score. A wave reads a block once for all the queries that have come to it.
+        """
         # A negative weight gains most from the smallest impact.
         bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
-        bounds = bounds.astype(np.int64)
-        best_rows, best_scores = np.full((len(queries), k), -1), np.full((len(queries), k), _NO_SCORE)
-        active = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] >= best_scores[active, -1]]
-            if not len(active):
+        leaders, everyone = _Leaders(len(queries), k), np.arange(len(queries))[:, None]
+        wave_starts = 1 << np.arange((len(self.forward) - 1).bit_length())
+        for wave in np.split(np.argsort(-bounds, axis=1, kind="stable"), wave_starts, axis=1):
+            due = np.zeros((len(self.forward), len(queries)), bool)
+            due[wave, everyone] = bounds[everyone, wave] >= leaders.needed(everyone, self.first_rows[wave])
+            if not due.any():
                 break
-            blocks = next_blocks[active]
-            self.blocks_scored += len(blocks)
-            rows = blocks[:, None] * self.block_rows + np.arange(self.block_rows)
-            scores = (self.forward[blocks] @ queries[active, :, None])[:, :, 0].astype(np.int64)
-            scores[(rows >= self.n_docs) | (rows == barred[active, None])] = _NO_SCORE
-
-            gains = scores.max(axis=1) >= best_scores[active, -1]
-            gainers = active[gains]
-            rows = np.hstack([best_rows[gainers], rows[gains]])
-            scores = np.hstack([best_scores[gainers], scores[gains]])
-            order = np.lexsort((rows, -scores))[:, :k]
-            best_rows[gainers] = np.take_along_axis(rows, order, axis=1)
-            best_scores[gainers] = np.take_along_axis(scores, order, axis=1)
-        return best_rows, best_scores
+            for block in np.flatnonzero(due.any(axis=1)):
+                self._score_block(block, np.flatnonzero(due[block]), queries, barred, leaders)
+            leaders.settle()
+        return leaders.rows, leaders.scores
+
+    def _score_block(
+        self, block: int, askers: np.ndarray, queries: np.ndarray, barred: np.ndarray, leaders: "_Leaders"
+    ) -> None:
+        self.blocks_scored += len(askers)
+        scores = self.forward[block] @ queries[askers].T
+        needed = leaders.needed(askers, self.first_rows[block]).astype(scores.dtype)
+        places, columns = np.divmod(np.flatnonzero(scores >= needed), len(askers))
+        offers = np.stack([askers[columns], self.first_rows[block] + places, scores[places, columns].astype(np.int64)])
+        leaders.offer(offers[:, offers[1] != barred[offers[0]]])
+
+
+class _Leaders:
+    """Each query's best `k` rows and scores so far, in order, and a bounded backlog of offers to join them."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.rows, self.scores = np.full((n_queries, k), -1), np.full((n_queries, k), _NO_SCORE)
+        self.backlog, self.n_waiting = [], 0
+
+    def needed(self, askers: np.ndarray, first_row: np.ndarray) -> np.ndarray:
+        """The lowest score that can enter from a row on. Past the k-th leader's row, a tie with it isn't enough."""
+        return self.scores[askers, -1] + (first_row > self.rows[askers, -1])
+
+    def offer(self, offers: np.ndarray) -> None:
+        """Take columns of a query's number, a row and its score."""
+        self.backlog.append(offers)
+        self.n_waiting += offers.shape[1]
+        if self.n_waiting > _OFFERS_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> None:
+        n_queries, k = self.rows.shape
+        leading = np.stack([np.repeat(np.arange(n_queries), k), self.rows.ravel(), self.scores.ravel()])
+        askers, rows, scores = np.hstack([leading, *self.backlog])
+        order = np.lexsort((rows, -scores, askers))
+        best = order[np.searchsorted(askers[order], np.arange(n_queries))[:, None] + np.arange(k)]
+        self.rows, self.scores, self.backlog, self.n_waiting = rows[best], scores[best], [], 0
 
 
 def _usable(frame: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -128,7 +159,7 @@ def _search_segment(batch: pa.Table, segment: pa.Table, k: int, skip_own_id: boo
         barred = np.where(np.isin(query_ids, ids) & skip_own_id, np.searchsorted(ids, query_ids), -1)
         exact_type = _exact_type(queries, impacts)
         index = BlockIndex(impacts.astype(exact_type), block_rows)
-        step = max(1, _IMPACTS_AT_ONCE // (block_rows * width))
+        step = max(1, _BOUNDS_AT_ONCE // len(index.forward))
         for start in range(0, len(queries), step):
             some = slice(start, start + step)
             rows, scores = index.search(queries[some].astype(exact_type), k, barred[some])
