@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 # Rotated coordinates are whole multiples of 1/1024. Their distances are exact even in single precision,
 # so all tasks agree on which block finds a pair first.
 _GRID = 1024
+# The rotation works on whole multiples of 2^-20, whose products add up exactly in any order.
+_FINE_GRID = 1 << 20
 _LEAF_ROWS = 256
 _PROBES_AT_ONCE = 2048
 _MIN_SAMPLE_PER_CELL = 8
@@ -111,8 +113,8 @@ def embedding_classes(
 
 def _links(vectors: DataFrame, width: int, count: int, settings: PigeonholeSettings) -> DataFrame:
     """For distinct vectors of one length: per tile, each linked `id` with its links and the smallest id in reach."""
-    blocks = _blocks(width, settings)
-    rotated = materialize(_with_coordinates(vectors, width, settings.seed))
+    blocks, rotation = _blocks(width, settings), _rotation(width, settings.seed)
+    rotated = materialize(_with_coordinates(vectors, rotation))
     drawn = rotated.where(F.pmod(F.xxhash64("id"), F.lit(count)) < settings.sample_rows).limit(settings.sample_rows)
     sample = _unpacked(drawn.select("coordinates").toArrow()["coordinates"], np.int16, width)
     depth = ceil(log2(max(1, min(count / settings.cell_rows, len(sample) / _MIN_SAMPLE_PER_CELL))))
@@ -120,19 +122,21 @@ def _links(vectors: DataFrame, width: int, count: int, settings: PigeonholeSetti
 
     def place_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coordinates = _unpacked(batch["coordinates"], np.int16, width)
+            coordinates, rest = _unpacked(batch["coordinates"], np.int16, width), batch.drop_columns("coordinates")
             for number, block in enumerate(blocks):
                 for cell, rows, local in _visits(coordinates[:, block.axes], cuts[number], block.budget):
                     place = {"block": np.full(len(rows), number), "cell": np.full(len(rows), cell), "is_local": local}
-                    yield pa.record_batch({**dict(zip(batch.schema.names, batch.take(rows).columns)), **place})
+                    yield pa.record_batch({**dict(zip(rest.schema.names, rest.take(rows).columns)), **place})
 
     def join_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, width, blocks[: key[0].as_py() + 1], settings.threshold)
+        return _join_tile(tile, rotation, blocks[: key[0].as_py() + 1], settings.threshold)
 
     def placed(frame: DataFrame) -> DataFrame:
-        return frame.mapInArrow(place_vectors, f"{frame.schema.toDDL()}, block bigint, cell bigint, is_local boolean")
+        """Rows go to their cells without coordinates: rotating them again there is cheaper than shuffling those."""
+        carried = frame.drop("coordinates").schema.toDDL()
+        return frame.mapInArrow(place_vectors, f"{carried}, block bigint, cell bigint, is_local boolean")
 
-    parts = placed(rotated.select("coordinates")).groupBy("block", "cell").agg(
+    parts = placed(rotated.select("id", "coordinates")).groupBy("block", "cell").agg(
         F.ceil(F.count_if("is_local") / settings.tile_rows).alias("resident_parts"),
         F.ceil(F.count("*") / settings.tile_rows).alias("probe_parts"),
     )
@@ -142,22 +146,32 @@ def _links(vectors: DataFrame, width: int, count: int, settings: PigeonholeSetti
 
 
 def _blocks(width: int, settings: PigeonholeSettings) -> list[_Block]:
-    """Nearly equal blocks. Their ranges allow for rounding, which moves a difference by up to 1 per coordinate."""
-    reach = _GRID * sqrt((2 - 2 * settings.threshold) / width) + 1.001
+    """Nearly equal blocks. Their ranges allow for the most that rounding to both grids can move a difference."""
+    rounding = 1.001 + 5 * sqrt(width) * _GRID / _FINE_GRID
+    reach = _GRID * sqrt((2 - 2 * settings.threshold) / width) + rounding
     groups = np.array_split(np.arange(width), ceil(width / settings.block_width))
     return [_Block(slice(axes[0], axes[-1] + 1), ceil(len(axes) * reach**2)) for axes in groups]
 
 
-def _with_coordinates(vectors: DataFrame, width: int, seed: int) -> DataFrame:
+def _rotation(width: int, seed: int) -> np.ndarray:
+    return np.rint(_FINE_GRID * np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width))).Q)
+
+
+def _coordinates(values: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The rows' rotated directions on the grid. No sum is rounded, so every task gets the same for the same row."""
+    whole = np.rint(_FINE_GRID * _scaled(values)[0])
+    norms = np.sqrt(_squares(whole.astype(np.int64)))
+    return np.rint(whole @ rotation / norms[:, None] * (_GRID / _FINE_GRID)).astype(np.int16)
+
+
+def _with_coordinates(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
     """Replace `vector` by its bytes in `values`, and add the bytes of its direction's rotated `coordinates`."""
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width))).Q
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = as_matrix(batch["vector"], width)
+            values = as_matrix(batch["vector"], len(rotation))
             values = values if values.dtype == np.float32 else values.astype(float)
-            scaled, norms = _scaled(values)
-            coordinates = np.rint(_GRID * (scaled / norms[:, None]) @ rotation).astype(np.int16)
+            coordinates = _coordinates(values, rotation)
             as_bytes = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (values, coordinates)]
             yield pa.record_batch([batch["id"], batch["copies"], *as_bytes], ["id", "copies", "values", "coordinates"])
 
@@ -217,12 +231,13 @@ def _tiled(visits: DataFrame) -> DataFrame:
     )
 
 
-def _join_tile(tile: pa.Table, width: int, blocks: list[_Block], threshold: float) -> pa.Table:
+def _join_tile(tile: pa.Table, rotation: np.ndarray, blocks: list[_Block], threshold: float) -> pa.Table:
     """Range-join a tile in the last of the blocks, and verify the candidates that no earlier block has."""
-    tile = tile.sort_by("id")
+    tile, width = tile.sort_by("id"), len(rotation)
     ids, copies, is_local = (tile[name].to_numpy() for name in ("id", "copies", "is_local"))
-    coordinates = _unpacked(tile["coordinates"], np.int16, width).astype(np.float32)
-    values, norms = _scaled(_unpacked(tile["values"], f"f{len(tile['values'][0].as_py()) // width}", width))
+    given = _unpacked(tile["values"], f"f{len(tile['values'][0].as_py()) // width}", width)
+    coordinates = _coordinates(given, rotation).astype(np.float32)
+    values, norms = _scaled(given)
     sides = [np.flatnonzero(tile[side].to_numpy()) for side in ("resides", "probes")]
 
     n_links, head = np.zeros(len(ids), np.int64), np.arange(len(ids))
