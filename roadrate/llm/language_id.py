@@ -2,33 +2,43 @@
 
 The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification" (2016).
+
+The model is a table of every word and n-gram of the training texts, and grows with them. Tasks score the
+commonest words from a bounded copy, so only the others cross a shuffle to meet the table.
 """
 
-from array import array
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrate.llm.frames import with_fields
-from roadrate.llm.text import MEMO_ENTRIES, Memo, per_text
+from roadrate.llm.frames import joined_back, packed, unpacked
+from roadrate.llm.text import per_text, readable
+from roadrate.llm.vectors import as_matrix
+from roadrate.operators.ordering import running_totals
 from roadrate.operators.skew import lookup
 from roadrate.session import materialize, release, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2_000
 
 # The pattern means the same to Spark and to Python.
 WORD = r"\p{L}[\p{L}\p{M}]*"
 
 _WHOLE_WORD = 0
-_MAX_WORD_LENGTH = 64
+_LONGEST_COMMON_WORD = 64
 _WORDS_AT_ONCE = 10_000
-_REMEMBERED_GAINS = 8_000_000
+# Gains are whole millionths, so that the order of summing can't matter.
+_GAIN_UNITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,38 +46,56 @@ class LanguageSettings:
     """The shape of a language model.
 
     Unknown words are scored by n-grams of up to `longest_gram` characters. What a language never showed
-    counts as having the relative frequency 10^-`penalty`. The model has at most `model_entries` entries,
-    shared evenly among the languages' lists of most frequent words and n-grams.
+    counts as having the relative frequency 10^-`penalty`, or a tenth of the lowest possible one if that is
+    less. Tasks get a copy of at most `common_gains` words times languages, which doesn't change any result.
     """
 
     longest_gram: int = 5
     penalty: float = 7.0
-    model_entries: int = 400_000
+    common_gains: int = 600_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Rows of `order` (0 for words), `feature`, `lang` and `gain`: by how much the log frequency beats the penalty."""
+    """`entries` has rows of `order` (0 for words), `feature` and `gains`; `common_words` repeats a few of them.
+
+    The gains say for each of the `languages` by how much the feature's log frequency beats the penalty.
+    """
 
-    entries: pa.Table
+    languages: tuple[str, ...]
+    entries: DataFrame
+    common_words: pa.Table
     longest_gram: int
 
+    def of_order(self, order: int) -> DataFrame:
+        return self.entries.where(F.col("order") == order).select("feature", "gains")
+
+    def per_language(self, aggregate: Callable[[Column], Column]) -> Column:
+        """An aggregate of a group's `gains`, language by language."""
+        return F.array([aggregate(F.col("gains")[number]) for number in range(len(self.languages))])
+
 
 def fit_languages(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings(), text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
-    """Count the words and n-grams of all documents by language. Rows with a null text or language teach nothing."""
+    """Count the words and n-grams of all documents by language, and keep all of them in the scratch space.
+
+    Rows with a null text or language teach nothing. More than `MAX_LANGUAGES` languages are refused.
+    """
     uses = docs.where(F.col(lang).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"),
         F.lit(_WHOLE_WORD).alias("order"),
         F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)).alias("feature"),
     )
     words = materialize(uses.groupBy("lang", "order", "feature").count())
+    languages = tuple(sorted(row["lang"] for row in words.select("lang").distinct().take(MAX_LANGUAGES + 1)))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The column {lang!r} names more than {MAX_LANGUAGES} languages.")
     grams = materialize(_gram_counts(words, settings.longest_gram))
-    counts = words.where(F.length("feature") <= _MAX_WORD_LENGTH).unionByName(grams)
-    entries = _most_frequent(counts, settings).toArrow()
+    entries = _stored_entries(words.unionByName(grams), languages, settings.penalty)
     release(words, grams)
-    return LanguageModel(entries, settings.longest_gram)
+    common_words = _commonest_words(entries, settings.common_gains // max(len(languages), 1))
+    return LanguageModel(languages, entries, common_words, settings.longest_gram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -75,78 +103,109 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A null text, a text without letters, and any text under a model that learned nothing give `und` and 0.
     Ties go to the language that sorts first. Texts of any length are scored whole. Rows don't depend on
-    each other, so nothing is shuffled; repeated rows agree, and an empty table stays empty.
+    each other, so repeated rows agree, and an empty table stays empty.
     """
-    return with_fields(docs, per_text(lambda: BackoffScorer(model), text, "lang_pred string, score double"))
+    rows = packed(docs, digest=F.unhex(F.md5(readable(text))))
+    if not model.languages:
+        return unpacked(rows, lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
+
+    scorer = partial(_CommonWordScorer, model.common_words, len(model.languages))
+    scored = per_text(scorer, F.col("row")[text], "n_words bigint, gains array<bigint>, others array<string>")
+    texts = materialize(rows.select("digest", scored.alias("scored")).select("digest", "scored.*"))
+    others = texts.select("digest", F.explode("others").alias("word"))
+    attempts = _backoff(others.select("word").distinct(), model)
+    word_gains = reduce(DataFrame.union, [each.select("key", "gains") for each in attempts]).dropna()
+    found = joined_back(others.select("digest", F.xxhash64("word").alias("key")), word_gains, "key")
+
+    # Copies of a text multiply its words and its gains alike, and leave their ratio as it is.
+    parts = texts.drop("others").union(found.select("digest", F.lit(0), "gains"))
+    totals = parts.groupBy("digest").agg(F.sum("n_words").alias("n_words"), model.per_language(F.sum).alias("gains"))
+    verdicts = materialize(_verdicts(totals, model.languages))
+    release(texts, *attempts)
+    return unpacked(joined_back(rows, verdicts, "digest"), lang_pred=F.col("lang_pred"), score=F.col("score"))
+
+
+class _CommonWordScorer:
+    """Gives one text its number of words, the summed gains of the common ones, and the other words."""
+
+    def __init__(self, common_words: pa.Table, n_languages: int):
+        self.word = regex.compile(WORD)
+        self.rows = {word: row for row, word in enumerate(common_words["feature"].to_pylist())}
+        self.gains = as_matrix(common_words["gains"], n_languages)
+
+    def __call__(self, text: str) -> tuple[int, list[int], list[str]]:
+        words = self.word.findall(text.lower())
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.intp, len(words))
+        common, totals = rows[rows >= 0], np.zeros(self.gains.shape[1], np.int64)
+        for start in range(0, len(common), _WORDS_AT_ONCE):
+            totals += self.gains.take(common[start : start + _WORDS_AT_ONCE], axis=0).sum(axis=0)
+        return len(words), totals.tolist(), [words[place] for place in np.flatnonzero(rows < 0).tolist()]
 
 
-class BackoffScorer:
-    """Gives one text its language and score."""
+def _backoff(words: DataFrame, model: LanguageModel) -> list[DataFrame]:
+    """Stored attempts at the `gains` of distinct words: the word's own, then the mean of ever shorter known n-grams.
 
-    def __init__(self, model: LanguageModel):
-        self.word = regex.compile(WORD)
-        self.languages = sorted(model.entries["lang"].unique().to_pylist())
-        numbers = {name: number for number, name in enumerate(self.languages)}
-        self.known: list[dict[str, tuple]] = [{} for _ in range(model.longest_gram + 1)]
-        for batch in model.entries.to_batches(_WORDS_AT_ONCE):
-            for order, feature, name, gain in zip(*batch.to_pydict().values()):
-                self.known[order][feature] = (*self.known[order].get(feature, ()), (numbers[name], gain))
-        self.gains = Memo(self._word_gains, min(MEMO_ENTRIES, _REMEMBERED_GAINS // max(len(numbers), 1)))
-
-    def __call__(self, text: str) -> tuple[str, float]:
-        words = self.word.findall(text.lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        totals = np.zeros(len(self.languages))
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            gains = b"".join(map(self.gains.__getitem__, words[start : start + _WORDS_AT_ONCE]))
-            totals += np.frombuffer(gains, np.float32).reshape(-1, len(totals)).sum(axis=0, dtype=float)
-        best = totals.argmax()
-        return self.languages[best], float(1 / np.sum(10 ** ((totals - totals[best]) / len(words))))
-
-    def _word_gains(self, word: str) -> bytes:
-        features, gains = self._known_features(word), [0.0] * len(self.languages)
-        for feature in features:
-            for number, gain in feature:
-                gains[number] += gain / len(features)
-        return array("f", gains).tobytes()
-
-    def _known_features(self, word: str) -> list[tuple]:
-        """The entries of the word itself if any language knows it, otherwise those of its longest known n-grams."""
-        if word in self.known[_WHOLE_WORD]:
-            return [self.known[_WHOLE_WORD][word]]
-        padded = f" {word} "
-        for order in range(len(self.known) - 1, 0, -1):
-            grams = [padded[start : start + order] for start in range(len(padded) - order + 1)]
-            if found := list(filter(None, map(self.known[order].get, grams))):
-                return found
-        return []
+    Each attempt takes the words that the one before left null. A word's n-grams carry only its 64-bit `key`,
+    since it may be as long as a text.
+    """
+    keyed = words.select(F.xxhash64("word").alias("key"), F.col("word").alias("feature"))
+    attempts = [materialize(joined_back(keyed, model.of_order(_WHOLE_WORD), "feature", "left"))]
+    for order in range(model.longest_gram, 0, -1):
+        unknown = attempts[-1].where(F.isnull("gains")).drop("gains")
+        if unknown.isEmpty():
+            break
+        grams = unknown.select("key", F.explode(_stretches("feature", order, order)).alias("feature"))
+        means = model.per_language(lambda gain: F.floor(F.avg(gain))).alias("gains")
+        known = joined_back(grams, model.of_order(order), "feature").groupBy("key").agg(means)
+        attempts.append(materialize(joined_back(unknown, known, "key", "left")))
+    return attempts
+
+
+def _verdicts(totals: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    gains, best, n_words = F.col("gains"), F.col("best"), F.col("n_words")
+    winner = F.get(F.lit(list(languages)), F.array_position(gains, best).cast("int") - 1)
+    likelihood = F.aggregate(gains, F.lit(0.0), lambda rest, gain: rest + 10 ** ((gain - best) / n_words / _GAIN_UNITS))
+    return totals.withColumn("best", F.array_max(gains)).select(
+        "digest",
+        F.when(n_words > 0, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(n_words > 0, 1 / likelihood).otherwise(0.0).alias("score"),
+    )
+
+
+def _stretches(word: str, shortest: int, longest: int) -> Column:
+    """From every position of a word between spaces, as many characters as there are up to `longest`."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{shortest},{longest}}}))."), 1)
 
 
 def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
     """Count the n-grams of each distinct word once, between spaces, weighted by the word's count."""
-    padded = F.concat(F.lit(" "), "feature", F.lit(" "))
-    ahead = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest}}}))."), 1))
+    ahead = F.explode(_stretches("feature", 1, longest))
     stems = words.select("lang", "count", ahead.alias("stem")).groupBy("lang", "stem").agg(F.sum("count").alias("n"))
     orders = stems.withColumn("order", F.explode(F.sequence(F.lit(1), F.length("stem"))))
     grams = orders.withColumn("feature", F.left("stem", "order")).where(F.col("feature") != " ")
     return grams.groupBy("lang", "order", "feature").agg(F.sum("n").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """Each list's most frequent features. The cut comes from a tally of the counts, so no vocabulary is sorted."""
-    lists = ["lang", "order"]
-    tally = materialize(counts.groupBy(*lists, "count").agg(F.count("*").alias("features")))
-    n_lists = tally.select(lists).distinct().count()
-    as_frequent = F.sum("features").over(Window.partitionBy(lists).orderBy(F.desc("count")))
-    cuts = materialize(
-        tally.withColumn("fits", as_frequent <= settings.model_entries // max(n_lists, 1))
-        .groupBy(lists)
-        .agg(
-            F.min(F.when(F.col("fits"), F.col("count"))).alias("cut"),
-            F.sum(F.col("count") * F.col("features")).alias("total"),
-        )
+def _stored_entries(counts: DataFrame, languages: tuple[str, ...], penalty: float) -> DataFrame:
+    """Every feature once, with its `count` in all languages together and its `gains`."""
+    totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
+    n_lists, largest = totals.agg(F.count("*"), F.max("total")).first()
+    gain = max(penalty, math.log10(largest or 1) + 1) + F.log10(F.col("count") / F.col("total"))
+    rated = lookup(counts, totals, ["lang", "order"], "inner", max_rows=n_lists)
+    gains = F.array([F.max(F.when(F.col("lang") == name, F.col("gain")).otherwise(0)) for name in languages])
+    entries = materialize(
+        rated.withColumn("gain", F.floor(gain * _GAIN_UNITS))
+        .groupBy("order", "feature")
+        .agg(F.sum("count").alias("count"), gains.cast("array<bigint>").alias("gains"))
     )
-    kept = lookup(counts, cuts, lists, "inner", only_if=F.col("count") >= F.col("cut"), max_rows=n_lists)
-    gain = F.greatest(settings.penalty + F.log10(F.col("count") / F.col("total")), F.lit(0.0))
-    return kept.select("order", "feature", "lang", gain.alias("gain"))
+    release(totals)
+    return entries
+
+
+def _commonest_words(entries: DataFrame, at_most: int) -> pa.Table:
+    """The cut comes from a tally of the counts, so no vocabulary is sorted."""
+    words = entries.where((F.col("order") == _WHOLE_WORD) & (F.length("feature") <= _LONGEST_COMMON_WORD))
+    tally = running_totals(words.groupBy("count").agg(F.count("*").alias("words")), [F.desc("count")], ["words"])
+    cut = tally.where(F.col("cum_words") > at_most).agg(F.max("count")).first()[0] or 0
+    return words.where(F.col("count") > cut).select("feature", "gains").toArrow()
