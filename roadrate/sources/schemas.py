@@ -19,6 +19,8 @@ SCHEMAS = {
     "area_context": """
         segment_key string, lat double, lon double, crime_index double, accident_index double,
         repair_cost_index double, parts_availability_index double""",
+    "road_segments": """
+        segment_key string, from_node bigint, to_node bigint, shape array<struct<lat: double, lon: double>>""",
     "score_feed": """
         score_id bigint, driver_id string, model_name string, scored_at timestamp,
         risk_probability double, risk_score double""",
