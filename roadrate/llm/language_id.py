@@ -8,9 +8,9 @@ commonest words from a bounded copy, so only the others cross a shuffle to meet
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -67,8 +67,8 @@ class LanguageModel:
     common_words: pa.Table
     longest_gram: int
 
-    def of_order(self, order: int) -> DataFrame:
-        return self.entries.where(F.col("order") == order).select("feature", "gains")
+    def of_orders(self, *orders: int) -> DataFrame:
+        return self.entries.where(F.col("order").isin(*orders)).select("order", "feature", "gains")
 
     def per_language(self, aggregate: Callable[[Column], Column]) -> Column:
         """An aggregate of a group's `gains`, language by language."""
@@ -111,17 +111,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     scorer = partial(_CommonWordScorer, model.common_words, len(model.languages))
     scored = per_text(scorer, F.col("row")[text], "n_words bigint, gains array<bigint>, others array<string>")
-    texts = materialize(rows.select("digest", scored.alias("scored")).select("digest", "scored.*"))
-    others = texts.select("digest", F.explode("others").alias("word"))
-    attempts = _backoff(others.select("word").distinct(), model)
-    word_gains = reduce(DataFrame.union, [each.select("key", "gains") for each in attempts]).dropna()
-    found = joined_back(others.select("digest", F.xxhash64("word").alias("key")), word_gains, "key")
-
-    # Copies of a text multiply its words and its gains alike, and leave their ratio as it is.
-    parts = texts.drop("others").union(found.select("digest", F.lit(0), "gains"))
-    totals = parts.groupBy("digest").agg(F.sum("n_words").alias("n_words"), model.per_language(F.sum).alias("gains"))
-    verdicts = materialize(_verdicts(totals, model.languages))
-    release(texts, *attempts)
+    serial = F.monotonically_increasing_id().alias("serial")
+    texts = materialize(rows.select("digest", scored.alias("scored")).select(serial, "digest", "scored.*"))
+
+    by_word = materialize(_word_gains(texts.select("serial", F.explode("others").alias("feature")), model))
+    unknown = by_word.where(F.isnotnull("unknown"))
+    # The longest n-grams settle most unknown words, so only the rest are cut into all shorter ones.
+    by_longest = materialize(_gram_gains(unknown, model, [model.longest_gram]))
+    unsettled = joined_back(unknown, by_longest.select("key"), "key", "left_anti")
+    by_shorter = _gram_gains(unsettled, model, range(1, max(model.longest_gram, 2)))
+
+    found = by_word.select("serial", "key", "gains").union(by_longest).union(by_shorter).dropna()
+    totals = (
+        texts.unionByName(found, allowMissingColumns=True)
+        .groupBy("serial")
+        .agg(*[F.max(name).alias(name) for name in ("digest", "n_words")], model.per_language(F.sum).alias("gains"))
+    )
+    verdicts = materialize(_verdicts(totals, model.languages).dropDuplicates(["digest"]))
+    release(texts, by_word, by_longest)
     return unpacked(joined_back(rows, verdicts, "digest"), lang_pred=F.col("lang_pred"), score=F.col("score"))
 
 
@@ -142,23 +149,24 @@ class _CommonWordScorer:
         return len(words), totals.tolist(), [words[place] for place in np.flatnonzero(rows < 0).tolist()]
 
 
-def _backoff(words: DataFrame, model: LanguageModel) -> list[DataFrame]:
-    """Stored attempts at the `gains` of distinct words: the word's own, then the mean of ever shorter known n-grams.
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per text, one row with the summed `gains` of its known words, and one for each `unknown` word with its `uses`."""
+    looked_up = joined_back(words, model.of_orders(_WHOLE_WORD), "feature", "left")
+    groups = looked_up.groupBy("serial", F.when(F.isnull("gains"), F.col("feature")).alias("unknown"))
+    summed = groups.agg(F.count("*").alias("uses"), model.per_language(F.sum).alias("gains"))
+    return summed.withColumn("key", F.monotonically_increasing_id())
+
+
+def _gram_gains(words: DataFrame, model: LanguageModel, orders: Sequence[int]) -> DataFrame:
+    """For all uses of an unknown word, the mean `gains` of its longest known n-grams; no row if there are none.
 
-    Each attempt takes the words that the one before left null. A word's n-grams carry only its 64-bit `key`,
-    since it may be as long as a text.
+    N-grams carry only their word's `key`, since the word may be as long as a text.
     """
-    keyed = words.select(F.xxhash64("word").alias("key"), F.col("word").alias("feature"))
-    attempts = [materialize(joined_back(keyed, model.of_order(_WHOLE_WORD), "feature", "left"))]
-    for order in range(model.longest_gram, 0, -1):
-        unknown = attempts[-1].where(F.isnull("gains")).drop("gains")
-        if unknown.isEmpty():
-            break
-        grams = unknown.select("key", F.explode(_stretches("feature", order, order)).alias("feature"))
-        means = model.per_language(lambda gain: F.floor(F.avg(gain))).alias("gains")
-        known = joined_back(grams, model.of_order(order), "feature").groupBy("key").agg(means)
-        attempts.append(materialize(joined_back(unknown, known, "key", "left")))
-    return attempts
+    stretches = F.concat(*[_stretches("unknown", order, order) for order in orders])
+    grams = words.select("serial", "key", "uses", F.explode(stretches).alias("feature"))
+    means = model.per_language(lambda gain: F.col("uses") * F.floor(F.avg(gain))).alias("gains")
+    known = joined_back(grams, model.of_orders(*orders), "feature").groupBy("serial", "key", "uses", "order").agg(means)
+    return known.groupBy("serial", "key").agg(F.max_by("gains", "order").alias("gains"))
 
 
 def _verdicts(totals: DataFrame, languages: tuple[str, ...]) -> DataFrame:
