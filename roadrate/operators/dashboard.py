@@ -262,12 +262,11 @@ def speed_histogram(trips: DataFrame, bins: int = 35) -> DataFrame:
         own = _per_driver()
         return counted(rows.withColumns({"low": F.min(speed).over(own), "high": F.max(speed).over(own)}))
 
-    def by_broadcast(rows: DataFrame) -> DataFrame:
-        # One row per hot driver, so at most MAX_HOT_KEYS.
-        ranges = rows.groupBy("driver_id").agg(F.min(speed).alias("low"), F.max(speed).alias("high"))
-        return counted(rows.join(F.broadcast(ranges), "driver_id"))
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        ranges = materialize(rows.groupBy("driver_id").agg(F.min(speed).alias("low"), F.max(speed).alias("high")))
+        return counted(lookup(rows, ranges, "driver_id", "inner", max_rows=ranges.count()))
 
-    return per_key(driver_points(trips, "speed").where(speed.isNotNull()), "driver_id", by_window, by_broadcast)
+    return per_key(driver_points(trips, "speed").where(speed.isNotNull()), "driver_id", by_window, by_lookup)
 
 
 def hour_histogram(trips: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrate.functions.identity import hash_bucket, sorting_hash
+from roadrate.session import materialize
 
 HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 4096
+MAX_LISTED_KEYS = 4096
 
 # At about 100 bytes a row, this is up to 150 MB on each executor. Wider rows count for more than one.
 BROADCAST_ROWS = 1_500_000
@@ -20,7 +21,7 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(frame: DataFrame, key: str) -> list:
+def hot_keys(frame: DataFrame, key: str) -> DataFrame:
     """The keys with too many rows for one task, estimated from a sample of the key column.
 
     The estimate only decides which way rows travel; results never depend on it.
@@ -28,23 +29,29 @@ def hot_keys(frame: DataFrame, key: str) -> list:
     threshold = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
     counts = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(MAX_HOT_KEYS)]
+    return counts.where(F.col("count") >= threshold * fraction).select(key)
 
 
 def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | None = None) -> DataFrame:
     """Apply `work` to the rows that have a key, in one shuffle, with a separate route for hot keys.
 
     Ordinary keys are partitioned once; every grouping or window inside `work` that includes the key
-    then runs in place. The rows of hot keys, at most `MAX_HOT_KEYS` of them, are left spread over
-    the cluster and go through `hot_work` (by default `work`), which must split them further.
+    then runs in place. The rows of hot keys are left spread over the cluster and go through `hot_work`
+    (by default `work`), which must split them further. Up to `MAX_LISTED_KEYS` hot keys are told
+    apart by a filter, and more by a join.
     """
     rows = frame.where(F.col(key).isNotNull())
     hot = hot_keys(rows, key)
-    if not hot:
+    listed = [row[key] for row in hot.orderBy(key).take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return work(rows.repartition(key))
-    is_hot = F.col(key).isin(hot)
-    return work(rows.where(~is_hot).repartition(key)).unionByName((hot_work or work)(rows.where(is_hot)))
+    if len(listed) <= MAX_LISTED_KEYS:
+        ordinary, crowded = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+    else:
+        stored = materialize(hot)
+        n_hot = stored.count()
+        ordinary, crowded = (lookup(rows, stored, key, how, max_rows=n_hot) for how in ("left_anti", "left_semi"))
+    return work(ordinary.repartition(key)).unionByName((hot_work or work)(crowded))
 
 
 def can_broadcast(table: DataFrame, max_rows: int | None) -> bool:
