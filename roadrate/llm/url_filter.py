@@ -30,8 +30,9 @@ class GraphSettings:
     """How standing spreads, and when it blocks a host.
 
     Every seed starts with a mass of 1. A host keeps 1 - `damping` of what reaches it and passes the rest
-    on, until less than `tolerance` of the mass is under way. It is blocked if its distrust exceeds its
-    trust and reaches `min_distrust`. Hosts with one of the `blocked_words` in their name are blocked seeds.
+    on, until a mass of at most `tolerance` is under way: no rank is off by more, however many seeds there
+    are. A host is blocked if its distrust exceeds its trust and reaches `min_distrust`. Hosts with one of
+    the `blocked_words` in their name are blocked seeds.
     """
 
     damping: float = 0.85
@@ -74,8 +75,8 @@ def personalized_pagerank(links: DataFrame, seeds: DataFrame, settings: GraphSet
     degrees = links.groupBy("host").agg((settings.damping / F.count("*")).alias("share"))
     shares = materialize(lookup(links, degrees, "host"))
     state = materialize(seeds.select("host").distinct().withColumns({"arrived": F.lit(1.0), "moving": F.lit(1.0)}))
-    moving = seed_mass = state.count()
-    while moving > settings.tolerance * seed_mass:
+    moving = state.count()
+    while moving > settings.tolerance:
         passed = F.col("moving") * F.col("share")
         arrivals = shares.join(state.where("moving > 0"), "host").select("target", passed, passed)
         both = state.withColumn("moving", F.lit(0.0)).union(arrivals)

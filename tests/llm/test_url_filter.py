@@ -77,7 +77,14 @@ def test_ranks_equal_the_solution_of_the_linear_system(spark, spread_out):
         GraphSettings(damping=0.4, tolerance=1e-4),
     )
     found = keyed(ranks, "host", "rank")
-    assert sum(abs(found.get(host, 0) - wanted[host]) for host in range(n_hosts)) < 1e-4 * len(seeds)
+    assert sum(abs(found.get(host, 0) - wanted[host]) for host in range(n_hosts)) < 1e-4
+
+
+def test_unrelated_seeds_do_not_cut_the_propagation_short(spark):
+    chain = local_frame(spark, [(0, -1), (-1, -2), (-2, -3)], "host bigint, target bigint")
+    ranks = personalized_pagerank(chain, spark.range(10_000).toDF("host"))
+    wanted = {-hops: 0.15 * 0.85**hops for hops in range(4)}
+    assert keyed(ranks.where("host <= 0"), "host", "rank") == pytest.approx(wanted)
 
 
 def test_trust_flows_along_links_and_distrust_against_them(spark):
