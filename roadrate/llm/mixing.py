@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadrate.llm.frames import joined_back, packed, unpacked
 from roadrate.operators.ordering import running_totals
 from roadrate.operators.skew import lookup
-from roadrate.session import materialize
+from roadrate.session import materialize, release
 
 # Expected copies are summed as whole multiples of 2^-24, so that the order of summing can't matter.
 _FRACTION_BITS = 24
@@ -51,12 +51,12 @@ def draw_copies(
     Documents line up by size, so a source misses its target by no more than its largest document.
 
     `weights` has the columns `source` and `weight`. Null is a source like any other; one without a
-    positive weight or without any size gives nothing. A null size is 0. Rows that agree in id and source,
-    also in a null id, all count towards the size and share one draw. Equal sizes are ordered by a seeded
-    hash of the id, so reruns agree. An empty table gives an empty one.
+    positive weight or without any size gives nothing. A null size is 0. Equal sizes are ordered by a seeded
+    hash of the id, so reruns agree. Every row has a draw of its own; those that agree in source, size and
+    id, also in a null id, line up as they were read. An empty table gives an empty one.
     """
     rows = packed(docs, stratum=_wrapped(source), item=_wrapped(id_column), size=F.coalesce(size, F.lit(0)))
-    items = materialize(rows.groupBy("stratum", "item").agg(F.sum("size").alias("size")))
+    rows, items = _told_apart(rows)
     sizes = items.groupBy("stratum").agg(F.sum("size").alias("source_size"))
     targets = materialize(_targets(sizes, weights, settings))
 
@@ -64,7 +64,7 @@ def draw_copies(
     expecting = lookup(items, targets, "stratum", max_rows=targets.count()).withColumn(
         "expected", F.round(rate * 2**_FRACTION_BITS).cast("bigint")
     )
-    order = ["size", F.xxhash64("item", F.lit(settings.seed)), "item"]
+    order = ["size", F.xxhash64("item.value", F.lit(settings.seed)), "item"]
     end = F.col("cum_expected") + F.pmod(F.xxhash64("stratum", F.lit(settings.seed)), F.lit(2**_FRACTION_BITS))
     crossed = F.shiftright(end, _FRACTION_BITS) - F.shiftright(end - F.col("expected"), _FRACTION_BITS)
     drawn = running_totals(expecting, order, ["expected"], ["stratum"]).select(
@@ -88,6 +88,19 @@ def mix_sources(
     return unpacked(drawn.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))))
 
 
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with an `item` that is unique in their stratum, and a stored table of their keys and sizes.
+
+    Whole rows are stored, under serial numbers, only if the ids don't tell them apart.
+    """
+    items = materialize(rows.groupBy("stratum", "item").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
+    if items.where("n_rows > 1").isEmpty():
+        return rows, items.drop("n_rows")
+    release(items)
+    numbered = materialize(rows.withColumn("item", F.col("item").withField("serial", F.monotonically_increasing_id())))
+    return numbered, numbered.drop("row")
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Share the budget by weight, handing what exceeds a source's limit on to the others.
 

@@ -77,6 +77,20 @@ def test_a_dominant_source_is_sampled_systematically_across_partitions(spark, sp
     assert drawn == draw(docs.repartition(5), 1) != draw(docs, 2)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_a_third_of_the_rows_under_one_id_are_drawn_one_by_one(spark, spread_out, shared_id):
+    docs = local_frame(spark, [(number if number % 3 else shared_id, "web", 10) for number in range(900)], SIZED)
+    weights = local_frame(spark, [("web", 1.0)], WEIGHTS)
+
+    def draw(frame):
+        return Counter(rows(mix_sources(frame, weights, F.col("size"), MixSettings(budget=0.5)), "doc_id"))
+
+    taken = draw(docs)
+    assert taken.total() == 450
+    assert taken[shared_id,] in (150, 151)
+    assert taken == draw(docs.repartition(5))
+
+
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     long_text = "word " * 200_000
     table = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, long_text)]
