@@ -7,8 +7,10 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -40,6 +42,7 @@ MAX_CONCURRENT_ACTIONS = 12
 
 _scratch_lock = threading.Lock()
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_scopes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -83,6 +86,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _removers[stored] = remove
+    for tables in _scopes.get():
+        tables.append(stored)
     return stored
 
 
@@ -92,6 +97,18 @@ def release(*tables: DataFrame) -> None:
         _removers.pop(table)()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], None]]:
+    """Free the tables that a block materializes when it ends, but for those passed to the function it yields."""
+    tables = []
+    outer = _scopes.set((*_scopes.get(), tables))
+    try:
+        yield tables.remove
+    finally:
+        _scopes.reset(outer)
+        release(*[table for table in tables if table in _removers])
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and the order of their rows, as seeded fits need it."""
     scratch_root(frame.sparkSession)
@@ -119,5 +136,5 @@ def ship_with_tasks(module_name: str) -> None:
 def concurrently(spark: SparkSession, *actions: Callable, at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
