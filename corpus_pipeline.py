@@ -14,7 +14,7 @@ from roadrate.llm.mixing import mix_sources, repeating_weights
 from roadrate.llm.simhash import drop_near_duplicates
 from roadrate.llm.text import WORD, word_count
 from roadrate.llm.toxicity import drop_toxic
-from roadrate.session import materialize, release
+from roadrate.session import materialize, release, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`, storing each result as Parquet in the shared scratch space."""
+    """Apply the stages to a folder's `documents`, storing each result as Parquet in the shared scratch space.
+
+    Once a stage's result is stored, its input and its intermediate tables are freed.
+    """
     docs, stored = queries.read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            docs = materialize(stage(spark, docs, sf_dir))
+            keep(docs)
         release(*stored)
         stored = [docs]
     return docs

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from roadrate.llm import queries
-from roadrate.session import materialize
+from roadrate.session import materialize, scratch_folder
 from tests.llm import support
 from tests.llm.support import prose, records, write_corpus
 from tests.support import data_dir, record_plans, rows
@@ -45,6 +46,13 @@ def test_operators_made_of_spark_expressions_run_no_python_and_no_cross_join(spa
         assert not any(node in plan for plan in plans), node
 
 
+def test_the_pipeline_leaves_only_its_result_in_the_scratch_space(spark):
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() > 0
+    assert len(set(scratch.glob("*")) - before) == 1
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The insult `snork` is made up.
     rng = random.Random(1)
