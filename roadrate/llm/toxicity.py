@@ -20,9 +20,10 @@ ship_with_tasks(__name__)
 
 # Both patterns mean the same to Spark and to Python. A word may hold the signs that stand in for letters.
 WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+(?:[@$*!][\p{L}\p{M}\p{N}]++)*+"
+# A quotation of any length ends on its line. A further opening mark starts anew, which keeps the search linear.
 QUOTATION = (
-    r'(?m)"[^"\n]{0,400}"|“[^”\n]{0,400}”|„[^“\n]{0,400}“|«[^»\n]{0,400}»|‘[^’\n]{0,400}’'
-    r"|'(?<![\p{L}\p{N}]')[^'\n]{0,400}'(?![\p{L}\p{N}])|^>[^\n]*"
+    r'(?m)"[^"\n]*+"|“[^“”\n]*+”|„[^„“\n]*+“|«[^«»\n]*+»|‘[^‘’\n]*+’'
+    r"|'(?<![\p{L}\p{N}]')[^'\n]*+'(?![\p{L}\p{N}])|^>[^\n]*"
 )
 
 # Words that report speech or talk about a word, and words that address someone: English, German, French, Spanish.
@@ -80,7 +81,7 @@ class MatchSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case terms with strengths from 0 to 1, and real words that mustn't be taken for their misspellings.
+    """Lower-case words with strengths from 0 to 1, and real words that mustn't be taken for their misspellings.
 
     `per_edit` gives a lower worth of an edit to those terms that many harmless words resemble.
     """
