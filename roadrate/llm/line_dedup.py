@@ -1,7 +1,8 @@
 """Delete runs of lines that the corpus has had before, found by winnowing over line hashes.
 
 Winnowing is described by Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
-Fingerprinting" (2003). Everything here is a Spark expression.
+Fingerprinting" (2003). Boilerplate is often shorter than its window, so shorter runs are counted exactly.
+Everything here is a Spark expression.
 """
 
 from dataclasses import dataclass
@@ -18,14 +19,18 @@ from roadrate.session import materialize, release
 
 @dataclass(frozen=True)
 class RunSettings:
-    """A run of lines is long enough to delete once it has `min_lines` lines or `min_words` words."""
+    """A run of lines is long enough to delete once it has `min_lines` lines or `min_words` words.
+
+    A shorter run may repeat by chance. It is boilerplate, and deleted too, once `min_documents` documents have it.
+    """
 
     min_lines: int = 3
     min_words: int = 50
+    min_documents: int = 5
 
     def __post_init__(self):
-        if self.min_lines < 1 or self.min_words < 1:
-            raise ValueError("A run needs at least one line and one word.")
+        if self.min_lines < 1 or self.min_words < 1 or self.min_documents < 1:
+            raise ValueError("A run needs at least one line, one word and one document.")
 
     @property
     def reach(self) -> int:
@@ -38,6 +43,8 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete every long enough run of lines that also starts earlier, in this document or one of smaller id.
 
+    A shorter run that enough documents share, down to a single word, likewise stays only in its first place.
+
     Replaces the text, and adds `n_lines` (before), `n_removed` and `removed_runs`, the deleted stretches
     as `first` and `last` line numbers from 0. Lines end at line feeds and are compared by a 64-bit hash,
     without the white space around them. Blank lines are skipped in comparing, and go only from inside a run.
@@ -48,8 +55,11 @@ def remove_repeated_runs(
     rows = packed(docs, doc=document_key(id_column, text), lines=F.split(text, "\n"))
     hashed = materialize(rows.select("doc", _hashed_lines(F.col("lines")).alias("lines")))
     matches = materialize(_extended(_shared(_fingerprints(hashed, settings)), settings))
-    doomed = materialize(_later_lines(matches))
-    release(hashed, matches)
+    common = materialize(_common_lines(hashed, settings))
+    short = materialize(_short_runs(hashed, common, settings))
+    later = _later(matches, _origins(matches)).union(_later(short, _boilerplate_origins(short, settings)))
+    doomed = materialize(_line_numbers(later))
+    release(hashed, matches, common, short)
 
     marked = joined_back(rows.drop("lines"), doomed, "doc", "left").select(
         "row",
@@ -117,26 +127,62 @@ def _extended(positions: DataFrame, settings: RunSettings) -> DataFrame:
     reach = settings.reach
 
     def run(left: int, right: int) -> Column:
-        lines = [F.col("neighbours")[reach + step] for step in range(-left, right + 1)]
-        return F.struct(
-            F.xxhash64(*[line["hash"] for line in lines]).alias("content"),
-            sum(line["words"] for line in lines).alias("words"),
-            F.lit(len(lines)).alias("length"),
-            lines[0]["number"].alias("first"),
-            lines[-1]["number"].alias("last"),
-        )
+        return _run([F.col("neighbours")[reach + step] for step in range(-left, right + 1)])
 
     runs = F.array([run(left, right) for left in range(reach + 1) for right in range(reach + 1 - left)])
     long_enough = (F.col("length") >= settings.min_lines) | (F.col("words") >= settings.min_words)
     return positions.select("doc", F.inline(runs)).where(F.col("words").isNotNull() & long_enough).drop("length")
 
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """Per document, the sorted numbers of the lines in runs that aren't the first with their content."""
-    place = F.struct("doc", "first")
-    origins = runs.groupBy("content", "words").agg(F.min(place).alias("origin"))
-    later = lookup(runs, origins, ["content", "words"], "left_semi", only_if=place > F.col("origin"))
-    numbers = later.select("doc", F.explode(F.sequence("first", "last")).alias("number"))
+def _common_lines(hashed: DataFrame, settings: RunSettings) -> DataFrame:
+    """The hashes of the lines in at least `min_documents` rows. Only they can start a run of boilerplate."""
+    counts = hashed.select(F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("hash").count()
+    return counts.where(F.col("count") >= settings.min_documents).select("hash")
+
+
+def _short_runs(hashed: DataFrame, common: DataFrame, settings: RunSettings) -> DataFrame:
+    """Every run of up to `reach` lines that starts with a common line."""
+    lines, ahead, reach = F.col("lines"), F.col("ahead"), settings.reach
+    starts = F.transform(lines, lambda _, start: F.array([F.get(lines, start + step) for step in range(reach)]))
+    positions = hashed.select("doc", F.explode(starts).alias("ahead")).withColumn("hash", ahead[0]["hash"])
+    runs = F.array([_run([ahead[step] for step in range(length)]) for length in range(1, reach + 1)])
+    return lookup(positions, common, "hash", "left_semi").select("doc", F.inline(runs)).where(F.isnotnull("words"))
+
+
+def _run(lines: list[Column]) -> Column:
+    """Successive lines as a run. Its `words` are null if it passes an end of the text."""
+    return F.struct(
+        F.xxhash64(*[line["hash"] for line in lines]).alias("content"),
+        sum(line["words"] for line in lines).alias("words"),
+        F.lit(len(lines)).alias("length"),
+        lines[0]["number"].alias("first"),
+        lines[-1]["number"].alias("last"),
+    )
+
+
+def _origins(runs: DataFrame) -> DataFrame:
+    """The first place of each content."""
+    return runs.groupBy("content", "words").agg(F.min(F.struct("doc", "first")).alias("origin"))
+
+
+def _boilerplate_origins(runs: DataFrame, settings: RunSettings) -> DataFrame:
+    """The first place of each content that at least `min_documents` distinct documents have."""
+    per_document = runs.groupBy("content", "words", "doc").agg(F.min("first").alias("first"))
+    counted = per_document.groupBy("content", "words").agg(
+        F.min(F.struct("doc", "first")).alias("origin"), F.count("*").alias("n_documents")
+    )
+    return counted.where(F.col("n_documents") >= settings.min_documents).drop("n_documents")
+
+
+def _later(runs: DataFrame, origins: DataFrame) -> DataFrame:
+    """The runs that come after the origin of their content."""
+    is_later = F.struct("doc", "first") > F.col("origin")
+    return lookup(runs, origins, ["content", "words"], "left_semi", only_if=is_later).select("doc", "first", "last")
+
+
+def _line_numbers(runs: DataFrame) -> DataFrame:
+    """Per document, the sorted numbers of the lines in the runs."""
+    numbers = runs.select("doc", F.explode(F.sequence("first", "last")).alias("number"))
     return numbers.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 

@@ -89,7 +89,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three lines, or of 50 words, that came up before."""
+    """Every document's text without later copies of runs that have three lines or 50 words, or are in five texts."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs).select("doc_id", "text", "n_lines", "n_removed")
 
