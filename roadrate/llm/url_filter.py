@@ -31,8 +31,9 @@ class GraphSettings:
 
     Every seed starts with a mass of 1. A host keeps 1 - `damping` of what reaches it and passes the rest
     on, until a mass of at most `tolerance` is under way: no rank is off by more, however many seeds there
-    are. A host is blocked if its distrust exceeds its trust and reaches `min_distrust`. Hosts with one of
-    the `blocked_words` in their name are blocked seeds.
+    are. A host is blocked if its distrust exceeds its trust and reaches `min_distrust`, which spares hosts
+    that lead to a blocked seed only remotely and doesn't apply to those that link to one themselves. Hosts
+    with one of the `blocked_words` in their name are blocked seeds.
     """
 
     damping: float = 0.85
@@ -73,7 +74,23 @@ def personalized_pagerank(links: DataFrame, seeds: DataFrame, settings: GraphSet
     reaches a host without links ends there. Each pass is one join and one sum, stored in the scratch space.
     """
     degrees = links.groupBy("host").agg((settings.damping / F.count("*")).alias("share"))
-    shares = materialize(lookup(links, degrees, "host"))
+    return _propagated(lookup(links, degrees, "host"), seeds, settings)
+
+
+def _exposure(links: DataFrame, seeds: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Each host's `rank` as the damped mean over the hosts it links to. Blocked seeds have it all, trusted ones none.
+
+    It depends only on where a host's own links lead, not on how many others link there as well.
+    """
+    unjudged = lookup(links, seeds.select("host"), "host", "left_anti")
+    degrees = links.groupBy("host").agg((settings.damping / F.count("*")).alias("share"))
+    backwards = lookup(unjudged, degrees, "host").select("target", "host", "share").toDF("host", "target", "share")
+    return _propagated(backwards, seeds.where(F.col("verdict") == BLOCK), settings)
+
+
+def _propagated(links: DataFrame, seeds: DataFrame, settings: GraphSettings) -> DataFrame:
+    """The `rank` that hosts gather if each link hands its `share` of what reaches its `host` to its `target`."""
+    shares = materialize(links)
     state = materialize(seeds.select("host").distinct().withColumns({"arrived": F.lit(1.0), "moving": F.lit(1.0)}))
     moving = state.count()
     while moving > settings.tolerance:
@@ -91,6 +108,9 @@ def host_standing(links: DataFrame, seeds: DataFrame, settings: GraphSettings =
     """The `trust` and `distrust` of each host that has any. `seeds` gives distinct hosts a `verdict`.
 
     Neither flows into a seed of the other kind, so linking to a trusted host never counts against anyone.
+
+    PageRank divides a host's distrust among all that link to it, so the larger a link farm, the less each
+    member gets. A host's distrust is therefore at least its `_exposure`, which isn't divided that way.
     """
 
     def spread(edges: DataFrame, verdict: str) -> DataFrame:
@@ -99,6 +119,7 @@ def host_standing(links: DataFrame, seeds: DataFrame, settings: GraphSettings =
         return personalized_pagerank(open_edges, seeds.where(F.col("verdict") == verdict), settings)
 
     trust, distrust = spread(links, ALLOW), spread(links.select("target", "host").toDF("host", "target"), BLOCK)
+    distrust = distrust.union(_exposure(links, seeds, settings)).groupBy("host").agg(F.max("rank"))
     return trust.toDF("host", "trust").join(distrust.toDF("host", "distrust"), "host", "full").fillna(0.0)
 
 
@@ -126,11 +147,14 @@ def judge_urls(
     addresses = located.select("host", "path").union(links.select("target", F.lit("/")))
     ruled = materialize(_with_rules(addresses, rules))
     seeds = materialize(_seeds(ruled, settings))
-    standing = materialize(host_standing(links, seeds, settings))
+    blocked = seeds.where(F.col("verdict") == BLOCK).select(F.col("host").alias("target"))
+    direct = lookup(links, blocked, "target", "left_semi").select("host", F.lit(True).alias("is_direct")).distinct()
+    standing = materialize(host_standing(links, seeds, settings).join(direct, "host", "left"))
     release(rules, links, seeds)
 
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    by_graph = F.when((distrust > trust) & (distrust >= settings.min_distrust), BLOCK).otherwise(ALLOW)
+    is_implicated = F.isnotnull("is_direct") | (distrust >= settings.min_distrust)
+    by_graph = F.when((distrust > trust) & is_implicated, BLOCK).otherwise(ALLOW)
     return unpacked(
         lookup(located.join(ruled, ["host", "path"], "left"), standing, "host"),
         **{name: F.col(name) for name in ("host", "path", "rule")},

@@ -108,6 +108,22 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
     assert found["victim"]["distrust"] == found["flatterer"]["trust"] == 0
 
 
+@pytest.mark.parametrize("size", [13, 3000])
+def test_link_farms_are_blocked_at_any_size_and_bystanders_are_not(spark, size):
+    padding = " ".join(f"other{number}.test" for number in range(20))
+    blocked = {"relay.test": "bad.test", "portal.test": f"bad.test {padding}"}
+    allowed = {"good.test": "news.test", "news.test": f"bad.test direct0.test {padding}"}
+    for number in range(size):
+        blocked[f"direct{number}.test"] = "bad.test"
+        blocked[f"padded{number}.test"] = f"bad.test {padding}"
+        blocked[f"relayed{number}.test"] = "relay.test"
+        allowed[f"reader{number}.test"] = "portal.test"
+    rules = local_frame(spark, [("allow", "good.test", "/"), ("block", "bad.test", "/")], RULE_SCHEMA)
+    found = keyed(judge_urls(linked_pages(spark, blocked | allowed), rules), "host", "verdict")
+    assert sum(found[host] == "block" for host in blocked) == len(blocked)
+    assert sum(found[host] == "allow" for host in allowed) == len(allowed)
+
+
 def test_repeated_rows_tied_rules_and_clashing_columns(spark):
     pages = local_frame(spark, [(None, "http://a.test/x", None)] * 2, SCHEMAS["pages"])
     rules = [("allow", "a.test", "/"), ("block", "A.test", "/"), ("allow", None, "/x"), (None, "a.test", "/x")]
