@@ -1,7 +1,7 @@
 """Score texts for abuse: a lexicon learned from labels, matched despite misspelling, and weighed in context."""
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -64,7 +64,9 @@ class MatchSettings:
     strength by at most `per_edit`. Inside a quotation the strength is multiplied by `quoted`. Otherwise the
     `window` words on either side count: addressing someone multiplies the remaining doubt by `addressed`,
     and failing that, a reporting word multiplies the strength by `reported`. Chance matches grow with a
-    text, so beyond `usual_words` words the odds of each match shrink in proportion.
+    text, so beyond `usual_words` words the odds of each match shrink in proportion. Terms with a strength
+    of `strong` or more can't be diluted that way: a text scores at least what their matches, misspelled or
+    not, score in its worst passage of `usual_words` words.
     """
 
     edit_lengths: tuple[int, ...] = (5, 9)
@@ -74,6 +76,7 @@ class MatchSettings:
     reported: float = 0.4
     addressed: float = 0.5
     usual_words: int = 400
+    strong: float = 0.9
 
     def allowed_edits(self, terms: Mapping[str, float]) -> dict[str, int]:
         return {term: bisect_right(self.edit_lengths, len(term)) for term in terms}
@@ -153,22 +156,29 @@ class TextScorer:
         if not any(map(self.matches.__getitem__, words)):
             return 0.0, 0, []
 
-        matching, uses, mention = self.model.matching, [], 0.0
+        matching = self.model.matching
         starts = [found.start() for found in self.word.finditer(text)]
         quote_edges = [edge for found in self.quotation.finditer(text) for edge in found.span()]
-        hits = [(place, word) for place, word in enumerate(words) if self.matches[word]]
-        for place, word in hits:
-            strength = self._strength(word, len(words))
+
+        def weighed(place: int, n_words: int) -> tuple[float, float]:
+            """The strength of a match as a use and as a mention, one of which is 0."""
+            strength = self._strength(words[place], n_words)
             context = words[max(0, place - matching.window) : place + matching.window + 1]
             if bisect_right(quote_edges, starts[place]) % 2:
-                mention = max(mention, strength * matching.quoted)
-            elif not ADDRESSING_CUES.isdisjoint(context):
-                uses.append(1 - (1 - strength) * matching.addressed)
-            elif not REPORTING_CUES.isdisjoint(context):
-                mention = max(mention, strength * matching.reported)
-            else:
-                uses.append(strength)
-        return 1 - math.prod(1 - each for each in (mention, *uses)), len(hits), sorted({word for _, word in hits})
+                return 0.0, strength * matching.quoted
+            if not ADDRESSING_CUES.isdisjoint(context):
+                return 1 - (1 - strength) * matching.addressed, 0.0
+            if not REPORTING_CUES.isdisjoint(context):
+                return 0.0, strength * matching.reported
+            return strength, 0.0
+
+        hits = [place for place, word in enumerate(words) if self.matches[word]]
+        score = _chance_of_any([weighed(place, len(words)) for place in hits])
+        strong = [place for place in hits if self.model.terms[self.matches[words[place]][1]] >= matching.strong]
+        in_full = [weighed(place, matching.usual_words) for place in strong]
+        for first, place in enumerate(strong):
+            score = max(score, _chance_of_any(in_full[first : bisect_left(strong, place + matching.usual_words)]))
+        return score, len(hits), sorted({words[place] for place in hits})
 
     def _strength(self, word: str, n_words: int) -> float:
         matching, (edits, term) = self.model.matching, self.matches[word]
@@ -176,6 +186,12 @@ class TextScorer:
         return strength / (strength + (1 - strength) * max(1, n_words / matching.usual_words))
 
 
+def _chance_of_any(weights: list[tuple[float, float]]) -> float:
+    """The chance that any use, or the strongest mention, is abuse."""
+    uses, mentions = zip(*weights)
+    return 1 - math.prod(1 - each for each in (max(mentions), *uses))
+
+
 def _chosen_labels(labels: DataFrame, settings: LexiconSettings) -> DataFrame:
     usable = labels.select("id", F.col("toxic").try_cast("int")).where("id IS NOT NULL AND toxic IN (0, 1)")
     drawn = usable.where(F.pmod(F.xxhash64("id"), F.lit(max(usable.count(), 1))) < settings.max_examples)
