@@ -1,6 +1,7 @@
 """Score texts for abuse: a lexicon learned from labels, matched despite misspelling, and weighed in context."""
 
 import math
+import warnings
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -46,14 +47,14 @@ class LexiconSettings:
     """How a lexicon is learned.
 
     At most about `max_examples` labelled documents, chosen by a hash of the id, take part. A term needs
-    `min_precision` of its documents to be toxic. The model holds the `max_terms` best supported terms, and
-    the `max_look_alikes` most frequent harmless words that resemble one.
+    `min_precision` of its documents to be toxic. The model holds every such term, and every harmless word
+    that resembles one. Each task gets a copy, so more than `warn_terms` or `warn_look_alikes` draw a warning.
     """
 
     max_examples: int = 500_000
     min_precision: float = 0.8
-    max_terms: int = 20_000
-    max_look_alikes: int = 200_000
+    warn_terms: int = 20_000
+    warn_look_alikes: int = 200_000
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,9 @@ def fit_toxicity(
     terms = _learned_terms(uses.where("toxic = 1"), counts, settings)
     look_alikes, per_edit = _neighbourhoods(counts, terms, settings, matching)
     release(chosen, counts)
+    if len(terms) > settings.warn_terms or len(look_alikes) > settings.warn_look_alikes:
+        size = f"{len(terms):,} terms and {len(look_alikes):,} look-alikes"
+        warnings.warn(f"The toxicity model holds {size}; every task needs memory for all of them.", stacklevel=2)
     return ToxicityModel(terms, look_alikes, per_edit, matching)
 
 
@@ -236,9 +240,9 @@ def _learned_terms(toxic_uses: DataFrame, counts: DataFrame, settings: LexiconSe
         .agg(F.sum(F.when(F.col("leaders")[0] == F.col("word"), F.col("count")).otherwise(1)).alias("support"))
         .where(is_convincing(support))
     )
-    best = terms.orderBy(support.desc(), "word").limit(settings.max_terms).select("word", "strength").collect()
+    learned = terms.select("word", "strength").collect()
     release(candidates)
-    return dict(best)
+    return dict(sorted(learned))
 
 
 def _neighbourhoods(
@@ -254,8 +258,8 @@ def _neighbourhoods(
     precision = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
     matched = materialize(counts.withColumn("term", per_text(prepare, "word", "string")))
     near = matched.where(F.isnotnull("term"))
-    ordinary = near.where(precision < settings.min_precision).orderBy(F.desc("n_clean"), "word")
-    look_alikes = frozenset(row["word"] for row in ordinary.take(settings.max_look_alikes))
+    ordinary = near.where(precision < settings.min_precision).select("word")
+    look_alikes = frozenset(ordinary.toArrow()["word"].to_pylist())
     n_telling = F.count_if(precision >= settings.min_precision)
     worth = (n_telling + _PRIOR_WEIGHT * matching.per_edit) / (F.count("*") + _PRIOR_WEIGHT)
     per_edit = dict(near.groupBy("term").agg(F.least(worth, F.lit(matching.per_edit))).collect())
