@@ -1,6 +1,7 @@
 """Grouping and joining that hold up when one key, such as a fleet account, owns much of a table."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ HOT_KEY_ROWS_OPTION = "spark.roadrate.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 4096
 
+# Spark sizes tasks by compressed bytes, and points take some twenty times those in the hash tables of a roll-up.
+TASK_ROWS_OPTION = "spark.roadrate.taskRows"
+TASK_ROWS = 250_000
+
 # At about 100 bytes a row, this is up to 150 MB on each executor. Wider rows count for more than one.
 BROADCAST_ROWS = 1_500_000
 _NARROW_COLUMNS = 8
@@ -26,10 +31,24 @@ def hot_keys(frame: DataFrame, key: str) -> DataFrame:
 
     The estimate only decides which way rows travel; results never depend on it.
     """
+    return _large_groups(frame, key).where(~F.col("is_total")).select(key)
+
+
+def _large_groups(frame: DataFrame, key: str) -> DataFrame:
+    """The estimated `n_rows` of each hot key and, in a row that `is_total`, of the whole frame."""
     threshold = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
-    counts = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
-    return counts.where(F.col("count") >= threshold * fraction).select(key)
+    groups = frame.select(key).sample(fraction, seed=0).rollup(key)
+    sizes = groups.agg((F.grouping(key) == 1).alias("is_total"), (F.count("*") / fraction).alias("n_rows"))
+    return sizes.where(F.col("is_total") | (F.col("n_rows") >= threshold))
+
+
+def _gathered(rows: DataFrame, key: str, n_rows: float) -> DataFrame:
+    """Rows partitioned by key, about `TASK_ROWS` to a task. Too few to give each core that many are left to Spark."""
+    spark = rows.sparkSession
+    tasks = ceil(n_rows / int(spark.conf.get(TASK_ROWS_OPTION, str(TASK_ROWS))))
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key) if tasks > usual else rows.repartition(key)
 
 
 def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | None = None) -> DataFrame:
@@ -38,20 +57,21 @@ def per_key(frame: DataFrame, key: str, work: Transform, hot_work: Transform | N
     Ordinary keys are partitioned once; every grouping or window inside `work` that includes the key
     then runs in place. The rows of hot keys are left spread over the cluster and go through `hot_work`
     (by default `work`), which must split them further. Up to `MAX_LISTED_KEYS` hot keys are told
-    apart by a filter, and more by a join.
+    apart by a filter, and more by a join. More rows make more tasks, not larger ones.
     """
     rows = frame.where(F.col(key).isNotNull())
-    hot = hot_keys(rows, key)
-    listed = [row[key] for row in hot.orderBy(key).take(MAX_LISTED_KEYS + 1)]
+    sizes = _large_groups(rows, key).orderBy(F.desc("is_total"), key).take(MAX_LISTED_KEYS + 2)
+    listed = [row[key] for row in sizes if not row.is_total]
+    n_ordinary = sum(row.n_rows if row.is_total else -row.n_rows for row in sizes)
     if not listed:
-        return work(rows.repartition(key))
+        return work(_gathered(rows, key, n_ordinary))
     if len(listed) <= MAX_LISTED_KEYS:
         ordinary, crowded = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
     else:
-        stored = materialize(hot)
+        stored = materialize(hot_keys(rows, key))
         n_hot = stored.count()
         ordinary, crowded = (lookup(rows, stored, key, how, max_rows=n_hot) for how in ("left_anti", "left_semi"))
-    return work(ordinary.repartition(key)).unionByName((hot_work or work)(crowded))
+    return work(_gathered(ordinary, key, n_ordinary)).unionByName((hot_work or work)(crowded))
 
 
 def can_broadcast(table: DataFrame, max_rows: int | None) -> bool:
