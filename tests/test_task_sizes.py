@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadrate.jobs import features
+from roadrate.plans import areas
 from roadrate.session import materialize
 from tests.support import data_dir, record_plans
 
@@ -13,6 +14,7 @@ from tests.support import data_dir, record_plans
     "query",
     [
         features.legacy_training_set_run,
+        areas.driver_area_context,
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_points(spark, options, monkeypatch, query):
