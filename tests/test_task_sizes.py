@@ -15,6 +15,7 @@ from tests.support import data_dir, record_plans
     [
         features.legacy_training_set_run,
         areas.driver_area_context,
+        areas.hotspot_exposure,
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_points(spark, options, monkeypatch, query):
