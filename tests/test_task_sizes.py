@@ -5,7 +5,7 @@ import re
 import pytest
 
 from roadrate.jobs import features
-from roadrate.plans import areas, monitoring
+from roadrate.plans import areas, dashboard, monitoring
 from roadrate.session import materialize
 from tests.support import data_dir, record_plans
 
@@ -17,6 +17,7 @@ from tests.support import data_dir, record_plans
         areas.driver_area_context,
         areas.hotspot_exposure,
         monitoring.monthly_program_kpis,
+        dashboard.driver_map_sample,
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_points(spark, options, monkeypatch, query):
