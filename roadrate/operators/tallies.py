@@ -13,7 +13,7 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.moments import part_moments, pooled_moments
 from roadrate.functions.numbers import ColumnOrName, or_zero
 from roadrate.functions.periods import HOUR, period_number
-from roadrate.operators.cleaning import distinct_points, usable_points
+from roadrate.operators.cleaning import distinct_points, select_finite, usable_points
 from roadrate.operators.skew import lookup
 
 READINGS = ("speed", "speed_limit", "accel", "hour_of_day", "rain")
@@ -91,19 +91,29 @@ def features_as_of(
     and never paired with its questions.
     """
     keys, usable = ["user_id", "received_at"], usable_points(trips).where(F.isnotnull("received_at"))
-    points = distinct_points(usable, "received_at", "event_time", *READINGS)
+    hour, driver_hour = period_number("received_at", HOUR), ["user_id", "hour"]
+    carried = ("received_at", "event_time", *READINGS)
     first_signs = usable.groupBy("user_id", "trip_id").agg(F.min("received_at").alias("received_at")).select(keys)
-    hour = period_number("received_at", HOUR)
     asked = questions.select("user_id", moment).toDF(*keys).dropna().distinct().withColumn("asked", F.lit(True))
-    arrivals = with_trips(tally_points(points, keys, events), first_signs)
-    timeline = arrivals.unionByName(asked, allowMissingColumns=True).withColumn("hour", hour)
+    asked_hours = asked.withColumn("hour", hour).select(driver_hour).distinct()
 
-    earlier_hours = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = timeline.groupBy("user_id", "hour").agg(*merged())
-    inherited = hours.select("user_id", "hour", *merged(lambda aggregate: aggregate.over(earlier_hours)))
-    relevant = timeline.unionByName(inherited, allowMissingColumns=True).join(
-        asked.select("user_id", hour.alias("hour")).distinct(), ["user_id", "hour"]
+    def in_asked_hours(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("hour", hour), asked_hours, driver_hour, "left_semi").drop("hour")
+
+    hourly = tally_points(distinct_points(usable, *carried).withColumn("hour", hour), driver_hour, events)
+    hours = (
+        with_trips(hourly, first_signs.withColumn("hour", hour).select(driver_hour))
+        .unionByName(asked_hours.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(driver_hour)
+        .agg(F.max("asked").alias("asked"), *merged())
     )
+    earlier_hours = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = hours.select("asked", *driver_hour, *merged(lambda aggregate: aggregate.over(earlier_hours)))
+
+    points = in_asked_hours(select_finite(usable, "point_id", "user_id", "trip_id", *carried)).distinct()
+    arrivals = with_trips(tally_points(points, keys, events), in_asked_hours(first_signs))
+    timeline = arrivals.unionByName(asked, allowMissingColumns=True).withColumn("hour", hour)
+    relevant = timeline.unionByName(inherited.where("asked").drop("asked"), allowMissingColumns=True)
 
     so_far = Window.partitionBy("user_id", "hour").orderBy(F.asc_nulls_first("received_at"))
     answers = relevant.select("asked", *keys, *merged(lambda aggregate: aggregate.over(so_far))).where("asked")

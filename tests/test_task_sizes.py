@@ -5,9 +5,10 @@ import re
 import pytest
 
 from roadrate.jobs import features
+from roadrate.operators import tallies
 from roadrate.plans import areas, dashboard, monitoring
 from roadrate.session import materialize
-from tests.support import data_dir, record_plans
+from tests.support import at, data_dir, frame, point, record_plans, rows
 
 
 @pytest.mark.parametrize(
@@ -29,3 +30,21 @@ def test_the_number_of_tasks_follows_the_number_of_points(spark, options, monkey
     tasks = re.findall(r"hashpartitioning\((?:trip|driver)_id#\d+, (\d+)\), REPARTITION", "\n".join(plans))
     assert tasks
     assert all(16 <= int(number) <= 24 for number in tasks)
+
+
+def test_only_the_hours_that_are_asked_about_are_tallied_arrival_by_arrival(spark, monkeypatch):
+    tally_points, n_arrivals = tallies.tally_points, []
+
+    def counted(points, keys, events):
+        found = tally_points(points, keys, events)
+        if "received_at" in keys:
+            n_arrivals.append(found.count())
+        return found
+
+    monkeypatch.setattr(tallies, "tally_points", counted)
+    points = [point(trip_id=str(n // 4), speed=float(n), received_at=at(minutes=10 * n)) for n in range(60)]
+    request = {"request_id": 1, "user_id": "ann", "requested_at": at(hours=5, minutes=20)}
+    questions = frame(spark, "quote_requests", [request]).select(*request)
+    found = tallies.features_as_of(questions, "requested_at", frame(spark, "trips", points * 2))
+    assert rows(found, "n_points", "n_trips", "speed_mean") == [(33, 9, 16.0)]
+    assert n_arrivals == [6]
