@@ -1,7 +1,8 @@
 """The classifiers that compete for the risk score, and their settings."""
 
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,25 +13,18 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrate.functions.numbers import flag
 from roadrate.models.encoding import Encoder, vector_length
-from roadrate.models.pipelines import CLASS_PROBABILITIES, formula, formula_model
+from roadrate.models.folds import fit_without
+from roadrate.models.logistic import fit_logistic
+from roadrate.models.pipelines import CLASS_PROBABILITIES, formula_model
 from roadrate.operators.evaluation import OBJECTIVES, ErrorCosts
-from roadrate.session import checkpoint, scratch_folder
+from roadrate.session import scratch_folder
 from roadrate.sources import files
 
-log = logging.getLogger(__name__)
-
-_MAX_LOGISTIC_PASSES = 100
-_PRIOR_ROW_SCALE = 1e-4
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -80,17 +74,43 @@ class _Classes(NamedTuple):
     n_rows: int
     n_positive: int
 
+    def label_weights(self) -> tuple[float, float]:
+        """The weights of an example of label 0 and of label 1 that give both labels the same total."""
+        return self.n_rows / 2 / (self.n_rows - self.n_positive), self.n_rows / 2 / self.n_positive
+
     def balancing_weight(self) -> Column:
-        """The example weight that gives both labels the same total."""
-        return self.n_rows / 2 / F.when(F.col("label") == 1, self.n_positive).otherwise(self.n_rows - self.n_positive)
+        negative, positive = self.label_weights()
+        return F.when(F.col("label") == 1, positive).otherwise(negative)
+
+    def constant_model(self) -> PipelineModel | None:
+        """The model that always answers the only label; None if there are both."""
+        return formula_model("1D" if self.n_positive else "0D") if self.n_positive in (0, self.n_rows) else None
 
 
 def fit_classifier(kind: str, examples: DataFrame, settings: ModelSettings) -> PipelineModel:
     """Fit one of `CLASSIFIERS`. With only one label to learn from, the model always answers that label."""
     classes = _Classes(*examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    if classes.n_positive in (0, classes.n_rows):
-        return formula_model("1D" if classes.n_positive else "0D")
-    return PipelineModel(CLASSIFIERS[kind](examples, classes, settings))
+    return classes.constant_model() or PipelineModel(CLASSIFIERS[kind](examples, classes, settings))
+
+
+def fit_classifiers(
+    kind: str, examples: DataFrame, left_out: Sequence[tuple[int, ...]], settings: ModelSettings
+) -> dict[tuple, PipelineModel]:
+    """For each set of folds, what `fit_classifier` learns from all other folds. Logistic fits share their passes."""
+    if kind != "logistic":
+        return fit_without(partial(fit_classifier, kind, settings=settings), examples, left_out)
+    counts = np.zeros((settings.folds, 2), int)
+    for fold, *found in examples.groupBy("fold").agg(F.count("*"), F.count_if(F.col("label") == 1)).collect():
+        counts[fold] = found
+    models, weightings = {}, {}
+    for folds in left_out:
+        is_used = ~np.isin(range(settings.folds), folds)
+        classes = _Classes(*counts[is_used].sum(axis=0))
+        models[folds] = classes.constant_model()
+        if models[folds] is None:
+            weightings[folds] = np.outer(is_used, classes.label_weights())
+    fitted = fit_logistic(examples, np.array(list(weightings.values()))) if weightings else []
+    return models | dict(zip(weightings, map(PipelineModel, fitted)))
 
 
 def fit_regressor(stages: list[Estimator | Transformer], examples: DataFrame, fallback: float | None) -> PipelineModel:
@@ -127,35 +147,8 @@ def _split_gains(spark: SparkSession, trees: Transformer) -> dict[int, float]:
 
 
 def _logistic(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:
-    """Class-balanced ridge logistic regression, by reweighted least squares in about ten passes.
-
-    The intercept is penalized like any weight, so it enters as a feature of ones.
-    """
-    assembly = [formula("1D", "bias"), VectorAssembler(inputCols=["features", "bias"], outputCol="inputs")]
-    weighted = PipelineModel(assembly).transform(examples).withColumn("weight", classes.balancing_weight())
-    prior = _ridge_prior(examples.sparkSession, vector_length(examples) + 1)
-    rows = checkpoint(weighted.select(prior.columns).union(prior).coalesce(examples.rdd.getNumPartitions()))
-    model = GeneralizedLinearRegression(
-        family="binomial", featuresCol="inputs", weightCol="weight", fitIntercept=False, maxIter=_MAX_LOGISTIC_PASSES
-    ).fit(rows)
-    if model.summary.numIterations >= _MAX_LOGISTIC_PASSES:
-        log.warning("The logistic fit has not settled after %d passes.", _MAX_LOGISTIC_PASSES)
-    return [*assembly, model]
-
-
-def _ridge_prior(spark: SparkSession, width: int) -> DataFrame:
-    """One row per weight whose log loss is, up to a constant, half that weight's square.
-
-    Spark's own `regParam` is rescaled in every pass and so isn't a fixed penalty. The rows follow
-    Greenland, "Bayesian Perspectives for Epidemiological Research II" (2007).
-    """
-    positions = F.sequence(F.lit(0), F.lit(width - 1))
-    inputs = F.transform(positions, lambda position: _PRIOR_ROW_SCALE * flag(position == F.col("id")))
-    return spark.range(width, numPartitions=1).select(
-        array_to_vector(inputs).alias("inputs"),
-        F.lit(0.5).alias("label"),
-        F.lit(4 / _PRIOR_ROW_SCALE**2).alias("weight"),
-    )
+    """Class-balanced ridge logistic regression."""
+    return fit_logistic(examples.withColumn("fold", F.lit(0)), np.array([[classes.label_weights()]]))[0]
 
 
 def _forest(examples: DataFrame, classes: _Classes, settings: ModelSettings) -> list[Transformer]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from roadrate.functions.numbers import flag
 from roadrate.models.calibration import fit_calibration
 from roadrate.models.encoding import Encoder, select_features
-from roadrate.models.folds import fit_without, predict_by_fold, with_stratified_folds
-from roadrate.models.learners import ModelSettings, fit_classifier
+from roadrate.models.folds import predict_by_fold, with_stratified_folds
+from roadrate.models.learners import ModelSettings, fit_classifiers
 from roadrate.models.pipelines import estimate, prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.operators.cleaning import CleaningFit
@@ -91,7 +91,7 @@ def fit_calibrated(
     Returns the predictor and those predictions, calibrated, as cases.
     """
     folds = range(settings.folds)
-    models = fit_without(partial(fit_classifier, kind, settings=settings), examples, [(), *zip(folds)])
+    models = fit_classifiers(kind, examples, [(), *zip(folds)], settings)
     cases = materialize(predict_by_fold(examples, {fold: models[fold,] for fold in folds}))
     if settings.calibration is None:
         return Predictor(encoder, models[()]), cases
@@ -141,7 +141,7 @@ def nested_predictions(kind: str, examples: DataFrame, settings: ModelSettings)
     """
     folds = range(settings.folds)
     pairs = list(itertools.combinations(folds, 2)) if settings.calibration else []
-    models = fit_without(partial(fit_classifier, kind, settings=settings), examples, [*zip(folds), *pairs])
+    models = fit_classifiers(kind, examples, [*zip(folds), *pairs], settings)
     raw = predict_by_fold(examples, {fold: models[fold,] for fold in folds})
     if not pairs:
         return raw
