@@ -10,6 +10,7 @@ from roadrate.models import learners, risk
 from roadrate.models.encoding import Encoder
 from roadrate.models.learners import ModelSettings
 from roadrate.models.pipelines import estimate, prepare_examples
+from roadrate.models.trips import CLAIM_FEATURES, fit_claim_model
 from tests.support import rows
 
 
@@ -45,3 +46,16 @@ def test_each_shared_logistic_fit_is_the_minimum_on_its_own_folds(table):
         balance, weights = len(y) / 2 / np.bincount(y)[y], models[folds].stages[-1].coefficients.toArray()
         slope = weights + x.T @ (balance * (1 / (1 + np.exp(-x @ weights)) - y))
         assert list(slope) == pytest.approx([0, 0, 0], abs=1e-8)
+
+
+def test_the_claim_model_of_trips_is_fitted_together_with_its_five_folds(table, monkeypatch):
+    fit_logistic, n_fits = learners.fit_logistic, []
+
+    def counted(examples, weightings):
+        n_fits.append(len(weightings))
+        return fit_logistic(examples, weightings)
+
+    monkeypatch.setattr(learners, "fit_logistic", counted)
+    figures = {name: F.col("id") % modulus for modulus, name in enumerate(CLAIM_FEATURES, 2)}
+    fit_claim_model(table.withColumns({"trip_id": F.col("id").cast("string"), **figures}))
+    assert n_fits == [6]
