@@ -2,11 +2,12 @@
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from roadrate.models import forests
 from roadrate.models.encoding import Encoder, Feature
-from roadrate.models.pipelines import prepare_examples
+from roadrate.models.pipelines import CLASS_PROBABILITIES, prepare_examples
 from roadrate.models.predictor import Predictor
 from roadrate.models.prices import TreeRegressor
 from tests.support import rows
@@ -38,3 +39,8 @@ def assert_same_in_batches(model: Predictor, table: DataFrame, monkeypatch) -> N
 def test_a_price_forest_gives_the_same_premiums_in_batches(spark, unseen, monkeypatch, label):
     learner = TreeRegressor("forest", trees=7, depth=8, min_leaf_size=2).build(42)
     assert_same_in_batches(fitted(spark, learner, label), unseen, monkeypatch)
+
+
+def test_a_weighted_risk_forest_gives_the_same_probabilities_in_batches(spark, unseen, monkeypatch):
+    learner = RandomForestClassifier(weightCol="weight", probabilityCol=CLASS_PROBABILITIES, numTrees=7, seed=42)
+    assert_same_in_batches(fitted(spark, learner, "int(id % 17 + id % 11 > 15) AS label"), unseen, monkeypatch)
