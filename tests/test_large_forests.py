@@ -44,3 +44,9 @@ def test_a_price_forest_gives_the_same_premiums_in_batches(spark, unseen, monkey
 def test_a_weighted_risk_forest_gives_the_same_probabilities_in_batches(spark, unseen, monkeypatch):
     learner = RandomForestClassifier(weightCol="weight", probabilityCol=CLASS_PROBABILITIES, numTrees=7, seed=42)
     assert_same_in_batches(fitted(spark, learner, "int(id % 17 + id % 11 > 15) AS label"), unseen, monkeypatch)
+
+
+def test_a_reloaded_cost_forest_gives_the_same_costs_in_batches(spark, unseen, monkeypatch, tmp_path):
+    learner = TreeRegressor("forest", trees=5, depth=8, feature_share=0.5).build(42)
+    fitted(spark, learner, "log1p(id % 17 * 90 + id % 7) AS label").save(spark, str(tmp_path))
+    assert_same_in_batches(Predictor.load(spark, str(tmp_path)), unseen, monkeypatch)
