@@ -43,11 +43,15 @@ def feature_importance(
     """The features that matter most to each risk model. Speeding and hard events should rank high."""
     training = training_set(spark, data_dir).narrowed(model.max_features)
     examples = prepare_examples(training.train, training.encoder, "user_id")
-    fitted = concurrently(spark, *[partial(fit_classifier, kind, examples, model) for kind in model.candidates])
+
+    def leading_features(kind: str) -> list[tuple[str, float]]:
+        return feature_importances(spark, fit_classifier(kind, examples, model), training.encoder)[:places]
+
+    rankings = concurrently(spark, *[partial(leading_features, kind) for kind in model.candidates])
     rows = [
         (kind, place, *feature)
-        for kind, learner in zip(model.candidates, fitted)
-        for place, feature in enumerate(feature_importances(spark, learner, training.encoder)[:places], start=1)
+        for kind, ranking in zip(model.candidates, rankings)
+        for place, feature in enumerate(ranking, start=1)
     ]
     return local_frame(spark, rows, "model_name string, place int, feature string, importance double")
 
