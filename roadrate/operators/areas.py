@@ -29,6 +29,11 @@ def cell_risk(areas: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame
     )
 
 
+def point_cells(cell_degrees: float = CELL_DEGREES) -> list[Column]:
+    """The columns of a point's cell; null off the globe."""
+    return [F.when(on_globe(), axis).alias(name) for name, axis in zip(CELL, cell_columns(cell_degrees))]
+
+
 def roll_up_with_area_means(
     points: DataFrame,
     key: str,
@@ -40,9 +45,10 @@ def roll_up_with_area_means(
 
     `roll_up` takes points and the names of further columns to average. A small map is broadcast to the points.
     With a large one the points stay where they are, and only their counts per key and cell go to meet it.
+    Points may bring their `point_cells` in place of a position.
     """
     cells, names, n_areas = cell_risk(areas, cell_degrees), index_names(areas), areas.count()
-    placed = _with_cells(points, cell_degrees)
+    placed = points if set(CELL) <= set(points.columns) else _with_cells(points, cell_degrees)
     if can_broadcast(cells, n_areas):
         return roll_up(lookup(placed, cells, CELL, max_rows=n_areas), names)
     means = lookup(placed.groupBy(key, *CELL).count(), cells, CELL).groupBy(key).agg(*map(_mean_over_visits, names))
@@ -100,8 +106,7 @@ def hotspot_exposure(trips: DataFrame, areas: DataFrame, above: float = HOTSPOT_
 
 
 def _with_cells(points: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Add each point's cell; null off the globe."""
-    return points.withColumns({name: F.when(on_globe(), axis) for name, axis in zip(CELL, cell_columns(cell_degrees))})
+    return points.withColumns(dict(zip(CELL, point_cells(cell_degrees))))
 
 
 def _mean_over_visits(name: str) -> Column:

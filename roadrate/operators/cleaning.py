@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from roadrate.functions.geo import on_globe
-from roadrate.functions.numbers import add_up, clamp, finite, or_zero
+from roadrate.functions.numbers import ColumnOrName, add_up, clamp, finite, or_zero
 from roadrate.functions.periods import RATING_YEAR
 from roadrate.operators.quantiles import exact_quantiles, fill_with, medians
 from roadrate.operators.skew import lookup, per_key
@@ -142,20 +142,24 @@ def clean_points(
     names: Sequence[str] = POINT_COLUMNS,
     check_position: bool = True,
     fitted: CleaningFit | None = None,
+    only: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Usable points, each once, with speed and acceleration spikes capped.
 
     `names` are the columns to keep beside the ids; they must include speed and accel. Unless they are
     `fitted` already, the caps come from all usable points, whatever their position. For that the narrow
-    distinct points are stored, so the telemetry is read and shuffled only once.
+    distinct points are stored, so the telemetry is read and shuffled only once. To store less, list in
+    `only` what is needed of a point once its copies are gone, again with speed and accel.
     """
     fitted = CleaningFit() if fitted is None else fitted
     position = ("lat", "lon") if check_position and was_delivered(trips, "lat", "lon") else ()
     points = distinct_points(usable_points(trips), *dict.fromkeys([*names, *position]))
+    is_located = on_globe() if position else F.lit(True)
+    points = points.select(*(only or ("point_id", "user_id", "trip_id", *names)), is_located.alias("is_located"))
     if "spike_caps" not in fitted:
         points = materialize(points)
     caps = fitted.value("spike_caps", lambda: spike_caps(points))
-    kept = (points.where(on_globe()) if position else points).select("point_id", "user_id", "trip_id", *names)
+    kept = points.where("is_located").drop("is_located")
     return kept.withColumns({name: clamp(name, low, high) for name, (low, high) in caps.items()})
 
 

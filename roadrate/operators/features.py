@@ -10,7 +10,7 @@ from roadrate.functions.events import STANDARD_EVENTS, EventRules
 from roadrate.functions.geo import CELL_DEGREES
 from roadrate.functions.periods import RATING_YEAR
 from roadrate.operators import cleaning
-from roadrate.operators.areas import AREA_INDEXES, index_names, roll_up_with_area_means
+from roadrate.operators.areas import AREA_INDEXES, index_names, point_cells, roll_up_with_area_means
 from roadrate.operators.rollups import BEHAVIOR_FEATURES, BEHAVIOR_INPUTS, roll_up_drivers
 from roadrate.session import concurrently
 
@@ -49,9 +49,10 @@ def driver_features(
     fitted: cleaning.CleaningFit | None = None,
 ) -> DataFrame:
     """One row for every driver with clean points, however few trips. What is unknown stays null."""
+    needed = ("user_id", "trip_id", *BEHAVIOR_INPUTS, *point_cells(settings.cell_degrees))
     points, people, catalogue = concurrently(
         trips.sparkSession,
-        lambda: cleaning.clean_points(trips, (*BEHAVIOR_INPUTS, "lat", "lon"), fitted=fitted),
+        lambda: cleaning.clean_points(trips, (*BEHAVIOR_INPUTS, "lat", "lon"), fitted=fitted, only=needed),
         lambda: cleaning.clean_profiles(profiles, fitted),
         lambda: cleaning.clean_vehicles(vehicles, settings.rating_year, fitted),
     )
